@@ -35,12 +35,6 @@ def is_held_out() -> Column:
     return fold() == 0
 
 
-def purchase_days(sales: DataFrame) -> DataFrame:
-    """Known customers' sales summed per invoice and day: a far smaller stand-in for ``sales`` in this module."""
-    day = date_of().cast("timestamp_ntz").alias("invoice_ts")
-    return known(sales).groupBy("customer_id", "invoice", day).agg(F.sum("amount").alias("amount"))
-
-
 def before(sales: DataFrame, cutoff: date) -> DataFrame:
     """The sales that had happened by the cutoff."""
     return sales.where(F.col("invoice_ts") < midnight(cutoff))

@@ -14,6 +14,7 @@ from tillroll.operators.series import month_span, month_spine
 from tillroll.sources.scratch import materialise
 
 FUNNEL_STAGES = (1, 2, 3, 5, 10)
+SILENT_DAYS = 180
 
 
 def funnel(sales: DataFrame, stages: Sequence[int] = FUNNEL_STAGES) -> DataFrame:
@@ -76,6 +77,23 @@ def second_purchase_survival(sales: DataFrame) -> DataFrame:
     return curve.withColumn("still_waiting", still_waiting)
 
 
+def comebacks(days: DataFrame, silent_days: int = SILENT_DAYS) -> DataFrame:
+    """The purchase days that end a silence of more than ``silent_days``.
+
+    ``days`` has ``customer_id``, ``day`` and ``revenue``. A day with null revenue breaks a silence
+    but is not reported. No customer has more rows than the calendar has days.
+    """
+    previous = F.lag("return_date").over(Window.partitionBy("customer_id").orderBy("return_date"))
+    return (
+        days.groupBy("customer_id", F.col("day").alias("return_date"))
+        .agg(F.sum("revenue").alias("revenue"))
+        .withColumn("previous_date", previous)
+        .withColumn("silent_days", F.datediff("return_date", "previous_date"))
+        .where(F.col("revenue").isNotNull() & (F.col("silent_days") > silent_days))
+        .select("customer_id", "return_date", "previous_date", "silent_days", "revenue")
+    )
+
+
 def monthly_flow(activity: DataFrame) -> DataFrame:
     """Per month: new, retained, returning and lapsed customers, and those active within a year.
 

@@ -31,6 +31,12 @@ def orders(sales: DataFrame) -> DataFrame:
     )
 
 
+def order_days(sales: DataFrame) -> DataFrame:
+    """Sales summed per customer, invoice and day: a far smaller stand-in wherever products and hours play no part."""
+    day = date_of().cast("timestamp_ntz").alias("invoice_ts")
+    return sales.groupBy("customer_id", "invoice", day).agg(F.sum("amount").alias("amount"))
+
+
 def buyer_comparison(sales: DataFrame) -> DataFrame:
     """The size and value of anonymous orders beside those of known customers."""
     histogram = materialise(

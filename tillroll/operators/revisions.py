@@ -35,6 +35,27 @@ def restated_lines(winners: DataFrame) -> DataFrame:
     return lines.select("*", "line.*").select(*LINE_COLUMNS, "revision_id")
 
 
+def summarised(revisions: DataFrame) -> DataFrame:
+    """Revisions with the ``sale_count`` and ``revenue`` of their lines in place of the lines; 0 if voided."""
+    sold = F.filter("new_lines", lambda line: ~F.col("voided") & (line["quantity"] > 0) & (line["price"] > 0))
+    nothing = F.lit(0).cast("decimal(38,2)")
+    revenue = F.aggregate(sold, nothing, lambda added, line: added + line["quantity"] * line["price"])
+    return revisions.withColumns(
+        {"sale_count": F.greatest(F.size(sold), F.lit(0)).cast("bigint"), "revenue": F.coalesce(revenue, nothing)}
+    ).drop("new_lines")
+
+
+def current_state(summaries: DataFrame) -> DataFrame:
+    """Per invoice, the winner among distinct ``summarised`` revisions and their number. Works on a stream too."""
+    state = F.struct("revision_id", "revised_ts", "voided", "customer_id", "sale_count", "revenue")
+    return (
+        summaries.groupBy("invoice")
+        .agg(F.max_by(state, precedence()).alias("winner"), F.count("*").alias("revision_count"))
+        .select("invoice", "winner.*", "revision_count")
+        .select("invoice", "revision_id", "revised_ts", "voided", "customer_id", "revision_count", "sale_count", "revenue")
+    )
+
+
 def country_mart(lines: DataFrame) -> DataFrame:
     """Revenue and distinct orders per month and country."""
     return (

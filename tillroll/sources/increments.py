@@ -10,29 +10,35 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.tables import Table
+from tillroll.sources.tables import Table, matching
+
+INITIAL_LOAD = "initial"
 
 
 def append_unseen(
-    table: Table, rows: DataFrame, key: Sequence[str], load: str, among: Column | None = None
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    load: str,
+    among: Column | None = None,
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Append one row for each ``key`` that the table does not hold yet, and return those rows.
+    """Append the rows whose ``key`` the table does not hold yet, and return them.
 
-    ``among`` narrows the search to the stored rows that can possibly match.
+    Rows that are equal in the key must be copies, of which one is kept. ``among`` narrows the search
+    to the stored rows that can possibly match, and ``arrange`` lays the new rows out for writing.
     """
-    key = list(key)
-    unseen = rows.dropDuplicates(key)
+    unseen = rows.distinct()
     if table.exists():
         stored = table.read() if among is None else table.read().where(among)
-        seen = stored.select(*key).join(rows.select(*key), key, "left_semi")
-        unseen = unseen.join(seen, key, "left_anti")
-    return table.append(unseen.select(*rows.columns), load)
+        unseen = matching(unseen, matching(stored, rows, key), key, how="left_anti")
+    return table.append(arrange(unseen) if arrange else unseen, load)
 
 
 def accumulate(
     table: Table, increments: DataFrame, load: str, combine: Mapping[str, Callable[[str], Column]] | None = None
 ) -> DataFrame:
-    """Fold one increment per non-null key into a keyed table, and return the rows that changed.
+    """Fold one increment per key into a keyed table, and return the rows that changed.
 
     Columns are added up unless ``combine`` names another aggregate for them.
     """
@@ -43,7 +49,7 @@ def accumulate(
         for column in increments.schema
         if column.name not in table.key
     ]
-    touched = table.read().join(increments.select(*table.key), table.key, "left_semi")
+    touched = matching(table.read(), increments, table.key)
     return table.merge(touched.unionByName(increments).groupBy(*table.key).agg(*measures), load)
 
 

@@ -27,6 +27,12 @@ _COMMIT = "commit"
 _DELETED = "_deleted"
 
 
+def matching(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The rows whose key occurs in ``others``, or with 'left_anti' does not. Null keys match each other."""
+    other_keys = others.select(*[F.col(name).alias(f"_other_{name}") for name in key])
+    return rows.join(other_keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
+
+
 @dataclass
 class _Manifest:
     """The commits that make up a table, the commit of each finished load, and how to read them."""
@@ -84,7 +90,7 @@ class Table:
             return self._rows(manifest.commits, manifest.schema)
         changes = self._scan(later, StructType.fromJson(manifest.schema).add(_DELETED, "boolean"))
         base = self._rows([first], manifest.schema)
-        untouched = base.join(changes, [base[name].eqNullSafe(changes[name]) for name in manifest.key], "left_anti")
+        untouched = matching(base, changes, manifest.key, how="left_anti")
         newest_first = Window.partitionBy(*manifest.key).orderBy(F.desc(_COMMIT))
         newest = changes.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
         return untouched.unionByName(newest.where(F.col(_DELETED).isNull()).select(*base.columns))
