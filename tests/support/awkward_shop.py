@@ -12,11 +12,11 @@ from random import Random
 from tests.support.tables import line
 
 # U+FFFD and the emoji sort one way by code point and the other way in UTF-16.
-CODES = ["A", "a", "A ", " a", "", "B,1", 'C"2', "ß", "�", "😀", "FREIGHT", *(f"P{n}" for n in range(14))]
+CODES = ["A", "a", "A ", " a", "", "B,1", 'C"2', "ß", "\ufffd", "😀", "FREIGHT", *(f"P{n}" for n in range(14))]
 COUNTRIES = ["Norland"] * 8 + ["norland", "Norland ", "Unknown", "", None, "Côte d'Or", "' OR 1=1 --"]
 DESCRIPTIONS = [
     *["red mug", " RED  MUG ", "Red Mug", None, "", "  ", "\t", "NULL", "%NULL", "%0A", "straße", "\\", '\\"', '"'],
-    *['a, "b"', "one\ntwo", "one\r\ntwo\r", "\x00", "﻿x", "￿", "#1", " ", "long " * 900],
+    *['a, "b"', "one\ntwo", "one\r\ntwo\r", "\x00", "\ufeffx", "\uffff", "#1", "\u2028", "long " * 900],
 ]
 CUSTOMERS = [None] * 12 + [7] * 12 + [0, -5, -3, 9, 10, 100, 2**62, *range(20, 70)]
 QUANTITIES = [1] * 10 + [2, 2, 2, 3, 12, 0, -1, -2, None]
@@ -31,14 +31,14 @@ BOUNDARIES = [
 
 _GOOD_RECORD = ["1", "A", "mug", "2", "2024-03-10 02:30:00", "1.50", "7.0", "Norland"]
 _FIELD_VARIANTS = [
-    ["", '""', " ", "Invoice", '"Invoice"', "#1", "﻿1", '"1"x'],
-    ["", '"A,B"', " A ", "NULL", '"""A"""'],
-    ["", '""', '""""', '"a\nb"', "a\nb", '"a\r\nb"', 'a"b', '"a', ' "a"', '"a" ', "\\", '"\\"', "%25", "\x00", "x" * 9000],
-    ["", '"3"', "-0", "007", "+1", " 1", "1.0", "999999999", "1234567890", "two", "٣", "1\n", "-"],
+    ["", '""', " ", "Invoice", '"Invoice"', "#1", "\ufeff1", '"1"x'],
+    ["", '"A,B"', " A ", "NULL", '"""A"""', '"' + 'x""' * 9000 + '"'],
+    ["", '""', '""""', '"a\nb"', "a\nb", '"a\r\nb"', 'a"b', '"a', ' "a"', '"a" ', "\\", '"\\"', "%25", "\x00"],
+    ["", '"3"', "-0", "007", "+1", " 1", "1.0", "999999999", "1234567890", "two", "\u0663", "1\n", "-"],
     ["", "2023-02-29 10:00:00", "2024-02-29 23:59:59", "2024-1-05 10:00:00", "2024-01-05 24:00:00", "2024-01-05"],
     ["", "0", "-3.5", "1.", ".5", "1.234", "99999999.99", "123456789", "1e2", '"1,50"'],
     ["", "7", "7.00", "7.5", "-7", "9" * 18 + ".0", "9" * 19],
-    ["", '""', "Norland\r", "Norland\n", '"Nor""land"', "Norland,", '"', "￿"],
+    ["", '""', "Norland\r", "Norland\n", '"Nor""land"', "Norland,", '"', "\uffff"],
 ]
 
 

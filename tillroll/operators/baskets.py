@@ -4,7 +4,7 @@ import math
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.arithmetic import quotient, ratio, total_if
@@ -12,59 +12,62 @@ from tillroll.sources.scratch import materialise
 
 OVERSIZE_ITEMS = 100
 
-# An invoice with more lines than this is never gathered in one task.
+# An invoice with more lines than this is not gathered in one task just to learn its size.
 HUGE_INVOICE_LINES = 50_000
 
 
 class MiningBaskets(NamedTuple):
-    """Baskets cut down to the products that can be frequent, with the numbers that define "frequent"."""
+    """Baskets of ``items``, the ``products`` that those numbers stand for, and what counts as frequent."""
 
     rows: DataFrame
+    products: DataFrame
     total: int
     min_count: int
 
 
+def sorted_set(name: str) -> Column:
+    """The distinct non-null values of a group in ascending order. Repeats are dropped before the shuffle."""
+    return F.sort_array(F.collect_set(name))
+
+
 def full_baskets(sales: DataFrame, oversize_items: int = OVERSIZE_ITEMS) -> DataFrame:
     """Each invoice's sorted ``stock_codes``; long lists are flagged, not cut."""
     return (
         sales.groupBy("invoice")
-        .agg(F.sort_array(F.collect_set("stock_code")).alias("stock_codes"))
+        .agg(sorted_set("stock_code").alias("stock_codes"))
         .withColumn("item_count", F.size("stock_codes"))
         .withColumn("is_oversize", F.col("item_count") > oversize_items)
     )
 
 
-def basket_total(sales: DataFrame) -> int:
-    """Count the baskets."""
-    return sales.select("invoice").distinct().count()
-
-
 def min_basket_count(total: int, min_support: Fraction, at_least: int = 1) -> int:
     """The fewest baskets that reach a support, without rounding error."""
     return max(math.ceil(total * min_support), at_least)
 
 
 def possibly_frequent(sales: DataFrame, min_count: int) -> DataFrame:
-    """The products with at least ``min_count`` lines, with that ``line_count``.
+    """The ``stock_code`` and an ``item`` number, rarest first, of each product with at least ``min_count`` lines.
 
     A product cannot be in more baskets than it has lines, so nothing frequent is lost. At most
-    (lines per basket / support) products pass, however much data there is.
+    (lines per basket / support) products pass, however much data there is. That also bounds the
+    size of a basket of such items.
     """
-    products = sales.groupBy("stock_code").agg(F.count("*").alias("line_count"))
-    return materialise(products.where(F.col("line_count") >= min_count))
-
-
-def baskets_of(sales: DataFrame, products: DataFrame, *by: str) -> DataFrame:
-    """Each invoice's ``items`` among the ``possibly_frequent`` products, rarest first."""
-    rarest_first = F.sort_array(F.collect_set(F.struct("line_count", "stock_code")))["stock_code"]
-    return sales.join(products, "stock_code").groupBy("invoice", *by).agg(rarest_first.alias("items")).drop("invoice")
+    products = sales.groupBy("stock_code").count().where(F.col("count") >= min_count).orderBy("count", "stock_code")
+    return materialise(products.select("stock_code", F.monotonically_increasing_id().alias("item")))
 
 
 def mining_baskets(sales: DataFrame, min_support: Fraction, at_least: int = 1) -> MiningBaskets:
     """Prepare the baskets for finding what ``min_support`` of them, and ``at_least`` so many, share."""
-    total = basket_total(sales)
+    total = sales.select("invoice").distinct().count()
     min_count = min_basket_count(total, min_support, at_least)
-    return MiningBaskets(baskets_of(sales, possibly_frequent(sales, min_count)), total, min_count)
+    products = possibly_frequent(sales, min_count)
+    baskets = sales.join(products, "stock_code").groupBy("invoice").agg(sorted_set("item").alias("items"))
+    return MiningBaskets(baskets.select("items"), products, total, min_count)
+
+
+def with_codes(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the ``code_a`` and ``code_b`` that ``item_a`` and ``item_b`` stand for."""
+    return pairs.join(products.toDF("code_a", "item_a"), "item_a").join(products.toDF("code_b", "item_b"), "item_b")
 
 
 def product_support(sales: DataFrame, huge_invoice_lines: int = HUGE_INVOICE_LINES) -> DataFrame:
@@ -89,6 +92,6 @@ def _items_with_basket_size(sales: DataFrame, huge_invoice_lines: int) -> DataFr
     )
     if huge.isEmpty():
         return ordinary
-    spread = items.join(huge, "invoice", "left_semi").distinct()
+    spread = items.distinct().join(huge, "invoice", "left_semi")
     sizes = materialise(spread.groupBy("invoice").agg(F.count("*").alias("size")))
     return ordinary.unionByName(spread.join(sizes, "invoice").drop("invoice"))

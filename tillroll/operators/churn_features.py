@@ -14,6 +14,7 @@ from tillroll.functions.arithmetic import ratio, total_if
 from tillroll.functions.dates import MONTHS_PER_YEAR, date_of, midnight
 from tillroll.functions.labels import first_match
 from tillroll.operators.cleaning import known
+from tillroll.operators.customers import buyer_orders
 from tillroll.validation import ValidationError
 
 CUTOFF = date(2025, 6, 1)
@@ -42,16 +43,12 @@ def before(sales: DataFrame, cutoff: date) -> DataFrame:
 
 def features_at(sales: DataFrame, cutoff: date) -> DataFrame:
     """The ``MODEL_FEATURES`` of every customer who had bought by the cutoff."""
-    orders = (
-        known(before(sales, cutoff))
-        .groupBy("customer_id", "invoice")
-        .agg(F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts"), F.sum("amount").alias("value"))
-    )
+    orders = buyer_orders(known(before(sales, cutoff)))
     return orders.groupBy("customer_id").agg(
         F.datediff(F.lit(cutoff), date_of(F.max("last_ts"))).alias("recency_days"),
         F.datediff(F.lit(cutoff), date_of(F.min("first_ts"))).alias("tenure_days"),
         F.count("*").alias("frequency"),
-        F.sum("value").alias("monetary"),
+        F.sum("amount").alias("monetary"),
         F.count_if(F.col("last_ts") >= _months_from(cutoff, -RECENT_MONTHS)).alias("recent_orders"),
         F.count_if(F.col("last_ts") >= _months_from(cutoff, -MONTHS_PER_YEAR)).alias("yearly_orders"),
     )

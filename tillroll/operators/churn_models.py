@@ -80,8 +80,8 @@ def out_of_fold_forest_scores(frame: DataFrame, depths: Sequence[int]) -> DataFr
 
     def score_fold(depth: int, held_out: int) -> DataFrame:
         model = fit_forest(frame.where(fold() != held_out), max_depth=depth)
-        scored = with_score(frame.where(fold() == held_out), model)
-        return scored.select("customer_id", F.lit(depth).alias("max_depth"), fold().alias("fold"), "churned", "churn_score")
+        scored = with_score(frame.where(fold() == held_out), model).withColumn("max_depth", F.lit(depth))
+        return scored.select("customer_id", "max_depth", fold().alias("fold"), "churned", "churn_score")
 
     fits = [partial(score_fold, depth, held_out) for depth, held_out in product(depths, range(FOLDS))]
     return reduce(DataFrame.unionByName, run_together(frame.sparkSession, fits))

@@ -15,6 +15,10 @@ class CleanedLines(NamedTuple):
     known: DataFrame
     rejected: DataFrame
 
+    def named(self) -> list[tuple[str, DataFrame]]:
+        """The three tables with their names."""
+        return list(self._asdict().items())
+
 
 def with_line_facts(lines: DataFrame) -> DataFrame:
     """Add each line's ``amount`` and its ``is_known`` flag."""

@@ -23,20 +23,21 @@ PRODUCTS_PER_BATCH = 256
 
 
 def count_together(baskets: DataFrame, slack: float = 0.0, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The ``basket_count`` of every ``code_a`` with itself and with each ``code_b`` that follows it.
+    """The ``basket_count`` of every ``item_a`` with itself and with each ``item_b`` that follows it.
 
-    ``items`` holds each basket's distinct codes, in an order that all baskets share. Where there is
-    a text column ``group``, each group is counted apart.
+    ``items`` holds each basket's distinct items in ascending order. Where there is a text column
+    ``group``, each group is counted apart.
 
     With a ``slack``, tasks hold back the counts that are at most that share of their baskets. Far
     less is shuffled, and no count falls short by more than that share of all baskets.
     """
     by = [name for name in baskets.columns if name == "group"]
+    item_type = baskets.schema["items"].dataType.elementType.simpleString()
     partial_counts = baskets.select(F.col("group") if by else F.lit("").alias("group"), "items").mapInArrow(
         partial(_count_partition, slack=slack, chunk_bytes=chunk_bytes),
-        "group string, code_a string, code_b string, basket_count bigint",
+        f"group string, item_a {item_type}, item_b {item_type}, basket_count bigint",
     )
-    return partial_counts.groupBy(*by, "code_a", "code_b").agg(F.sum("basket_count").alias("basket_count"))
+    return partial_counts.groupBy(*by, "item_a", "item_b").agg(F.sum("basket_count").alias("basket_count"))
 
 
 def _count_partition(batches: Iterable[pa.RecordBatch], slack: float, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -54,29 +55,29 @@ def _count_partition(batches: Iterable[pa.RecordBatch], slack: float, chunk_byte
 def _count_chunk(chunk: pa.Table, slack: float) -> Iterator[pa.RecordBatch]:
     baskets = chunk["items"].combine_chunks()
     groups = chunk["group"].combine_chunks().dictionary_encode()
-    codes = baskets.flatten().dictionary_encode()
-    if len(codes) == 0:
+    items = baskets.flatten().dictionary_encode()
+    if len(items) == 0:
         return
 
     # An entry is one product in one basket; the arrays below have one element per entry.
     sizes = baskets.value_lengths().to_numpy()
-    code_ids = codes.indices.to_numpy()
+    item_ids = items.indices.to_numpy()
     group_ids = np.repeat(groups.indices.to_numpy(), sizes)
     basket_ends = np.repeat(np.cumsum(sizes), sizes)
 
-    products = _positions_by_value(group_ids.astype(np.int64) * len(codes.dictionary) + code_ids)
+    products = _positions_by_value(group_ids.astype(np.int64) * len(items.dictionary) + item_ids)
     for start in range(0, len(products), PRODUCTS_PER_BATCH):
         cells = []
         for entries in products[start : start + PRODUCTS_PER_BATCH]:
-            partners, counts = np.unique(code_ids[_ranges(entries, basket_ends[entries])], return_counts=True)
+            partners, counts = np.unique(item_ids[_ranges(entries, basket_ends[entries])], return_counts=True)
             cells.append((np.full(len(partners), entries[0]), partners, counts))
         owners, partners, counts = map(np.concatenate, zip(*cells, strict=True))
         kept = counts > slack * chunk.num_rows
         yield pa.record_batch(
             {
                 "group": groups.dictionary.take(group_ids[owners[kept]]),
-                "code_a": codes.dictionary.take(code_ids[owners[kept]]),
-                "code_b": codes.dictionary.take(partners[kept]),
+                "item_a": items.dictionary.take(item_ids[owners[kept]]),
+                "item_b": items.dictionary.take(partners[kept]),
                 "basket_count": counts[kept],
             }
         )

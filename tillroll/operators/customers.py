@@ -15,20 +15,25 @@ from tillroll.sources.scratch import materialise
 PARETO_PERCENT = 80
 
 
+def buyer_orders(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per customer and invoice: ``first_ts``, ``last_ts`` and ``amount``. All anonymous sales make one row.
+
+    Customers who share an invoice each get their own lines. Forming orders before customers spreads
+    a reseller's lines over all tasks.
+    """
+    return sales.groupBy(*by, "customer_id", F.when(is_known(), F.col("invoice")).alias("invoice")).agg(
+        F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts"), F.sum("amount").alias("amount")
+    )
+
+
 def buyer_totals(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per customer: ``first_date``, ``last_date``, distinct orders (``frequency``) and revenue (``monetary``).
 
     One more row, with a null id, sums up the anonymous sales, so that the shop's last trading day
-    and whole revenue can be read from here. Orders are formed first, which spreads a reseller's
-    lines over all tasks.
+    and whole revenue can be read from here.
     """
     return (
-        sales.groupBy(*by, "customer_id", F.when(is_known(), F.col("invoice")).alias("invoice"))
-        .agg(
-            F.min("invoice_ts").alias("first_ts"),
-            F.max("invoice_ts").alias("last_ts"),
-            F.sum("amount").alias("amount"),
-        )
+        buyer_orders(sales, by)
         .groupBy(*by, "customer_id")
         .agg(
             date_of(F.min("first_ts")).alias("first_date"),

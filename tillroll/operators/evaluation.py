@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.arithmetic import exact_product, or_zero, ratio, tile
 from tillroll.operators.ordering import running_sums
 
+THRESHOLDS = tuple(tenth / 10 for tenth in range(1, 10))
+
 
 def auc(scored: DataFrame, score: str = "churn_score", by: Sequence[str] = ()) -> DataFrame:
     """The exact chance that a churner outscores a stayer, ties counting half, with both their counts.
@@ -36,6 +38,24 @@ def auc_of_columns(frame: DataFrame, columns: Sequence[str], name: str) -> DataF
     return every_column.join(measured, name, "left").withColumns(or_zero("churner_count", "stayer_count"))
 
 
+def at_thresholds(scored: DataFrame, thresholds: Sequence[float] = THRESHOLDS, by: Sequence[str] = ()) -> DataFrame:
+    """What follows from flagging everybody whose ``churn_score`` reaches each threshold: points of the ROC curve."""
+    is_flagged, left = F.col("churn_score") >= F.col("threshold"), F.col("churned") == 1
+    flagged, caught, churners = F.count_if(is_flagged), F.count_if(is_flagged & left), F.count_if(left)
+    return (
+        scored.withColumn("threshold", F.explode(F.lit(list(thresholds))))
+        .groupBy(*by, "threshold")
+        .agg(
+            flagged.alias("flagged_count"),
+            caught.alias("caught_count"),
+            ratio(caught, flagged).alias("precision"),
+            ratio(caught, churners).alias("recall"),
+            ratio(flagged - caught, F.count_if(~left)).alias("false_alarm_rate"),
+            ratio(2 * caught, flagged + churners).alias("f1_score"),
+        )
+    )
+
+
 def gains(scored: DataFrame, groups: int = 10) -> DataFrame:
     """Customers in equal groups by falling score: predicted and actual churn, and the churners caught so far."""
     ranked = running_sums(

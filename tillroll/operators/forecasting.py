@@ -15,6 +15,7 @@ from tillroll.functions.smoothing import array_mean, holt_winters_state, smoothe
 from tillroll.operators.series import series_keys
 
 METHODS = ("seasonal_naive", "linear_trend", "exp_smoothing")
+SHORT_NAMES = dict(zip(METHODS, ("naive", "trend", "smoothing"), strict=True))
 LEVEL_WEIGHT = 0.3
 TREND_WEIGHT = 0.05
 SEASON_WEIGHT = 0.2
@@ -23,7 +24,9 @@ SEASON_WEIGHT = 0.2
 MAPE_TOLERANCE = 1e-6
 
 
-def baselines(series: DataFrame, origin: Column, horizons: int = MONTHS_PER_YEAR, alpha: float = LEVEL_WEIGHT) -> DataFrame:
+def baselines(
+    series: DataFrame, origin: Column, horizons: int = MONTHS_PER_YEAR, alpha: float = LEVEL_WEIGHT
+) -> DataFrame:
     """One row per series, origin and ``horizon``, with a column for each of the ``METHODS``.
 
     ``origin`` is the number of months that the methods may see, and must be a year or more.
@@ -82,15 +85,29 @@ def holdout_comparison(series: DataFrame) -> DataFrame:
 
 def best_methods(series: DataFrame) -> DataFrame:
     """One row per series: each method's MAPE on the last twelve months, and the method with the lowest."""
-    short_names = dict(zip(METHODS, ("naive", "trend", "smoothing"), strict=True))
     return (
         _holdout(series)
         .groupBy(*series_keys(series))
         .agg(
             F.count_if(F.col("actual") == 0).cast("int").alias("zero_months"),
-            *[F.avg(percent_error(method)).alias(f"{name}_mape") for method, name in short_names.items()],
+            *[F.avg(percent_error(method)).alias(f"{name}_mape") for method, name in SHORT_NAMES.items()],
         )
-        .withColumn("best_method", _lowest({name: F.col(f"{name}_mape") for name in short_names.values()}))
+        .withColumn("best_method", _lowest({name: F.col(f"{name}_mape") for name in SHORT_NAMES.values()}))
+    )
+
+
+def outlook(series: DataFrame) -> DataFrame:
+    """The next twelve months of each series by its own best method, never below 0; needs two years.
+
+    A series that sold nothing in the last twelve months has no best method and repeats them.
+    """
+    method = F.coalesce("best_method", F.lit("naive"))
+    chosen = F.coalesce(*[F.when(method == name, F.col(column).cast("double")) for column, name in SHORT_NAMES.items()])
+    keys = series_keys(series)
+    return (
+        next_year(series)
+        .join(best_methods(series), keys)
+        .select(*keys, "month_start", method.alias("method"), F.greatest(chosen, F.lit(0.0)).alias("forecast"))
     )
 
 

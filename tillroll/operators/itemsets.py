@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.arithmetic import ratio
-from tillroll.operators.baskets import mining_baskets
+from tillroll.operators.baskets import mining_baskets, with_codes
 from tillroll.operators.cooccurrence import count_together
 from tillroll.sources.scratch import materialise
 
@@ -23,20 +23,23 @@ MIN_CONFIDENCE = Fraction(1, 2)
 def frequent_sets(sales: DataFrame, min_support: Fraction = MIN_SUPPORT, at_least: int = MIN_BASKETS) -> DataFrame:
     """Every frequent set as sorted ``stock_codes``, with its size, basket count and support.
 
-    A ``group`` stands for a frequent set. Its baskets are those that hold the set, cut down to the
-    products that extend it to another frequent set. Counting pairs in all groups at once therefore
-    finds the sets that are two products larger.
+    A ``group`` is a frequent set, written as a JSON list of codes. Its baskets are those that hold
+    the set, cut down to the products that extend it to another frequent set. Counting pairs in all
+    groups at once therefore finds the sets that are two products larger.
     """
     baskets = mining_baskets(sales, min_support, at_least)
-    is_frequent, is_pair = F.col("basket_count") >= baskets.min_count, F.col("code_a") != F.col("code_b")
+    is_pair = F.col("item_a") != F.col("item_b")
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        return materialise(with_codes(counts.where(F.col("basket_count") >= baskets.min_count), baskets.products))
 
     grouped = materialise(baskets.rows.withColumn("group", F.lit("[]")))
-    levels = [materialise(count_together(grouped).where(is_frequent))]
+    levels = [frequent(count_together(grouped))]
     while True:
         grouped = materialise(_subgroups(grouped, levels[-1].where(is_pair)))
         if grouped.isEmpty():
             break
-        levels.append(materialise(count_together(grouped).where(is_pair & is_frequent)))
+        levels.append(frequent(count_together(grouped).where(is_pair)))
 
     stock_codes = F.sort_array(F.array_union(_group_members(), F.array("code_a", "code_b")))
     return reduce(DataFrame.unionByName, levels).select(
@@ -60,10 +63,11 @@ def rules_from_sets(sets: DataFrame, min_confidence: Fraction = MIN_CONFIDENCE,
         F.col("stock_codes")[0].alias("consequent"), F.col("support").alias("consequent_support")
     )
     confidence = ratio("basket_count", "antecedent_count")
+    part, whole = min_confidence.as_integer_ratio()
     return (
         _leave_one_out(sets.where(F.col("item_count") >= min_items))
         .join(antecedents, "antecedent")
-        .where(F.col("basket_count") * min_confidence.denominator >= F.col("antecedent_count") * min_confidence.numerator)
+        .where(F.col("basket_count") * whole >= F.col("antecedent_count") * part)
         .join(consequents, "consequent")
         .select(
             "antecedent",
@@ -83,14 +87,14 @@ def _group_members() -> Column:
 def _subgroups(grouped: DataFrame, frequent_pairs: DataFrame) -> DataFrame:
     """Move on from each group to the groups that are one product larger and can still hold a pair."""
     extensions = (
-        frequent_pairs.groupBy("group", "code_a")
-        .agg(F.collect_list("code_b").alias("partners"))
+        frequent_pairs.groupBy("group", "item_a", "code_a")
+        .agg(F.collect_list("item_b").alias("partners"))
         .where(F.size("partners") > 1)
         .withColumn("subgroup", F.to_json(F.array_append(_group_members(), F.col("code_a"))))
     )
     return (
-        grouped.withColumn("code_a", F.explode("items"))
-        .join(extensions, ["group", "code_a"])
+        grouped.withColumn("item_a", F.explode("items"))
+        .join(extensions, ["group", "item_a"])
         .select(F.col("subgroup").alias("group"), F.array_intersect("items", "partners").alias("items"))
         .where(F.size("items") > 1)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 SEED = 7
 
-MIN_ROWS_PER_TASK = 2_000
+MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -43,6 +43,7 @@ def with_cluster(customers: DataFrame, features: Sequence[str], clusters: int =
     row_count = customers.count()
     if row_count == 0:
         return customers.withColumn("cluster_id", F.lit(0))
-    k_means = KMeans(k=clusters, maxIter=50, tol=0.01, seed=SEED, predictionCol="cluster_id")
+    # MLlib's block solver fails where there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, maxIter=50, tol=0.01, seed=SEED, solver="row", predictionCol="cluster_id")
     model = Pipeline(stages=[*log_scaled_features(features), k_means]).fit(in_stable_order(customers, row_count))
     return model.transform(customers).select(*customers.columns, "cluster_id")

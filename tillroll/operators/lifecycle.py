@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.arithmetic import or_zero, ratio, total_if
 from tillroll.functions.dates import MONTHS_PER_YEAR, date_of, month_from_number, month_number
 from tillroll.operators.cleaning import known
+from tillroll.operators.customers import buyer_orders
 from tillroll.operators.ordering import top_per_group
-from tillroll.operators.orders import customer_orders
 from tillroll.operators.series import month_span, month_spine
 from tillroll.sources.scratch import materialise
 
@@ -23,7 +23,7 @@ def funnel(sales: DataFrame, stages: Sequence[int] = FUNNEL_STAGES) -> DataFrame
     Only a customer's first few orders are shuffled, and the median keeps one counter per distinct
     number of days. The last windows see one row per stage.
     """
-    dated = customer_orders(sales).select("customer_id", date_of("order_ts").alias("day"))
+    dated = buyer_orders(known(sales)).select("customer_id", date_of("first_ts").alias("day"))
     first_day = F.min("day").over(Window.partitionBy("customer_id"))
     reached = (
         top_per_group(dated, "min_orders", ["day"], ["customer_id"], max(stages))

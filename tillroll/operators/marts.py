@@ -1,6 +1,7 @@
 """The data behind a dashboard: a mart with subtotals, saved filters and mergeable daily summaries."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -26,26 +27,34 @@ def kpi_mart(sales: DataFrame) -> DataFrame:
     return mart.select("grain", *mart.columns[:-1])
 
 
-def kpi_slice(
-    sales: DataFrame,
-    date_from: date | None = None,
-    date_to: date | None = None,
-    countries: Sequence[str] | None = None,
-    known_buyers: bool | None = None,
-    stock_code: str | None = None,
-) -> DataFrame:
-    """Key figures under one ad-hoc filter, whose values reach the scan as pushed-down constants."""
-    if date_from is not None:
-        sales = sales.where(F.col("invoice_ts") >= midnight(date_from))
-    if date_to is not None and date_to < date.max:
-        sales = sales.where(F.col("invoice_ts") < midnight(date_to + timedelta(days=1)))
-    if countries:
-        sales = sales.where(F.col("country").isin(list(countries)))
-    if known_buyers is not None:
-        sales = sales.where(is_known() if known_buyers else ~is_known())
-    if stock_code is not None:
-        sales = sales.where(F.col("stock_code") == stock_code)
-    return order_parts(sales).agg(*key_figures())
+@dataclass(frozen=True)
+class Selection:
+    """What a dashboard user has filtered on. Whatever is left out passes everything; dates are inclusive."""
+
+    date_from: date | None = None
+    date_to: date | None = None
+    countries: Sequence[str] = ()
+    known_buyers: bool | None = None
+    stock_code: str | None = None
+
+    def apply(self, sales: DataFrame) -> DataFrame:
+        """The selected sales. The values reach the scan as pushed-down constants, never as query text."""
+        if self.date_from is not None:
+            sales = sales.where(F.col("invoice_ts") >= midnight(self.date_from))
+        if self.date_to is not None and self.date_to < date.max:
+            sales = sales.where(F.col("invoice_ts") < midnight(self.date_to + timedelta(days=1)))
+        if self.countries:
+            sales = sales.where(F.col("country").isin(list(self.countries)))
+        if self.known_buyers is not None:
+            sales = sales.where(is_known() if self.known_buyers else ~is_known())
+        if self.stock_code is not None:
+            sales = sales.where(F.col("stock_code") == self.stock_code)
+        return sales
+
+
+def monthly_kpis(sales: DataFrame) -> DataFrame:
+    """Key figures per month, and for all months together in the row without a ``month_start``."""
+    return order_parts(sales, [month_start().alias("month_start")]).rollup("month_start").agg(*key_figures())
 
 
 def view_kpis(sales: DataFrame, views: DataFrame) -> DataFrame:

@@ -80,7 +80,9 @@ def with_rank(rows: DataFrame, name: str, order: Sequence[Column | str], by: Seq
     return counted.select(*rows.columns, (F.col("_rows_before") + 1).alias(name))
 
 
-def top_per_group(rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str], count: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str], count: int
+) -> DataFrame:
     """Keep the first ``count`` rows of each group, numbered from 1.
 
     Spark applies the limit within each task before the shuffle, so a large group is never gathered.

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.arithmetic import or_zero, ratio, share_of_report
 from tillroll.functions.dates import date_of, iso_weekday, month_start
 from tillroll.functions.labels import buyer_kind
+from tillroll.functions.lines import is_known
 from tillroll.functions.sketches import QUANTILE_ACCURACY
 from tillroll.operators.cleaning import known
+from tillroll.operators.customers import buyer_orders
+from tillroll.operators.kpis import order_parts
 from tillroll.operators.ordering import exact_quantiles, running
 from tillroll.sources.scratch import materialise
 
@@ -15,24 +18,38 @@ VALUE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def orders(sales: DataFrame) -> DataFrame:
-    """One row per invoice. Where its lines disagree, the least time, customer and country stand.
-
-    Spark drops the aggregates that a caller does not select, the costly product count among them.
-    """
+    """One row per invoice: the time of its first line, whether any line names a customer, its size and value."""
     return sales.groupBy("invoice").agg(
         F.min("invoice_ts").alias("order_ts"),
-        F.min("customer_id").alias("customer_id"),
-        F.min("country").alias("country"),
-        F.min("customer_id").isNotNull().alias("is_known"),
+        F.max(is_known()).alias("is_known"),
         F.count("*").alias("line_count"),
-        F.count_distinct("stock_code").alias("product_count"),
-        F.sum("quantity").alias("units"),
         F.sum("amount").alias("order_value"),
     )
 
 
+def order_details(sales: DataFrame) -> DataFrame:
+    """``orders`` with buyer, products and units. Where lines disagree, the least customer and country stand.
+
+    Products are counted apart, so that the one shuffle with a row per product carries only two columns.
+    """
+    products = sales.groupBy("invoice").agg(F.count_distinct("stock_code").alias("product_count"))
+    parts = order_parts(sales, ["country"], also=[F.min("invoice_ts").alias("first_ts")])
+    return (
+        parts.unionByName(products, allowMissingColumns=True)
+        .groupBy("invoice")
+        .agg(
+            F.min("first_ts").alias("order_ts"),
+            F.min("customer_id").alias("customer_id"),
+            F.min("country").alias("country"),
+            F.min("customer_id").isNotNull().alias("is_known"),
+            *[F.sum(name).alias(name) for name in ("line_count", "product_count", "units")],
+            F.sum("revenue").alias("order_value"),
+        )
+    )
+
+
 def order_days(sales: DataFrame) -> DataFrame:
-    """Sales summed per customer, invoice and day: a far smaller stand-in wherever products and hours play no part."""
+    """Sales summed per customer, invoice and day: a far smaller stand-in where products and hours play no part."""
     day = date_of().cast("timestamp_ntz").alias("invoice_ts")
     return sales.groupBy("customer_id", "invoice", day).agg(F.sum("amount").alias("amount"))
 
@@ -90,19 +107,11 @@ def monthly_value_quantiles(sales: DataFrame) -> DataFrame:
     )
 
 
-def customer_orders(sales: DataFrame) -> DataFrame:
-    """One row per known customer and invoice; customers who share an invoice each get their own lines."""
-    return (
-        known(sales)
-        .groupBy("customer_id", "invoice")
-        .agg(F.min("invoice_ts").alias("order_ts"), F.sum("amount").alias("order_value"))
-    )
-
-
 def against_customer_history(sales: DataFrame) -> DataFrame:
     """Each order's place in its customer's history; a reseller's history is spread over many tasks."""
+    bought = buyer_orders(known(sales)).withColumnsRenamed({"first_ts": "order_ts", "amount": "order_value"})
     history = running(
-        customer_orders(sales),
+        bought.drop("last_ts"),
         order=["order_ts", "invoice"],
         by=["customer_id"],
         orders=(F.sum, 1),

@@ -40,7 +40,7 @@ def display_names(lines: DataFrame) -> DataFrame:
     )
 
 
-def best_sellers(sales: DataFrame, count: int = 50) -> DataFrame:
+def best_sellers(sales: DataFrame, count: int) -> DataFrame:
     """The ``count`` best products by revenue and by units, each with its usual description.
 
     Plain sums pick the winners first, so only their lines are shuffled for the order counts.
@@ -65,7 +65,7 @@ def best_sellers(sales: DataFrame, count: int = 50) -> DataFrame:
     )
 
 
-def best_sellers_by_country(sales: DataFrame, catalog: DataFrame, count: int = 10) -> DataFrame:
+def best_sellers_by_country(sales: DataFrame, catalog: DataFrame, count: int) -> DataFrame:
     """Each country's ``count`` best products by revenue, with brand and share of the country."""
     products = sales.groupBy(or_unknown("country"), "stock_code").agg(F.sum("amount").alias("revenue"))
     countries = products.groupBy("country").agg(F.sum("revenue").alias("country_revenue"))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField
 from tillroll.functions.arithmetic import or_zero, ratio, total, total_if
 from tillroll.functions.dates import date_of, month_start
 from tillroll.functions.labels import display_text
-from tillroll.functions.lines import amount, is_sale
+from tillroll.functions.lines import amount, is_known, is_return, is_sale
 from tillroll.functions.sketches import QUANTILE_ACCURACY, distinct_sketch
 from tillroll.operators.ordering import exact_quantiles
 from tillroll.sources.scratch import materialise
@@ -54,6 +54,40 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
     return _with_copy_count(lines).where(F.col("copy_count") > 1).withColumn("surplus_revenue", surplus)
 
 
+def policy_comparison(lines: DataFrame) -> DataFrame:
+    """The headline figures as cleaned, and as they would be under three other cleaning policies."""
+    copies, none = F.col("copy_count"), F.lit(0)
+    sold = F.when(is_sale(), copies).otherwise(none)
+    # How many times each policy counts a distinct line.
+    weights = {
+        "as_cleaned": sold,
+        "without_anonymous": F.when(is_known(), sold).otherwise(none),
+        "without_repeats": F.least(sold, F.lit(1)),
+        "net_of_returns": copies,
+    }
+    invoices = (
+        _with_copy_count(lines.where(is_sale() | is_return()))
+        .groupBy("invoice")
+        .agg(
+            *[total_if(is_sale(), weight).alias(f"{policy}_lines") for policy, weight in weights.items()],
+            *[F.sum(weight * amount()).alias(f"{policy}_revenue") for policy, weight in weights.items()],
+        )
+    )
+
+    def figures(policy: str) -> Column:
+        orders, revenue = F.count_if(F.col(f"{policy}_lines") > 0), total(f"{policy}_revenue")
+        return F.struct(
+            F.lit(policy).alias("policy"),
+            total(f"{policy}_lines").alias("line_count"),
+            orders.alias("order_count"),
+            revenue.alias("revenue"),
+            ratio(revenue, orders).alias("avg_order_value"),
+            ratio(revenue, F.sum("as_cleaned_revenue")).alias("revenue_ratio"),
+        )
+
+    return invoices.agg(F.array(*map(figures, weights)).alias("policies")).select(F.inline("policies"))
+
+
 def monthly_quality(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per month: rejects by cause, missing values, codes outside the catalogue and surplus copies."""
     has_quantity = F.coalesce(F.col("quantity") > 0, F.lit(False))
@@ -123,19 +157,24 @@ def numeric_summary(lines: DataFrame) -> DataFrame:
 
 def conflicting_invoices(lines: DataFrame) -> DataFrame:
     """The invoices whose lines name more than one customer, country or date; null is one value."""
-    variants = lines.groupBy("invoice", "customer_id", "country", date_of().alias("day")).agg(
-        F.count("*").alias("line_count"), F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts")
+    variants = materialise(
+        lines.groupBy("invoice", "customer_id", "country", date_of().alias("day")).agg(
+            F.count("*").alias("line_count"),
+            F.min("invoice_ts").alias("first_ts"),
+            F.max("invoice_ts").alias("last_ts"),
+        )
     )
+    conflicting = variants.groupBy("invoice").count().where(F.col("count") > 1)
     compared = {"customer_values": "customer_id", "country_values": "country", "date_values": "day"}
     return (
-        variants.groupBy("invoice")
+        variants.join(conflicting, "invoice", "left_semi")
+        .groupBy("invoice")
         .agg(
             F.sum("line_count").alias("line_count"),
             *[F.count_distinct(F.struct(column)).alias(name) for name, column in compared.items()],
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
         )
-        .where(F.greatest(*compared) > 1)
     )
 
 

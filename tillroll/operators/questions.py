@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from tillroll.functions.labels import UNKNOWN
 from tillroll.sources.scratch import materialise
 
 # Six of the questions need no product, so they share one much smaller table at this grain.
@@ -26,7 +27,7 @@ _QUESTIONS = {
             SELECT stock_code AS best_code FROM {sales}
             GROUP BY stock_code ORDER BY sum(amount) DESC, stock_code LIMIT :top_count
         )
-        SELECT stock_code AS label, invoice, customer_id, 1 AS line_count, amount
+        SELECT /*+ BROADCAST(best) */ stock_code AS label, invoice, customer_id, 1 AS line_count, amount
         FROM {sales} JOIN best ON stock_code = best_code
     """,
     "customer": """
@@ -34,7 +35,7 @@ _QUESTIONS = {
             SELECT customer_id AS best_id FROM {order_days} WHERE customer_id IS NOT NULL
             GROUP BY customer_id ORDER BY sum(amount) DESC, customer_id LIMIT :top_count
         )
-        SELECT CAST(customer_id AS STRING) AS label, invoice, customer_id, line_count, amount
+        SELECT /*+ BROADCAST(best) */ CAST(customer_id AS STRING) AS label, invoice, customer_id, line_count, amount
         FROM {order_days} JOIN best ON customer_id = best_id
     """,
 }
@@ -62,7 +63,7 @@ def run_sql(text: str, parameters: Mapping[str, object], **tables: DataFrame) ->
     return spark.sql(text, args=dict(parameters), **tables)
 
 
-def answer_questions(sales: DataFrame, top_count: int = 20, unknown_country: str = "Unknown") -> dict[str, DataFrame]:
+def answer_questions(sales: DataFrame, top_count: int = 20, unknown_country: str = UNKNOWN) -> dict[str, DataFrame]:
     """The key figures in total and by buyer kind, month, weekday, country, best product and best customer."""
     order_days = materialise(run_sql(_ORDER_DAYS, {}, sales=sales))
     (all_revenue,) = run_sql("SELECT CAST(sum(amount) AS DOUBLE) FROM {days}", {}, days=order_days).first()

@@ -47,38 +47,41 @@ def summarised(revisions: DataFrame) -> DataFrame:
 
 def current_state(summaries: DataFrame) -> DataFrame:
     """Per invoice, the winner among distinct ``summarised`` revisions and their number. Works on a stream too."""
-    state = F.struct("revision_id", "revised_ts", "voided", "customer_id", "sale_count", "revenue")
-    return (
-        summaries.groupBy("invoice")
-        .agg(F.max_by(state, precedence()).alias("winner"), F.count("*").alias("revision_count"))
-        .select("invoice", "winner.*", "revision_count")
-        .select("invoice", "revision_id", "revised_ts", "voided", "customer_id", "revision_count", "sale_count", "revenue")
+    head, figures = ["revision_id", "revised_ts", "voided", "customer_id"], ["sale_count", "revenue"]
+    winner = F.max_by(F.struct(*head, *figures), precedence())
+    return summaries.groupBy("invoice").agg(
+        *[winner[name].alias(name) for name in head],
+        F.count("*").alias("revision_count"),
+        *[winner[name].alias(name) for name in figures],
     )
 
 
-def country_mart(lines: DataFrame) -> DataFrame:
-    """Revenue and distinct orders per month and country."""
+def invoice_cells(lines: DataFrame) -> DataFrame:
+    """What each invoice adds to the mart: its ``revenue`` and one order in every cell where it has sales."""
     return (
         cleaning.sales(lines)
-        .groupBy(month_start().alias("month_start"), "country")
-        .agg(F.sum("amount").cast("decimal(38,2)").alias("revenue"), F.count_distinct("invoice").alias("orders"))
+        .groupBy("invoice", month_start().alias("month_start"), "country")
+        .agg(F.sum("amount").alias("revenue"), F.lit(1).alias("orders"))
     )
 
 
-def revised_mart(mart: DataFrame, lines: DataFrame, winners: DataFrame) -> DataFrame:
-    """The ``country_mart`` of ``lines`` as it stands after the revisions.
+def country_mart(cells: DataFrame) -> DataFrame:
+    """Revenue and distinct orders per month and country, from ``invoice_cells``."""
+    mart = cells.groupBy(*MART_KEY).agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
+    return mart.where(F.col("orders") > 0)
+
+
+def revised_mart(mart: DataFrame, cells: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``country_mart`` of ``cells`` as it stands after the revisions.
 
     Whole invoices leave and enter, so even the distinct order counts can be corrected by
     subtracting and adding. Only the revised invoices are aggregated again.
     """
-    withdrawn = country_mart(lines.join(winners, "invoice", "left_semi"))
-    return (
-        mart.unionByName(withdrawn.withColumns({"revenue": -F.col("revenue"), "orders": -F.col("orders")}))
-        .unionByName(country_mart(restated_lines(winners)))
-        .groupBy(*MART_KEY)
-        .agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
-        .where(F.col("orders") > 0)
+    withdrawn = cells.join(winners, "invoice", "left_semi")
+    corrections = invoice_cells(restated_lines(winners)).unionByName(
+        withdrawn.withColumns({"revenue": -F.col("revenue"), "orders": -F.col("orders")})
     )
+    return country_mart(mart.unionByName(corrections.drop("invoice")))
 
 
 def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:

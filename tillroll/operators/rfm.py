@@ -13,6 +13,7 @@ from tillroll.functions.sketches import QUANTILE_ACCURACY
 from tillroll.operators.cleaning import known
 from tillroll.operators.customers import buyer_totals
 from tillroll.operators.ordering import running_sums, top_per_group, with_rank
+from tillroll.operators.orders import order_days
 from tillroll.sources.scratch import materialise
 
 SCORE_LEVELS = 5
@@ -52,7 +53,8 @@ def with_approximate_scores(customers: DataFrame, levels: int = SCORE_LEVELS) ->
     """Score stored customers against approximate quantile boundaries: no sort, and equal values score alike."""
     measures = [F.unix_date("last_date"), F.col("frequency"), F.col("monetary").cast("double")]
     fractions = [level / levels for level in range(1, levels)]
-    boundaries = customers.agg(*[F.percentile_approx(value, fractions, QUANTILE_ACCURACY) for value in measures]).first()
+    quantiles = [F.percentile_approx(value, fractions, QUANTILE_ACCURACY) for value in measures]
+    boundaries = customers.agg(*quantiles).first()
     return customers.withColumns(
         {
             name: sum([(value > cut).cast("int") for cut in cuts or []], F.lit(1))
@@ -89,7 +91,7 @@ def segment_shares(segmented: DataFrame) -> DataFrame:
 def migration(sales: DataFrame, start: date, end: date) -> DataFrame:
     """Customers and their revenue by the segment held at ``start`` and at ``end``; newcomers come from 'none'."""
     seen_at = F.when(F.col("invoice_ts") < midnight(start), F.lit([False, True])).otherwise(F.lit([True]))
-    both = sales.where(F.col("invoice_ts") < midnight(end)).withColumn("at_end", F.explode(seen_at))
+    both = order_days(sales.where(F.col("invoice_ts") < midnight(end))).withColumn("at_end", F.explode(seen_at))
     at_end, money = F.col("at_end"), F.col("monetary")
     moves = (
         segments(both, by=["at_end"])
@@ -103,7 +105,9 @@ def migration(sales: DataFrame, start: date, end: date) -> DataFrame:
         .agg(F.count("*").alias("customer_count"), F.sum("revenue_between").alias("revenue_between"))
     )
     from_share = ratio("customer_count", F.sum("customer_count").over(Window.partitionBy("from_segment")))
-    return moves.select("from_segment", "to_segment", "customer_count", from_share.alias("from_share"), "revenue_between")
+    return moves.select(
+        "from_segment", "to_segment", "customer_count", from_share.alias("from_share"), "revenue_between"
+    )
 
 
 def product_affinity(sales: DataFrame, count: int = 10) -> DataFrame:
@@ -144,10 +148,12 @@ def winback_targets(sales: DataFrame, on_sale_days: int = 90) -> DataFrame:
     targets = materialise(lapsed.select("customer_id", F.col("monetary").alias("revenue"), "last_date"))
     last_sold = materialise(sales.groupBy("stock_code").agg(date_of(F.max("invoice_ts")).alias("day")))
     on_sale = last_sold.where(F.datediff(last_sold.agg(F.max("day")).scalar(), "day") < on_sale_days)
+    # Counting comes first so that a reseller's lines never meet in one task of a join. Spark moves the
+    # semi-joins ahead of it whenever they can be broadcast.
     bought = (
-        sales.join(targets, "customer_id", "left_semi")
-        .groupBy("customer_id", "stock_code")
+        sales.groupBy("customer_id", "stock_code")
         .agg(F.count_distinct("invoice").alias("order_count"))
+        .join(targets, "customer_id", "left_semi")
         .join(on_sale, "stock_code", "left_semi")
     )
     favourites = top_per_group(bought, "choice", [F.desc("order_count"), "stock_code"], ["customer_id"], 1)

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.arithmetic import exact_product, quotient, ratio, total_if
 from tillroll.functions.dates import midnight
-from tillroll.operators.baskets import (
-    MiningBaskets,
-    baskets_of,
-    min_basket_count,
-    mining_baskets,
-    possibly_frequent,
-)
+from tillroll.operators.baskets import min_basket_count, mining_baskets, possibly_frequent, sorted_set, with_codes
 from tillroll.operators.components import connected_components
 from tillroll.operators.cooccurrence import count_together
 from tillroll.operators.ordering import top_per_group
@@ -26,15 +20,17 @@ MIN_SUPPORT = Fraction(1, 500)
 
 def pair_rules(sales: DataFrame, min_support: Fraction = MIN_SUPPORT) -> DataFrame:
     """Both directions of every frequent pair, with their counts, support, confidence and lift."""
-    return _measured_rules(mining_baskets(sales, min_support))
+    baskets = mining_baskets(sales, min_support)
+    frequent = count_together(baskets.rows).where(F.col("basket_count") >= baskets.min_count)
+    return _measured_rules(with_codes(frequent, baskets.products), baskets.total)
 
 
 def rules_between_brands(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rules between all brands that share a basket. No basket has more brands than the catalogue."""
     brands = catalog_attribute(catalog, "brand").dropna(subset="brand")
-    branded = sales.join(brands, "stock_code").groupBy("invoice")
-    baskets = materialise(branded.agg(F.sort_array(F.collect_set("brand")).alias("items")).select("items"))
-    return _measured_rules(MiningBaskets(baskets, baskets.count(), min_count=1))
+    branded = sales.join(brands, "stock_code").groupBy("invoice").agg(sorted_set("brand").alias("items"))
+    baskets = materialise(branded.select("items"))
+    return _measured_rules(count_together(baskets).toDF("code_a", "code_b", "basket_count"), baskets.count())
 
 
 def strongest(rules: DataFrame, count: int = 100) -> DataFrame:
@@ -65,39 +61,30 @@ def common_pairs(
     reaches ``sure_support`` is reported, and none that misses it by more than ``max_error``.
     """
     baskets = mining_baskets(sales, sure_support)
-    return (
-        count_together(baskets.rows, slack=float(max_error))
-        .where(F.col("code_a") != F.col("code_b"))
-        .where(F.col("basket_count") >= min_basket_count(baskets.total, sure_support - max_error))
-        .select(
-            F.least("code_a", "code_b").alias("code_a"),
-            F.greatest("code_a", "code_b").alias("code_b"),
-            ratio("basket_count", baskets.total).alias("support_estimate"),
-            F.lit(baskets.total).cast("bigint").alias("basket_total"),
-        )
+    is_common = F.col("basket_count") >= min_basket_count(baskets.total, sure_support - max_error)
+    pairs = count_together(baskets.rows, slack=float(max_error)).where(is_common & (F.col("item_a") != F.col("item_b")))
+    return with_codes(pairs, baskets.products).select(
+        F.least("code_a", "code_b").alias("code_a"),
+        F.greatest("code_a", "code_b").alias("code_b"),
+        ratio("basket_count", baskets.total).alias("support_estimate"),
+        F.lit(baskets.total).cast("bigint").alias("basket_total"),
     )
 
 
 def stability(sales: DataFrame, split: date, min_support: Fraction = MIN_SUPPORT) -> DataFrame:
     """The rules of the baskets begun before ``split``, measured on those and again on the later ones."""
-    is_early = F.col("invoice_ts") < midnight(split)
-    invoices = sales.groupBy("invoice").agg(F.max(is_early).alias("is_old"), F.min(is_early).alias("is_all_early"))
-    # Only the few invoices with lines on both sides are kept by name; the others are just counted.
-    straddler = F.when(F.col("is_old") & ~F.col("is_all_early"), F.col("invoice")).alias("straddler")
-    tally = materialise(invoices.groupBy("is_old", straddler).count())
-    sizes = tally.agg(total_if(F.col("is_old"), "count").alias("old"), total_if(~F.col("is_old"), "count").alias("new"))
-    totals = sizes.first().asDict()
-
-    period = F.when(is_early | F.col("straddler").isNotNull(), "old").otherwise("new")
-    dated = sales.join(tally, F.col("invoice") == F.col("straddler"), "left").withColumn("group", period)
+    period = F.when(F.min("invoice_ts") < midnight(split), "old").otherwise("new").alias("group")
+    totals = {"old": 0, "new": 0} | dict(sales.groupBy("invoice").agg(period).groupBy("group").count().collect())
     min_count = min_basket_count(totals["old"], min_support)
-    products = possibly_frequent(dated.where(F.col("group") == "old"), min_count)
+    products = possibly_frequent(sales, min_count)
+    baskets = sales.join(products, "stock_code", "left").groupBy("invoice")
     per_period = F.struct(*[total_if(F.col("group") == name, "basket_count").alias(name) for name in totals])
-    counts = materialise(
-        count_together(baskets_of(dated, products, "group"))
-        .groupBy("code_a", "code_b")
+    counts = (
+        count_together(baskets.agg(period, sorted_set("item").alias("items")))
+        .groupBy("item_a", "item_b")
         .agg(per_period.alias("basket_count"))
         .where(F.col("basket_count.old") >= min_count)
+        .transform(with_codes, products)
     )
 
     def measures(name: str) -> list[Column]:
@@ -162,11 +149,10 @@ def _expected() -> Column:
     return exact_product("antecedent_count", "consequent_count")
 
 
-def _measured_rules(baskets: MiningBaskets) -> DataFrame:
-    counts = materialise(count_together(baskets.rows).where(F.col("basket_count") >= baskets.min_count))
+def _measured_rules(counts: DataFrame, basket_total: int) -> DataFrame:
     return (
         _directed(counts)
-        .withColumn("basket_total", F.lit(baskets.total).cast("bigint"))
+        .withColumn("basket_total", F.lit(basket_total).cast("bigint"))
         .withColumn("support", ratio("pair_count", "basket_total"))
         .withColumn("confidence", ratio("pair_count", "antecedent_count"))
         .withColumn("lift", ratio(_observed(), _expected()))
@@ -174,7 +160,8 @@ def _measured_rules(baskets: MiningBaskets) -> DataFrame:
 
 
 def _directed(counts: DataFrame) -> DataFrame:
-    """Turn ``count_together`` rows into two rules per pair, beside the counts of their two products."""
+    """Turn the counts of codes and of their pairs into two rules per pair, beside the counts of its two codes."""
+    counts = materialise(counts.select("code_a", "code_b", "basket_count"))
     is_single = F.col("code_a") == F.col("code_b")
     singles = counts.where(is_single).select("code_a", "basket_count")
     directions = [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.arithmetic import or_zero, total, total_if
 from tillroll.functions.labels import first_match
-from tillroll.operators.rfm import SCORE_LEVELS, SCORES
+from tillroll.operators.rfm import SCORES, SCORE_LEVELS
 
 UNMATCHED = "unmatched"
 

@@ -53,7 +53,7 @@ def to_series(totals: DataFrame, fill: int | None = 0) -> DataFrame:
     sold = F.map_from_entries(F.collect_list(F.struct("month", "value")))
     filled = F.map_zip_with(calendar, sold, lambda _month, _slot, value: F.coalesce(value, F.lit(fill)))
     return (
-        totals.where(F.col("month") < span.last)
+        _spread(totals.where(F.col("month") < span.last), keys)
         .groupBy(*keys)
         .agg(F.sort_array(F.map_entries(filled))["value"].alias("history"))
         .withColumns({"first_month": F.lit(span.first), "month_count": F.lit(count)})
@@ -84,13 +84,20 @@ def product_unit_series(sales: DataFrame) -> DataFrame:
 
 def product_months(sales: DataFrame) -> DataFrame:
     """Units, revenue and orders of every product in every finished month; gaps are flagged zeros."""
-    figures = F.struct(
-        F.sum("quantity").alias("units"),
-        F.sum("amount").alias("revenue"),
-        F.count_distinct("invoice").alias("order_count"),
+    monthly = sales.groupBy("stock_code", month_number().alias("month"))
+    # Orders are counted apart, so that the shuffle with a row per order does not carry the sums.
+    totals = (
+        monthly.agg(F.sum("quantity").alias("units"), F.sum("amount").alias("revenue"))
+        .join(monthly.agg(F.count_distinct("invoice").alias("order_count")), ["stock_code", "month"])
+        .select("stock_code", "month", F.struct("units", "revenue", "order_count").alias("value"))
     )
     return (
-        to_months(to_series(monthly_totals(sales, figures, ["stock_code"]), fill=None))
+        to_months(to_series(totals, fill=None))
         .select("stock_code", "month_start", "value.*", F.col("value").isNull().alias("is_filled"))
         .withColumns(or_zero("units", "revenue", "order_count"))
     )
+
+
+def _spread(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give every core some series. Going by their few bytes, Spark would leave all the work to one task."""
+    return totals.repartition(totals.sparkSession.sparkContext.defaultParallelism, *keys) if keys else totals

@@ -1,22 +1,25 @@
 """Jobs that find and use products that are bought together."""
 
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, cleaning, itemsets, rules
-from tillroll.plans.loading import read_sales
+from tillroll.operators import baskets, itemsets, rules
 from tillroll.sources.csv_files import export_top
 from tillroll.sources.inputs import read_input
+from tillroll.sources.sales import read_feed_sales, read_sales
 from tillroll.sources.scratch import materialise
 from tillroll.sources.tables import Output
 
 EXPORTED_RULES = 100
 
 
-def basket_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Mine the product-to-product rules that one basket in 500 supports, with confidence and lift."""
-    return write_rules(read_sales(spark, data_dir), Output(spark, output_dir))
+def basket_rules(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_support: Fraction = rules.MIN_SUPPORT
+) -> DataFrame:
+    """Mine product-to-product rules with confidence and lift; by default one basket in 500 must support them."""
+    return write_rules(read_sales(spark, data_dir), Output(spark, output_dir), min_support)
 
 
 def order_baskets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,14 +35,14 @@ def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.product_support(read_sales(spark, data_dir))
 
 
-def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the product sets of any size that one basket in 200, and at least ten baskets, hold."""
-    return itemsets.with_maximal_flag(itemsets.frequent_sets(read_sales(spark, data_dir)))
+def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: Fraction = itemsets.MIN_SUPPORT) -> DataFrame:
+    """Find the product sets of any size that at least ten baskets, and by default one in 200, hold."""
+    return itemsets.with_maximal_flag(itemsets.frequent_sets(read_sales(spark, data_dir), min_support))
 
 
-def multi_item_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_item_rules(spark: SparkSession, data_dir: str, min_support: Fraction = itemsets.MIN_SUPPORT) -> DataFrame:
     """Mine the rules from several products to one more that hold at least half of the time."""
-    return itemsets.rules_from_sets(materialise(itemsets.frequent_sets(read_sales(spark, data_dir))))
+    return itemsets.rules_from_sets(materialise(itemsets.frequent_sets(read_sales(spark, data_dir), min_support)))
 
 
 def frequent_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +83,7 @@ def rule_stability(spark: SparkSession, data_dir: str, split: date = date(2024,
 
 def cross_sell_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the rules mined from history to the feed's orders: up to three products to offer with each."""
-    new_sales = cleaning.sales(read_input(spark, data_dir, "line_feed"))
+    new_sales = read_feed_sales(spark, data_dir)
     return rules.offers(rules.pair_rules(read_sales(spark, data_dir)), new_sales)
 
 
@@ -89,8 +92,8 @@ def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.linked_groups(rules.pair_rules(read_sales(spark, data_dir)))
 
 
-def write_rules(sales: DataFrame, output: Output) -> DataFrame:
+def write_rules(sales: DataFrame, output: Output, min_support: Fraction = rules.MIN_SUPPORT) -> DataFrame:
     """Replace the full rule table and ``top_rules.csv``, and return the former."""
-    stored = output.table("basket_rules").replace(rules.pair_rules(sales).drop("basket_total"))
+    stored = output.table("basket_rules").replace(rules.pair_rules(sales, min_support).drop("basket_total"))
     export_top(rules.strongest(stored, EXPORTED_RULES), ["rule_rank"], EXPORTED_RULES, output.file("top_rules.csv"))
     return stored

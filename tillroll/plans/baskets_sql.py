@@ -41,7 +41,8 @@ held(codes, invoice) AS (
     QUALIFY count(*) OVER (PARTITION BY codes, item) >= (FROM needed)
 ),
 frequent AS (
-    SELECT codes, count(*) AS basket_count, count(*) / (SELECT count(*) FROM baskets) AS support FROM held GROUP BY codes
+    SELECT codes, count(*) AS basket_count, count(*) / (SELECT count(*) FROM baskets) AS support
+    FROM held GROUP BY codes
 )
 """
 

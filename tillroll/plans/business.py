@@ -5,9 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.arithmetic import as_doubles
-from tillroll.operators import customers, kpis, orders, products, questions, returns
-from tillroll.plans.loading import read_sales
+from tillroll.operators import customers, findings, kpis, orders, products, questions, returns
 from tillroll.sources.inputs import read_input, read_lines
+from tillroll.sources.sales import read_sales
+from tillroll.sources.scratch import materialise
 from tillroll.sources.tables import Output
 
 
@@ -16,6 +17,11 @@ def business_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_business_report(read_sales(spark, data_dir), Output(spark, output_dir))
 
 
+def report_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the usual conclusions of a retail report against the data, before anybody writes them down."""
+    return findings.weigh(materialise(orders.order_days(read_sales(spark, data_dir))))
+
+
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up all sales in one row: lines, orders, customers, products, revenue and average order value."""
     return kpis.overview(read_sales(spark, data_dir)).withColumns(as_doubles("revenue"))
@@ -33,7 +39,7 @@ def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn lines into orders: one row per invoice with its buyer, time, size and value."""
-    return orders.orders(read_sales(spark, data_dir)).withColumns(as_doubles("order_value"))
+    return orders.order_details(read_sales(spark, data_dir)).withColumns(as_doubles("order_value"))
 
 
 def anonymous_vs_known(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,15 +75,16 @@ def top_customer_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.withColumns(as_doubles("revenue", "entry_revenue"))
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the 50 best-selling products by revenue and the 50 by units, with their usual names."""
-    return products.best_sellers(read_sales(spark, data_dir)).withColumns(as_doubles("revenue"))
+def top_products(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
+    """List the best-selling products by revenue and those by units, with their usual names."""
+    return products.best_sellers(read_sales(spark, data_dir), count).withColumns(as_doubles("revenue"))
 
 
-def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each country's ten best-selling products, with brand and share of the country's revenue."""
+def top_products_per_country(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """List each country's best-selling products, with brand and share of the country's revenue."""
     catalog = read_input(spark, data_dir, "stock_catalog")
-    return products.best_sellers_by_country(read_sales(spark, data_dir), catalog).withColumns(as_doubles("revenue"))
+    best = products.best_sellers_by_country(read_sales(spark, data_dir), catalog, count)
+    return best.withColumns(as_doubles("revenue"))
 
 
 def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +101,5 @@ def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_business_report(sales: DataFrame, output: Output) -> DataFrame:
     """Replace the report table, which has one partition for each question."""
     answers = reduce(DataFrame.unionByName, questions.answer_questions(sales).values())
-    return output.table("business_report", partition_by=["question"]).replace(answers.withColumns(as_doubles("revenue")))
+    report = output.table("business_report", partition_by=["question"])
+    return report.replace(answers.withColumns(as_doubles("revenue")))

@@ -1,5 +1,7 @@
 """The results of the sales, order, product and return reports in DuckDB SQL."""
 
+from tillroll.plans.forecasts_sql import SHOP_FORECAST_ERRORS
+from tillroll.plans.retention_sql import LEFT_TRUNCATION_BIAS, REPURCHASE_RATE
 from tillroll.plans.shared_sql import LATEST_ENTRIES, SALES
 
 _ORDERS = """
@@ -120,7 +122,19 @@ TOP_CUSTOMER_SHARES = f"""
 WITH {SALES}, {_RANKED_CUSTOMERS}
 SELECT top_percent, revenue_rank AS customer_count, earned::DOUBLE AS revenue,
        earned::DOUBLE / total::DOUBLE AS revenue_share, ranked.revenue::DOUBLE AS entry_revenue
-FROM ranked JOIN (SELECT unnest([1, 5, 10, 20, 50]) AS top_percent) ON revenue_rank = ceil(customers * top_percent / 100)
+FROM ranked JOIN (SELECT unnest([1, 5, 10, 20, 50]) AS top_percent)
+  ON revenue_rank = ceil(customers * top_percent / 100)
+"""
+
+REPORT_FINDINGS = f"""
+SELECT finding, measured, threshold::DOUBLE AS threshold, measured > threshold AS holds
+FROM (VALUES
+    ('top_fifth_brings_most_revenue', (SELECT revenue_share FROM ({TOP_CUSTOMER_SHARES}) WHERE top_percent = 20), 0.5),
+    ('anonymous_orders_are_dearer', (SELECT value_ratio FROM ({ANONYMOUS_VS_KNOWN}) WHERE buyer = 'anonymous'), 1),
+    ('most_customers_order_again', (SELECT repurchase_rate FROM ({REPURCHASE_RATE})), 0.5),
+    ('first_cohort_flatters_retention', (SELECT avg(inflation) FROM ({LEFT_TRUNCATION_BIAS})), 1),
+    ('trend_misses_more_than_last_year', (SELECT trend_mape / nullif(naive_mape, 0) FROM ({SHOP_FORECAST_ERRORS})), 1)
+) findings(finding, measured, threshold)
 """
 
 TOP_PRODUCTS = f"""

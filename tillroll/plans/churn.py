@@ -16,22 +16,23 @@ from tillroll.operators.churn_features import BASIC_FEATURES, CUTOFF, is_held_ou
 from tillroll.operators.churn_models import fit_forest, fit_logistic, with_score
 from tillroll.operators.ordering import with_rank
 from tillroll.operators.orders import order_days
-from tillroll.plans.loading import read_sales
 from tillroll.session import run_together
-from tillroll.sources.inputs import read_input
 from tillroll.sources.models import load_model, publish_model
+from tillroll.sources.sales import read_feed_sales, read_sales
 from tillroll.sources.scratch import materialise
 from tillroll.sources.tables import Output
 
 BACKTEST_CUTOFFS = (date(2023, 12, 1), date(2024, 6, 1), date(2024, 12, 1), date(2025, 6, 1))
 FOREST_DEPTHS = (3, 5, 8)
+MODELS = ("logistic", "forest")
 
 
 def churn_prediction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Train a logistic regression and a random forest, and compare them on the same held-out customers."""
-    return write_model_comparison(read_sales(spark, data_dir), Output(spark, output_dir), cutoff)
+    days = materialise(order_days(cleaning.known(read_sales(spark, data_dir))))
+    return write_model_comparison(days, Output(spark, output_dir), cutoff)
 
 
 def churn_training_frame(
@@ -46,7 +47,7 @@ def churn_training_frame(
 
 def churn_leakage_audit(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 1, 1)) -> DataFrame:
     """Find the customers whose features, or very presence, rest on lines that had not arrived at the cutoff."""
-    feed_sales = cleaning.sales(read_input(spark, data_dir, "line_feed").drop("description").distinct())
+    feed_sales = read_feed_sales(spark, data_dir).drop("description").distinct()
     audit = churn_features.arrival_audit(read_sales(spark, data_dir), feed_sales, cutoff)
     return audit.withColumns(as_doubles("leaked_revenue", "safe_revenue"))
 
@@ -55,7 +56,8 @@ def churn_scaled_features(spark: SparkSession, data_dir: str, cutoff: date = CUT
     """Standardise the churn features with statistics that held-out customers have no part in."""
     names = dict(zip(BASIC_FEATURES, ("recency_z", "tenure_z", "frequency_z", "monetary_z"), strict=True))
     frame = materialise(churn_features.features_at(read_sales(spark, data_dir), cutoff).select("customer_id", *names))
-    return churn_features.standardised(frame, names).select("customer_id", is_held_out().alias("is_test"), *names.values())
+    scaled = churn_features.standardised(frame, names)
+    return scaled.select("customer_id", is_held_out().alias("is_test"), *names.values())
 
 
 def churn_feature_auc(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -97,7 +99,7 @@ def churn_score_customers(
 
     scored = with_score(_current_features(days, cutoff), load_model(model_folder)).select("customer_id", "churn_score")
     ranked = with_rank(scored, "risk_rank", [F.desc("churn_score"), "customer_id"])
-    feed_sales = cleaning.known(cleaning.sales(read_input(spark, data_dir, "line_feed")))
+    feed_sales = cleaning.known(read_feed_sales(spark, data_dir))
     heard_from = feed_sales.select("customer_id", F.lit(0).alias("silent_in_feed")).distinct()
     stored = output.table("churn_scores").replace(ranked)
     return stored.join(heard_from, "customer_id", "left").fillna({"silent_in_feed": 1})
@@ -129,6 +131,12 @@ def churn_gains_table(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF)
     return evaluation.gains(with_score(frame.where(is_held_out()), fit_logistic(frame.where(~is_held_out()))))
 
 
+def churn_threshold_report(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Give both models' precision, recall and false alarms at each score from which a campaign might act."""
+    scores = _held_out_scores(_stored_frame(spark, data_dir, cutoff))
+    return evaluation.at_thresholds(scores.unpivot("churned", list(MODELS), "model", "churn_score"), by=["model"])
+
+
 def churn_rate_by_segment(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Check whether segments foretell churn: later churn and lost revenue by the segment held at the cutoff."""
     frame = labelled_features(read_sales(spark, data_dir), cutoff).select(
@@ -146,16 +154,13 @@ def churn_rate_by_segment(spark: SparkSession, data_dir: str, cutoff: date = CUT
     )
 
 
-def write_model_comparison(sales: DataFrame, output: Output, cutoff: date = CUTOFF) -> DataFrame:
-    """Replace ``churn_model_comparison``, and return the held-out customers' scores beside its verdict."""
-    days = materialise(order_days(cleaning.known(sales)))
+def write_model_comparison(days: DataFrame, output: Output, cutoff: date = CUTOFF) -> DataFrame:
+    """Replace ``churn_model_comparison`` from stored ``order_days``; return the held-out scores beside its verdict."""
     frame = materialise(labelled_features(days, cutoff))
     churn_features.check_no_leak(frame, labelled_features, days, cutoff)
-    logistic, forest = _fit_both(frame.where(~is_held_out()))
-    scored = with_score(with_score(frame.where(is_held_out()), logistic, "logistic"), forest, "forest")
-    scores = materialise(scored.select("customer_id", "churned", "logistic", "forest"))
+    scores = materialise(_held_out_scores(frame))
 
-    comparison = evaluation.auc_of_columns(scores, ["logistic", "forest"], "model")
+    comparison = evaluation.auc_of_columns(scores, MODELS, "model")
     aucs = dict(output.table("churn_model_comparison").replace(comparison).select("model", "auc").collect())
     # The simpler model stands unless the forest is really better.
     best = "forest" if (aucs["forest"] or 0) > (aucs["logistic"] or 0) else "logistic"
@@ -178,6 +183,14 @@ def _fit_both(training: DataFrame) -> list[PipelineModel]:
     return run_together(training.sparkSession, [partial(fit_logistic, training), partial(fit_forest, training)])
 
 
+def _held_out_scores(frame: DataFrame) -> DataFrame:
+    """The held-out customers with one column of scores for each of the ``MODELS``."""
+    scored = frame.where(is_held_out())
+    for name, model in zip(MODELS, _fit_both(frame.where(~is_held_out())), strict=True):
+        scored = with_score(scored, model, name)
+    return scored.select("customer_id", "churned", *MODELS)
+
+
 def _current_features(days: DataFrame, fallback: date) -> DataFrame:
     """Features as of the day after the last sale, or as of ``fallback`` where there is none."""
     (last_day,) = days.agg(date_of(F.max("invoice_ts"))).first()

@@ -12,8 +12,8 @@ stayers AS (
 frame AS (
     SELECT customer_id, (DATE '2025-06-01' - max(day))::INT AS recency_days,
            (DATE '2025-06-01' - min(day))::INT AS tenure_days, count(DISTINCT invoice) AS frequency,
-           sum(amount)::DOUBLE AS monetary, count(DISTINCT stock_code) AS product_count,
-           monetary / frequency AS avg_order_value,
+           sum(amount) AS monetary, count(DISTINCT stock_code) AS product_count,
+           monetary::DOUBLE / frequency AS avg_order_value,
            count(DISTINCT invoice) FILTER (day >= DATE '2025-03-01') AS recent_orders, customer_id % 5 = 0 AS is_test,
            (customer_id NOT IN (FROM stayers))::INT AS churned
     FROM earlier WHERE customer_id IS NOT NULL GROUP BY customer_id
@@ -37,7 +37,7 @@ _RANK_SUMS = " UNION ALL ".join(
     for name in _FEATURES
 )
 
-CHURN_TRAINING_FRAME = f"WITH {_FRAME} FROM frame"
+CHURN_TRAINING_FRAME = f"WITH {_FRAME} SELECT * REPLACE (monetary::DOUBLE AS monetary) FROM frame"
 
 CHURN_SCALED_FEATURES = f"WITH {_FRAME} SELECT customer_id, is_test, {_Z_SCORES} FROM frame"
 

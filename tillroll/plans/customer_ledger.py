@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import known
-from tillroll.sources.increments import INITIAL_LOAD, accumulate, append_unseen
+from tillroll.operators.customers import buyer_orders
+from tillroll.sources.increments import INITIAL_LOAD, accumulate, append_parts
 from tillroll.sources.tables import Output
 
 _ORDER_KEY = ("customer_id", "invoice")
@@ -30,18 +30,13 @@ class CustomerLedger:
 
     def add(self, sales: DataFrame, load: str) -> DataFrame:
         """Fold in sales that no other load holds, and return the totals that changed."""
-        new_orders = append_unseen(self.orders, known(sales).select(*_ORDER_KEY), _ORDER_KEY, load)
-        order_marks = new_orders.select("customer_id", F.lit(True).alias("is_new_order"))
-        increments = (
-            sales.unionByName(order_marks, allowMissingColumns=True)
-            .groupBy("customer_id")
-            .agg(
-                F.min("invoice_ts").alias("first_ts"),
-                F.max("invoice_ts").alias("last_ts"),
-                F.count("is_new_order").alias("order_count"),
-                F.sum("amount").alias("revenue"),
-                F.lit(load == INITIAL_LOAD).alias("in_history"),
-                F.lit(load != INITIAL_LOAD).alias("in_feed"),
-            )
+        parts = append_parts(self.orders, buyer_orders(sales), _ORDER_KEY, load)
+        increments = parts.groupBy("customer_id").agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.count_if("is_new").alias("order_count"),
+            F.sum("amount").alias("revenue"),
+            F.lit(load == INITIAL_LOAD).alias("in_history"),
+            F.lit(load != INITIAL_LOAD).alias("in_feed"),
         )
         return accumulate(self.totals, increments, load, _NOT_ADDED_UP)

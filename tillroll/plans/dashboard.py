@@ -1,11 +1,14 @@
 """Jobs that prepare the figures behind a sales dashboard."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.arithmetic import as_doubles
 from tillroll.operators import marts
-from tillroll.plans.loading import read_sales
 from tillroll.sources.inputs import read_input
+from tillroll.sources.sales import read_sales
 from tillroll.sources.tables import Output
 
 
@@ -21,6 +24,20 @@ def dashboard_view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.view_kpis(read_sales(spark, data_dir), views).withColumns(as_doubles("revenue"))
 
 
+def dashboard_slice(
+    spark: SparkSession,
+    data_dir: str,
+    date_from: date | None = None,
+    date_to: date | None = None,
+    countries: Sequence[str] = (),
+    known_buyers: bool | None = None,
+    stock_code: str | None = None,
+) -> DataFrame:
+    """Answer one ad-hoc dashboard filter with key figures per month and in total; by default nothing is filtered."""
+    selection = marts.Selection(date_from, date_to, countries, known_buyers, stock_code)
+    return marts.monthly_kpis(selection.apply(read_sales(spark, data_dir))).withColumns(as_doubles("revenue"))
+
+
 def distinct_sketch_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store mergeable daily summaries, and roll orders and customers up from them without rereading lines."""
     daily = Output(spark, output_dir).table("daily_sketches").replace(marts.daily_sketches(read_sales(spark, data_dir)))

@@ -13,6 +13,10 @@ FROM (SELECT *, customer_id IS NOT NULL AS is_known FROM sales)
 GROUP BY ROLLUP (month_start, country, is_known) HAVING count(*) > 0
 """
 
+DASHBOARD_SLICE = f"""
+SELECT * EXCLUDE (grain, country, is_known) FROM ({DASHBOARD_MART}) WHERE grain IN ('month', 'total')
+"""
+
 DASHBOARD_VIEW_KPIS = f"""
 WITH {SALES},
 matches AS (

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.arithmetic import as_doubles
 from tillroll.functions.labels import or_unknown
 from tillroll.operators import fitted_forecasting, forecasting, products, seasonality, series
-from tillroll.plans.loading import read_sales
 from tillroll.session import run_together
 from tillroll.sources.inputs import read_input
+from tillroll.sources.sales import read_sales
 from tillroll.sources.tables import Output
 
 
@@ -71,6 +71,11 @@ def forecast_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.rolling_backtest(_country_revenue(spark, data_dir))
 
 
+def revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each country's revenue for the coming year by the method that did best on its last one."""
+    return forecasting.outlook(_country_revenue(spark, data_dir))
+
+
 def write_forecast(sales: DataFrame, output: Output) -> DataFrame:
     """Replace the method comparison, the monthly revenue series and its decomposition; return the first."""
     revenue = series.revenue_series(sales)

@@ -45,6 +45,25 @@ def _percent_error(forecast: str) -> str:
     return f"100 * abs(actual - {forecast}) / nullif(actual, 0)"
 
 
+def _best_methods(series: str) -> str:
+    return f"""
+    WITH {series}, {_year_ahead("(months - 12)")},
+    scored AS (
+        SELECT id, (count(*) FILTER (actual = 0))::INT AS zero_months,
+               avg({_percent_error("seasonal_naive")}) AS naive_mape,
+               avg({_percent_error("linear_trend")}) AS trend_mape,
+               avg({_percent_error("exp_smoothing")}) AS smoothing_mape,
+               least(naive_mape, trend_mape, smoothing_mape) + 0.000001 AS good_enough
+        FROM ahead GROUP BY id
+    )
+    SELECT * EXCLUDE (good_enough),
+           CASE WHEN naive_mape <= good_enough THEN 'naive' WHEN smoothing_mape <= good_enough THEN 'smoothing'
+                WHEN trend_mape <= good_enough THEN 'trend' END AS best_method
+    FROM scored
+    """
+
+
+_SHOP_REVENUE = _series("'shop'", "amount")
 _PRODUCT_UNITS = _series("stock_code", "quantity")
 _COUNTRY_REVENUE = _series("coalesce(country, 'Unknown')", "amount")
 
@@ -58,7 +77,7 @@ trended AS (
 """
 
 SALES_FORECAST = f"""
-WITH {_series("'shop'", "amount")}, {_year_ahead("(months - 12)")},
+WITH {_SHOP_REVENUE}, {_year_ahead("(months - 12)")},
 scored AS (
     SELECT method, month_start, actual, forecast, avg({_percent_error("forecast")}) OVER (PARTITION BY method) AS mape
     FROM ahead UNPIVOT (forecast FOR method IN (seasonal_naive, linear_trend, exp_smoothing))
@@ -106,26 +125,23 @@ states(id, y, t, level, trend, seasons) AS (
     UNION ALL
     SELECT id, y, t + 1, new_level, 0.05 * (new_level - level) + 0.95 * trend,
            list_append(seasons, 0.2 * (y[t + 1] - new_level) + 0.8 * seasons[t - 11])
-    FROM (SELECT *, 0.3 * (y[t + 1] - seasons[t - 11]) + 0.7 * (level + trend) AS new_level FROM states WHERE t < len(y))
+    FROM (SELECT *, 0.3 * (y[t + 1] - seasons[t - 11]) + 0.7 * (level + trend) AS new_level FROM states)
+    WHERE t < len(y)
 )
 SELECT id AS stock_code, horizon, ((SELECT max(month_start) FROM calendar) + to_months(horizon))::DATE AS month_start,
        level + horizon * trend + seasons[t - 12 + horizon] AS forecast
 FROM (SELECT *, unnest(generate_series(1, 12))::INT AS horizon FROM states WHERE t = len(y))
 """
 
-FORECAST_BEST_METHOD = f"""
-WITH {_PRODUCT_UNITS}, {_year_ahead("(months - 12)")},
-scored AS (
-    SELECT id AS stock_code, (count(*) FILTER (actual = 0))::INT AS zero_months,
-           avg({_percent_error("seasonal_naive")}) AS naive_mape, avg({_percent_error("linear_trend")}) AS trend_mape,
-           avg({_percent_error("exp_smoothing")}) AS smoothing_mape,
-           least(naive_mape, trend_mape, smoothing_mape) + 0.000001 AS good_enough
-    FROM ahead GROUP BY id
-)
-SELECT * EXCLUDE (good_enough),
-       CASE WHEN naive_mape <= good_enough THEN 'naive' WHEN smoothing_mape <= good_enough THEN 'smoothing'
-            WHEN trend_mape <= good_enough THEN 'trend' END AS best_method
-FROM scored
+FORECAST_BEST_METHOD = f"SELECT * RENAME (id AS stock_code) FROM ({_best_methods(_PRODUCT_UNITS)})"
+
+SHOP_FORECAST_ERRORS = _best_methods(_SHOP_REVENUE)
+
+REVENUE_OUTLOOK = f"""
+SELECT id AS country, month_start, coalesce(best_method, 'naive') AS method,
+       greatest(CASE method WHEN 'naive' THEN seasonal_naive WHEN 'trend' THEN linear_trend ELSE exp_smoothing END, 0)
+           AS forecast
+FROM (WITH {_COUNTRY_REVENUE}, {_year_ahead("months")} FROM ahead) JOIN ({_best_methods(_COUNTRY_REVENUE)}) USING (id)
 """
 
 FORECAST_ROLLING_BACKTEST = f"""

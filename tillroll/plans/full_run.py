@@ -1,5 +1,6 @@
 """The whole analysis in one run, from raw lines to the headline figures."""
 
+import logging
 from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 from tillroll.functions.arithmetic import ratio, total, total_if
 from tillroll.operators.churn_features import CUTOFF
 from tillroll.operators.cleaning import CleanedLines
+from tillroll.operators.orders import order_days
 from tillroll.operators.rfm import CORE_SEGMENT
 from tillroll.plans import baskets, business, churn, forecasts, loading, quality, retention, segments
 from tillroll.sources.files import Location
 from tillroll.sources.inputs import input_version, read_lines
 from tillroll.sources.tables import Output
 
+logger = logging.getLogger(__name__)
+
 
 def run_all_stages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
@@ -26,24 +30,28 @@ def run_all_stages(
     skips the stages that had finished.
     """
     output = Output(spark, output_dir)
+    valid_lines, orders = loading.loaded_table(output, "valid"), output.table("warehouse/order_days")
 
     def load() -> None:
         cleaned = CleanedLines(*[loading.cleaned_table(output, name).read() for name in CleanedLines._fields])
-        loading.write_loaded(cleaned, output)
+        orders.replace(order_days(loading.write_loaded(cleaned, output).valid))
+
+    def on_lines(write: Callable[[DataFrame, Output], DataFrame]) -> None:
+        write(valid_lines.read(), output)
 
-    def analyse(write: Callable[[DataFrame, Output], DataFrame]) -> None:
-        write(loading.loaded_table(output, "valid").read(), output)
+    def on_orders(write: Callable[[DataFrame, Output], DataFrame]) -> None:
+        write(orders.read(), output)
 
     stages = {
         "profile": partial(quality.profile_raw_lines, spark, data_dir, output.path),
         "clean": partial(loading.write_cleaned, read_lines(spark, data_dir), output),
         "load": load,
-        "business": partial(analyse, business.write_business_report),
-        "segments": partial(analyse, segments.write_segments),
-        "retention": partial(analyse, retention.write_retention),
-        "churn": partial(analyse, partial(churn.write_model_comparison, cutoff=cutoff)),
-        "baskets": partial(analyse, baskets.write_rules),
-        "forecast": partial(analyse, forecasts.write_forecast),
+        "business": partial(on_lines, business.write_business_report),
+        "segments": partial(on_orders, segments.write_segments),
+        "retention": partial(on_orders, retention.write_retention),
+        "churn": partial(on_orders, partial(churn.write_model_comparison, cutoff=cutoff)),
+        "baskets": partial(on_lines, baskets.write_rules),
+        "forecast": partial(on_orders, forecasts.write_forecast),
         "headline": partial(_write_headline, output),
     }
     _run_unfinished(stages, output.file("progress.txt"), f"{input_version(spark, data_dir, 'invoice_lines')}@{cutoff}")
@@ -57,10 +65,13 @@ def _run_unfinished(stages: Mapping[str, Callable], progress: Location, run_labe
         noted = [run_label]
         progress.write_text(run_label)
     for name, stage in stages.items():
-        if name not in noted:
-            stage()
-            noted.append(name)
-            progress.write_text("\n".join(noted))
+        if name in noted:
+            logger.info("Stage %s finished earlier", name)
+            continue
+        logger.info("Stage %s starts", name)
+        stage()
+        noted.append(name)
+        progress.write_text("\n".join(noted))
 
 
 def _write_headline(output: Output) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import cleaning, kpis
 from tillroll.operators.cleaning import CleanedLines
 from tillroll.session import run_together
-from tillroll.sources.catalog import MONTH, laid_out_for_lookups, register_monthly_table
+from tillroll.sources.catalog import MONTH, laid_out_for_lookups, register_monthly_table, sorted_for_lookups
 from tillroll.sources.inputs import read_lines
 from tillroll.sources.schemas import LOADED_SCHEMAS
 from tillroll.sources.tables import Output, Table
@@ -24,9 +24,9 @@ def clean_and_split(spark: SparkSession, data_dir: str, output_dir: str | None =
 def load_sales_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the SQL tables ``valid_lines``, ``known_lines`` and ``rejected_lines``; return their monthly totals."""
     loaded = write_loaded(cleaning.split_by_use(read_lines(spark, data_dir)), Output(spark, output_dir))
-    labelled = [rows.withColumn("table_name", F.lit(name)).drop("reject_reason") for name, rows in loaded._asdict().items()]
     by = ["table_name", MONTH]
-    totals = kpis.order_parts(reduce(DataFrame.unionByName, labelled), by).groupBy(*by).agg(*kpis.key_figures())
+    parts = [kpis.order_parts(rows.withColumn("table_name", F.lit(name)), by) for name, rows in loaded.named()]
+    totals = reduce(DataFrame.unionByName, parts).groupBy(*by).agg(*kpis.key_figures())
     return totals.select(
         *by,
         "line_count",
@@ -36,15 +36,9 @@ def load_sales_tables(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid lines straight from the raw input, for a job that runs on its own."""
-    return cleaning.sales(read_lines(spark, data_dir))
-
-
 def write_cleaned(lines: DataFrame, output: Output) -> CleanedLines:
     """Replace the three cleaned tables, and stop unless valid and rejected rows add up to the input."""
-    parts = cleaning.split_by_use(lines)._asdict()
-    writes = [partial(cleaned_table(output, name).replace, rows) for name, rows in parts.items()]
+    writes = [partial(cleaned_table(output, name).replace, rows) for name, rows in cleaning.split_by_use(lines).named()]
     cleaned = CleanedLines(*run_together(output.spark, writes))
     raw, valid, rejected = run_together(output.spark, [lines.count, cleaned.valid.count, cleaned.rejected.count])
     require_equal("valid plus rejected lines", valid + rejected, raw)
@@ -57,15 +51,18 @@ def write_loaded(cleaned: CleanedLines, output: Output) -> CleanedLines:
     def load(name: str, rows: DataFrame) -> DataFrame:
         def reconcile(stored: DataFrame) -> None:
             require_schema(f"the {name} table", stored.schema, LOADED_SCHEMAS[name])
-            require_equal(f"rows of the {name} table", stored.count(), rows.count())
+            require_equal(f"rows of the {name} table", stored.count(), getattr(cleaned, name).count())
 
         table = loaded_table(output, name)
-        stored = table.replace(laid_out_for_lookups(rows), check=reconcile)
+        stored = table.replace(rows, check=reconcile)
         (folder,) = table.folders()
         register_monthly_table(output.spark, f"{name}_lines", LOADED_SCHEMAS[name], folder)
         return stored
 
-    return CleanedLines(*run_together(output.spark, [partial(load, *part) for part in cleaned._asdict().items()]))
+    loads = [partial(load, name, laid_out_for_lookups(getattr(cleaned, name))) for name in ("valid", "rejected")]
+    valid, rejected = run_together(output.spark, loads)
+    # The valid table is grouped by month already, which spares its known part a shuffle of its own.
+    return CleanedLines(valid, load("known", sorted_for_lookups(cleaning.known(valid))), rejected)
 
 
 def cleaned_table(output: Output, name: str) -> Table:

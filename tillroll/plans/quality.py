@@ -24,6 +24,11 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.repeated_lines(read_lines(spark, data_dir)).withColumns(as_doubles("surplus_revenue"))
 
 
+def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what dropping anonymous orders, dropping repeats or netting returns would do to the headline figures."""
+    return profiling.policy_comparison(read_lines(spark, data_dir)).withColumns(as_doubles("revenue"))
+
+
 def quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rejects, missing values, uncatalogued codes and repeats month by month."""
     return profiling.monthly_quality(read_lines(spark, data_dir), read_input(spark, data_dir, "stock_catalog"))

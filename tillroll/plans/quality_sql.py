@@ -2,7 +2,7 @@
 
 import string
 
-from tillroll.plans.shared_sql import LINE_COLUMNS
+from tillroll.plans.shared_sql import LINE_COLUMNS, SALES
 
 
 def _profile_of(name: str) -> str:
@@ -32,6 +32,23 @@ SELECT {LINE_COLUMNS}, count(*) AS copy_count,
 FROM invoice_lines GROUP BY {LINE_COLUMNS} HAVING count(*) > 1
 """
 
+CLEANING_IMPACT = f"""
+WITH {SALES},
+counted AS (
+    SELECT 'as_cleaned' AS policy, invoice, amount FROM sales
+    UNION ALL SELECT 'without_anonymous', invoice, amount FROM sales WHERE customer_id IS NOT NULL
+    UNION ALL SELECT 'without_repeats', invoice, amount FROM (SELECT DISTINCT * FROM sales)
+    UNION ALL SELECT 'net_of_returns', invoice, amount FROM sales
+    UNION ALL SELECT 'net_of_returns', NULL, quantity::BIGINT * price
+              FROM invoice_lines WHERE quantity < 0 AND price > 0
+    UNION ALL SELECT unnest(['as_cleaned', 'without_anonymous', 'without_repeats', 'net_of_returns']), NULL, 0
+)
+SELECT policy, count(invoice) AS line_count, count(DISTINCT invoice) AS order_count, sum(amount)::DOUBLE AS revenue,
+       revenue / nullif(order_count, 0) AS avg_order_value,
+       revenue / (SELECT sum(amount)::DOUBLE FROM sales) AS revenue_ratio
+FROM counted GROUP BY policy
+"""
+
 QUALITY_BY_MONTH = f"""
 SELECT date_trunc('month', invoice_ts)::DATE AS month_start, count(*) AS line_count,
        count(*) FILTER (coalesce(quantity, 0) <= 0) AS bad_quantity_count,

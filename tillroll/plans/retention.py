@@ -8,15 +8,15 @@ from tillroll.functions.arithmetic import as_doubles
 from tillroll.operators import cohorts, customers, lifecycle
 from tillroll.operators.cohorts import CohortGrid
 from tillroll.operators.orders import order_days
-from tillroll.plans.loading import read_sales
 from tillroll.session import run_together
+from tillroll.sources.sales import read_sales
 from tillroll.sources.scratch import materialise
 from tillroll.sources.tables import Output
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Work out the monthly retention of first-purchase cohorts, without the left-truncated first one."""
-    return write_retention(read_sales(spark, data_dir), Output(spark, output_dir))
+    return write_retention(materialise(order_days(read_sales(spark, data_dir))), Output(spark, output_dir))
 
 
 def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +54,8 @@ def monthly_customer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.monthly_flow(cohorts.active_months(read_sales(spark, data_dir)))
 
 
-def write_retention(sales: DataFrame, output: Output) -> DataFrame:
-    """Replace the retention, cohort, repurchase and funnel tables from one pass over the sales; return the first."""
-    days = materialise(order_days(sales))
+def write_retention(days: DataFrame, output: Output) -> DataFrame:
+    """Replace the retention, cohort, repurchase and funnel tables from stored ``order_days``; return the first."""
     activity = cohorts.active_months(days)
     retention, *_ = run_together(
         output.spark,

@@ -81,7 +81,8 @@ numbered AS (
            min(day) - min(min(day)) OVER (PARTITION BY customer_id) AS days
     FROM sales WHERE customer_id IS NOT NULL GROUP BY customer_id, invoice
 )
-SELECT min_orders, count(days) AS customer_count, count(days) / nullif(first(count(days)) OVER along, 0) AS share_of_all,
+SELECT min_orders, count(days) AS customer_count,
+       count(days) / nullif(first(count(days)) OVER along, 0) AS share_of_all,
        count(days) / nullif(lag(count(days)) OVER along, 0) AS step_conversion, median(days::DOUBLE) AS median_days
 FROM (SELECT unnest([1, 2, 3, 5, 10]) AS min_orders) LEFT JOIN numbered ON order_no = min_orders
 GROUP BY min_orders WINDOW along AS (ORDER BY min_orders)

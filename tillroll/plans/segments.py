@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.arithmetic import as_doubles, ratio
 from tillroll.operators import customers, learning, rfm, segment_rules
 from tillroll.operators.cleaning import known
-from tillroll.plans.loading import read_sales
 from tillroll.session import run_together
 from tillroll.sources.inputs import read_input
+from tillroll.sources.sales import read_sales
 from tillroll.sources.scratch import materialise
 from tillroll.sources.tables import Output
 from tillroll.validation import require_equal

@@ -16,11 +16,11 @@ from tillroll.functions.dates import date_of
 from tillroll.functions.labels import first_match
 from tillroll.operators import cleaning, revisions
 from tillroll.plans.customer_ledger import CustomerLedger
-from tillroll.plans.loading import read_sales
 from tillroll.session import run_together
 from tillroll.sources.catalog import MONTH, laid_out_for_lookups
 from tillroll.sources.increments import INITIAL_LOAD, append_unseen, pending_loads
 from tillroll.sources.inputs import input_version, read_input, read_lines
+from tillroll.sources.sales import read_feed_sales, read_sales
 from tillroll.sources.scratch import materialise
 from tillroll.sources.tables import Output
 
@@ -78,7 +78,7 @@ def upsert_customer_totals(
     ledger, received = CustomerLedger(output), output.table("received_sales")
     ledger.start_from(read_sales(spark, data_dir))
 
-    feed_sales = cleaning.known(cleaning.sales(read_input(spark, data_dir, "line_feed")))
+    feed_sales = cleaning.known(read_feed_sales(spark, data_dir))
     for load in feed_loads(feed_sales.select("line_id", "sent_ts", *CustomerLedger.INPUT), period):
         append_unseen(received, load.lines, ["line_id"], load.label, load.sent_in)
     for label in pending_loads(received, ledger.totals):
@@ -118,16 +118,19 @@ def merge_invoice_revisions(spark: SparkSession, data_dir: str, output_dir: str
 def refresh_mart_after_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restate the month-by-country mart after invoice revisions, and list the cells that they changed.
 
-    Only cells that differ from the stored mart are written, so a second refresh writes nothing.
+    ``invoice_cells`` keeps what each invoice added, so a later refresh does not read the lines again.
+    Only cells that differ from the stored mart are written, so repeating a refresh writes nothing.
     """
-    mart, lines = Output(spark, output_dir).table("country_mart", key=revisions.MART_KEY), read_lines(spark, data_dir)
-    unrevised = mart.replace(revisions.country_mart(lines), input_version(spark, data_dir, "invoice_lines"))
+    output, version = Output(spark, output_dir), input_version(spark, data_dir, "invoice_lines")
+    cells = output.table("invoice_cells").replace(revisions.invoice_cells(read_lines(spark, data_dir)), version)
+    mart = output.table("country_mart", key=revisions.MART_KEY)
+    unrevised = mart.replace(revisions.country_mart(cells), version)
 
     winners = materialise(revisions.newest(read_input(spark, data_dir, "invoice_revisions")))
-    changes = materialise(revisions.changed_cells(mart.read(), revisions.revised_mart(unrevised, lines, winners)))
+    changes = materialise(revisions.changed_cells(mart.read(), revisions.revised_mart(unrevised, cells, winners)))
     if not changes.isEmpty():
-        cells = changes.select(*mart.key, F.col("new_revenue").alias("revenue"), F.col("new_orders").alias("orders"))
-        mart.merge(cells.where(F.col("orders") > 0), delete=cells.where(F.col("orders") == 0))
+        new = changes.select(*mart.key, F.col("new_revenue").alias("revenue"), F.col("new_orders").alias("orders"))
+        mart.merge(new.where(F.col("orders") > 0), delete=new.where(F.col("orders") == 0))
     return revisions.changed_cells(unrevised, mart.read()).withColumns(as_doubles("old_revenue", "new_revenue"))
 
 

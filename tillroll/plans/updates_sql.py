@@ -29,7 +29,9 @@ FROM (SELECT *, unnest(new_lines) AS line FROM winners WHERE NOT voided)
 
 REFRESH_MART_AFTER_REVISIONS = f"""
 WITH {SALES}, merged AS ({MERGE_INVOICE_REVISIONS}),
-both_states AS (SELECT *, true AS is_old FROM sales UNION ALL BY NAME SELECT *, false AS is_old FROM ({sales_of("merged")}))
+both_states AS (
+    SELECT *, true AS is_old FROM sales UNION ALL BY NAME SELECT *, false AS is_old FROM ({sales_of("merged")})
+)
 SELECT month_start, country,
        sum(if(is_old, amount, 0))::DOUBLE AS old_revenue, sum(if(is_old, 0, amount))::DOUBLE AS new_revenue,
        count(DISTINCT invoice) FILTER (is_old) AS old_orders, count(DISTINCT invoice) FILTER (NOT is_old) AS new_orders

@@ -16,7 +16,12 @@ def laid_out_for_lookups(lines: DataFrame) -> DataFrame:
     A lookup by month opens one folder, and one by customer skips the pages whose range of ids does
     not fit. Rebalancing splits a busy month over as many tasks as its size calls for.
     """
-    return lines.withColumn(MONTH, month_start()).hint("rebalance", MONTH).sortWithinPartitions(MONTH, "customer_id")
+    return sorted_for_lookups(lines.withColumn(MONTH, month_start()).hint("rebalance", MONTH))
+
+
+def sorted_for_lookups(lines: DataFrame) -> DataFrame:
+    """``laid_out_for_lookups`` for lines that come from a table with that layout."""
+    return lines.sortWithinPartitions(MONTH, "customer_id")
 
 
 def register_monthly_table(spark: SparkSession, name: str, schema: StructType, folder: str) -> None:

@@ -31,10 +31,22 @@ def append_unseen(
     unseen = rows.distinct()
     if table.exists():
         stored = table.read() if among is None else table.read().where(among)
-        unseen = matching(unseen, matching(stored, rows, key), key, how="left_anti")
+        seen = matching(stored, rows.select(*key).distinct(), key)
+        unseen = matching(unseen, seen, key, how="left_anti")
     return table.append(arrange(unseen) if arrange else unseen, load)
 
 
+def append_parts(table: Table, parts: DataFrame, key: Sequence[str], load: str) -> DataFrame:
+    """Append a load's one row per ``key``, flagged ``is_new`` unless an earlier load had the key; return them.
+
+    Counting the flags counts each order once, even where its lines are spread over several loads.
+    """
+    if not table.exists():
+        return table.append(parts.withColumn("is_new", F.lit(True)), load)
+    seen = matching(table.read().where("is_new"), parts, key).select(*key, F.lit(False).alias("is_new"))
+    return table.append(parts.join(seen, list(key), "left").fillna({"is_new": True}), load)
+
+
 def accumulate(
     table: Table, increments: DataFrame, load: str, combine: Mapping[str, Callable[[str], Column]] | None = None
 ) -> DataFrame:

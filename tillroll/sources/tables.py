@@ -2,12 +2,13 @@
 
 Spark's plain overwrite and append are not atomic. Here every write goes to a new ``commit=N``
 folder of the table and counts only once a small manifest names it. Readers follow the newest
-manifest, so they never see half a write. Nothing is deleted; one job at a time writes a table.
+manifest, so they never see half a write. Nothing is deleted, and one job at a time writes a table.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -19,6 +20,8 @@ from tillroll.sources.files import Location
 from tillroll.sources.scratch import scratch_path
 from tillroll.validation import require_schema
 
+logger = logging.getLogger(__name__)
+
 Check = Callable[[DataFrame], None]
 
 MERGES_BEFORE_COMPACTION = 32
@@ -63,7 +66,7 @@ class Table:
         self.spark = spark
         self.key = list(key)
         self.location = Location(spark, path)
-        self._manifests = self.location / "_manifests"
+        self._version, self._known = 0, _Manifest()
         self._partition_by = list(partition_by)
         self._format = file_format
         self._options = dict(options or {})
@@ -125,7 +128,7 @@ class Table:
         return self._publish(rows, load, None, keep_earlier=True)
 
     def _publish(self, rows: DataFrame, load: str | None, check: Check | None, keep_earlier: bool) -> DataFrame:
-        before = self._manifest()
+        before, next_manifest = self._manifest(), self._next_manifest()
         if load in before.loads:
             return self.read_load(load)
         schema = StructType([column for column in rows.schema if column.name != _DELETED])
@@ -134,8 +137,9 @@ class Table:
             require_schema(self.location.path, schema, StructType.fromJson(before.schema))
 
         # Folders of writes that never finished keep their numbers, so no write meets old files.
-        taken = [int(name.partition("=")[2]) for name in self.location.names() if name.startswith(f"{_COMMIT}=")]
-        commit = max(taken + before.commits, default=0) + 1
+        commit = max(before.commits, default=0) + 1
+        while Location(self.spark, self._folder(commit)).exists():
+            commit += 1
         writer = rows.write.format(self._format).options(**self._options)
         writer.save(self._folder(commit), partitionBy=self._partition_by or None)
         written = self._rows([commit], schema.jsonValue())
@@ -144,12 +148,21 @@ class Table:
 
         loads = before.loads if load is None else {**before.loads, load: commit}
         after = _Manifest([*kept, commit], loads, schema.jsonValue(), self.key)
-        (self._manifests / f"{commit:012d}.json").publish_text(json.dumps(asdict(after)))
+        next_manifest.publish_text(json.dumps(asdict(after)))
+        logger.info("Published %s", self._folder(commit))
         return written
 
     def _manifest(self) -> _Manifest:
-        published = [name for name in self._manifests.names() if name.endswith(".json")]
-        return _Manifest(**json.loads((self._manifests / published[-1]).read_text())) if published else _Manifest()
+        """The newest manifest. They are numbered without gaps, so a long-lived table lists no folder."""
+        newest = None
+        while (candidate := self._next_manifest()).exists():
+            newest, self._version = candidate, self._version + 1
+        if newest:
+            self._known = _Manifest(**json.loads(newest.read_text()))
+        return self._known
+
+    def _next_manifest(self) -> Location:
+        return self.location / f"_manifests/{self._version + 1:012d}.json"
 
     def _folder(self, commit: int) -> str:
         return f"{self.location.path}/{_COMMIT}={commit}"

@@ -13,15 +13,14 @@ from tillroll.operators.churn_features import CUTOFF, labelled_features
 from tillroll.operators.churn_models import fit_logistic, with_score
 from tillroll.operators.cleaning import known
 from tillroll.plans.customer_ledger import CustomerLedger
-from tillroll.plans.loading import read_sales
 from tillroll.session import run_together
 from tillroll.sources.increments import INITIAL_LOAD
 from tillroll.sources.models import has_model, load_model, publish_model
+from tillroll.sources.sales import read_sales, stream_feed_sales
 from tillroll.sources.scratch import materialise
 from tillroll.sources.tables import Output
 from tillroll.streaming.runner import Flow, run_flows
-from tillroll.streaming.sales import stream_sales
-from tillroll.streaming.sightings import first_sightings, is_new, is_new_line
+from tillroll.streaming.sightings import first_seen, first_sightings, is_new, is_new_line
 
 LIVE_FEATURES = ("recency_days", "frequency", "monetary")
 
@@ -35,7 +34,7 @@ def stream_customer_rfm(
     Anonymous sales share one stored row, which takes part in dating the feed.
     """
     table = Output(spark, output_dir).table("live_customers", key=["customer_id"])
-    sales = stream_sales(spark, data_dir).select("line_id", "customer_id", "invoice", "invoice_ts", "amount")
+    sales = stream_feed_sales(spark, data_dir).select("line_id", "customer_id", "invoice", "invoice_ts", "amount")
     totals = (
         first_sightings(sales, table.key, ["invoice"])
         .groupBy(*table.key)
@@ -69,22 +68,21 @@ def stream_reactivations(
 
     def review(changed_days: DataFrame, label: str) -> None:
         customers = changed_days.select("customer_id").distinct()
-        days = feed_days.read().unionByName(history, allowMissingColumns=True).join(customers, "customer_id", "left_semi")
-        comebacks.merge(lifecycle.comebacks(days), label, delete=customers)
-
-    daily_revenue = (
-        known(stream_sales(spark, data_dir))
-        .select("line_id", "customer_id", date_of().alias("day"), "amount")
-        .dropDuplicates(["line_id"])
-        .groupBy(*feed_days.key)
-        .agg(F.sum("amount").alias("revenue"))
-    )
+        days = feed_days.read().unionByName(history, allowMissingColumns=True)
+        comebacks.merge(lifecycle.comebacks(days.join(customers, "customer_id", "left_semi")), label, delete=customers)
+
+    feed = known(stream_feed_sales(spark, data_dir)).select("line_id", "customer_id", date_of().alias("day"), "amount")
+    daily_revenue = first_seen(feed, "line_id").groupBy(*feed_days.key).agg(F.sum("amount").alias("revenue"))
     run_flows(spark, Flow(daily_revenue, feed_days, review), interval=interval)
     return comebacks.read().withColumns(as_doubles("revenue"))
 
 
 def stream_churn_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    cutoff: date = CUTOFF,
 ) -> DataFrame:
     """Keep churn probabilities current, applying a model trained once on history to features that the feed updates.
 
@@ -123,8 +121,8 @@ def stream_churn_scores(
         else:
             scores.replace(scored(everybody), day_label)
 
-    sales_stream = stream_sales(spark, data_dir).select("line_id", *CustomerLedger.INPUT).dropDuplicates(["line_id"])
-    run_flows(spark, Flow(sales_stream, output.table("live_churn/sales"), rescore), interval=interval)
+    feed = stream_feed_sales(spark, data_dir).select("line_id", *CustomerLedger.INPUT)
+    run_flows(spark, Flow(first_seen(feed, "line_id"), output.table("live_churn/sales"), rescore), interval=interval)
     return scores.read()
 
 

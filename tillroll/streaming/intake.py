@@ -14,6 +14,7 @@ from tillroll.sources.increments import accumulate
 from tillroll.sources.inputs import stream_input
 from tillroll.sources.tables import Output
 from tillroll.streaming.runner import Flow, run_flows
+from tillroll.streaming.sightings import first_seen
 
 
 def stream_export_files(
@@ -28,7 +29,8 @@ def stream_export_files(
         accumulate(totals, export_records.file_totals(parsed), label)
 
     parsed_stream = export_records.parse_records(stream_input(spark, data_dir, "export_rows"))
-    run_flows(spark, Flow(export_records.routed(parsed_stream, headers="quarantine"), records, count), interval=interval)
+    routed = export_records.routed(parsed_stream, headers="quarantine")
+    run_flows(spark, Flow(routed, records, count), interval=interval)
     return totals.read().withColumns(as_doubles("revenue"))
 
 
@@ -40,10 +42,10 @@ def stream_clean_split(
     tables = {name: output.table(f"live/{name}") for name in CleanedLines._fields}
 
     def split(lines: DataFrame, label: str) -> None:
-        parts = cleaning.split_by_use(lines)._asdict()
-        run_together(spark, [partial(tables[name].append, rows, label) for name, rows in parts.items()])
+        parts = cleaning.split_by_use(lines).named()
+        run_together(spark, [partial(tables[name].append, rows, label) for name, rows in parts])
 
-    first_deliveries = stream_input(spark, data_dir, "line_feed").dropDuplicates(["line_id"])
+    first_deliveries = first_seen(stream_input(spark, data_dir, "line_feed"), "line_id")
     run_flows(spark, Flow(first_deliveries, output.table("live/received"), split), interval=interval)
 
     route = F.when(F.col("reject_reason").isNotNull(), "rejected").otherwise(buyer_kind(F.col("is_known")))
@@ -61,8 +63,6 @@ def stream_invoice_revisions(
 ) -> DataFrame:
     """Keep each revised invoice's newest state, in whatever order its revisions arrive."""
     current = Output(spark, output_dir).table("current_invoices", key=["invoice"])
-    first_deliveries = revisions.summarised(stream_input(spark, data_dir, "invoice_revisions")).dropDuplicates(
-        ["revision_id"]
-    )
-    run_flows(spark, Flow(revisions.current_state(first_deliveries), current), interval=interval)
+    summaries = revisions.summarised(stream_input(spark, data_dir, "invoice_revisions"))
+    run_flows(spark, Flow(revisions.current_state(first_seen(summaries, "revision_id")), current), interval=interval)
     return current.read().withColumns(as_doubles("revenue"))

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.arithmetic import exact_product, ratio
-from tillroll.operators.baskets import min_basket_count
+from tillroll.operators.baskets import min_basket_count, sorted_set
 from tillroll.operators.cooccurrence import count_together
 from tillroll.operators.rules import MIN_SUPPORT
 from tillroll.session import run_together
 from tillroll.sources.increments import accumulate, append_unseen
+from tillroll.sources.sales import stream_feed_sales
 from tillroll.sources.tables import Output
 from tillroll.streaming.runner import Flow, run_flows
-from tillroll.streaming.sales import stream_sales
+from tillroll.streaming.sightings import first_seen
 
 MIN_SHARED_BASKETS = 2
 
@@ -23,8 +24,8 @@ def stream_pair_counts(
 ) -> DataFrame:
     """Keep the support and lift of product pairs current while the lines of new orders trickle in."""
     counts = PairCounts(Output(spark, output_dir))
-    new_items = stream_sales(spark, data_dir).select("invoice", "stock_code").distinct()
-    run_flows(spark, Flow(new_items, counts.items, counts.add), interval=interval)
+    items = stream_feed_sales(spark, data_dir).select("invoice", "stock_code")
+    run_flows(spark, Flow(first_seen(items, *items.columns), counts.items, counts.add), interval=interval)
     return counts.frequent_pairs()
 
 
@@ -89,14 +90,14 @@ class PairCounts:
             .unionByName(gained.withColumn("gained_code", F.col("stock_code")), allowMissingColumns=True)
             .join(self.tracked.read(), "stock_code", "left_semi")
             .groupBy("invoice")
-            .agg(F.sort_array(F.collect_set("stock_code")).alias("now"), F.collect_set("gained_code").alias("gained"))
+            .agg(sorted_set("stock_code").alias("now"), F.collect_set("gained_code").alias("gained"))
             .select("now", F.array_except("now", "gained").alias("before"))
         )
         sign = F.when(F.col("group") == "now", 1).otherwise(-1)
         return (
             count_together(grown.unpivot([], None, "group", "items"))
-            .where(F.col("code_a") != F.col("code_b"))
-            .groupBy("code_a", "code_b")
+            .where(F.col("item_a") != F.col("item_b"))
+            .groupBy(F.col("item_a").alias("code_a"), F.col("item_b").alias("code_b"))
             .agg(F.sum(sign * F.col("basket_count")).alias("pair_count"))
             .where(F.col("pair_count") > 0)
         )

@@ -30,6 +30,16 @@ class Flow(NamedTuple):
     table: Table
     then: Callable[[DataFrame, str], object] | None = None
 
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch, unless that has been done, and pass it on."""
+        label = f"batch-{batch_id}"
+        if label in self.table.loads():
+            # The rows are stored already, but the stream's state only advances if the batch is run.
+            batch.write.format("noop").mode("append").save()
+        stored = self.table.merge(batch, label) if self.table.key else self.table.append(batch, label)
+        if self.then:
+            self.then(stored, label)
+
 
 def run_flows(spark: SparkSession, *flows: Flow, interval: str | None = None) -> None:
     """Work through the files that have arrived or, given an ``interval``, keep doing so until one flow stops."""
@@ -42,20 +52,15 @@ def run_flows(spark: SparkSession, *flows: Flow, interval: str | None = None) ->
     finally:
         for query in queries:
             query.stop()
+    for flow in flows:
+        if not flow.table.exists():
+            # No file has arrived yet. An empty batch gives readers empty tables instead of none.
+            flow.publish(spark.createDataFrame([], flow.rows.schema), batch_id=-1)
 
 
 def _start(flow: Flow, interval: str | None) -> StreamingQuery:
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if label in flow.table.loads():
-            # The rows are stored already, but the stream's state only advances if the batch is run.
-            batch.write.format("noop").mode("append").save()
-        stored = flow.table.merge(batch, label) if flow.table.key else flow.table.append(batch, label)
-        if flow.then:
-            flow.then(stored, label)
-
     writer = (
-        flow.rows.writeStream.foreachBatch(publish)
+        flow.rows.writeStream.foreachBatch(flow.publish)
         .outputMode("update" if flow.table.key else "append")
         .option("checkpointLocation", (flow.table.location / "_checkpoint").path)
     )

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.arithmetic import as_doubles, total, total_if
+from tillroll.functions.arithmetic import as_doubles, total_if
 from tillroll.functions.dates import date_of
 from tillroll.functions.labels import or_unknown
 from tillroll.functions.lines import is_known
-from tillroll.operators import cleaning, kpis, rfm
-from tillroll.plans.loading import read_sales
-from tillroll.sources.increments import accumulate, append_unseen
-from tillroll.sources.inputs import stream_input
+from tillroll.operators import kpis, rfm
+from tillroll.sources.increments import accumulate, append_parts
+from tillroll.sources.sales import read_sales, stream_feed_sales
 from tillroll.sources.tables import Output
 from tillroll.streaming.runner import Flow, run_flows
-from tillroll.streaming.sightings import first_sightings, is_new, is_new_line
+from tillroll.streaming.sightings import first_seen, first_sightings, is_new, is_new_line
 
 LATE_AFTER_HOURS = 48
 
@@ -25,7 +24,7 @@ def stream_daily_kpis(
     output = Output(spark, output_dir)
     daily = output.table("daily_kpis", key=["sale_date", "country"])
     is_late = F.col("is_late")
-    sales = stream_sales(spark, data_dir).withColumn(
+    sales = stream_feed_sales(spark, data_dir).withColumn(
         "is_late", F.col("sent_ts") > F.col("invoice_ts") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
     )
     placed = sales.select(
@@ -43,7 +42,7 @@ def stream_daily_kpis(
             total_if(is_late & is_new_line(), "amount").alias("late_revenue"),
         )
     )
-    late_sales = sales.where(is_late).drop("is_late").dropDuplicates(["line_id"])
+    late_sales = first_seen(sales.where(is_late).drop("is_late"), "line_id")
     run_flows(spark, Flow(figures, daily), Flow(late_sales, output.table("late_sales")), interval=interval)
     return daily.read().withColumns(as_doubles("revenue", "late_revenue"))
 
@@ -53,7 +52,7 @@ def stream_order_totals(
 ) -> DataFrame:
     """Assemble orders from lines that arrive separately; a trailing line updates its order, however late."""
     orders = Output(spark, output_dir).table("live_orders", key=["invoice"])
-    sales = stream_sales(spark, data_dir).select(
+    sales = stream_feed_sales(spark, data_dir).select(
         "line_id", "sent_ts", "invoice", "stock_code", "invoice_ts", "customer_id", "amount"
     )
     totals = (
@@ -84,31 +83,25 @@ def stream_segment_sales(
     output = Output(spark, output_dir)
     segments, seen_orders = output.table("weekly/segments"), output.table("weekly/orders")
     weekly = output.table("weekly/segment_sales", key=["week_start", "segment"])
+    order_key = [*weekly.key, "invoice"]
     if not segments.exists():
         segments.replace(rfm.segments(read_sales(spark, data_dir)).select("customer_id", "segment"))
 
     def add(sales: DataFrame, label: str) -> None:
         parts = kpis.order_parts(sales, [F.trunc(date_of(), "week").alias("week_start")])
-        their_segments = segments.read().join(sales, "customer_id", "left_semi")
-        placed = parts.join(their_segments, "customer_id", "left").withColumn(
-            "segment", F.coalesce("segment", F.when(is_known(), "unseen").otherwise("anonymous"))
+        their_segments = segments.read().join(sales.select("customer_id").distinct(), "customer_id", "left_semi")
+        sums = [F.sum(name).alias(name) for name in ("line_count", "revenue")]
+        orders = (
+            parts.join(their_segments, "customer_id", "left")
+            .withColumn("segment", F.coalesce("segment", F.when(is_known(), "unseen").otherwise("anonymous")))
+            .groupBy(*order_key)
+            .agg(*sums)
         )
-        order_key = [*weekly.key, "invoice"]
-        new_orders = append_unseen(seen_orders, placed.select(*order_key), order_key, label)
-        increments = (
-            placed.unionByName(new_orders.withColumn("order_count", F.lit(1)), allowMissingColumns=True)
-            .groupBy(*weekly.key)
-            .agg(*[total(name).alias(name) for name in ("line_count", "order_count", "revenue")])
-        )
-        accumulate(weekly, increments, label)
+        flagged = append_parts(seen_orders, orders, order_key, label)
+        accumulate(weekly, flagged.groupBy(*weekly.key).agg(*sums, F.count_if("is_new").alias("order_count")), label)
 
-    sales_stream = stream_sales(spark, data_dir).select(
+    feed = stream_feed_sales(spark, data_dir).select(
         "line_id", "invoice", "invoice_ts", "customer_id", "quantity", "amount"
     )
-    run_flows(spark, Flow(sales_stream.dropDuplicates(["line_id"]), output.table("weekly/sales"), add), interval=interval)
-    return weekly.read().withColumns(as_doubles("revenue"))
-
-
-def stream_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's valid lines as a stream, redeliveries still included."""
-    return cleaning.sales(stream_input(spark, data_dir, "line_feed"))
+    run_flows(spark, Flow(first_seen(feed, "line_id"), output.table("weekly/sales"), add), interval=interval)
+    return weekly.read().select(*weekly.key, "line_count", "order_count", F.col("revenue").cast("double"))

@@ -1,26 +1,41 @@
-"""Exact distinct counts in a streaming aggregate, without keeping a set per group.
+"""Dropping redeliveries, and exact distinct counts in a streaming aggregate without a set per group.
 
 Each line is sighted once as itself and once for every value that is to be counted. Dropping repeated
 sightings leaves rows that a plain count adds up. The state is keyed by sighting, so the orders of a
 reseller, or of a busy day, spread over all partitions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LINE = "line_id"
 
 
+def first_seen(rows: DataFrame, *key: str) -> DataFrame:
+    """One row of the stream for each ``key``, however often and however late the key comes again.
+
+    A stream's ``dropDuplicates`` ships every repeat to the one task that owns its key. Repeats within
+    an Arrow batch are therefore dropped first, which leaves a hot key a few rows per input task.
+    """
+
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key).append_column("_row", pa.array(np.arange(batch.num_rows))))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates(list(key))
+
+
 def first_sightings(lines: DataFrame, by: Sequence[str], counted: Sequence[str]) -> DataFrame:
     """One row for each new line, and one for each value of a ``counted`` column that is new to its group."""
     sightings = [F.struct(F.lit(name), F.col(name).cast("string")) for name in (_LINE, *counted)]
-    return (
-        lines.select("*", F.inline(F.array(*sightings)).alias("sighted", "sighted_value"))
-        .where(F.col("sighted_value").isNotNull())
-        .dropDuplicates([*by, "sighted", "sighted_value"])
-    )
+    sighted = lines.select("*", F.inline(F.array(*sightings)).alias("sighted", "sighted_value"))
+    return first_seen(sighted.dropna(subset="sighted_value"), *by, "sighted", "sighted_value")
 
 
 def is_new(name: str) -> Column:
