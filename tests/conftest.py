@@ -1,11 +1,14 @@
 import os
+from pathlib import Path
 
 import pytest
 
 from tests.support.awkward_shop import awkward_tables
+from tests.support.jobs import planned_as_for_a_cluster
 from tests.support.tables import deliver
 from tillroll.session import build_session
 from tillroll.sources.schemas import INPUT_SCHEMAS
+from tillroll.sources.tables import Output
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving exposes any accidental conversion of shop time.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -23,6 +27,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def cluster_like(spark):
+    with planned_as_for_a_cluster(spark):
+        yield
+
+
+@pytest.fixture
+def data_dir(tmp_path) -> Path:
+    return tmp_path / "data"
+
+
+@pytest.fixture
+def output(spark, tmp_path) -> Output:
+    return Output(spark, str(tmp_path / "output"))
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -54,7 +54,9 @@ def deliver(data_dir: Path, **tables: Iterable[Mapping]) -> str:
     for name, rows in tables.items():
         folder = data_dir / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(as_arrow(name, rows), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(as_arrow(name, rows), folder / "_arriving")
+        (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
     return str(data_dir)
 
 

@@ -4,8 +4,9 @@ Whoever predicts at the cutoff knows nothing of what follows. That holds for the
 as much as for their features, so both come from earlier sales alone; only the label looks ahead.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,6 +93,14 @@ def check_no_leak(
         raise ValidationError(f"{unmatched} feature rows depend on sales from {cutoff} on")
 
 
+def check_spacing(cutoffs: Sequence[date]) -> None:
+    """Stop if the labels of one cutoff would reach past the next, where they are not known yet."""
+    for earlier, later in pairwise(cutoffs):
+        months = (later.year - earlier.year) * MONTHS_PER_YEAR + later.month - earlier.month
+        if (months, later.day) < (HORIZON_MONTHS, earlier.day):
+            raise ValueError(f"the cutoffs {earlier} and {later} are less than {HORIZON_MONTHS} months apart")
+
+
 def standardised(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Add z-scores, named by ``names``, to a stored frame, using the training customers' statistics only."""
     statistics = frame.where(~is_held_out()).agg(

@@ -110,8 +110,9 @@ def churn_backtest(
 ) -> DataFrame:
     """Walk forward through the cutoffs, scoring each with a model trained at the one before, and write the AUCs.
 
-    Cutoffs must be at least the churn horizon apart, or training labels would reach past the next one.
+    The first cutoff is only trained on.
     """
+    churn_features.check_spacing(cutoffs)
     days = materialise(order_days(cleaning.known(read_sales(spark, data_dir))))
     frames = run_together(spark, [partial(materialise, labelled_features(days, cutoff)) for cutoff in cutoffs])
 
