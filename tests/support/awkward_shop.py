@@ -35,7 +35,8 @@ _FIELD_VARIANTS = [
     ["", '"A,B"', " A ", "NULL", '"""A"""', '"' + 'x""' * 9000 + '"'],
     ["", '""', '""""', '"a\nb"', "a\nb", '"a\r\nb"', 'a"b', '"a', ' "a"', '"a" ', "\\", '"\\"', "%25", "\x00"],
     ["", '"3"', "-0", "007", "+1", " 1", "1.0", "999999999", "1234567890", "two", "\u0663", "1\n", "-"],
-    ["", "2023-02-29 10:00:00", "2024-02-29 23:59:59", "2024-1-05 10:00:00", "2024-01-05 24:00:00", "2024-01-05"],
+    ["", "2023-02-29 10:00:00", "2024-02-29 23:59:59", "2024-1-05 10:00:00", "2024-01-05 24:00:00", "2024-01-05"]
+    + ["0000-01-01 00:00:00", "0001-01-01 00:00:00", "1582-10-10 00:00:00", "2024-01-05T10:00:00"],
     ["", "0", "-3.5", "1.", ".5", "1.234", "99999999.99", "123456789", "1e2", '"1,50"'],
     ["", "7", "7.00", "7.5", "-7", "9" * 18 + ".0", "9" * 19],
     ["", '""', "Norland\r", "Norland\n", '"Nor""land"', "Norland,", '"', "\uffff"],

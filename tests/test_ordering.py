@@ -39,6 +39,13 @@ def test_a_hot_group_is_ranked_by_several_tasks(lopsided):
     assert len({row.task for row in hot}) > 2
 
 
+@pytest.mark.parametrize("count", [3, 1200])
+def test_short_and_long_top_lists_equal_a_plain_window(lopsided, count):
+    position = F.row_number().over(Window.partitionBy("group").orderBy("value", "id"))
+    expected = lopsided.withColumn("place", position).where(F.col("place") <= count)
+    assert_same_rows(ordering.top_per_group(lopsided, "place", ["value", "id"], ["group"], count), expected)
+
+
 @pytest.mark.parametrize("row_count", [1, 4, 5, 7, 23])
 def test_tiles_equal_ntile(spark, row_count):
     rows = spark.range(row_count)

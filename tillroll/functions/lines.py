@@ -8,22 +8,22 @@ from tillroll.functions.labels import first_match
 
 def amount() -> Column:
     """The exact, signed value of a line."""
-    return F.col("quantity") * F.col("price")
+    return F.expr("quantity * price")
 
 
 def is_known() -> Column:
     """Whether the line names its customer."""
-    return F.col("customer_id").isNotNull()
+    return F.expr("customer_id IS NOT NULL")
 
 
 def is_sale() -> Column:
     """True exactly where ``reject_reason`` is null, in a form that reaches the Parquet scan."""
-    return (F.col("quantity") > 0) & (F.col("price") > 0)
+    return F.expr("quantity > 0 AND price > 0")
 
 
 def is_return() -> Column:
     """Goods coming back against money; stock corrections have no price and are not returns."""
-    return (F.col("quantity") < 0) & (F.col("price") > 0)
+    return F.expr("quantity < 0 AND price > 0")
 
 
 def reject_reason() -> Column:

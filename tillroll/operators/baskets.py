@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.arithmetic import quotient, ratio, total_if
+from tillroll.operators.lookups import look_up
 from tillroll.sources.scratch import materialise
 
 OVERSIZE_ITEMS = 100
@@ -61,7 +62,7 @@ def mining_baskets(sales: DataFrame, min_support: Fraction, at_least: int = 1) -
     total = sales.select("invoice").distinct().count()
     min_count = min_basket_count(total, min_support, at_least)
     products = possibly_frequent(sales, min_count)
-    baskets = sales.join(products, "stock_code").groupBy("invoice").agg(sorted_set("item").alias("items"))
+    baskets = look_up(sales, products, "stock_code").groupBy("invoice").agg(sorted_set("item").alias("items"))
     return MiningBaskets(baskets.select("items"), products, total, min_count)
 
 
@@ -87,11 +88,14 @@ def _items_with_basket_size(sales: DataFrame, huge_invoice_lines: int) -> DataFr
     """Ordinary invoices are gathered in one shuffle; huge ones stay spread out and look up their size."""
     items = sales.select("invoice", "stock_code")
     huge = materialise(items.groupBy("invoice").count().where(F.col("count") > huge_invoice_lines))
-    ordinary = full_baskets(items.join(huge, "invoice", "left_anti")).select(
-        F.explode("stock_codes").alias("stock_code"), F.col("item_count").cast("bigint").alias("size")
-    )
     if huge.isEmpty():
-        return ordinary
-    spread = items.distinct().join(huge, "invoice", "left_semi")
-    sizes = materialise(spread.groupBy("invoice").agg(F.count("*").alias("size")))
-    return ordinary.unionByName(spread.join(sizes, "invoice").drop("invoice"))
+        return _gathered_items(items)
+    spread = materialise(look_up(items, huge, "invoice", "left_semi").distinct())
+    sizes = spread.groupBy("invoice").agg(F.count("*").alias("size"))
+    ordinary = _gathered_items(look_up(items, huge, "invoice", "left_anti"))
+    return ordinary.unionByName(look_up(spread, sizes, "invoice").drop("invoice"))
+
+
+def _gathered_items(items: DataFrame) -> DataFrame:
+    size = F.col("item_count").cast("bigint").alias("size")
+    return full_baskets(items).select(F.explode("stock_codes").alias("stock_code"), size)

@@ -13,6 +13,7 @@ from tillroll.functions.labels import first_match, or_unknown
 from tillroll.functions.lines import is_known
 from tillroll.functions.sketches import distinct_sketch, merged_estimate
 from tillroll.operators.kpis import key_figures, order_parts
+from tillroll.operators.lookups import look_up
 
 # The grain of a mart row, by Spark's grouping id for the rollup of month, country and buyer kind.
 _GRAINS = {0: "month_country_known", 1: "month_country", 3: "month", 7: "total"}
@@ -63,26 +64,22 @@ def view_kpis(sales: DataFrame, views: DataFrame) -> DataFrame:
     Views are keyed by country and product, where an empty key means "any". Sales look themselves up
     under their own keys and the empty ones, so this is an equality join and filter values stay data.
     """
-    country_keys = F.transform(F.array_distinct(F.array_compact("countries")), lambda country: F.array(country))
-    keyed_views = views.select(
-        "view_id",
-        "date_from",
-        "date_to",
-        F.col("is_known").alias("known_buyers"),
-        F.array_compact(F.array("stock_code")).alias("product_key"),
-        F.explode(F.when(F.size("countries") > 0, country_keys).otherwise(F.array(_any()))).alias("country_key"),
-    )
     # Products that no view names are told apart no further, which folds most lines into their order.
-    watched = views.select(F.col("stock_code").alias("watched_code")).distinct()
-    tagged = sales.join(watched, F.col("stock_code") == F.col("watched_code"), "left")
-    keyed_sales = (
-        order_parts(tagged, [date_of().alias("day"), "country", "watched_code"])
-        .withColumn("product_key", F.explode(_own_and_any("watched_code")))
-        .withColumn("country_key", F.explode(_own_and_any("country")))
-    )
+    watched = views.select("stock_code", F.col("stock_code").alias("watched_code")).distinct()
+    tagged = look_up(sales, watched, "stock_code", "left")
+    parts = order_parts(tagged, [date_of().alias("day"), "country", "watched_code"])
+    keyed_sales = _with_keys(parts, _own_and_any("watched_code"), _own_and_any("country"))
+
+    named_countries = F.transform(F.array_distinct(F.array_compact("countries")), lambda country: F.array(country))
+    keyed_views = _with_keys(
+        views,
+        products=F.array(F.array_compact(F.array("stock_code"))),
+        countries=F.when(F.size("countries") > 0, named_countries).otherwise(F.array(_any())),
+    ).select("key", "view_id", "date_from", "date_to", F.col("is_known").alias("known_buyers"))
+
     in_period = F.col("day").between(F.coalesce("date_from", "day"), F.coalesce("date_to", "day"))
     right_buyers = F.coalesce(F.col("known_buyers") == is_known(), F.lit(True))
-    matches = keyed_sales.join(keyed_views, ["product_key", "country_key"]).where(in_period & right_buyers)
+    matches = look_up(keyed_sales, keyed_views, "key").where(in_period & right_buyers)
     counts = ["line_count", "order_count", "customer_count", "revenue"]
     return (
         views.join(matches.groupBy("view_id").agg(*key_figures()), "view_id", "left")
@@ -126,6 +123,12 @@ def roll_up_sketches(daily: DataFrame) -> DataFrame:
     )
 
 
+def _with_keys(rows: DataFrame, products: Column, countries: Column) -> DataFrame:
+    """One row for each ``key`` that pairs one of the row's ``products`` with one of its ``countries``."""
+    paired = rows.withColumn("product_key", F.explode(products)).withColumn("country_key", F.explode(countries))
+    return paired.withColumn("key", F.struct("product_key", "country_key"))
+
+
 def _any() -> Column:
     return F.array().cast("array<string>")
 

@@ -18,6 +18,9 @@ from tillroll.sources.scratch import materialise
 
 Measure = tuple[Callable[[str], Column], Column | str | int]
 
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+MAX_LIMIT_BEFORE_SHUFFLE = 1000
+
 _SLICE = "_slice"
 _IS_CARRY = "_is_carry"
 
@@ -85,8 +88,10 @@ def top_per_group(
 ) -> DataFrame:
     """Keep the first ``count`` rows of each group, numbered from 1.
 
-    Spark applies the limit within each task before the shuffle, so a large group is never gathered.
+    Spark applies a short limit within each task before the shuffle, so a large group is never gathered.
     """
+    if count > MAX_LIMIT_BEFORE_SHUFFLE:
+        return with_rank(rows, name, order, by).where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(name, position).where(F.col(name) <= count)
 

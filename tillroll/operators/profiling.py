@@ -13,6 +13,7 @@ from tillroll.functions.dates import date_of, month_start
 from tillroll.functions.labels import display_text
 from tillroll.functions.lines import amount, is_known, is_return, is_sale
 from tillroll.functions.sketches import QUANTILE_ACCURACY, distinct_sketch
+from tillroll.operators.lookups import look_up
 from tillroll.operators.ordering import exact_quantiles
 from tillroll.sources.scratch import materialise
 
@@ -164,10 +165,10 @@ def conflicting_invoices(lines: DataFrame) -> DataFrame:
             F.max("invoice_ts").alias("last_ts"),
         )
     )
-    conflicting = variants.groupBy("invoice").count().where(F.col("count") > 1)
+    conflicting = materialise(variants.groupBy("invoice").count().where(F.col("count") > 1))
     compared = {"customer_values": "customer_id", "country_values": "country", "date_values": "day"}
     return (
-        variants.join(conflicting, "invoice", "left_semi")
+        look_up(variants, conflicting, "invoice", "left_semi")
         .groupBy("invoice")
         .agg(
             F.sum("line_count").alias("line_count"),

@@ -11,6 +11,7 @@ from tillroll.functions.dates import midnight
 from tillroll.operators.baskets import min_basket_count, mining_baskets, possibly_frequent, sorted_set, with_codes
 from tillroll.operators.components import connected_components
 from tillroll.operators.cooccurrence import count_together
+from tillroll.operators.lookups import look_up
 from tillroll.operators.ordering import top_per_group
 from tillroll.operators.products import catalog_attribute
 from tillroll.sources.scratch import materialise
@@ -28,7 +29,7 @@ def pair_rules(sales: DataFrame, min_support: Fraction = MIN_SUPPORT) -> DataFra
 def rules_between_brands(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rules between all brands that share a basket. No basket has more brands than the catalogue."""
     brands = catalog_attribute(catalog, "brand").dropna(subset="brand")
-    branded = sales.join(brands, "stock_code").groupBy("invoice").agg(sorted_set("brand").alias("items"))
+    branded = look_up(sales, brands, "stock_code").groupBy("invoice").agg(sorted_set("brand").alias("items"))
     baskets = materialise(branded.select("items"))
     return _measured_rules(count_together(baskets).toDF("code_a", "code_b", "basket_count"), baskets.count())
 
@@ -77,7 +78,7 @@ def stability(sales: DataFrame, split: date, min_support: Fraction = MIN_SUPPORT
     totals = {"old": 0, "new": 0} | dict(sales.groupBy("invoice").agg(period).groupBy("group").count().collect())
     min_count = min_basket_count(totals["old"], min_support)
     products = possibly_frequent(sales, min_count)
-    baskets = sales.join(products, "stock_code", "left").groupBy("invoice")
+    baskets = look_up(sales, products, "stock_code", "left").groupBy("invoice")
     per_period = F.struct(*[total_if(F.col("group") == name, "basket_count").alias(name) for name in totals])
     counts = (
         count_together(baskets.agg(period, sorted_set("item").alias("items")))
@@ -107,8 +108,9 @@ def offers(rules: DataFrame, new_sales: DataFrame, count: int = 3) -> DataFrame:
         .withColumn("rule_no", F.row_number().over(likeliest_first))
     )
     # Lift is symmetric, so every consequent is an antecedent too and no other product affects a cart.
+    in_rules = helpful.select(F.col("antecedent").alias("stock_code")).distinct()
     carts = (
-        new_sales.join(helpful, F.col("stock_code") == F.col("antecedent"), "left_semi")
+        look_up(new_sales, in_rules, "stock_code", "left_semi")
         .groupBy("invoice")
         .agg(F.collect_set("stock_code").alias("cart"))
     )

@@ -17,11 +17,11 @@ fields AS (
 ),
 judged AS (
     SELECT *, CASE
-        WHEN starts_with(raw_text, 'Invoice,') THEN 'header'
         WHEN raw_text IS NULL OR NOT regexp_full_match(raw_text, '{_RECORD}') THEN 'layout'
         WHEN invoice IS NULL OR stock_code IS NULL OR invoice_ts IS NULL THEN 'missing'
         WHEN NOT regexp_full_match(quantity, '-?[0-9]{{1,9}}')
           OR strftime(try_strptime(invoice_ts, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') IS DISTINCT FROM invoice_ts
+          OR starts_with(invoice_ts, '0000')
           OR NOT regexp_full_match(price, '-?[0-9]{{1,8}}(\.[0-9]{{1,2}})?')
           OR NOT regexp_full_match(customer_id, '[0-9]{{1,18}}(\.0)?') THEN 'value'
         ELSE 'ok' END AS status
@@ -36,7 +36,11 @@ parsed AS (
 )
 """
 
-INGEST_EXPORT = f"WITH {PARSED_RECORDS} SELECT * EXCLUDE (file_name) FROM parsed"
+INGEST_EXPORT = f"""
+WITH {PARSED_RECORDS},
+headers AS (SELECT record_id, 'header' AS status FROM export_rows WHERE starts_with(raw_text, 'Invoice,'))
+SELECT * EXCLUDE (file_name) FROM parsed ANTI JOIN headers USING (record_id) UNION ALL BY NAME FROM headers
+"""
 
 CACHE_RAW_LINES = f"SELECT {LINE_COLUMNS} FROM invoice_lines"
 

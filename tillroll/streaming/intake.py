@@ -28,9 +28,8 @@ def stream_export_files(
     def count(parsed: DataFrame, label: str) -> None:
         accumulate(totals, export_records.file_totals(parsed), label)
 
-    parsed_stream = export_records.parse_records(stream_input(spark, data_dir, "export_rows"))
-    routed = export_records.routed(parsed_stream, headers="quarantine")
-    run_flows(spark, Flow(routed, records, count), interval=interval)
+    arriving = export_records.parse_records(stream_input(spark, data_dir, "export_rows"), spot_headers=False)
+    run_flows(spark, Flow(export_records.routed(arriving), records, count), interval=interval)
     return totals.read().withColumns(as_doubles("revenue"))
 
 
