@@ -112,7 +112,7 @@ def test_the_logistic_fit_equals_newtons_method(spark, request, shop_name):
     logs = np.log1p(training[list(BASIC_FEATURES)])
     weights = newton_logistic((logs - logs.mean()) / logs.std(ddof=0), training["churned"], penalty=1)
     assert {term: tuple(figures) for term, *figures in rows_of(churn.churn_logistic_fit(spark, shop))} == {
-        term: (pytest.approx(np.exp(weight), rel=1e-7), len(training))
+        term: (pytest.approx(np.exp(weight), rel=1e-11), len(training))
         for term, weight in zip(["intercept", *BASIC_FEATURES], weights, strict=True)
     }
 

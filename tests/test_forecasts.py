@@ -11,6 +11,7 @@ from tests.support.jobs import SQL
 from tests.support.tables import deliver, line, sales_frame
 from tillroll.operators import fitted_forecasting, forecasting, seasonality, series
 from tillroll.plans import forecasts
+from tillroll.sources.sales import read_sales
 
 JANUARY_2022 = 2022 * 12
 
@@ -100,3 +101,14 @@ def test_the_seasonal_fit_beats_last_year_on_held_out_months_and_its_intervals_c
 
     assert (fitted["actual"] - fitted["forecast"]).abs().mean() < np.abs(values[:, 48:] - values[:, 36:48]).mean()
     assert 0.9 <= fitted["actual"].between(fitted["lower_bound"], fitted["upper_bound"]).mean() <= 0.99
+
+
+def test_the_seasonal_fit_also_beats_last_year_on_shop_data(spark, sample_shop):
+    products = series.product_unit_series(read_sales(spark, sample_shop))
+    first_years = products.withColumns({"history": F.slice("history", 1, 36), "month_count": F.lit(36)})
+    last_year = forecasting.baselines(products, origin=F.lit(36)).drop("month_start")
+    fitted = fitted_forecasting.seasonal_smoothing(first_years).join(last_year, ["stock_code", "horizon"]).toPandas()
+
+    errors = fitted[["forecast", "seasonal_naive"]].sub(fitted["actual"], axis=0).abs().mean()
+    assert errors["forecast"] < errors["seasonal_naive"]
+    assert fitted["actual"].between(fitted["lower_bound"], fitted["upper_bound"]).mean() >= 0.9

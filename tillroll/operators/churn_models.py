@@ -9,27 +9,36 @@ from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from itertools import product
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.arithmetic import share_of_report, total
 from tillroll.operators.churn_features import FOLDS, MODEL_FEATURES, fold
 from tillroll.operators.learning import SEED, in_stable_order, log_scaled_features
 from tillroll.operators.ordering import top_per_group
+from tillroll.operators.spines import one_row
 from tillroll.session import run_together
+from tillroll.sources.scratch import materialise
 
-FOREST_TREES = 40
+PENALTY = 1.0
+
+# Each Newton step doubles the correct digits, so one this small leaves only rounding error.
+LAST_NEWTON_STEP = 1e-7
+MAX_NEWTON_STEPS = 10
+
+FOREST_TREES = 20
 FOREST_DEPTH = 5
 MIN_LEAF_CUSTOMERS = 10
 HIGH_RISK = 0.7
 
 
 def fit_logistic(
-    training: DataFrame, features: Sequence[str] = MODEL_FEATURES, penalty: float = 1.0, tolerance: float = 1e-5
+    training: DataFrame, features: Sequence[str] = MODEL_FEATURES, penalty: float = PENALTY
 ) -> PipelineModel:
     """Fit a logistic regression to log-scaled features.
 
@@ -40,7 +49,7 @@ def fit_logistic(
     def stages(customers: int) -> list:
         # MLlib averages the loss and scales by the sample standard deviation.
         strength = penalty * (customers - 1) / customers**2
-        classifier = LogisticRegression(labelCol="churned", regParam=strength, tol=tolerance, maxIter=200)
+        classifier = LogisticRegression(labelCol="churned", regParam=strength, tol=1e-5, maxIter=200)
         return [*log_scaled_features(features), classifier]
 
     return _fit(training, stages)
@@ -64,15 +73,23 @@ def with_score(customers: DataFrame, model: PipelineModel, name: str = "churn_sc
 
 def odds_ratios(training: DataFrame, features: Sequence[str]) -> DataFrame:
     """How one standard deviation of each log feature multiplies the odds of churn, fitted to convergence."""
-    classifier = fit_logistic(training, features, tolerance=1e-14).stages[-1]
-    schema = "term string, odds_ratio double, train_count bigint"
+    model, spark = fit_logistic(training, features), training.sparkSession
+    classifier = model.stages[-1]
     if not isinstance(classifier, LogisticRegressionModel):
-        return training.sparkSession.createDataFrame([], schema)
+        return spark.createDataFrame([], "term string, odds_ratio double, train_count bigint")
+
     customers = training.count()
-    coefficients = classifier.coefficients.toArray() * math.sqrt((customers - 1) / customers)
-    terms = {"intercept": classifier.intercept, **dict(zip(features, coefficients, strict=True))}
-    rows = [(term, math.exp(coefficient), customers) for term, coefficient in terms.items()]
-    return training.sparkSession.createDataFrame(rows, schema)
+    shrinkage = math.sqrt((customers - 1) / customers)
+    scaled = F.transform(vector_to_array(F.col("features")), lambda value: value / shrinkage)
+    design = materialise(model.transform(training).select("churned", F.array_prepend(scaled, 1.0).alias("x")))
+    weights = np.append(classifier.intercept, classifier.coefficients.toArray() * shrinkage)
+    for _ in range(MAX_NEWTON_STEPS):
+        step = _newton_step(design, weights)
+        weights -= step
+        if np.abs(step).max() < LAST_NEWTON_STEP:
+            break
+    ratios = _named_numbers(spark, ["intercept", *features], np.exp(weights)).toDF("term", "odds_ratio")
+    return ratios.withColumn("train_count", F.lit(customers).cast("bigint"))
 
 
 def out_of_fold_forest_scores(frame: DataFrame, depths: Sequence[int]) -> DataFrame:
@@ -107,9 +124,9 @@ def drivers(
         return explained
 
     effects = _log_odds_effects(customers, logistic)
-    importances = dict(zip(MODEL_FEATURES, map(float, forest.stages[-1].featureImportances.toArray()), strict=True))
+    importances = forest.stages[-1].featureImportances.toArray()
     by_scope = {
-        "forest": spark.createDataFrame(importances.items(), "feature string, weight double"),
+        "forest": _named_numbers(spark, MODEL_FEATURES, importances).toDF("feature", "weight"),
         "logistic": effects.groupBy("feature")
         .agg(F.avg(F.abs("weight")).alias("weight"))
         .withColumn("weight", share_of_report("weight")),
@@ -134,6 +151,22 @@ def _fit(training: DataFrame, stages: Callable[[int], list]) -> PipelineModel:
     return Pipeline(stages=stages(customers)).fit(in_stable_order(labelled, customers))
 
 
+def _newton_step(design: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """MLlib stops once the loss is flat, which leaves the last digits open. One pass sums up slope and curvature."""
+    terms = range(len(weights))
+    log_odds = sum(F.col("x")[term] * float(weights[term]) for term in terms)
+    slopes = [F.expr(f"sum(x[{term}] * (chance - churned))") for term in terms]
+    curvatures = [F.expr(f"sum(x[{row}] * x[{column}] * chance * (1 - chance))") for row in terms for column in terms]
+    sums = design.withColumn("chance", 1 / (1 + F.exp(-log_odds))).agg(F.array(*slopes), F.array(*curvatures))
+    slope, curvature = sums.first()
+    ridge = np.diag([PENALTY if term else 0.0 for term in terms])
+    return np.linalg.solve(np.reshape(curvature, ridge.shape) + ridge, slope + ridge @ weights)
+
+
+def _named_numbers(spark: SparkSession, names: Sequence[str], numbers: np.ndarray) -> DataFrame:
+    return one_row(spark).select(F.inline(F.arrays_zip(F.lit(list(names)), F.lit(numbers.tolist()))))
+
+
 def _churn_probability() -> Column:
     return vector_to_array(F.col("probability"))[1]
 

@@ -16,6 +16,7 @@ from tillroll.functions.dates import month_from_number, month_number
 from tillroll.functions.lines import is_known
 from tillroll.operators.cleaning import known
 from tillroll.operators.series import MonthSpan, month_span
+from tillroll.operators.spines import with_row_for_each
 from tillroll.sources.scratch import materialise
 
 
@@ -126,10 +127,8 @@ class CohortGrid:
                 ],
             )
         )
-        offsets = self.cells.sparkSession.range(1, max_offset + 1, numPartitions=1)
         return (
-            offsets.select(F.col("id").cast("int").alias("month_offset"))
-            .join(rates, "month_offset", "left")
+            with_row_for_each(rates, "month_offset", range(1, max_offset + 1))
             .withColumns(or_zero("first_size", "later_size"))
             .withColumn("inflation", ratio("first_rate", "later_rate"))
         )

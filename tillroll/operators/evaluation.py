@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.arithmetic import exact_product, or_zero, ratio, tile
 from tillroll.operators.ordering import running_sums
+from tillroll.operators.spines import with_row_for_each
 
 THRESHOLDS = tuple(tenth / 10 for tenth in range(1, 10))
 
@@ -34,8 +35,7 @@ def auc(scored: DataFrame, score: str = "churn_score", by: Sequence[str] = ()) -
 def auc_of_columns(frame: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """The ``auc`` of each column taken as a score, in one row that gives the column under ``name``."""
     measured = auc(frame.unpivot("churned", list(columns), name, "score"), "score", by=[name])
-    every_column = frame.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias(name))
-    return every_column.join(measured, name, "left").withColumns(or_zero("churner_count", "stayer_count"))
+    return with_row_for_each(measured, name, columns).withColumns(or_zero("churner_count", "stayer_count"))
 
 
 def at_thresholds(scored: DataFrame, thresholds: Sequence[float] = THRESHOLDS, by: Sequence[str] = ()) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.arithmetic import ratio
 from tillroll.operators import cohorts, customers, forecasting, orders, series
+from tillroll.operators.spines import one_row
 
 
 class Finding(NamedTuple):
@@ -29,7 +30,7 @@ def weigh(days: DataFrame) -> DataFrame:
         )
         for name, threshold, evidence in _findings(days)
     ]
-    weighed = days.sparkSession.range(1, numPartitions=1).select(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    weighed = one_row(days.sparkSession).select(F.array(*rows).alias("rows")).select(F.inline("rows"))
     return weighed.withColumn("holds", F.col("measured") > F.col("threshold"))
 
 

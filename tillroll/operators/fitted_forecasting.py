@@ -31,13 +31,18 @@ class Weights(NamedTuple):
     gamma: float
     damping: float
 
+    def fitted_count(self) -> int:
+        """How many numbers a fit learns: a level, eleven seasons, two weights, and three more for a trend."""
+        return MONTHS_PER_YEAR + (5 if self.damping else 2)
+
 
 # The weights that are tried, within the usual limits: beta <= alpha and gamma <= 1 - alpha.
+# A damping of 0 stands for no trend at all.
 SEASONAL_CANDIDATES = sorted(
     {
         (alpha, round(alpha * trend_share, 4), round((1 - alpha) * season_share, 4), damping)
-        for alpha, trend_share, season_share, damping in product(
-            (0.0, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9), (0.0, 0.1, 0.3), (0.0, 0.15, 0.4), (0.9, 0.98)
+        for alpha, season_share, (trend_share, damping) in product(
+            (0.0, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9), (0.0, 0.15, 0.4), ((0.0, 0.0), (0.0, 0.9), (0.1, 0.9))
         )
     }
 )
@@ -51,9 +56,11 @@ def simple_smoothing(series: DataFrame) -> DataFrame:
 
 
 def seasonal_smoothing(series: DataFrame, coverage: float = 0.95) -> DataFrame:
-    """Twelve months of damped additive Holt-Winters forecasts with prediction intervals; needs two years.
+    """Twelve months of damped Holt-Winters forecasts with prediction intervals; needs two years.
 
-    Sales cannot be negative, so forecasts and bounds stop at 0.
+    The fit is to the square roots of the values, so that seasonal swings and errors grow with the
+    level and one bulk order does not decide it. ``forecast`` is therefore the median, not the mean,
+    and ``error_sd`` is on the scale of the roots.
     """
     weights = ", ".join(f"{name} double" for name in Weights._fields)
     fit = F.pandas_udf(_fit_seasonal, f"{weights}, error_sd double, means array<double>, spreads array<double>")
@@ -62,13 +69,13 @@ def seasonal_smoothing(series: DataFrame, coverage: float = 0.95) -> DataFrame:
     estimates = {"forecast": mean, "lower_bound": mean - margin, "upper_bound": mean + margin}
     return (
         series.where(F.col("month_count") >= 2 * MONTHS_PER_YEAR)
-        .withColumn("fit", fit(F.col("history").cast("array<double>")))
+        .withColumn("fit", fit(F.transform("history", F.sqrt)))
         .select("*", F.posexplode_outer("fit.means").alias("index", "mean"))
         .select(
             *series_keys(series),
             horizon.alias("horizon"),
             month_ahead(horizon).alias("month_start"),
-            *[F.greatest(value, F.lit(0.0)).alias(name) for name, value in estimates.items()],
+            *[(F.greatest(value, F.lit(0.0)) ** 2).alias(name) for name, value in estimates.items()],
             *[f"fit.{name}" for name in (*Weights._fields, "error_sd")],
         )
     )
@@ -90,22 +97,25 @@ def _fit_simple(histories: pd.Series) -> pd.DataFrame:
 
 
 def _fit_seasonal(histories: pd.Series) -> pd.DataFrame:
-    """Keep, for each series, the candidate weights that leave the smallest errors."""
+    """Keep each series' best candidate by the Bayesian information criterion, so a trend has to earn its place."""
     values = np.stack(histories, axis=1)
     best_weights = np.zeros((len(histories), len(Weights._fields)))
-    best_sd = np.full(len(histories), np.inf)
+    best_loss, best_sd = np.full((2, len(histories)), np.inf)
     best_means, best_spreads = np.zeros((2, len(histories), MONTHS_PER_YEAR))
     for candidate in SEASONAL_CANDIDATES:
-        error_sd, means, widening = _fit_start_values(values, Weights(*candidate))
-        better = error_sd < best_sd
-        best_weights[better], best_sd[better], best_means[better] = candidate, error_sd[better], means.T[better]
-        best_spreads[better] = np.outer(error_sd[better], widening)
+        weights = Weights(*candidate)
+        squared_error, means, widening = _fit_start_values(values, weights)
+        loss = squared_error * len(values) ** (weights.fitted_count() / len(values))
+        better = loss < best_loss
+        best_weights[better], best_loss[better], best_means[better] = weights, loss[better], means.T[better]
+        best_sd[better] = np.sqrt(squared_error[better] / (len(values) - weights.fitted_count()))
+        best_spreads[better] = np.outer(best_sd[better], widening)
     chosen = pd.DataFrame(best_weights, columns=Weights._fields)
     return chosen.assign(error_sd=best_sd, means=list(best_means), spreads=list(best_spreads))
 
 
 def _fit_start_values(values: np.ndarray, weights: Weights) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The errors' deviation and the forecasts under the best start values, and how errors grow with the horizon.
+    """The squared error and the forecasts under the best start values, and how errors grow with the horizon.
 
     Smoothing is linear in its start values. Their effect is found by smoothing an all-zero series
     from each of them alone, after which least squares gives the best ones of all series at once.
@@ -118,13 +128,12 @@ def _fit_start_values(values: np.ndarray, weights: Weights) -> tuple[np.ndarray,
 
     solver = np.linalg.pinv(unit_errors)
     starts = -solver @ errors
-    free_months = len(values) - len(starts) - len(weights)
-    error_sd = np.sqrt(((errors + unit_errors @ starts) ** 2).sum(axis=0) / free_months)
+    squared_error = ((errors + unit_errors @ starts) ** 2).sum(axis=0)
 
     # A forecast misses by its own month's error, by the echo of earlier ones, and by the start values'.
     echoes = weights.alpha + weights.beta * _trend_reach(weights)[:-1]
     variance = 1 + np.append(0, np.cumsum(echoes**2)) + ((unit_means @ solver) ** 2).sum(axis=1)
-    return error_sd, means + unit_means @ starts, np.sqrt(variance)
+    return squared_error, means + unit_means @ starts, np.sqrt(variance)
 
 
 def _smooth(values: np.ndarray, starts: np.ndarray, weights: Weights) -> tuple[np.ndarray, np.ndarray]:

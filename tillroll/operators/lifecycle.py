@@ -11,6 +11,7 @@ from tillroll.operators.cleaning import known
 from tillroll.operators.customers import buyer_orders
 from tillroll.operators.ordering import top_per_group
 from tillroll.operators.series import month_span, month_spine
+from tillroll.operators.spines import with_row_for_each
 from tillroll.sources.scratch import materialise
 
 FUNNEL_STAGES = (1, 2, 3, 5, 10)
@@ -31,10 +32,9 @@ def funnel(sales: DataFrame, stages: Sequence[int] = FUNNEL_STAGES) -> DataFrame
         .groupBy("min_orders")
         .agg(F.count("*").alias("customer_count"), F.median("days").alias("median_days"))
     )
-    every_stage = sales.sparkSession.range(1).select(F.explode(F.lit(list(stages))).alias("min_orders"))
     along = Window.orderBy("min_orders")
     return (
-        every_stage.join(reached, "min_orders", "left")
+        with_row_for_each(reached, "min_orders", stages)
         .withColumns(or_zero("customer_count"))
         .select(
             "min_orders",

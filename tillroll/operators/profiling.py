@@ -15,6 +15,7 @@ from tillroll.functions.lines import amount, is_known, is_return, is_sale
 from tillroll.functions.sketches import QUANTILE_ACCURACY, distinct_sketch
 from tillroll.operators.lookups import look_up
 from tillroll.operators.ordering import exact_quantiles
+from tillroll.operators.spines import with_row_for_each
 from tillroll.sources.scratch import materialise
 
 SIGNED_COLUMNS = ("quantity", "price")
@@ -152,8 +153,7 @@ def numeric_summary(lines: DataFrame) -> DataFrame:
             total_if(~value.between(F.col("p25") - reach, F.col("p75") + reach), weight).alias("outlier_count"),
         )
     )
-    every_measure = lines.sparkSession.range(1).select(F.explode(F.lit(measures)).alias("measure"))
-    return every_measure.join(summary, "measure", "left").withColumns(or_zero("value_count", "outlier_count"))
+    return with_row_for_each(summary, "measure", measures).withColumns(or_zero("value_count", "outlier_count"))
 
 
 def conflicting_invoices(lines: DataFrame) -> DataFrame:

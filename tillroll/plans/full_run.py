@@ -13,6 +13,7 @@ from tillroll.operators.churn_features import CUTOFF
 from tillroll.operators.cleaning import CleanedLines
 from tillroll.operators.orders import order_days
 from tillroll.operators.rfm import CORE_SEGMENT
+from tillroll.operators.spines import one_row
 from tillroll.plans import baskets, business, churn, forecasts, loading, quality, retention, segments
 from tillroll.sources.files import Location
 from tillroll.sources.inputs import input_version, read_lines
@@ -98,5 +99,5 @@ def _write_headline(output: Output) -> None:
         "churn_auc": figure("churn_model_comparison", F.max("auc")),
         "best_mape": figure("forecast_comparison", F.min("mape")),
     }
-    row = output.spark.range(1, numPartitions=1).select(*[value.alias(name) for name, value in figures.items()])
+    row = one_row(output.spark).select(*[value.alias(name) for name, value in figures.items()])
     output.table("headline").replace(row)
