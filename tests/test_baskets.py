@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.jobs import SQL
 from tests.support.tables import deliver, line, sales_frame
+from tillroll.jobs import JOBS
 from tillroll.operators import itemsets, rules
-from tillroll.operators.baskets import full_baskets, product_support
+from tillroll.operators.baskets import full_baskets
 from tillroll.operators.components import connected_components
 from tillroll.operators.cooccurrence import count_together
 from tillroll.plans import baskets
@@ -56,9 +57,10 @@ def test_every_subset_of_a_long_frequent_set_is_found(spark):
     assert Counter(rows_of(found, "is_maximal")) == {(True,): 1, (False,): 2**7 - 2}
 
 
-def test_huge_invoices_count_like_any_other(spark, awkward_shop):
-    found = product_support(read_sales(spark, awkward_shop), huge_invoice_lines=4)
-    assert_matches_sql(found, awkward_shop, SQL["item_support"])
+@pytest.mark.parametrize("name", ["item_support", "order_totals"])
+def test_huge_invoices_count_like_any_other(spark, awkward_shop, monkeypatch, name):
+    monkeypatch.setattr("tillroll.operators.baskets.MAX_LINES_PER_PART", 3)
+    assert_matches_sql(JOBS[name](spark, awkward_shop), awkward_shop, SQL[name])
 
 
 def test_an_oversize_basket_is_kept_whole_and_reported(spark, data_dir, output):

@@ -14,7 +14,7 @@ from tillroll.sources.scratch import materialise
 OVERSIZE_ITEMS = 100
 
 # An invoice with more lines than this is not gathered in one task just to learn its size.
-HUGE_INVOICE_LINES = 50_000
+MAX_LINES_PER_PART = 10_000
 
 
 class MiningBaskets(NamedTuple):
@@ -71,9 +71,22 @@ def with_codes(pairs: DataFrame, products: DataFrame) -> DataFrame:
     return pairs.join(products.toDF("code_a", "item_a"), "item_a").join(products.toDF("code_b", "item_b"), "item_b")
 
 
-def product_support(sales: DataFrame, huge_invoice_lines: int = HUGE_INVOICE_LINES) -> DataFrame:
+def basket_sizes(sales: DataFrame) -> DataFrame:
+    """Rows whose ``product_count`` adds up to the distinct products of their invoice; one row, unless it is huge."""
+    parts = _basket_parts(sales, _huge_invoices(sales))
+    return parts.select("invoice", F.col("size").alias("product_count"))
+
+
+def product_support(sales: DataFrame) -> DataFrame:
     """Per product: the baskets that hold it, those that hold nothing else, and their mean size."""
-    by_size = materialise(_items_with_basket_size(sales, huge_invoice_lines).groupBy("stock_code", "size").count())
+    huge = _huge_invoices(sales)
+    parts = _basket_parts(sales, huge)
+    if not huge.isEmpty():
+        parts = materialise(parts)
+        sizes = parts.where(F.col("part_count") > 1).groupBy("invoice").agg(F.sum("size").alias("whole_size"))
+        parts = look_up(parts, sizes, "invoice", "left").withColumn("size", F.coalesce("whole_size", "size"))
+
+    by_size = materialise(parts.withColumn("stock_code", F.explode("codes")).groupBy("stock_code", "size").count())
     baskets_per_size = by_size.groupBy("size").agg(quotient(F.sum("count"), "size").alias("baskets"))
     products = by_size.groupBy("stock_code").agg(
         F.sum("count").alias("basket_count"),
@@ -84,18 +97,18 @@ def product_support(sales: DataFrame, huge_invoice_lines: int = HUGE_INVOICE_LIN
     return products.select("stock_code", "basket_count", support.alias("support"), "solo_count", "avg_basket_size")
 
 
-def _items_with_basket_size(sales: DataFrame, huge_invoice_lines: int) -> DataFrame:
-    """Ordinary invoices are gathered in one shuffle; huge ones stay spread out and look up their size."""
-    items = sales.select("invoice", "stock_code")
-    huge = materialise(items.groupBy("invoice").count().where(F.col("count") > huge_invoice_lines))
-    if huge.isEmpty():
-        return _gathered_items(items)
-    spread = materialise(look_up(items, huge, "invoice", "left_semi").distinct())
-    sizes = spread.groupBy("invoice").agg(F.count("*").alias("size"))
-    ordinary = _gathered_items(look_up(items, huge, "invoice", "left_anti"))
-    return ordinary.unionByName(look_up(spread, sizes, "invoice").drop("invoice"))
+def _huge_invoices(sales: DataFrame) -> DataFrame:
+    """The invoices that are too long for one row, with the ``part_count`` that they need."""
+    parts = sales.groupBy("invoice").agg(F.ceil(F.count("*") / MAX_LINES_PER_PART).alias("part_count"))
+    return materialise(parts.where(F.col("part_count") > 1))
 
 
-def _gathered_items(items: DataFrame) -> DataFrame:
-    size = F.col("item_count").cast("bigint").alias("size")
-    return full_baskets(items).select(F.explode("stock_codes").alias("stock_code"), size)
+def _basket_parts(sales: DataFrame, huge: DataFrame) -> DataFrame:
+    """Each invoice's distinct ``codes`` and their ``size``. Those of a huge one are dealt out over several rows."""
+    part = F.pmod(F.xxhash64("stock_code"), F.col("part_count")).alias("part")
+    return (
+        look_up(sales, huge, "invoice", "left")
+        .groupBy("invoice", "part_count", part)
+        .agg(F.collect_set("stock_code").alias("codes"))
+        .withColumn("size", F.size("codes").cast("bigint"))
+    )

@@ -8,6 +8,7 @@ from tillroll.functions.dates import date_of, iso_weekday, month_start
 from tillroll.functions.labels import buyer_kind
 from tillroll.functions.lines import is_known
 from tillroll.functions.sketches import QUANTILE_ACCURACY
+from tillroll.operators.baskets import basket_sizes
 from tillroll.operators.cleaning import known
 from tillroll.operators.customers import buyer_orders
 from tillroll.operators.kpis import order_parts
@@ -28,14 +29,10 @@ def orders(sales: DataFrame) -> DataFrame:
 
 
 def order_details(sales: DataFrame) -> DataFrame:
-    """``orders`` with buyer, products and units. Where lines disagree, the least customer and country stand.
-
-    Products are counted apart, so that the one shuffle with a row per product carries only two columns.
-    """
-    products = sales.groupBy("invoice").agg(F.count_distinct("stock_code").alias("product_count"))
+    """``orders`` with buyer, products and units. Where lines disagree, the least customer and country stand."""
     parts = order_parts(sales, ["country"], also=[F.min("invoice_ts").alias("first_ts")])
     return (
-        parts.unionByName(products, allowMissingColumns=True)
+        parts.unionByName(basket_sizes(sales), allowMissingColumns=True)
         .groupBy("invoice")
         .agg(
             F.min("first_ts").alias("order_ts"),

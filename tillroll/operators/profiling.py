@@ -58,36 +58,39 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 
 def policy_comparison(lines: DataFrame) -> DataFrame:
     """The headline figures as cleaned, and as they would be under three other cleaning policies."""
-    copies, none = F.col("copy_count"), F.lit(0)
-    sold = F.when(is_sale(), copies).otherwise(none)
-    # How many times each policy counts a distinct line.
-    weights = {
-        "as_cleaned": sold,
-        "without_anonymous": F.when(is_known(), sold).otherwise(none),
-        "without_repeats": F.least(sold, F.lit(1)),
-        "net_of_returns": copies,
-    }
-    invoices = (
-        _with_copy_count(lines.where(is_sale() | is_return()))
-        .groupBy("invoice")
-        .agg(
-            *[total_if(is_sale(), weight).alias(f"{policy}_lines") for policy, weight in weights.items()],
-            *[F.sum(weight * amount()).alias(f"{policy}_revenue") for policy, weight in weights.items()],
-        )
+    is_known_sale = is_sale() & is_known()
+    invoices = lines.groupBy("invoice").agg(
+        F.count_if(is_sale()).alias("sold"),
+        F.count_if(is_known_sale).alias("known_sold"),
+        total_if(is_sale(), amount()).alias("revenue"),
+        total_if(is_known_sale, amount()).alias("known_revenue"),
+        total_if(is_return(), amount()).alias("returned"),
     )
-
-    def figures(policy: str) -> Column:
-        orders, revenue = F.count_if(F.col(f"{policy}_lines") > 0), total(f"{policy}_revenue")
+    unrepeated = lines.where(is_sale()).distinct()
+    once = unrepeated.agg(F.struct(F.count("*").alias("lines"), total(amount()).alias("revenue"))).scalar()
+    totals = invoices.agg(
+        *[total(name).alias(name) for name in invoices.columns[1:]],
+        F.count_if(F.col("sold") > 0).alias("orders"),
+        F.count_if(F.col("known_sold") > 0).alias("known_orders"),
+    ).withColumns({"once": once, "net_revenue": F.col("revenue") + F.col("returned")})
+
+    def figures(policy: str, line_count: str, order_count: str, revenue: str) -> Column:
         return F.struct(
             F.lit(policy).alias("policy"),
-            total(f"{policy}_lines").alias("line_count"),
-            orders.alias("order_count"),
-            revenue.alias("revenue"),
-            ratio(revenue, orders).alias("avg_order_value"),
-            ratio(revenue, F.sum("as_cleaned_revenue")).alias("revenue_ratio"),
+            F.col(line_count).alias("line_count"),
+            F.col(order_count).alias("order_count"),
+            F.col(revenue).alias("revenue"),
+            ratio(revenue, order_count).alias("avg_order_value"),
+            ratio(revenue, "revenue").alias("revenue_ratio"),
         )
 
-    return invoices.agg(F.array(*map(figures, weights)).alias("policies")).select(F.inline("policies"))
+    policies = F.array(
+        figures("as_cleaned", "sold", "orders", "revenue"),
+        figures("without_anonymous", "known_sold", "known_orders", "known_revenue"),
+        figures("without_repeats", "once.lines", "orders", "once.revenue"),
+        figures("net_of_returns", "sold", "orders", "net_revenue"),
+    )
+    return totals.select(F.inline(policies))
 
 
 def monthly_quality(lines: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.arithmetic import exact_product, ratio
 from tillroll.operators.baskets import min_basket_count, sorted_set
 from tillroll.operators.cooccurrence import count_together
+from tillroll.operators.lookups import look_up
 from tillroll.operators.rules import MIN_SUPPORT
 from tillroll.session import run_together
 from tillroll.sources.increments import accumulate, append_unseen
@@ -83,12 +84,12 @@ class PairCounts:
 
     def _pair_increments(self, new_items: DataFrame, newly_tracked: DataFrame) -> DataFrame:
         """The pairs of the baskets that have grown, less those that they had before."""
-        items = self.items.read()
-        gained = new_items.unionByName(items.join(newly_tracked, "stock_code", "left_semi"))
+        tracked = self.tracked.read()
+        items, arrived = (look_up(rows, tracked, "stock_code", "left_semi") for rows in (self.items.read(), new_items))
+        gained = arrived.unionByName(look_up(items, newly_tracked, "stock_code", "left_semi"))
         grown = (
-            items.join(gained, "invoice", "left_semi")
+            items.join(gained.select("invoice").distinct(), "invoice", "left_semi")
             .unionByName(gained.withColumn("gained_code", F.col("stock_code")), allowMissingColumns=True)
-            .join(self.tracked.read(), "stock_code", "left_semi")
             .groupBy("invoice")
             .agg(sorted_set("stock_code").alias("now"), F.collect_set("gained_code").alias("gained"))
             .select("now", F.array_except("now", "gained").alias("before"))
