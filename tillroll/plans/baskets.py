@@ -18,12 +18,19 @@ EXPORTED_RULES = 100
 def basket_rules(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_support: Fraction = rules.MIN_SUPPORT
 ) -> DataFrame:
-    """Mine product-to-product rules with confidence and lift; by default one basket in 500 must support them."""
+    """Mine product-to-product rules with confidence and lift; by default one basket in 500 must support them.
+
+    One row per direction of each frequent pair. A lift above 1 means that the two are bought together more
+    often than chance would have it.
+    """
     return write_rules(read_sales(spark, data_dir), Output(spark, output_dir), min_support)
 
 
 def order_baskets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn lines into baskets of distinct products; oversize ones are kept and listed in a side table too."""
+    """Turn lines into baskets of distinct products; oversize ones are kept and listed in a side table too.
+
+    One row per invoice with its sorted codes. More than 100 products make a basket oversize.
+    """
     output = Output(spark, output_dir)
     stored = output.table("baskets").replace(baskets.full_baskets(read_sales(spark, data_dir)))
     output.table("oversize_baskets").replace(stored.where("is_oversize"))
@@ -36,12 +43,19 @@ def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: Fraction = itemsets.MIN_SUPPORT) -> DataFrame:
-    """Find the product sets of any size that at least ten baskets, and by default one in 200, hold."""
+    """Find the product sets of any size that at least ten baskets, and by default one in 200, hold.
+
+    One row per set, single products included. ``is_maximal`` marks those that no larger frequent set
+    contains.
+    """
     return itemsets.with_maximal_flag(itemsets.frequent_sets(read_sales(spark, data_dir), min_support))
 
 
 def multi_item_rules(spark: SparkSession, data_dir: str, min_support: Fraction = itemsets.MIN_SUPPORT) -> DataFrame:
-    """Mine the rules from several products to one more that hold at least half of the time."""
+    """Mine the rules from several products to one more that hold at least half of the time.
+
+    Each frequent set of three or more products offers one rule for each of its members.
+    """
     return itemsets.rules_from_sets(materialise(itemsets.frequent_sets(read_sales(spark, data_dir), min_support)))
 
 
@@ -51,7 +65,10 @@ def frequent_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_rules_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the 100 rules with the highest lift, with product titles, as ``top_rules_report.csv``."""
+    """Export the 100 rules with the highest lift, with product titles, as ``top_rules_report.csv``.
+
+    Equal lifts go by support and then by code.
+    """
     strongest = rules.strongest(rules.pair_rules(read_sales(spark, data_dir)), EXPORTED_RULES)
     report = materialise(
         rules.with_titles(strongest, read_input(spark, data_dir, "stock_catalog")).select(
@@ -70,25 +87,39 @@ def top_rules_export(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def brand_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mine rules between brands, which show patterns where single products are too thin."""
+    """Mine rules between brands, which show patterns where single products are too thin.
+
+    Products without a brand in their latest catalogue entry are left out of the baskets.
+    """
     catalog = read_input(spark, data_dir, "stock_catalog")
     found = rules.rules_between_brands(read_sales(spark, data_dir), catalog)
     return found.select("antecedent", "consequent", "pair_count", "support", "confidence", "lift")
 
 
 def rule_stability(spark: SparkSession, data_dir: str, split: date = date(2024, 12, 1)) -> DataFrame:
-    """Test the rules of the orders before ``split`` against the later orders, before trusting them."""
+    """Test the rules of the orders before ``split`` against the later orders, before trusting them.
+
+    One row per old rule gives its count, confidence and lift in both periods.
+    """
     return rules.stability(read_sales(spark, data_dir), split)
 
 
 def cross_sell_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the rules mined from history to the feed's orders: up to three products to offer with each."""
+    """Apply the rules mined from history to the feed's orders: up to three products to offer with each.
+
+    An offer is not in the order yet and follows from one of its products, ``because_of``, with a lift above
+    1. The most confident come first.
+    """
     new_sales = read_feed_sales(spark, data_dir)
     return rules.offers(rules.pair_rules(read_sales(spark, data_dir)), new_sales)
 
 
 def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join strongly associated products into groups for bundles and shelves, through chains of any length."""
+    """Join strongly associated products into groups for bundles and shelves, through chains of any length.
+
+    A frequent pair with a lift of 3 or more is a link. One row per linked product names its group by the
+    group's smallest code.
+    """
     return rules.linked_groups(rules.pair_rules(read_sales(spark, data_dir)))
 
 

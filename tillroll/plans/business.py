@@ -13,12 +13,19 @@ from tillroll.sources.tables import Output
 
 
 def business_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Answer seven questions: totals, buyer kinds, months, weekdays, countries, best products and best customers."""
+    """Answer seven questions: totals, buyer kinds, months, weekdays, countries, best products and best customers.
+
+    One row per ``question`` and ``label`` gives lines, orders, customers, revenue, order value and revenue
+    share. Products and customers are the twenty with the most revenue.
+    """
     return write_business_report(read_sales(spark, data_dir), Output(spark, output_dir))
 
 
 def report_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the usual conclusions of a retail report against the data, before anybody writes them down."""
+    """Test the usual conclusions of a retail report against the data, before anybody writes them down.
+
+    One row per finding gives the measured value, the threshold that it must exceed, and whether it holds.
+    """
     return findings.weigh(materialise(orders.order_days(read_sales(spark, data_dir))))
 
 
@@ -33,39 +40,62 @@ def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each month's revenue against the month and the year before, with a running total for the year."""
+    """Set each month's revenue against the month and the year before, with a running total for the year.
+
+    Months without sales are listed with zeros, and the last month is flagged as partial.
+    """
     return kpis.monthly_growth(read_sales(spark, data_dir)).withColumns(as_doubles("revenue", "year_to_date"))
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn lines into orders: one row per invoice with its buyer, time, size and value."""
+    """Turn lines into orders: one row per invoice with its buyer, time, size and value.
+
+    Where the lines of an invoice disagree, the earliest time and the least customer and country stand.
+    """
     return orders.order_details(read_sales(spark, data_dir)).withColumns(as_doubles("order_value"))
 
 
 def anonymous_vs_known(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the value of anonymous orders with that of known customers' orders."""
+    """Compare the value of anonymous orders with that of known customers' orders.
+
+    One row per buyer kind, with mean and exact median. An order is known if any of its lines names a
+    customer. ``value_ratio`` is the mean as a multiple of the known orders' mean.
+    """
     comparison = orders.buyer_comparison(read_sales(spark, data_dir))
     return comparison.withColumns(as_doubles("revenue", "median_order_value"))
 
 
 def order_timing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when orders come in, by month of the year, weekday and hour."""
+    """Show when orders come in, by month of the year, weekday and hour.
+
+    An order counts once, with its whole value, at the time of its first line. Monday is weekday 1.
+    """
     return orders.timing(read_sales(spark, data_dir)).withColumns(as_doubles("revenue"))
 
 
 def order_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate median and tail order values per month, for known and anonymous buyers."""
+    """Estimate median and tail order values per month, for known and anonymous buyers.
+
+    The estimates are real order values, within 0.05% by rank of the true quantiles.
+    """
     return orders.monthly_value_quantiles(read_sales(spark, data_dir))
 
 
 def orders_vs_customer_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each order against its customer's history: sequence, gap, running spend and relative size."""
+    """Set each order against its customer's history: sequence, gap, running spend and relative size.
+
+    One row per known customer and invoice, which makes unusually large or late orders easy to pick out.
+    """
     history = orders.against_customer_history(read_sales(spark, data_dir))
     return history.withColumns(as_doubles("order_value", "running_revenue"))
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all known customers by revenue, with the share of revenue that each rank has reached."""
+    """Rank all known customers by revenue, with the share of revenue that each rank has reached.
+
+    This is the Pareto curve, with ties in order of id. ``in_top_80`` marks the fewest customers that
+    together bring 80% of known revenue.
+    """
     return customers.pareto_curve(read_sales(spark, data_dir)).withColumns(as_doubles("revenue"))
 
 
@@ -76,25 +106,38 @@ def top_customer_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
-    """List the best-selling products by revenue and those by units, with their usual names."""
+    """List the best-selling products by revenue and those by units, with their usual names.
+
+    One row per ``metric`` and rank; ties go to the smaller code. Charges such as freight count as products.
+    """
     return products.best_sellers(read_sales(spark, data_dir), count).withColumns(as_doubles("revenue"))
 
 
 def top_products_per_country(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """List each country's best-selling products, with brand and share of the country's revenue."""
+    """List each country's best-selling products, with brand and share of the country's revenue.
+
+    Sales without a country are listed under 'Unknown'. The brand is that of the latest catalogue entry.
+    """
     catalog = read_input(spark, data_dir, "stock_catalog")
     best = products.best_sellers_by_country(read_sales(spark, data_dir), catalog, count)
     return best.withColumns(as_doubles("revenue"))
 
 
 def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each product's returns, refunds and net revenue."""
+    """Give each product's returns, refunds and net revenue.
+
+    A return has a negative quantity at a positive price; stock corrections without a price are not counted.
+    """
     rates = returns.product_returns(read_lines(spark, data_dir))
     return rates.withColumns(as_doubles("revenue", "refunds", "net_revenue"))
 
 
 def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each return to the customer's latest earlier purchase of that product."""
+    """Trace each return to the customer's latest earlier purchase of that product.
+
+    One row per credit note, known customer and product, with the days in between. Where no purchase is
+    found, the sale's columns are null.
+    """
     return returns.trace_returns(read_lines(spark, data_dir))
 
 

@@ -30,7 +30,11 @@ MODELS = ("logistic", "forest")
 def churn_prediction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Train a logistic regression and a random forest, and compare them on the same held-out customers."""
+    """Train a logistic regression and a random forest, and compare them on the same held-out customers.
+
+    One row per held-out customer, which is everybody whose id is a multiple of five, gives both scores
+    beside both AUCs and the better model.
+    """
     days = materialise(order_days(cleaning.known(read_sales(spark, data_dir))))
     return write_model_comparison(days, Output(spark, output_dir), cutoff)
 
@@ -38,7 +42,11 @@ def churn_prediction(
 def churn_training_frame(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Write the training table: features from before the cutoff and the label from the six months after it."""
+    """Write the training table: features from before the cutoff and the label from the six months after it.
+
+    One row per customer who had bought by the cutoff. The table is published only if building it again
+    without the later sales gives the same customers and features.
+    """
     sales, build = read_sales(spark, data_dir), churn_features.training_table
     no_leak = partial(churn_features.check_no_leak, build=build, sales=sales, cutoff=cutoff)
     stored = Output(spark, output_dir).table("churn_training").replace(build(sales, cutoff), check=no_leak)
@@ -46,7 +54,11 @@ def churn_training_frame(
 
 
 def churn_leakage_audit(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 1, 1)) -> DataFrame:
-    """Find the customers whose features, or very presence, rest on lines that had not arrived at the cutoff."""
+    """Find the customers whose features, or very presence, rest on lines that had not arrived at the cutoff.
+
+    A backdated line looks like history but was not available to a prediction made at the time. The
+    ``verdict`` per customer is 'clean', 'feature_leak' or 'list_leak'.
+    """
     feed_sales = read_feed_sales(spark, data_dir).drop("description").distinct()
     audit = churn_features.arrival_audit(read_sales(spark, data_dir), feed_sales, cutoff)
     return audit.withColumns(as_doubles("leaked_revenue", "safe_revenue"))
@@ -61,19 +73,30 @@ def churn_scaled_features(spark: SparkSession, data_dir: str, cutoff: date = CUT
 
 
 def churn_feature_auc(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Give the exact AUC of each single feature as a churn score: the baseline that a model must beat."""
+    """Give the exact AUC of each single feature as a churn score: the baseline that a model must beat.
+
+    A value below 0.5 means that the feature is higher among the customers who stay.
+    """
     return evaluation.auc_of_columns(labelled_features(read_sales(spark, data_dir), cutoff), BASIC_FEATURES, "feature")
 
 
 def churn_logistic_fit(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Fit the logistic model to convergence, and report how each feature moves the odds of leaving."""
+    """Fit the logistic model to convergence, and report how each feature moves the odds of leaving.
+
+    One row per term gives the odds ratio for one standard deviation of the feature's logarithm. There are
+    no rows unless the training customers include both leavers and stayers.
+    """
     return churn_models.odds_ratios(_stored_frame(spark, data_dir, cutoff).where(~is_held_out()), BASIC_FEATURES)
 
 
 def churn_forest_tuning(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, depths: Sequence[int] = FOREST_DEPTHS
 ) -> DataFrame:
-    """Tune the forest's depth by five-fold cross-validation, returning every out-of-fold score."""
+    """Tune the forest's depth by five-fold cross-validation, returning every out-of-fold score.
+
+    One row per customer and depth. ``cv_auc`` is that depth's AUC over all folds, and ``is_best`` marks the
+    highest, or the shallowest among equals.
+    """
     scores = materialise(churn_models.out_of_fold_forest_scores(_stored_frame(spark, data_dir, cutoff), depths))
     aucs = materialise(evaluation.auc(scores, by=["max_depth"]).select("max_depth", F.col("auc").alias("cv_auc")))
     best_depth = aucs.orderBy(F.desc_nulls_last("cv_auc"), "max_depth").limit(1).select("max_depth").scalar()
@@ -83,7 +106,11 @@ def churn_forest_tuning(
 
 
 def churn_drivers(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Rank the features of both models, and give the main reasons of each customer who is now at high risk."""
+    """Rank the features of both models, and give the main reasons of each customer who is now at high risk.
+
+    Rows with the ``scope`` 'forest' or 'logistic' weigh the features of that model. Rows with the scope
+    'customer' give up to three features that raise the customer's log-odds of leaving the most.
+    """
     days = materialise(order_days(read_sales(spark, data_dir)))
     models = _fit_both(materialise(labelled_features(days, cutoff)))
     return churn_models.drivers(materialise(_current_features(days, cutoff)), *models)
@@ -92,7 +119,11 @@ def churn_drivers(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) ->
 def churn_score_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Save a churn model, rank all current customers with it, and note who has since been silent in the feed."""
+    """Save a churn model, rank all current customers with it, and note who has since been silent in the feed.
+
+    The model learns at the cutoff and scores today's features. The feed plays no part in the scores, so
+    ``silent_in_feed`` is a fair test of them.
+    """
     output, days = Output(spark, output_dir), materialise(order_days(read_sales(spark, data_dir)))
     model_folder = output.file("churn_model")
     publish_model(fit_logistic(materialise(labelled_features(days, cutoff))), model_folder)
@@ -127,13 +158,20 @@ def churn_backtest(
 
 
 def churn_gains_table(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Show how many leavers each tenth of the held-out customers catches, and how well the scores are calibrated."""
+    """Show how many leavers each tenth of the held-out customers catches, and how well the scores are calibrated.
+
+    One row per tenth, riskiest first. A calibrated model's ``mean_score`` is near the tenth's share of
+    leavers.
+    """
     frame = _stored_frame(spark, data_dir, cutoff)
     return evaluation.gains(with_score(frame.where(is_held_out()), fit_logistic(frame.where(~is_held_out()))))
 
 
 def churn_threshold_report(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Give both models' precision, recall and false alarms at each score from which a campaign might act."""
+    """Give both models' precision, recall and false alarms at each score from which a campaign might act.
+
+    One row per model and threshold from 0.1 to 0.9, measured on the held-out customers.
+    """
     scores = _held_out_scores(_stored_frame(spark, data_dir, cutoff))
     return evaluation.at_thresholds(scores.unpivot("churned", list(MODELS), "model", "churn_score"), by=["model"])
 

@@ -13,13 +13,21 @@ from tillroll.sources.tables import Output
 
 
 def dashboard_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the mart of key figures by month, country and buyer kind, with subtotals."""
+    """Replace the mart of key figures by month, country and buyer kind, with subtotals.
+
+    ``grain`` names the dimensions that a row is split by. Orders and customers are counted anew at every
+    grain, because distinct counts cannot be added up.
+    """
     mart = marts.kpi_mart(read_sales(spark, data_dir))
     return Output(spark, output_dir).table("dashboard_mart").replace(mart).withColumns(as_doubles("revenue"))
 
 
 def dashboard_view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the key figures under each saved dashboard filter."""
+    """Work out the key figures under each saved dashboard filter.
+
+    One row per view. A null filter or an empty country list passes everything, and a view that matches
+    nothing gets zeros.
+    """
     views = read_input(spark, data_dir, "dashboard_views")
     return marts.view_kpis(read_sales(spark, data_dir), views).withColumns(as_doubles("revenue"))
 
@@ -39,6 +47,10 @@ def dashboard_slice(
 
 
 def distinct_sketch_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store mergeable daily summaries, and roll orders and customers up from them without rereading lines."""
+    """Store mergeable daily summaries, and roll orders and customers up from them without rereading lines.
+
+    One row per month, year and country, and one in total. Revenue is exact; the counts are typically within
+    1%.
+    """
     daily = Output(spark, output_dir).table("daily_sketches").replace(marts.daily_sketches(read_sales(spark, data_dir)))
     return marts.roll_up_sketches(daily).withColumns(as_doubles("revenue"))

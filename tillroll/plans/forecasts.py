@@ -15,22 +15,36 @@ from tillroll.sources.tables import Output
 
 
 def sales_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compare three methods on the last twelve months of revenue, and mark the one with the lowest MAPE."""
+    """Compare three methods on the last twelve months of revenue, and mark the one with the lowest MAPE.
+
+    One row per method and held-out month. The methods are last year's value, a straight line and simple
+    exponential smoothing. Two finished years of sales are needed.
+    """
     return write_forecast(read_sales(spark, data_dir), Output(spark, output_dir))
 
 
 def product_month_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a gap-free monthly series for every product, without the unfinished last month."""
+    """Build a gap-free monthly series for every product, without the unfinished last month.
+
+    All products cover the same months; ``is_filled`` marks those without sales.
+    """
     return series.product_months(read_sales(spark, data_dir)).withColumns(as_doubles("revenue"))
 
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each country's monthly revenue into trend, season and residual."""
+    """Split each country's monthly revenue into trend, season and residual.
+
+    The parts add up to the revenue. The trend is a centred one-year average, so the first and last six
+    months have none. Two finished years are needed.
+    """
     return _decomposed_revenue(_country_revenue(spark, data_dir))
 
 
 def seasonal_indices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each product category's seasonal index for each calendar month, to show which months peak."""
+    """Give each product category's seasonal index for each calendar month, to show which months peak.
+
+    An index of 1.2 means a fifth more than the trend. Products without a category count as 'Unknown'.
+    """
     categories = products.catalog_attribute(read_input(spark, data_dir, "stock_catalog"), "category")
     totals = (
         series.monthly_totals(read_sales(spark, data_dir), F.sum("amount"), ["stock_code"])
@@ -42,32 +56,51 @@ def seasonal_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast every product's units for a year by seasonal naive, linear trend and exponential smoothing."""
+    """Forecast every product's units for a year by seasonal naive, linear trend and exponential smoothing.
+
+    One row per product and month has a column for each method. The trend is not clipped at 0.
+    """
     return forecasting.next_year(_product_units(spark, data_dir))
 
 
 def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast every product's units for a year from its smoothed level, trend and season."""
+    """Forecast every product's units for a year from its smoothed level, trend and season.
+
+    This is additive Holt-Winters with fixed weights, started from the first two years.
+    """
     return forecasting.holt_winters(_product_units(spark, data_dir))
 
 
 def fitted_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each product's own smoothing weight from its history, and forecast next month's units."""
+    """Learn each product's own smoothing weight from its history, and forecast next month's units.
+
+    One row per product gives the weight ``alpha`` with the least squared one-month-ahead error.
+    """
     return fitted_forecasting.simple_smoothing(_product_units(spark, data_dir))
 
 
 def fitted_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each product's seasonal smoothing weights and start values; forecast a year with 95% intervals."""
+    """Learn each product's seasonal smoothing weights and start values; forecast a year with 95% intervals.
+
+    One row per product and month gives the median forecast, its bounds and the learnt weights.
+    """
     return fitted_forecasting.seasonal_smoothing(_product_units(spark, data_dir))
 
 
 def forecast_best_method(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each product's forecast method by its MAPE on the last twelve months."""
+    """Choose each product's forecast method by its MAPE on the last twelve months.
+
+    Months without sales have no percentage error and are counted in ``zero_months`` instead.
+    """
     return forecasting.best_methods(_product_units(spark, data_dir))
 
 
 def forecast_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare forecast methods per country over many origins and horizons, instead of one lucky holdout."""
+    """Compare forecast methods per country over many origins and horizons, instead of one lucky holdout.
+
+    From the 24th month on, each month forecasts the next three. One row per country, method and horizon
+    gives the mean absolute and percentage errors.
+    """
     return forecasting.rolling_backtest(_country_revenue(spark, data_dir))
 
 

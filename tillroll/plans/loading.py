@@ -16,13 +16,21 @@ from tillroll.validation import require_equal, require_schema
 
 
 def clean_and_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the valid, known-customer and rejected tables, and return every line with its verdict."""
+    """Write the valid, known-customer and rejected tables, and return every line with its verdict.
+
+    A line is valid if quantity and price are positive. Anonymous orders stay valid, since dropping them
+    would understate revenue. A rejected line carries its first fault as ``reject_reason``.
+    """
     cleaned = write_cleaned(read_lines(spark, data_dir), Output(spark, output_dir))
     return cleaned.valid.unionByName(cleaned.rejected, allowMissingColumns=True)
 
 
 def load_sales_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the SQL tables ``valid_lines``, ``known_lines`` and ``rejected_lines``; return their monthly totals."""
+    """Load the SQL tables ``valid_lines``, ``known_lines`` and ``rejected_lines``; return their monthly totals.
+
+    The tables are partitioned by month and sorted by customer, which does the work of indexes. The totals
+    are read back from them, to be checked against the source system.
+    """
     loaded = write_loaded(cleaning.split_by_use(read_lines(spark, data_dir)), Output(spark, output_dir))
     by = ["table_name", MONTH]
     parts = [kpis.order_parts(rows.withColumn("table_name", F.lit(name)), by) for name, rows in loaded.named()]

@@ -9,41 +9,69 @@ from tillroll.sources.tables import Output
 
 
 def profile_raw_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Profile every column of the raw lines exactly, after checking them against the declared schema."""
+    """Profile every column of the raw lines exactly, after checking them against the declared schema.
+
+    One row per column gives its nulls, distinct values and range, the signs of quantity and price, and the
+    number of surplus copies of whole rows. This is where cleaning rules should come from.
+    """
     check_input_schema(spark, data_dir, "invoice_lines")
     return Output(spark, output_dir).table("raw_profile").replace(profiling.column_profile(read_lines(spark, data_dir)))
 
 
 def profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column in one pass, with estimated distinct counts and medians."""
+    """Profile every column in one pass, with estimated distinct counts and medians.
+
+    Row and null counts are exact. Distinct counts are typically within 1%, and medians within 0.05% by
+    rank.
+    """
     return profiling.quick_profile(read_lines(spark, data_dir))
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the lines that are repeated exactly, with the revenue that the extra copies add."""
+    """List the lines that are repeated exactly, with the revenue that the extra copies add.
+
+    Cleaning keeps repeats, as a product can really be scanned twice. This shows what rides on that choice.
+    """
     return profiling.repeated_lines(read_lines(spark, data_dir)).withColumns(as_doubles("surplus_revenue"))
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what dropping anonymous orders, dropping repeats or netting returns would do to the headline figures."""
+    """Show what dropping anonymous orders, dropping repeats or netting returns would do to the headline figures.
+
+    One row per policy, with its revenue as a multiple of the revenue as cleaned.
+    """
     return profiling.policy_comparison(read_lines(spark, data_dir)).withColumns(as_doubles("revenue"))
 
 
 def quality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rejects, missing values, uncatalogued codes and repeats month by month."""
+    """Count rejects, missing values, uncatalogued codes and repeats month by month.
+
+    A fault in an upstream system shows as a jump in one month. Each line is either valid or has a bad
+    quantity or, failing that, a bad price; the other counts overlap with those.
+    """
     return profiling.monthly_quality(read_lines(spark, data_dir), read_input(spark, data_dir, "stock_catalog"))
 
 
 def numeric_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe raw quantity, price and line value with exact quantiles and outlier counts."""
+    """Describe raw quantity, price and line value with exact quantiles and outlier counts.
+
+    One row per measure. An outlier lies more than one and a half interquartile ranges outside the
+    quartiles.
+    """
     return profiling.numeric_summary(read_lines(spark, data_dir))
 
 
 def invoice_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the invoices whose lines disagree on customer, country or date, and so count in several groups."""
+    """Find the invoices whose lines disagree on customer, country or date, and so count in several groups.
+
+    One row per such invoice counts its different values; a missing value is one of them.
+    """
     return profiling.conflicting_invoices(read_lines(spark, data_dir))
 
 
 def product_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose one display name per product from its inconsistent codes and descriptions."""
+    """Choose one display name per product from its inconsistent codes and descriptions.
+
+    Codes and names are trimmed and upper-cased first. The commonest name wins, then the most recently used.
+    """
     return products.display_names(read_lines(spark, data_dir))

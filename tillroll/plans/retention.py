@@ -15,42 +15,70 @@ from tillroll.sources.tables import Output
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Work out the monthly retention of first-purchase cohorts, without the left-truncated first one."""
+    """Work out the monthly retention of first-purchase cohorts, without the left-truncated first one.
+
+    One row per cohort and month in which any of it bought. Buyers of the data's first month are left out,
+    because most of them are not really new.
+    """
     return write_retention(materialise(order_days(read_sales(spark, data_dir))), Output(spark, output_dir))
 
 
 def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out a year of retention per cohort for a heat map, telling "nobody came back" from "not yet seen"."""
+    """Lay out a year of retention per cohort for a heat map, telling "nobody came back" from "not yet seen".
+
+    Columns ``m0`` to ``m12`` hold the active share: 0 in the first case and null in the second.
+    """
     return _grid(spark, data_dir).matrix()
 
 
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace lifetime value: cumulative revenue per acquired customer, by cohort and age."""
+    """Trace lifetime value: cumulative revenue per acquired customer, by cohort and age.
+
+    Every month up to the end of the data has a row. The left-truncated first cohort is left out.
+    """
     return _grid(spark, data_dir).lifetime_value().withColumns(as_doubles("revenue", "cumulative_revenue"))
 
 
 def left_truncation_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the data's first cohort overstates the retention of true newcomers."""
+    """Measure how far the data's first cohort overstates the retention of true newcomers.
+
+    One row for each of the first twelve months after joining. ``inflation`` is the first cohort's active
+    share as a multiple of the later cohorts'.
+    """
     return _grid(spark, data_dir).truncation_bias()
 
 
 def repurchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the share of known customers who ordered again, and of the revenue that they bring."""
+    """Give the share of known customers who ordered again, and of the revenue that they bring.
+
+    Two invoices make a repeat customer. ``later_day_rate`` also asks for two different days, which leaves
+    out orders that were merely split.
+    """
     return customers.repurchase(read_sales(spark, data_dir))
 
 
 def lifecycle_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the customers who reach their 1st, 2nd, 3rd, 5th and 10th order, and how fast."""
+    """Count the customers who reach their 1st, 2nd, 3rd, 5th and 10th order, and how fast.
+
+    One row per stage, with the conversion from the stage before and the median days since the first order.
+    """
     return lifecycle.funnel(read_sales(spark, data_dir))
 
 
 def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how long new customers take to buy again, allowing for those not yet watched long enough."""
+    """Show how long new customers take to buy again, allowing for those not yet watched long enough.
+
+    One row per number of days waited. ``still_waiting`` is the Kaplan-Meier share that has not come back by
+    then.
+    """
     return lifecycle.second_purchase_survival(read_sales(spark, data_dir))
 
 
 def monthly_customer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each month's active customers into new, retained and returning, and count those who lapsed."""
+    """Split each month's active customers into new, retained and returning, and count those who lapsed.
+
+    Retained and lapsed refer to the month before. ``active_12m`` counts the customers of the past year.
+    """
     return lifecycle.monthly_flow(cohorts.active_months(read_sales(spark, data_dir)))
 
 

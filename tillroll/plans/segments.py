@@ -20,7 +20,11 @@ MEASURES = ("recency_days", "frequency", "monetary")
 
 
 def rfm_segmentation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every known customer from 1 to 5 on each measure and place them in one of eight segments."""
+    """Score every known customer from 1 to 5 on each measure and place them in one of eight segments.
+
+    Scores are fifths of the ranking by recency, orders and revenue, with ties in order of id. ``segment``
+    has one digit per score, which is 1 where the score is 4 or 5.
+    """
     return write_segments(read_sales(spark, data_dir), Output(spark, output_dir)).withColumns(as_doubles("monetary"))
 
 
@@ -39,13 +43,20 @@ def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score customers against approximate quintile boundaries, so that equal values score alike."""
+    """Score customers against approximate quintile boundaries, so that equal values score alike.
+
+    No sort is needed, but a heavily tied measure, as frequency is, can leave a score unused.
+    """
     totals = materialise(customers.buyer_totals(known(read_sales(spark, data_dir))).drop("first_date"))
     return rfm.with_approximate_scores(totals).withColumns(as_doubles("monetary"))
 
 
 def rfm_rule_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Name each customer's segment from the ordered rule table, and report its gaps and dead rules."""
+    """Name each customer's segment from the ordered rule table, and report its gaps and dead rules.
+
+    Of the rules whose bounds hold all three scores, the one with the smallest id wins. Customers whom no
+    rule matches are 'unmatched'.
+    """
     output, rules = Output(spark, output_dir), read_input(spark, data_dir, "segment_rules")
     scored, *_ = run_together(
         spark,
@@ -67,23 +78,38 @@ def segment_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_segment_migration(
     spark: SparkSession, data_dir: str, start: date = date(2024, 12, 1), end: date = date(2025, 12, 1)
 ) -> DataFrame:
-    """Show how customers moved between segments from one date to another."""
+    """Show how customers moved between segments from one date to another.
+
+    Each segmentation sees only the sales before its date. One row per move gives the customers and what
+    they spent in between; newcomers move in from 'none'.
+    """
     return rfm.migration(read_sales(spark, data_dir), start, end).withColumns(as_doubles("revenue_between"))
 
 
 def segment_product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the products that each segment buys most widely, and how much more than customers overall."""
+    """List the products that each segment buys most widely, and how much more than customers overall.
+
+    Ten rows per segment. ``penetration`` is the share of the segment that bought the product, and
+    ``affinity`` that share as a multiple of the share among all known customers.
+    """
     return rfm.product_affinity(read_sales(spark, data_dir))
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn eight customer groups by k-means, as a data-driven counterpart to the fixed segments."""
+    """Learn eight customer groups by k-means, as a data-driven counterpart to the fixed segments.
+
+    One row per known customer. Distances are taken between standardised logarithms of the three measures.
+    """
     measured = customers.rfm_measures(read_sales(spark, data_dir)).select("customer_id", *MEASURES)
     return learning.with_cluster(materialise(measured.withColumns(as_doubles("monetary"))), MEASURES)
 
 
 def winback_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the campaign list of valuable customers who have gone quiet, each with a product to offer."""
+    """Write the campaign list of valuable customers who have gone quiet, each with a product to offer.
+
+    They have a high money score but not a high recency score, and are ranked by revenue. The offer is what
+    they ordered most often among the products that the shop sold in its last 90 days.
+    """
     targets = rfm.winback_targets(read_sales(spark, data_dir)).withColumns(as_doubles("revenue"))
     return Output(spark, output_dir).table("winback_list").replace(targets)
 

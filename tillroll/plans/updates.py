@@ -73,7 +73,11 @@ def append_feed_to_sales(
 def upsert_customer_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = LOAD_PERIOD
 ) -> DataFrame:
-    """Keep each customer's first and last purchase, orders and revenue current by upserting the feed."""
+    """Keep each customer's first and last purchase, orders and revenue current by upserting the feed.
+
+    One row per known customer. ``change_kind`` tells whether the feed has 'inserted' or 'updated' them, or
+    left them 'unchanged'. Redelivered lines, and invoices spread over loads, count once.
+    """
     output = Output(spark, output_dir)
     ledger, received = CustomerLedger(output), output.table("received_sales")
     ledger.start_from(read_sales(spark, data_dir))

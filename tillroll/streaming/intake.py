@@ -20,7 +20,10 @@ from tillroll.streaming.sightings import first_seen
 def stream_export_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Validate export records as they land, keep the good and the bad apart, and return control totals per file."""
+    """Validate export records as they land, keep the good and the bad apart, and return control totals per file.
+
+    One row per file counts its records, the accepted ones and the sales among them, and sums their revenue.
+    """
     output = Output(spark, output_dir)
     records = output.table("streamed_records", partition_by=["route"])
     totals = output.table("file_totals", key=["file_name"])
@@ -36,7 +39,10 @@ def stream_export_files(
 def stream_clean_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Drop the feed's redeliveries and append each line to the valid, known-customer and rejected tables."""
+    """Drop the feed's redeliveries and append each line to the valid, known-customer and rejected tables.
+
+    Returns one row per ``line_id`` with its ``route``: 'known', 'anonymous' or 'rejected'.
+    """
     output = Output(spark, output_dir)
     tables = {name: output.table(f"live/{name}") for name in CleanedLines._fields}
 
@@ -60,7 +66,11 @@ def stream_clean_split(
 def stream_invoice_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep each revised invoice's newest state, in whatever order its revisions arrive."""
+    """Keep each revised invoice's newest state, in whatever order its revisions arrive.
+
+    One row per invoice. A voided one stays listed, without revenue, so that no older revision can revive
+    it.
+    """
     current = Output(spark, output_dir).table("current_invoices", key=["invoice"])
     summaries = revisions.summarised(stream_input(spark, data_dir, "invoice_revisions"))
     run_flows(spark, Flow(revisions.current_state(first_seen(summaries, "revision_id")), current), interval=interval)

@@ -23,7 +23,11 @@ MIN_SHARED_BASKETS = 2
 def stream_pair_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep the support and lift of product pairs current while the lines of new orders trickle in."""
+    """Keep the support and lift of product pairs current while the lines of new orders trickle in.
+
+    One row per pair that one basket in 500, and at least two, hold. Lines of an invoice pair up across
+    batches.
+    """
     counts = PairCounts(Output(spark, output_dir))
     items = stream_feed_sales(spark, data_dir).select("invoice", "stock_code")
     run_flows(spark, Flow(first_seen(items, *items.columns), counts.items, counts.add), interval=interval)

@@ -20,7 +20,10 @@ LATE_AFTER_HOURS = 48
 def stream_daily_kpis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep daily figures per country. Sales sent over 48 hours late are counted apart and kept in ``late_sales``."""
+    """Keep daily figures per country. Sales sent over 48 hours late are counted apart and kept in ``late_sales``.
+
+    Lateness goes by the line's own two timestamps, so it does not depend on when the job runs.
+    """
     output = Output(spark, output_dir)
     daily = output.table("daily_kpis", key=["sale_date", "country"])
     is_late = F.col("is_late")
