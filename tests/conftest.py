@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.awkward_shop import awkward_tables
+from tests.support.habit_shop import habit_tables
 from tests.support.jobs import planned_as_for_a_cluster
 from tests.support.tables import deliver
 from tillroll.session import build_session
@@ -58,6 +59,11 @@ def awkward_shop(tmp_path_factory) -> str:
     return deliver(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def habit_shop(tmp_path_factory) -> str:
+    return deliver(tmp_path_factory.mktemp("habit"), **habit_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory) -> str:
     return deliver(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_SCHEMAS, ()))

@@ -45,8 +45,8 @@ def by_customer(shop: str, job: str) -> pd.DataFrame:
 
 
 @pytest.fixture(scope="module")
-def members(sample_shop) -> pd.DataFrame:
-    return by_customer(sample_shop, "churn_training_frame")
+def members(habit_shop) -> pd.DataFrame:
+    return by_customer(habit_shop, "churn_training_frame")
 
 
 def test_tied_scores_count_half(spark):
@@ -81,13 +81,13 @@ def test_backtest_cutoffs_must_leave_room_for_the_labels(spark, small_shop):
         churn.churn_backtest(spark, small_shop, cutoffs=[date(2024, 12, 2), CUTOFF])
 
 
-def test_both_models_are_judged_on_the_same_held_out_customers(spark, sample_shop, members, output):
-    result = churn.churn_prediction(spark, sample_shop, output.path).toPandas().set_index("customer_id").sort_index()
+def test_both_models_are_judged_on_the_same_held_out_customers(spark, habit_shop, members, output):
+    result = churn.churn_prediction(spark, habit_shop, output.path).toPandas().set_index("customer_id").sort_index()
     held_out = members[members["is_test"]]
     assert result["churned"].equals(held_out["churned"])
 
     aucs = dict(rows_of(output.table("churn_model_comparison").read(), "model", "auc"))
-    thresholds = churn.churn_threshold_report(spark, sample_shop).toPandas().set_index(["model", "threshold"])
+    thresholds = churn.churn_threshold_report(spark, habit_shop).toPandas().set_index(["model", "threshold"])
     for model in churn.MODELS:
         assert set(result[f"{model}_auc"]) == {aucs[model]}
         assert aucs[model] == pytest.approx(pairwise_auc(result, f"{model}_score"))
@@ -117,8 +117,8 @@ def test_the_logistic_fit_equals_newtons_method(spark, request, shop_name):
     }
 
 
-def test_cross_validation_scores_everybody_once_per_depth(spark, sample_shop, members):
-    result = churn.churn_forest_tuning(spark, sample_shop, depths=[1, 4]).toPandas()
+def test_cross_validation_scores_everybody_once_per_depth(spark, habit_shop, members):
+    result = churn.churn_forest_tuning(spark, habit_shop, depths=[1, 4]).toPandas()
     assert (result["fold"] == result["customer_id"] % 5).all()
     for _, scores in result.groupby("max_depth"):
         assert sorted(scores["customer_id"]) == list(members.index)
@@ -127,30 +127,30 @@ def test_cross_validation_scores_everybody_once_per_depth(spark, sample_shop, me
     assert result["cv_auc"].max() > pairwise_auc(members, "recency_days") - AUC_MARGIN
 
 
-def test_the_backtest_stores_the_auc_of_each_cutoff(spark, sample_shop, members, output):
-    result = churn.churn_backtest(spark, sample_shop, output.path).toPandas()
+def test_the_backtest_stores_the_auc_of_each_cutoff(spark, habit_shop, members, output):
+    result = churn.churn_backtest(spark, habit_shop, output.path).toPandas()
     aucs = {cutoff: pairwise_auc(scores, "churn_score") for cutoff, scores in result.groupby("cutoff_date")}
     assert list(aucs) == list(churn.BACKTEST_CUTOFFS[1:])
     assert dict(rows_of(output.table("churn_backtest_auc").read(), "cutoff_date", "auc")) == pytest.approx(aucs)
     assert aucs[CUTOFF] > pairwise_auc(members, "recency_days") - AUC_MARGIN
 
 
-def test_the_saved_model_foretells_silence_in_the_feed(spark, sample_shop, output):
+def test_the_saved_model_foretells_silence_in_the_feed(spark, habit_shop, output):
     assert not has_model(output.file("churn_model"))
-    result = churn.churn_score_customers(spark, sample_shop, output.path).toPandas()
+    result = churn.churn_score_customers(spark, habit_shop, output.path).toPandas()
     assert "StandardScalerModel" in [type(stage).__name__ for stage in load_model(output.file("churn_model")).stages]
 
-    current = by_customer(sample_shop, "rfm_segmentation")
+    current = by_customer(habit_shop, "rfm_segmentation")
     ranked = result.join(current, on="customer_id").sort_values(["churn_score", "customer_id"], ascending=[False, True])
-    heard_from = run_duckdb(sample_shop, f"WITH {FEED_SALES} SELECT customer_id FROM feed_sales")[0].to_pylist()
+    heard_from = run_duckdb(habit_shop, f"WITH {FEED_SALES} SELECT customer_id FROM feed_sales")[0].to_pylist()
     assert list(ranked["risk_rank"]) == list(range(1, len(current) + 1))
     assert (ranked["silent_in_feed"] == ~ranked["customer_id"].isin(heard_from)).all()
     model_auc, recency_auc = (pairwise_auc(ranked, name, "silent_in_feed") for name in ("churn_score", "recency_days"))
     assert model_auc > recency_auc - AUC_MARGIN
 
 
-def test_the_first_deciles_catch_the_most_churners(spark, sample_shop, members):
-    gains = churn.churn_gains_table(spark, sample_shop).toPandas().sort_values("decile")
+def test_the_first_deciles_catch_the_most_churners(spark, habit_shop, members):
+    gains = churn.churn_gains_table(spark, habit_shop).toPandas().sort_values("decile")
     held_out = members[members["is_test"]]
     assert list(gains["customer_count"]) == [len(group) for group in np.array_split(held_out.index, 10)]
     assert list(gains["captured_share"]) == pytest.approx(gains["churn_count"].cumsum() / held_out["churned"].sum())
@@ -174,12 +174,12 @@ def test_explanations_find_the_cause_that_was_built_in(spark, data_dir):
     assert at_risk["churn_score"].min() >= churn_models.HIGH_RISK
 
 
-def test_live_scores_equal_the_unpenalised_fit_on_current_features(spark, sample_shop, members):
-    result = customers.stream_churn_scores(spark, sample_shop).toPandas().set_index("customer_id").sort_index()
-    totals = by_customer(sample_shop, "upsert_customer_totals")
+def test_live_scores_equal_the_unpenalised_fit_on_current_features(spark, habit_shop, members):
+    result = customers.stream_churn_scores(spark, habit_shop).toPandas().set_index("customer_id").sort_index()
+    totals = by_customer(habit_shop, "upsert_customer_totals")
     assert result["frequency"].equals(totals["order_count"])
     assert np.allclose(result["monetary"], totals["revenue"])
-    (last_day,) = run_duckdb(sample_shop, f"WITH {FEED_SALES} SELECT max(day) FROM feed_sales")[0].to_pylist()
+    (last_day,) = run_duckdb(habit_shop, f"WITH {FEED_SALES} SELECT max(day) FROM feed_sales")[0].to_pylist()
     assert list(result["recency_days"]) == [(last_day - moment.date()).days + 1 for moment in totals["last_ts"]]
 
     features = list(customers.LIVE_FEATURES)

@@ -6,7 +6,7 @@ import pytest
 from tests.support.compare import rows_of, run_duckdb
 from tests.support.jobs import SQL
 from tillroll.plans import baskets, business, dashboard, quality, segments
-from tillroll.plans.shared_sql import SALES
+from tillroll.plans.dashboard_sql import EXACT_SKETCH_ROLLUPS
 
 RANK_ERROR = 0.002
 
@@ -37,15 +37,9 @@ def test_the_quick_profile(spark, shop):
 
 
 def test_rolled_up_sketches(spark, shop):
-    labels = {"month": "strftime(day, '%Y-%m')", "year": "strftime(day, '%Y')", "country": "country", "total": "'all'"}
-    exact = " UNION ALL ".join(
-        f"""SELECT '{grain}' AS grain, coalesce({label}, 'Unknown') AS label, sum(amount)::DOUBLE AS revenue,
-            count(DISTINCT invoice) AS orders, count(DISTINCT customer_id) AS customers FROM sales GROUP BY 1, 2"""
-        for grain, label in labels.items()
-    )
     assert {row[:2]: row[2:] for row in rows_of(dashboard.distinct_sketch_mart(spark, shop))} == {
         (grain, label): (pytest.approx(revenue), near(orders), near(customers))
-        for grain, label, revenue, orders, customers in rows_of(run_duckdb(shop, f"WITH {SALES} {exact}"))
+        for grain, label, revenue, orders, customers in rows_of(run_duckdb(shop, EXACT_SKETCH_ROLLUPS))
     }
 
 

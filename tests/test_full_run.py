@@ -13,19 +13,9 @@ from tillroll import cli
 from tillroll.jobs import JOBS
 from tillroll.plans import loading
 from tillroll.plans.full_run import run_all_stages
+from tillroll.plans.full_run_sql import HEADLINE_FIGURES
 from tillroll.validation import ValidationError
 
-HEADLINE = f"""
-SELECT (SELECT count(*) FROM invoice_lines) AS raw_lines, line_count AS valid_lines, order_count, revenue,
-       avg_order_value, customer_count,
-       (SELECT repurchase_rate FROM ({SQL["repurchase_rate"]})) AS repurchase_rate,
-       (SELECT customer_share FROM ({SQL["rfm_segment_summary"]}) WHERE segment = '111') AS core_customer_share,
-       (SELECT revenue_share FROM ({SQL["rfm_segment_summary"]}) WHERE segment = '111') AS core_revenue_share,
-       (SELECT count(*) FROM ({SQL["basket_rules"]})) AS rule_count,
-       (SELECT min(mape) FROM ({SQL["sales_forecast"]})) AS best_mape
-FROM ({SQL["kpi_overview"]})
-"""
-
 
 def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, awkward_shop, output):
     with stopping_before("cohort_retention"), pytest.raises(InterruptedError):
@@ -35,7 +25,7 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, awkward_shop, outp
 
     headline = run_all_stages(spark, awkward_shop, output.path)
     assert output.table("customer_segments").folders() == finished
-    assert_matches_sql(headline.drop("churn_auc"), awkward_shop, HEADLINE)
+    assert_matches_sql(headline.drop("churn_auc"), awkward_shop, HEADLINE_FIGURES)
     assert 0.5 < headline.first().churn_auc <= 1
 
 

@@ -39,8 +39,8 @@ def test_gaps_and_rules_that_cannot_win_are_reported(spark, data_dir, output):
     assert rows_of(output.table("uncovered_scores").read(), "r_score") == [(1,)] * 25
 
 
-def test_clusters_are_tighter_than_the_fixed_segments(spark, sample_shop):
-    clustered = segments.customer_clusters(spark, sample_shop).toPandas()
+def test_clusters_are_tighter_than_the_fixed_segments(spark, habit_shop):
+    clustered = segments.customer_clusters(spark, habit_shop).toPandas()
     logs = np.log1p(clustered[list(segments.MEASURES)])
     points = (logs - logs.mean()) / logs.std(ddof=0)
 

@@ -43,6 +43,15 @@ def test_a_stopped_write_stays_invisible_and_can_be_repeated(output, frame):
     assert rows_of(table.read()) == [("a", 1)]
 
 
+def test_only_folders_that_nothing_refers_to_are_unused(output, frame):
+    table = output.table("t")
+    table.replace(frame(("a", 1)), "initial")
+    table.replace(frame(("b", 2)))
+    replaced = table.folders()
+    table.compact()
+    assert table.unused_folders() == replaced
+
+
 def test_a_failed_check_keeps_the_old_content(output, frame):
     table = output.table("t")
     table.replace(frame(("a", 1)))
@@ -82,6 +91,15 @@ def test_compaction_keeps_rows_and_finished_loads(output, frame, monkeypatch):
     assert len(table.folders()) == 2
 
 
+def test_a_table_opened_by_name_keeps_its_layout(output, frame):
+    output.table("t", key=["name"], partition_by=["value"]).replace(frame(("a", 1), ("b", 1)))
+    reopened = output.table("t")
+    reopened.merge(frame(("a", 2)), delete=frame(("b", 0)))
+    reopened.compact()
+    assert rows_of(reopened.read()) == [("a", 2)]
+    assert all("/value=2/" in file for file in reopened.read().inputFiles())
+
+
 def test_only_unseen_rows_are_appended(output, frame):
     table = output.table("t")
     append_unseen(table, frame(("a", 1), ("a", 1)), ["name"], "1")

@@ -40,7 +40,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name, help=summary, description=description, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--master", help="Spark master; by default spark-submit decides")
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")

@@ -32,3 +32,16 @@ SELECT view_id, count(invoice) AS line_count, count(DISTINCT invoice) AS order_c
        revenue / nullif(order_count, 0) AS avg_order_value
 FROM dashboard_views LEFT JOIN matches USING (view_id) GROUP BY view_id
 """
+
+EXACT_SKETCH_ROLLUPS = f"""
+WITH {SALES},
+labelled AS (
+    SELECT 'month' AS grain, strftime(day, '%Y-%m') AS label, * FROM sales
+    UNION ALL SELECT 'year', strftime(day, '%Y'), * FROM sales
+    UNION ALL SELECT 'country', coalesce(country, 'Unknown'), * FROM sales
+    UNION ALL SELECT 'total', 'all', * FROM sales
+)
+SELECT grain, label, sum(amount)::DOUBLE AS revenue, count(DISTINCT invoice) AS order_count,
+       count(DISTINCT customer_id) AS customer_count
+FROM labelled GROUP BY grain, label
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,14 +36,17 @@ def matching(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str =
     return rows.join(other_keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Manifest:
-    """The commits that make up a table, the commit of each finished load, and how to read them."""
+    """A table's layout and columns, the commits that make it up, and the commit of each finished load."""
 
+    key: list[str]
+    partition_by: list[str]
+    file_format: str
+    options: dict[str, str]
+    schema: dict = field(default_factory=dict)
     commits: list[int] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
-    schema: dict = field(default_factory=dict)
-    key: list[str] = field(default_factory=list)
 
 
 class Table:
@@ -52,6 +55,8 @@ class Table:
     A write may carry a ``load`` label; repeating a finished load does nothing. A ``check`` sees the
     written rows before they are published and stops the write by raising. A table with a ``key``
     takes merges, one without takes appends. Every write returns the rows that its load stored.
+
+    The first write fixes key, partitioning and format, so later users need only the path.
     """
 
     def __init__(
@@ -64,12 +69,10 @@ class Table:
         options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
-        self.key = list(key)
         self.location = Location(spark, path)
-        self._version, self._known = 0, _Manifest()
-        self._partition_by = list(partition_by)
-        self._format = file_format
-        self._options = dict(options or {})
+        self._version = 0
+        self._known = _Manifest(list(key), list(partition_by), file_format, dict(options or {}))
+        self.key = self._manifest().key
 
     def exists(self) -> bool:
         """Whether any write has been published."""
@@ -83,25 +86,31 @@ class Table:
         """The folders that hold the current rows."""
         return [self._folder(commit) for commit in self._manifest().commits]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and unfinished writes that can go once no job is reading or writing."""
+        manifest = self._manifest()
+        used = {*manifest.commits, *manifest.loads.values()}
+        commits = [int(name.partition("=")[2]) for name in self.location.names() if name.startswith(f"{_COMMIT}=")]
+        return [self._folder(commit) for commit in sorted(set(commits) - used)]
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
         manifest = self._manifest()
         if not manifest.commits:
             raise FileNotFoundError(f"nothing has been published at {self.location.path}")
         first, *later = manifest.commits
-        if not (manifest.key and later):
-            return self._rows(manifest.commits, manifest.schema)
-        changes = self._scan(later, StructType.fromJson(manifest.schema).add(_DELETED, "boolean"))
-        base = self._rows([first], manifest.schema)
-        untouched = matching(base, changes, manifest.key, how="left_anti")
-        newest_first = Window.partitionBy(*manifest.key).orderBy(F.desc(_COMMIT))
+        if not (self.key and later):
+            return self._rows(manifest, manifest.commits)
+        base, changes = self._rows(manifest, [first]), self._scan(manifest, later)
+        untouched = matching(base, changes, self.key, how="left_anti")
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_COMMIT))
         newest = changes.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
-        return untouched.unionByName(newest.where(F.col(_DELETED).isNull()).select(*base.columns))
+        return untouched.unionByName(newest.where(F.isnull(_DELETED)).select(*base.columns))
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that a finished load wrote, whatever has happened to them since."""
         manifest = self._manifest()
-        return self._rows([manifest.loads[load]], manifest.schema)
+        return self._rows(manifest, [manifest.loads[load]])
 
     def replace(self, rows: DataFrame, load: str | None = None, check: Check | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the table."""
@@ -122,11 +131,15 @@ class Table:
         if not self.key:
             raise ValueError("merging needs a table with a key")
         if len(self._manifest().commits) > MERGES_BEFORE_COMPACTION:
-            self.replace(self.read())
+            self.compact()
         if delete is not None and self.exists():
             rows = rows.unionByName(delete.select(*self.key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
         return self._publish(rows, load, None, keep_earlier=True)
 
+    def compact(self) -> None:
+        """Rewrite the current rows as one commit, which makes a table of many small writes quick to read again."""
+        self.replace(self.read())
+
     def _publish(self, rows: DataFrame, load: str | None, check: Check | None, keep_earlier: bool) -> DataFrame:
         before, next_manifest = self._manifest(), self._next_manifest()
         if load in before.loads:
@@ -140,14 +153,14 @@ class Table:
         commit = max(before.commits, default=0) + 1
         while Location(self.spark, self._folder(commit)).exists():
             commit += 1
-        writer = rows.write.format(self._format).options(**self._options)
-        writer.save(self._folder(commit), partitionBy=self._partition_by or None)
-        written = self._rows([commit], schema.jsonValue())
+        loads = before.loads if load is None else {**before.loads, load: commit}
+        after = replace(before, schema=schema.jsonValue(), commits=[*kept, commit], loads=loads)
+
+        writer = rows.write.format(after.file_format).options(**after.options)
+        writer.save(self._folder(commit), partitionBy=after.partition_by or None)
+        written = self._rows(after, [commit])
         if check:
             check(written)
-
-        loads = before.loads if load is None else {**before.loads, load: commit}
-        after = _Manifest([*kept, commit], loads, schema.jsonValue(), self.key)
         next_manifest.publish_text(json.dumps(asdict(after)))
         logger.info("Published %s", self._folder(commit))
         return written
@@ -167,16 +180,17 @@ class Table:
     def _folder(self, commit: int) -> str:
         return f"{self.location.path}/{_COMMIT}={commit}"
 
-    def _rows(self, commits: list[int], schema: dict) -> DataFrame:
-        columns = StructType.fromJson(schema)
-        names = columns.fieldNames()
-        if not self.key:
-            return self._scan(commits, columns).select(*names)
-        return self._scan(commits, columns.add(_DELETED, "boolean")).where(F.col(_DELETED).isNull()).select(*names)
-
-    def _scan(self, commits: list[int], schema: StructType) -> DataFrame:
-        reader = self.spark.read.format(self._format).options(**self._options, basePath=self.location.path)
-        return reader.schema(schema).load([self._folder(commit) for commit in commits])
+    def _rows(self, manifest: _Manifest, commits: list[int]) -> DataFrame:
+        stored = self._scan(manifest, commits)
+        names = StructType.fromJson(manifest.schema).fieldNames()
+        return (stored.where(F.isnull(_DELETED)) if self.key else stored).select(*names)
+
+    def _scan(self, manifest: _Manifest, commits: list[int]) -> DataFrame:
+        """The files' rows with their ``commit`` and, in a table with a key, the markers of deleted keys."""
+        schema = StructType.fromJson(manifest.schema)
+        reader = self.spark.read.format(manifest.file_format).options(**manifest.options, basePath=self.location.path)
+        folders = [self._folder(commit) for commit in commits]
+        return reader.schema(schema.add(_DELETED, "boolean") if self.key else schema).load(folders)
 
 
 class Output:

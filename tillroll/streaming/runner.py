@@ -43,9 +43,11 @@ class Flow(NamedTuple):
 
 def run_flows(spark: SparkSession, *flows: Flow, interval: str | None = None) -> None:
     """Work through the files that have arrived or, given an ``interval``, keep doing so until one flow stops."""
+    # Spark never merges the partitions of a stream's state, and its default of 200 swamps one machine.
+    one_machine = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     queries = []
     try:
-        with _default_settings(spark, {} if is_local(spark) else STATE_ON_DISK):
+        with _default_settings(spark, one_machine if is_local(spark) else STATE_ON_DISK):
             queries.extend(_start(flow, interval) for flow in flows)
         while not all([query.awaitTermination(1) for query in queries]):
             pass
