@@ -26,7 +26,7 @@ def table(spark):
 @pytest.fixture
 def too_large_to_broadcast(monkeypatch):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(lookups, "SALTED_KEYS", 5)
+    monkeypatch.setattr(lookups, "PARTS", 100)
 
 
 def test_a_small_table_is_broadcast(rows, table, capsys):
@@ -44,6 +44,6 @@ def test_salting_spreads_hot_and_missing_keys(rows, table, too_large_to_broadcas
     assert max(rows_of(per_task, "count")) < (1000,)
 
 
-@pytest.mark.parametrize("name", ["basket_rules", "brand_rules", "dashboard_view_kpis", "invoice_conflicts"])
+@pytest.mark.parametrize("name", ["basket_rules", "conform_order_tables", "dashboard_view_kpis", "invoice_conflicts"])
 def test_jobs_give_the_same_result_without_broadcasting(spark, awkward_shop, too_large_to_broadcast, name):
     assert_matches_sql(JOBS[name](spark, awkward_shop), awkward_shop, SQL[name])

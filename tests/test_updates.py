@@ -4,6 +4,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -13,7 +14,7 @@ from tests.support.jobs import SQL, started_ahead, stopping_before, until_finish
 from tests.support.tables import deliver, feed_line, line, revision
 from tillroll.jobs import JOBS
 from tillroll.plans import updates
-from tillroll.streaming import customers, intake, pairs, sales
+from tillroll.streaming import customers, intake, pairs, runner, sales
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 UPDATES = [name for name, job in JOBS.items() if job.__module__ == updates.__name__]
@@ -119,6 +120,15 @@ def test_a_product_that_becomes_frequent_has_its_earlier_baskets_counted(spark,
     assert rows_of(result, "code_a", "code_b", "pair_count", "lift") == [("A", "B", 2, 1.5)]
 
 
+def test_on_a_cluster_state_is_kept_on_disk_and_survives_a_restart(spark, data_dir, output, monkeypatch):
+    monkeypatch.setattr(runner, "is_local", lambda _: False)
+    for feed in ([feed_line(1)], [feed_line(1), feed_line(2)]):
+        result = sales.stream_order_totals(spark, deliver(data_dir, line_feed=feed), output.path)
+    assert rows_of(result, "line_count", "product_count") == [(2, 1)]
+    assert any(Path(output.path).rglob("*.changelog"))
+    assert not any(spark.conf.get(setting, None) for setting in runner.STATE_ON_DISK)
+
+
 def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, data_dir, output):
     def wait_for(batches: int) -> None:
         deadline = time.monotonic() + 120

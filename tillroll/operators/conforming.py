@@ -5,6 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.lookups import look_up
+from tillroll.sources.scratch import materialise
+
 
 def flatten_orders(
     lineitem: DataFrame, orders: DataFrame, part: DataFrame, customer: DataFrame, nation: DataFrame
@@ -14,24 +17,29 @@ def flatten_orders(
     An order whose customer is not on file becomes anonymous. Buyers are resolved per order, so the
     far larger line table meets only two joins.
     """
-    buyers = customer.join(nation, F.col("c_nationkey") == F.col("n_nationkey"), "left")
-    headers = orders.join(buyers, F.col("o_custkey") == F.col("c_custkey"), "left")
-    is_valid = F.col("o_orderdate").isNotNull() & _is_usable("l_quantity") & _is_usable("l_extendedprice")
-    return (
-        lineitem.join(headers, F.col("l_orderkey") == F.col("o_orderkey"), "left")
-        .join(part, F.col("l_partkey") == F.col("p_partkey"), "left")
-        .select(
-            F.col("l_orderkey").cast("string").alias("invoice"),
-            F.col("l_partkey").cast("string").alias("stock_code"),
-            F.col("p_name").alias("description"),
-            F.col("p_brand").alias("brand"),
-            F.col("l_quantity").alias("quantity"),
-            F.col("l_extendedprice").alias("amount"),
-            F.col("o_orderdate").alias("invoice_ts"),
-            F.col("c_custkey").alias("customer_id"),
-            F.col("n_name").alias("country"),
-            F.coalesce(is_valid, F.lit(False)).alias("is_valid"),
-        )
+    countries = nation.withColumnRenamed("n_nationkey", "c_nationkey")
+    buyers = look_up(customer, countries, "c_nationkey", "left").withColumn("o_custkey", F.col("c_custkey"))
+    headers = look_up(orders, buyers, "o_custkey", "left").select(
+        F.col("o_orderkey").alias("l_orderkey"),
+        F.col("o_orderdate").alias("invoice_ts"),
+        F.col("c_custkey").alias("customer_id"),
+        F.col("n_name").alias("country"),
+    )
+    ordered = look_up(lineitem, materialise(headers), "l_orderkey", "left")
+    lines = look_up(ordered, part.withColumnRenamed("p_partkey", "l_partkey"), "l_partkey", "left", keys_from=lineitem)
+
+    is_valid = F.col("invoice_ts").isNotNull() & _is_usable("l_quantity") & _is_usable("l_extendedprice")
+    return lines.select(
+        F.col("l_orderkey").cast("string").alias("invoice"),
+        F.col("l_partkey").cast("string").alias("stock_code"),
+        F.col("p_name").alias("description"),
+        F.col("p_brand").alias("brand"),
+        F.col("l_quantity").alias("quantity"),
+        F.col("l_extendedprice").alias("amount"),
+        "invoice_ts",
+        "customer_id",
+        "country",
+        F.coalesce(is_valid, F.lit(False)).alias("is_valid"),
     )
 
 

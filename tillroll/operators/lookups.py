@@ -7,29 +7,32 @@ from tillroll.sources.scratch import materialise
 
 MAX_BROADCAST_ROWS = 500_000
 
-# No key beyond the commonest so many can hold more than the reciprocal share of the rows.
-SALTED_KEYS = 1000
-SALTS = 1000
+# A key gets one salt for every such part of all rows that it holds, so fewer keys than this get several.
+PARTS = 10_000
 
 _SALT = "_salt"
 _SALTS = "_salts"
-_COMMON_KEY = "_common_key"
+_HOT_KEY = "_hot_key"
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join with a narrow ``table`` that has few rows per ``key``.
 
     The table is counted now and broadcast if it is small. Otherwise both sides are shuffled, with the
-    rows of the commonest keys dealt out over many tasks, each of which gets its own copy of their matches.
+    rows of hot keys dealt out over many tasks, each of which gets its own copy of their matches.
+    Where ``rows`` are costly to compute, ``keys_from`` names a cheaper place to find those keys.
     """
     if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, how)
 
-    commonest = rows.groupBy(key).count().orderBy(F.desc("count")).limit(SALTED_KEYS)
-    common = F.broadcast(materialise(commonest.select(F.col(key).alias(_COMMON_KEY), F.lit(SALTS).alias(_SALTS))))
+    keys = (rows if keys_from is None else keys_from).select(F.col(key).alias(_HOT_KEY))
+    salts = F.ceil(F.count("*") * PARTS / keys.count()).cast("int")
+    hot = F.broadcast(materialise(keys.groupBy(_HOT_KEY).agg(salts.alias(_SALTS)).where(F.col(_SALTS) > 1)))
 
     def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.join(common, F.col(key).eqNullSafe(F.col(_COMMON_KEY)), "left").fillna({_SALTS: 1})
+        return side.join(hot, F.col(key).eqNullSafe(F.col(_HOT_KEY)), "left").fillna({_SALTS: 1})
 
     # Salting by task also spreads rows that are exact copies, and a rerun task picks the same salt.
     dealt = with_salt_count(rows).select(*rows.columns, (F.spark_partition_id() % F.col(_SALTS)).alias(_SALT))

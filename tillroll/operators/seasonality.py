@@ -23,8 +23,7 @@ def decompose(series: DataFrame) -> DataFrame:
     """
     keys = series_keys(series)
     one_series = Window.partitionBy(*keys)
-    first_year = one_series.orderBy("month_start").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    in_first_year = F.col("month_start") < F.add_months(F.first("month_start").over(first_year), MONTHS_PER_YEAR)
+    in_first_year = F.row_number().over(one_series.orderBy("month_start")) <= MONTHS_PER_YEAR
     return (
         _with_weighted_year(series.where(F.col("month_count") >= 2 * MONTHS_PER_YEAR))
         .withColumn("excess", ratio(F.col("value") * _TREND_WEIGHT - F.col("weighted_year"), _TREND_WEIGHT))
