@@ -1,5 +1,7 @@
 """Laying out line tables for lookups, and naming them in the session's catalog."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,6 +11,9 @@ from tillroll.validation import require_equal
 
 MONTH = "month_start"
 
+# Replacing a catalog entry takes several steps, and jobs may share a session.
+_REGISTERING = threading.Lock()
+
 
 def laid_out_for_lookups(lines: DataFrame) -> DataFrame:
     """Arrange lines for a table partitioned by month, in place of database indexes.
@@ -29,11 +34,10 @@ def register_monthly_table(spark: SparkSession, name: str, schema: StructType, f
 
     Only an external table is ever replaced, because dropping any other kind would take its data along.
     """
-    if spark.catalog.tableExists(name):
-        require_equal(f"kind of the existing table {name}", spark.catalog.getTable(name).tableType, "EXTERNAL")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet PARTITIONED BY ({MONTH}) LOCATION :folder",
-        args={"name": name, "folder": Location(spark, folder).uri()},
-    )
-    spark.catalog.recoverPartitions(name)
+    create = f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet PARTITIONED BY ({MONTH}) LOCATION :uri"
+    with _REGISTERING:
+        if spark.catalog.tableExists(name):
+            require_equal(f"kind of the existing table {name}", spark.catalog.getTable(name).tableType, "EXTERNAL")
+            spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+        spark.sql(create, args={"name": name, "uri": Location(spark, folder).uri()})
+        spark.catalog.recoverPartitions(name)
