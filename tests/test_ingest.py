@@ -1,8 +1,10 @@
 """Bringing lines in, cleaning them and loading them. The damaged records are made up for these tests."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -28,6 +30,28 @@ def export_file(name: str, first_id: int, *texts: str) -> list[dict]:
     return [{"record_id": n, "file_name": name, "raw_text": text} for n, text in enumerate(texts, first_id)]
 
 
+def hostile_texts(count: int) -> list[str]:
+    """Short random mixes of everything that a CSV reader or writer gives a meaning to."""
+    pieces = [*'"",,\\  \t\n\r\x00\x1a#%a\ufeff\uffff\u2028😀', "NULL", "%NULL", "%0A", "\\N", '""']
+    random = Random(6)
+    return ["".join(random.choices(pieces, k=random.randrange(5))) for _ in range(count)]
+
+
+def test_any_text_and_time_survive_the_cache(spark, data_dir):
+    step = timedelta(days=900, microseconds=123_456_789_011)
+    texts = enumerate(pairwise(hostile_texts(4000)))
+    rows = [line(first, last, at=datetime.min + n * step, country=last) for n, (first, last) in texts]
+    cached = ingest.cache_raw_lines(spark, deliver(data_dir, invoice_lines=rows))
+    assert_same_rows(cached, as_arrow("invoice_lines", rows))
+
+
+def test_any_text_in_an_export_is_parsed_or_refused_like_the_sql_does(spark, data_dir):
+    fields = [field for text in hostile_texts(2000) for field in (text, '"' + text.replace('"', '""') + '"')]
+    texts = [f"{field},A,{field},1,2024-01-05 10:00:00,1,,{field}" for field in fields]
+    shop = deliver(data_dir, export_rows=export_file("a.csv", 0, *texts))
+    assert_matches_sql(ingest.ingest_export(spark, shop), shop, SQL["ingest_export"])
+
+
 def test_damaged_records_are_quarantined_with_their_source(spark, data_dir, output):
     damaged = {"layout": "1,A", "missing": ",A,,1,,,,", "value": GOOD_RECORD.replace("01-05", "02-30")}
     records = export_file("north.csv", 0, "Invoice,StockCode", GOOD_RECORD, *damaged.values())
