@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from datetime import date
 from fractions import Fraction
 from itertools import combinations_with_replacement, pairwise
 from pathlib import Path
@@ -63,6 +64,17 @@ def test_huge_invoices_count_like_any_other(spark, awkward_shop, monkeypatch, na
     assert_matches_sql(JOBS[name](spark, awkward_shop), awkward_shop, SQL[name])
 
 
+def test_products_that_the_old_period_lacks_are_never_paired(spark):
+    old = [line(1, "A"), line(1, "B", at="2025-01-01")]
+    # Pairing this basket's products would take 450 million steps.
+    giant = [line(2, code, at="2025-01-01") for code in ["A", *map(str, range(30_000))]]
+    found = rules.stability(sales_frame(spark, old + giant), split=date(2024, 12, 1))
+    assert rows_of(found, "antecedent", "old_count", "new_count", "new_confidence") == [
+        ("A", 1, 0, 0.0),
+        ("B", 1, 0, None),
+    ]
+
+
 def test_an_oversize_basket_is_kept_whole_and_reported(spark, data_dir, output):
     codes = [f"P{n}" for n in range(101)]
     shop = deliver(data_dir, invoice_lines=basket_lines(codes, codes[1:]))

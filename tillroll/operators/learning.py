@@ -34,7 +34,7 @@ def in_stable_order(customers: DataFrame, row_count: int) -> DataFrame:
     after its executor was lost, draw the same ones.
     """
     cores = customers.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, row_count // MIN_ROWS_PER_TASK), row_count // MAX_ROWS_PER_TASK)
+    tasks = max(2, min(cores, row_count // MIN_ROWS_PER_TASK), row_count // MAX_ROWS_PER_TASK)
     return customers.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
 
 

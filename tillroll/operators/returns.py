@@ -7,6 +7,7 @@ from tillroll.functions.arithmetic import ratio, total_if
 from tillroll.functions.dates import date_of
 from tillroll.functions.lines import amount, is_return, is_sale
 from tillroll.operators.cleaning import known
+from tillroll.operators.lookups import look_up
 from tillroll.operators.ordering import running
 from tillroll.sources.scratch import materialise
 
@@ -40,13 +41,11 @@ def trace_returns(lines: DataFrame) -> DataFrame:
         .groupBy(*subject, "invoice")
         .agg(F.min("invoice_ts").alias("invoice_ts"), (-F.sum("quantity")).alias("returned_units"))
     )
-    purchases = (
-        known(lines)
-        .where(is_sale())
-        .select(*subject, "invoice", "invoice_ts")
-        .distinct()
-        .join(returns, subject, "left_semi")
-    )
+    key = F.struct(*subject).alias("key")
+    bought = known(lines).where(is_sale()).select(key, "invoice", "invoice_ts")
+    later_returned = look_up(bought, returns.select(key).distinct(), "key", "left_semi")
+    purchases = later_returned.select("key.*", "invoice", "invoice_ts").distinct()
+
     is_purchase = F.col("returned_units").isNull()
     timeline = running(
         returns.unionByName(purchases, allowMissingColumns=True),

@@ -74,14 +74,13 @@ def common_pairs(
 
 def stability(sales: DataFrame, split: date, min_support: Fraction = MIN_SUPPORT) -> DataFrame:
     """The rules of the baskets begun before ``split``, measured on those and again on the later ones."""
-    period = F.when(F.min("invoice_ts") < midnight(split), "old").otherwise("new").alias("group")
-    totals = {"old": 0, "new": 0} | dict(sales.groupBy("invoice").agg(period).groupBy("group").count().collect())
+    dated, totals = _with_period(sales, split)
     min_count = min_basket_count(totals["old"], min_support)
-    products = possibly_frequent(sales, min_count)
-    baskets = look_up(sales, products, "stock_code", "left").groupBy("invoice")
+    products = possibly_frequent(dated.where(F.col("group") == "old"), min_count)
+    baskets = look_up(dated, products, "stock_code", keys_from=sales).groupBy("invoice", "group")
     per_period = F.struct(*[total_if(F.col("group") == name, "basket_count").alias(name) for name in totals])
     counts = (
-        count_together(baskets.agg(period, sorted_set("item").alias("items")))
+        count_together(baskets.agg(sorted_set("item").alias("items")))
         .groupBy("item_a", "item_b")
         .agg(per_period.alias("basket_count"))
         .where(F.col("basket_count.old") >= min_count)
@@ -141,6 +140,19 @@ def linked_groups(rules: DataFrame, min_lift: int = 3) -> DataFrame:
     )
 
 
+def _with_period(sales: DataFrame, split: date) -> tuple[DataFrame, dict[str, int]]:
+    """Sales with the ``group`` of their invoice, 'old' or 'new', and the number of invoices in each."""
+    is_early = F.col("invoice_ts") < midnight(split)
+    invoices = sales.groupBy("invoice").agg(F.max(is_early).alias("is_old"), F.min(is_early).alias("is_all_early"))
+    # Only the few invoices with lines on both sides are kept by name; the others are just counted.
+    is_old = F.col("is_old")
+    straddler = F.when(is_old & ~F.col("is_all_early"), F.col("invoice")).alias("invoice")
+    tally = materialise(invoices.groupBy(straddler, "is_old").count())
+    totals = tally.agg(total_if(is_old, "count").alias("old"), total_if(~is_old, "count").alias("new")).first()
+    dated = look_up(sales, tally.drop("count"), "invoice", "left")
+    return dated.withColumn("group", F.when(is_early | is_old, "old").otherwise("new")), totals.asDict()
+
+
 def _observed() -> Column:
     """Lift's numerator as an exact number."""
     return exact_product("pair_count", "basket_total")
