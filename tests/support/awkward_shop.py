@@ -161,7 +161,7 @@ def _views(random: Random) -> list[dict]:
             "is_known": random.choice([None, None, True, False]),
             "stock_code": random.choice([None, None, None, "A", "", "nowhere"]),
         }
-        for view_id in range(80)
+        for view_id in [*range(75), -1, -64, -65, -(2**63), 2**63 - 1]
     ]
 
 

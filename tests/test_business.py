@@ -60,7 +60,7 @@ def test_bound_values_are_data(spark):
 
 
 def test_an_ad_hoc_filter_agrees_with_the_same_saved_one(spark, awkward_shop):
-    saved = f"FROM dashboard_views JOIN ({SQL['dashboard_view_kpis']}) USING (view_id) WHERE view_id < 16"
+    saved = f"FROM dashboard_views JOIN ({SQL['dashboard_view_kpis']}) USING (view_id) WHERE view_id BETWEEN 0 AND 15"
     for view in run_duckdb(awkward_shop, saved).to_pylist():
         selection = [view[name] for name in ("date_from", "date_to", "countries", "is_known", "stock_code")]
         months = dict(rows_of(dashboard.dashboard_slice(spark, awkward_shop, *selection), "month_start", "line_count"))

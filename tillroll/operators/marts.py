@@ -3,17 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.arithmetic import or_zero
+from tillroll.functions.arithmetic import ratio, total
 from tillroll.functions.dates import date_of, midnight, month_start
 from tillroll.functions.labels import first_match, or_unknown
 from tillroll.functions.lines import is_known
 from tillroll.functions.sketches import distinct_sketch, merged_estimate
 from tillroll.operators.kpis import key_figures, order_parts
 from tillroll.operators.lookups import look_up
+from tillroll.sources.scratch import materialise
 
 # The grain of a mart row, by Spark's grouping id for the rollup of month, country and buyer kind.
 _GRAINS = {0: "month_country_known", 1: "month_country", 3: "month", 7: "total"}
@@ -67,7 +69,7 @@ def view_kpis(sales: DataFrame, views: DataFrame) -> DataFrame:
     # Products that no view names are told apart no further, which folds most lines into their order.
     watched = views.select("stock_code", F.col("stock_code").alias("watched_code")).distinct()
     tagged = look_up(sales, watched, "stock_code", "left")
-    parts = order_parts(tagged, [date_of().alias("day"), "country", "watched_code"])
+    parts = materialise(order_parts(tagged, [date_of().alias("day"), "country", "watched_code"]).drop("units"))
     keyed_sales = _with_keys(parts, _own_and_any("watched_code"), _own_and_any("country"))
 
     named_countries = F.transform(F.array_distinct(F.array_compact("countries")), lambda country: F.array(country))
@@ -80,11 +82,17 @@ def view_kpis(sales: DataFrame, views: DataFrame) -> DataFrame:
     in_period = F.col("day").between(F.coalesce("date_from", "day"), F.coalesce("date_to", "day"))
     right_buyers = F.coalesce(F.col("known_buyers") == is_known(), F.lit(True))
     matches = look_up(keyed_sales, keyed_views, "key").where(in_period & right_buyers)
-    counts = ["line_count", "order_count", "customer_count", "revenue"]
+    contributions = [
+        views.select("view_id"),
+        matches.select("view_id", "line_count", "revenue"),
+        _distinct_per_view(matches, "invoice", "order_count"),
+        _distinct_per_view(matches, "customer_id", "customer_count"),
+    ]
     return (
-        views.join(matches.groupBy("view_id").agg(*key_figures()), "view_id", "left")
-        .withColumns(or_zero(*counts))
-        .select("view_id", *counts, "avg_order_value")
+        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), contributions)
+        .groupBy("view_id")
+        .agg(*[total(name).alias(name) for name in ("line_count", "order_count", "customer_count", "revenue")])
+        .withColumn("avg_order_value", ratio("revenue", "order_count"))
     )
 
 
@@ -123,6 +131,24 @@ def roll_up_sketches(daily: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_per_view(matches: DataFrame, counted: str, name: str) -> DataFrame:
+    """Rows that add up to the exact number of distinct non-null ``counted`` values among each view's matches.
+
+    A value's views are folded into one bit each before the shuffle, so it travels once per 64 views
+    instead of once per view.
+    """
+    return (
+        matches.dropna(subset=counted)
+        .groupBy(counted, F.shiftright("view_id", 6).alias("block"))
+        .agg(F.expr("bit_or(shiftleft(1L, CAST(view_id & 63 AS INT)))").alias("views"))
+        .groupBy("block", "views")
+        .count()
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get("views", "bit") == 1)
+        .select(F.expr("block * 64 + bit").alias("view_id"), F.col("count").alias(name))
+    )
+
+
 def _with_keys(rows: DataFrame, products: Column, countries: Column) -> DataFrame:
     """One row for each ``key`` that pairs one of the row's ``products`` with one of its ``countries``."""
     paired = rows.withColumn("product_key", F.explode(products)).withColumn("country_key", F.explode(countries))
