@@ -1,14 +1,17 @@
-"""Joining lines, among which one product or invoice may be very common, with a table keyed by it."""
+"""Joining rows, among which one key may be very common, with a table keyed by it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tillroll.sources.scratch import materialise
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 # A key gets one salt for every such part of all rows that it holds, so fewer keys than this get several.
 PARTS = 10_000
+MIN_ROWS_PER_SALT = 50
 
 _SALT = "_salt"
 _SALTS = "_salts"
@@ -20,22 +23,43 @@ def look_up(
 ) -> DataFrame:
     """An inner, left, semi or anti join with a narrow ``table`` that has few rows per ``key``.
 
-    The table is counted now and broadcast if it is small. Otherwise both sides are shuffled, with the
-    rows of hot keys dealt out over many tasks, each of which gets its own copy of their matches.
-    Where ``rows`` are costly to compute, ``keys_from`` names a cheaper place to find those keys.
+    The table is measured now and broadcast if it is small. Otherwise this is a ``salted_join``.
+    Where ``rows`` are costly to compute, ``keys_from`` names a cheaper place to find their hot keys.
     """
-    if table.count() <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
+    counts = (rows if keys_from is None else keys_from).groupBy(key).count()
+    return salted_join(rows, table, key, materialise(hot_keys(counts)), how)
 
-    keys = (rows if keys_from is None else keys_from).select(F.col(key).alias(_HOT_KEY))
-    salts = F.ceil(F.count("*") * PARTS / keys.count()).cast("int")
-    hot = F.broadcast(materialise(keys.groupBy(_HOT_KEY).agg(salts.alias(_SALTS)).where(F.col(_SALTS) > 1)))
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure the table now, and tell whether both its rows and its bytes are within the limits."""
+    row_bytes = sum(map(_value_bytes, table.schema), F.lit(0).cast("long"))
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(row_bytes)).first()
+    return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
+def hot_keys(counts: DataFrame) -> DataFrame:
+    """From a two-column table of keys and their row counts, the fewer than ``PARTS`` keys that need salts."""
+    total = counts.toDF("key", "all_rows").agg(F.sum("all_rows")).scalar()
+    salts = F.ceil(F.least(F.try_divide(F.col("rows") * PARTS, total), F.col("rows") / MIN_ROWS_PER_SALT))
+    return counts.toDF(_HOT_KEY, "rows").select(_HOT_KEY, salts.cast("int").alias(_SALTS)).where(F.col(_SALTS) > 1)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
+    """A shuffled join that deals the rows of ``hot_keys`` out over many tasks, each with a copy of their matches."""
 
     def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.join(hot, F.col(key).eqNullSafe(F.col(_HOT_KEY)), "left").fillna({_SALTS: 1})
+        return side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col(_HOT_KEY)), "left").fillna({_SALTS: 1})
 
     # Salting by task also spreads rows that are exact copies, and a rerun task picks the same salt.
     dealt = with_salt_count(rows).select(*rows.columns, (F.spark_partition_id() % F.col(_SALTS)).alias(_SALT))
     every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
     copied = with_salt_count(table).select(*table.columns, every_salt.alias(_SALT))
     return dealt.join(copied, [key, _SALT], how).drop(_SALT)
+
+
+def _value_bytes(column: StructField) -> Column:
+    if isinstance(column.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
+        return F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0)) + 8
+    return F.lit(8)

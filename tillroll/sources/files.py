@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,9 +52,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Make ``text`` the content of this file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make ``content`` the content of this file."""
         stream = self._files.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -69,3 +75,13 @@ class Location:
         self._files.mkdirs(folder._path)
         self._files.deleteOnExit(folder._path)
         return folder
+
+    @contextmanager
+    def working_folder(self) -> Iterator[Location]:
+        """Make a new, uniquely named folder in this one. It alone is removed when the block is left."""
+        folder = self / f"work-{uuid.uuid4().hex}"
+        self._files.mkdirs(folder._path)
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +35,19 @@ def materialise(rows: DataFrame) -> DataFrame:
     This cuts the lineage without depending on executor memory or disks. It also gives the planner
     the table's true size, so a later join broadcasts it only if it really is small.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
+    return _written(rows, scratch_path(rows.sparkSession))
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like ``materialise`` whose tables are removed again when the block is left."""
+    with Location(spark, _session_folder(spark, shared_folder(spark))).working_folder() as folder:
+        yield lambda rows: _written(rows, f"{folder.path}/{uuid.uuid4().hex}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @cache
