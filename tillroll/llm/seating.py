@@ -30,7 +30,7 @@ def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, cha
 
     large = np.flatnonzero(customers > MAX_TABULATED)
     mean, variance = _further_tables(customers[large], weights[large], discount)
-    trials = np.ceil(mean / np.clip(1 - variance / mean, 1e-6, 1)).astype(np.int64)
+    trials = np.maximum(np.rint(mean / np.clip(1 - variance / mean, 1e-6, 1)), np.ceil(mean)).astype(np.int64)
     tables[large] = np.minimum(1 + chance.binomial(trials, mean / trials), customers[large])
     return tables
 
