@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import ArrowColumn, run_offsets, unpack
-from tillroll.llm.tasks import ship_library
+from tillroll.llm.tasks import prepare_workers
 from tillroll.sources.scratch import materialise
 
 SLOTS = 4
@@ -92,14 +92,14 @@ class ShardedFilter:
 
     def changed(self, changes: DataFrame) -> ShardedFilter | None:
         """The filters after each ``key`` is inserted or, where ``insert`` is false, deleted. None if one overflows."""
-        ship_library(changes.sparkSession)
+        prepare_workers(changes.sparkSession)
         both = self.shards.groupBy("shard").cogroup(self._with_shard(changes).groupBy("shard"))
         shards = materialise(both.applyInArrow(_changed_shard, "shard long, slots binary"))
         return replace(self, shards=shards) if shards.where(F.isnull("slots")).isEmpty() else None
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``key`` the filters may hold. Small filters go to the rows, and rows go to large filters."""
-        ship_library(rows.sparkSession)
+        prepare_workers(rows.sparkSession)
         if 2 * SLOTS * self.n_buckets * self.n_shards <= MAX_BROADCAST_BYTES:
             return self._probed_in_place(rows)
         return self._probed_by_shard(rows)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.page_furniture import Page
-from tillroll.llm.tasks import ship_library, type_of
+from tillroll.llm.tasks import prepare_workers, type_of
 from tillroll.llm.wrapper_induction import Wrapper
 from tillroll.operators.lookups import look_up
 from tillroll.sources.scratch import materialise
@@ -26,7 +26,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 100) -> DataFrame:
     in their ``url`` form one group. Repeated pages do not turn each other into template. Among equally
     good candidates for the content the first wins. Other columns are ignored.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     hosted = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), _host().alias("host"))
     needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / COHORT_BYTES)
     large_hosts = materialise(hosted.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where("cohorts > 1"))

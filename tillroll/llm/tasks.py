@@ -21,11 +21,13 @@ from tillroll.sources.scratch import scratch_path, short_lived_tables
 
 Store = Callable[[DataFrame], DataFrame]
 
+ARROW_BATCH_BYTES = 11 * 2**20
 SLICE_BYTES = 2**20
 
 # Every row counts for this much besides its content, so that empty texts cannot pile up without bound.
 ROW_BYTES = 64
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -36,7 +38,7 @@ def map_slices(
     max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to slices of whole rows that hold about ``max_bytes`` of ``text`` at most."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,7 +54,7 @@ def with_results(rows: DataFrame, function: Callable[..., pa.Array], fields: str
     The first input decides the size of the slices. Only the inputs travel to Python. Columns of
     ``rows`` that have the name of a field are replaced, and all others are kept.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def on_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -92,7 +94,7 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
     Meanwhile Spark drops each action's shuffle files as it ends, not at some later garbage collection.
     What follows starts from the stored tables, also when an executor has been lost.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -103,8 +105,18 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Let the session's Python workers import this library even where it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library to the workers and, unless the session has chosen a size, give them small Arrow batches.
+
+    Each Python step holds several copies of a batch outside the heap. The setting has to stay in
+    force, since Spark reads it only when a result is used.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, ARROW_BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
         # It was imported from an archive, which spark-submit hands to the workers itself.

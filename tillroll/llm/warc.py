@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.llm.tasks import ship_library, shuffle_partitions, working_tables
+from tillroll.llm.tasks import prepare_workers, shuffle_partitions, working_tables
 from tillroll.llm.warc_records import Record, content_length, gzip_member, labelled_digest, read_records
 from tillroll.operators.lookups import hot_keys, salted_join
 from tillroll.sources.files import Location
@@ -96,7 +96,7 @@ def read_warc(archives: DataFrame, strict: bool = True) -> DataFrame:
     the rest of the file is still read. Null paths are skipped, and a repeated path is read once.
     """
     spark = archives.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
