@@ -1,17 +1,19 @@
 """Churn models: no look-ahead, agreement with brute force, and accuracy on customers they have not seen."""
 
+import os
 from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.support.awkward_shop import awkward_tables
 from tests.support.compare import assert_same_rows, rows_of, run_duckdb
 from tests.support.jobs import SQL
 from tests.support.tables import deliver, line, sales_frame
-from tillroll.operators import churn_features, churn_models, evaluation
+from tillroll.operators import churn_features, churn_models, evaluation, learning
 from tillroll.operators.churn_features import BASIC_FEATURES, CUTOFF, MODEL_FEATURES
 from tillroll.plans import churn
 from tillroll.plans.shared_sql import FEED_SALES
@@ -186,3 +188,21 @@ def test_live_scores_equal_the_unpenalised_fit_on_current_features(spark, habit_
     intercept, *weights = newton_logistic(np.log1p(members[features]), members["churned"], penalty=0)
     expected = 1 / (1 + np.exp(-intercept - np.log1p(result[features]) @ weights))
     assert np.allclose(result["churn_score"], expected, atol=0.002)
+
+
+def test_scores_of_a_thousand_held_out_customers_are_calibrated(spark):
+    gains = churn.churn_gains_table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1").toPandas()
+    assert gains["customer_count"].sum() >= 1000
+    assert (gains["mean_score"] - gains["churn_count"] / gains["customer_count"]).abs().mean() <= 0.08
+
+
+def test_models_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    def fitted(cores: int) -> list[tuple]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows = spark.range(26_000, numPartitions=cores).selectExpr(
+            "id AS customer_id", "pmod(hash(id), 997) AS a", "pmod(hash(-id), 89) AS b", "int(a + id % 500 > 700) AS churned"
+        )
+        clustered = learning.with_cluster(rows, ["a", "b"])
+        return rows_of(churn_models.with_score(clustered, churn_models.fit_forest(rows, ["a", "b"])))
+
+    assert fitted(2) == fitted(5)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 SEED = 7
 
-MIN_ROWS_PER_TASK = 5_000
-MAX_ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 250_000
 
 
 def log_scaled_features(names: Sequence[str]) -> list:
@@ -31,11 +30,10 @@ def in_stable_order(customers: DataFrame, row_count: int) -> DataFrame:
     """Spread customers over the tasks by id and sort them.
 
     MLlib draws its samples by position. A fixed order makes a repeated run, or a task that is rerun
-    after its executor was lost, draw the same ones.
+    after its executor was lost, draw the same ones. There are two tasks and one more for every
+    ``ROWS_PER_TASK`` customers, so the model does not depend on the size of the cluster either.
     """
-    cores = customers.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, row_count // MIN_ROWS_PER_TASK), row_count // MAX_ROWS_PER_TASK)
-    return customers.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    return customers.repartition(2 + row_count // ROWS_PER_TASK, "customer_id").sortWithinPartitions("customer_id")
 
 
 def with_cluster(customers: DataFrame, features: Sequence[str], clusters: int = 8) -> DataFrame:
