@@ -20,8 +20,9 @@ LEVEL_WEIGHT = 0.3
 TREND_WEIGHT = 0.05
 SEASON_WEIGHT = 0.2
 
-# Errors this close count as equal, so that rounding never picks the winner.
+# Errors this close count as equal: when a product's method is chosen, and where only rounding may be forgiven.
 MAPE_TOLERANCE = 1e-6
+ROUNDING_NOISE = 1e-12
 
 
 def baselines(
@@ -69,7 +70,7 @@ def holdout_comparison(series: DataFrame) -> DataFrame:
     mapes = {method: F.avg(percent_error(method)).over(Window.partitionBy(*keys)) for method in METHODS}
     return (
         _holdout(series)
-        .withColumn("best_method", _lowest(mapes))
+        .withColumn("best_method", _lowest(mapes, ROUNDING_NOISE))
         .unpivot([*keys, "month_start", "actual", "best_method"], list(METHODS), "method", "forecast")
         .select(
             *keys,
@@ -164,7 +165,7 @@ def _holdout(series: DataFrame) -> DataFrame:
     return baselines(series, F.col("month_count") - MONTHS_PER_YEAR)
 
 
-def _lowest(errors: Mapping[str, Column]) -> Column:
+def _lowest(errors: Mapping[str, Column], tolerance: float = MAPE_TOLERANCE) -> Column:
     """The name with the lowest error, the alphabetically first among equals; null if none has one."""
     least = F.least(*errors.values())
-    return first_match((name, errors[name] <= least + MAPE_TOLERANCE) for name in sorted(errors))
+    return first_match((name, errors[name] <= least + tolerance) for name in sorted(errors))
