@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from unittest import mock
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import JOBS
 from tillroll.sources.files import Location
@@ -78,3 +78,26 @@ def until_finished(job: Callable, *arguments, **options):
         except Exception as error:
             if STOP_MESSAGE not in str(error):
                 raise
+
+
+def shuffle_stages(result: DataFrame) -> list:
+    """Compute the result, and return the shuffle stages of the plan that ran."""
+    result.collect()
+    stages, waiting = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        stages += [node] * (node.nodeName() == "ShuffleQueryStage")
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        waiting += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return stages
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """The rows that computing the result sends through shuffles."""
+    return sum(stage.shuffle().metrics().apply("shuffleRecordsWritten").value() for stage in shuffle_stages(result))
+
+
+def largest_task_bytes(result: DataFrame) -> int:
+    """The most bytes that one task reads from one shuffle while the result is computed."""
+    statistics = [stage.mapStats() for stage in shuffle_stages(result)]
+    return max(max(each.get().bytesByPartitionId()) for each in statistics if each.isDefined())

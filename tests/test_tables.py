@@ -2,12 +2,15 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
 from tests.support.compare import rows_of
-from tests.support.jobs import stopping_before
-from tillroll.sources import scratch, tables
+from tests.support.jobs import shuffled_rows, stopping_before
+from tillroll.operators import lookups
+from tillroll.sources import increments, scratch
+from tillroll.sources.files import Location
 from tillroll.sources.increments import accumulate, append_parts, append_unseen
 from tillroll.validation import ValidationError, require_equal
 
@@ -83,7 +86,7 @@ def test_merging_replaces_all_rows_of_a_key_and_deletes(output, frame):
 
 
 def test_compaction_keeps_rows_and_finished_loads(output, frame, monkeypatch):
-    monkeypatch.setattr(tables, "MERGES_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(increments, "MERGES_BEFORE_COMPACTION", 2)
     table = output.table("t", key=["name"])
     for load in ["1", "2", "3", "4", "2"]:
         accumulate(table, frame(("all", 1), (load, 1)), load)
@@ -126,3 +129,26 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch.shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_bookkeeping_stays_flat_over_many_batches(spark, output):
+    table = output.table("t")
+    for batch in range(60):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), f"batch#{batch}")
+    sizes = [manifest.stat().st_size for manifest in sorted(Path(output.path).rglob("[0-9]*.json"))]
+    assert len(sizes) == 60 and set(sizes[10:]) == {sizes[10]}
+    with mock.patch.object(Location, "exists", autospec=True, side_effect=Location.exists) as probes:
+        assert output.table("t").loads() == ["batch#59"]
+    assert probes.call_count < 25
+    table.compact()
+    assert (table.read().count(), len(table.unused_folders())) == (60, 59)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_reading_a_merged_table_does_not_shuffle_untouched_rows(spark, output, cluster_like, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", broadcast_rows)
+    table = output.table("t", key=["name"])
+    table.replace(spark.range(20_000).selectExpr("nullif(id, 0) AS name", "0 AS value"))
+    table.merge(spark.range(10).selectExpr("nullif(id, 0) AS name", "1 AS value"))
+    assert shuffled_rows(table.read()) < 100
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 19_990), (1, 10)]

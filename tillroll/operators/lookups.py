@@ -13,6 +13,10 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 PARTS = 10_000
 MIN_ROWS_PER_SALT = 50
 
+# A screen is a bitmap of at most this many 64-bit words.
+SCREEN_WORDS = 2**21
+
+_KEY = "_key"
 _SALT = "_salt"
 _SALTS = "_salts"
 _HOT_KEY = "_hot_key"
@@ -32,6 +36,29 @@ def look_up(
     return salted_join(rows, table, key, materialise(hot_keys(counts)), how)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal no row of ``keys`` in its columns, where null equals null.
+
+    Few keys are broadcast. Of many, a bitmap of their hashes is, and only the rows that it marks are shuffled.
+    """
+    keyed = rows.withColumn(_KEY, F.struct(*keys.columns))
+    unwanted = keys.select(F.struct(*keys.columns).alias(_KEY))
+    if fits_broadcast(unwanted):
+        return keyed.join(F.broadcast(unwanted), _KEY, "left_anti").select(rows.columns)
+    suspects, others = screened(keyed, unwanted, _KEY)
+    return others.unionByName(look_up(suspects, unwanted.distinct(), _KEY, "left_anti")).select(rows.columns)
+
+
+def screened(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the table, and those whose key is not. Neither are shuffled to find that out."""
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(SCREEN_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_marked = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(is_marked).select(rows.columns), marked.where(~is_marked).select(rows.columns)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table now, and tell whether both its rows and its bytes are within the limits."""
     row_bytes = sum(map(_value_bytes, table.schema), F.lit(0).cast("long"))

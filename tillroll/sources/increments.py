@@ -1,4 +1,4 @@
-"""Folding a load into stored tables at a cost that follows the load, not the table.
+"""Folding a load into stored tables, writing only what it changes.
 
 Stored rows are narrowed by a semi-join with the load's keys. Spark broadcasts those keys when they
 are few, so the table is scanned but not shuffled. Each step is one publish under the load's label,
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.sources.tables import Table, matching
 
 INITIAL_LOAD = "initial"
+MERGES_BEFORE_COMPACTION = 32
 
 
 def append_unseen(
@@ -52,10 +53,13 @@ def accumulate(
 ) -> DataFrame:
     """Fold one increment per key into a keyed table, and return the rows that changed.
 
-    Columns are added up unless ``combine`` names another aggregate for them.
+    Columns are added up unless ``combine`` names another aggregate for them. Every load scans the
+    table, so it is compacted whenever many merges have piled up.
     """
     if not table.exists():
         return table.merge(increments, load)
+    if len(table.folders()) > MERGES_BEFORE_COMPACTION:
+        table.compact()
     measures = [
         (combine or {}).get(column.name, F.sum)(column.name).cast(column.dataType).alias(column.name)
         for column in increments.schema

@@ -11,11 +11,13 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.operators.lookups import without_keys
 from tillroll.sources.files import Location
 from tillroll.sources.scratch import scratch_path
 from tillroll.validation import require_schema
@@ -24,8 +26,6 @@ logger = logging.getLogger(__name__)
 
 Check = Callable[[DataFrame], None]
 
-MERGES_BEFORE_COMPACTION = 32
-
 _COMMIT = "commit"
 _DELETED = "_deleted"
 
@@ -48,6 +48,24 @@ class _Manifest:
     commits: list[int] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
 
+    def loads_with(self, load: str, commit: int) -> dict[str, int]:
+        """The finished loads and one more, which supersedes the others of its series."""
+        series, mark, _ = load.partition("#")
+        kept = {label: at for label, at in self.loads.items() if not (mark and label.startswith(series + mark))}
+        return kept | {load: commit}
+
+    def to_json(self) -> str:
+        """Consecutive commits are written as one range, so that many appends do not make the text grow."""
+        runs = [[commit for _, commit in run] for _, run in groupby(enumerate(self.commits), lambda at: at[1] - at[0])]
+        return json.dumps(asdict(self) | {"commits": [[run[0], run[-1]] if run[1:] else run[0] for run in runs]})
+
+    @classmethod
+    def from_json(cls, text: str) -> _Manifest:
+        """The reverse of ``to_json``."""
+        fields = json.loads(text)
+        runs = [range(run[0], run[1] + 1) if isinstance(run, list) else [run] for run in fields["commits"]]
+        return cls(**fields | {"commits": [commit for run in runs for commit in run]})
+
 
 class Table:
     """A folder of Spark output that is replaced, appended to or merged into as a whole.
@@ -55,6 +73,7 @@ class Table:
     A write may carry a ``load`` label; repeating a finished load does nothing. A ``check`` sees the
     written rows before they are published and stops the write by raising. A table with a ``key``
     takes merges, one without takes appends. Every write returns the rows that its load stored.
+    Of the labels of a series, such as 'batch#7' and 'batch#8', only the latest is remembered.
 
     The first write fixes key, partitioning and format, so later users need only the path.
     """
@@ -102,7 +121,7 @@ class Table:
         if not (self.key and later):
             return self._rows(manifest, manifest.commits)
         base, changes = self._rows(manifest, [first]), self._scan(manifest, later)
-        untouched = matching(base, changes, self.key, how="left_anti")
+        untouched = without_keys(base, changes.select(*self.key))
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_COMMIT))
         newest = changes.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
         return untouched.unionByName(newest.where(F.isnull(_DELETED)).select(*base.columns))
@@ -125,13 +144,10 @@ class Table:
     def merge(self, rows: DataFrame, load: str | None = None, delete: DataFrame | None = None) -> DataFrame:
         """Drop the stored rows of every key in ``rows`` or ``delete``, and put ``rows`` in their place.
 
-        Only the changes are written. Reading applies them, until enough have piled up to be worth
-        rewriting the table.
+        Only the changes are written. Reading applies them, until the table is compacted.
         """
         if not self.key:
             raise ValueError("merging needs a table with a key")
-        if len(self._manifest().commits) > MERGES_BEFORE_COMPACTION:
-            self.compact()
         if delete is not None and self.exists():
             rows = rows.unionByName(delete.select(*self.key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
         return self._publish(rows, load, None, keep_earlier=True)
@@ -153,7 +169,7 @@ class Table:
         commit = max(before.commits, default=0) + 1
         while Location(self.spark, self._folder(commit)).exists():
             commit += 1
-        loads = before.loads if load is None else {**before.loads, load: commit}
+        loads = before.loads if load is None else before.loads_with(load, commit)
         after = replace(before, schema=schema.jsonValue(), commits=[*kept, commit], loads=loads)
 
         writer = rows.write.format(after.file_format).options(**after.options)
@@ -161,21 +177,24 @@ class Table:
         written = self._rows(after, [commit])
         if check:
             check(written)
-        next_manifest.publish_text(json.dumps(asdict(after)))
+        next_manifest.publish_text(after.to_json())
         logger.info("Published %s", self._folder(commit))
         return written
 
     def _manifest(self) -> _Manifest:
-        """The newest manifest. They are numbered without gaps, so a long-lived table lists no folder."""
-        newest = None
-        while (candidate := self._next_manifest()).exists():
-            newest, self._version = candidate, self._version + 1
-        if newest:
-            self._known = _Manifest(**json.loads(newest.read_text()))
+        """The newest manifest. They are numbered without gaps, so doubling steps find it without listing a folder."""
+        known_version, step = self._version, 1
+        while step:
+            if self._next_manifest(step).exists():
+                self._version, step = self._version + step, 2 * step
+            else:
+                step //= 2
+        if self._version > known_version:
+            self._known = _Manifest.from_json(self._next_manifest(0).read_text())
         return self._known
 
-    def _next_manifest(self) -> Location:
-        return self.location / f"_manifests/{self._version + 1:012d}.json"
+    def _next_manifest(self, step: int = 1) -> Location:
+        return self.location / f"_manifests/{self._version + step:012d}.json"
 
     def _folder(self, commit: int) -> str:
         return f"{self.location.path}/{_COMMIT}={commit}"
