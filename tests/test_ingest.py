@@ -1,6 +1,6 @@
 """Bringing lines in, cleaning them and loading them. The damaged records are made up for these tests."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import pairwise
 from pathlib import Path
@@ -8,11 +8,13 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.jobs import SQL, stopping_before, until_finished
 from tests.support.tables import as_arrow, deliver, line
-from tillroll.plans import ingest, loading, quality
+from tillroll.operators import cleaning
+from tillroll.plans import business, dashboard, ingest, loading, quality
 from tillroll.validation import ValidationError
 
 GOOD_RECORD = '1,A,"mug, ""red""",2,2024-01-05 10:00:00,1.50,7.0,Norland'
@@ -132,3 +134,56 @@ def test_loaded_tables_answer_sql_after_stops_and_reruns(spark, data_dir, output
     assert "EqualTo(customer_id,1)" in capsys.readouterr().out
     assert ["month_start=2024-01-01" in file for file in lookup.inputFiles()] == [True]
     assert rows_of(lookup) == [("1",)]
+
+
+def test_a_file_that_is_delivered_in_two_parts_loses_no_record(spark, data_dir, output):
+    for first_id, count in ((0, 2), (2, 3)):
+        shop = deliver(data_dir, export_rows=export_file("a.csv", first_id, *[GOOD_RECORD] * count))
+        result = ingest.ingest_export(spark, shop, output.path)
+    assert rows_of(result, "record_id") == [(number,) for number in range(5)]
+
+
+def test_the_cache_notices_a_file_that_was_rewritten_at_the_same_size(spark, data_dir, output):
+    shop = deliver(data_dir, invoice_lines=[line(quantity=2)])
+    ingest.cache_raw_lines(spark, shop, output.path)
+    (part,) = (data_dir / "invoice_lines.parquet").iterdir()
+    size = part.stat().st_size
+    pq.write_table(as_arrow("invoice_lines", [line(quantity=9)]), part)
+    assert part.stat().st_size == size
+    assert rows_of(ingest.cache_raw_lines(spark, shop, output.path), "quantity") == [(9,)]
+
+
+def test_workbook_values_that_do_not_fit_are_quarantined_and_not_altered(spark, tmp_path, output):
+    bad = {GOOD_RECORD.replace("7.0", "7.5"): "value", GOOD_RECORD.replace("1.50", "0.001"): "value", "1,A": "layout"}
+    (tmp_path / "sheet.csv").write_text("\n".join(["a,b,c,d,e,f,g,h", GOOD_RECORD, *bad]))
+    assert rows_of(ingest.import_workbook(spark, str(tmp_path), output.path), "customer_id") == [(7,)]
+    quarantined = output.table("workbook_records").read().where("route = 'quarantine' AND file_name = 'sheet.csv'")
+    assert dict(rows_of(quarantined, "raw_text", "status")) == bad
+
+
+def test_cleaning_publishes_nothing_when_its_control_total_fails(spark, data_dir, output, monkeypatch):
+    for module in (cleaning, loading):
+        monkeypatch.setattr(module, "reject_reason", lambda: F.lit(None).cast("string"))
+    with pytest.raises(ValidationError, match="valid plus rejected"):
+        loading.clean_and_split(spark, deliver(data_dir, invoice_lines=MIXED_LINES), output.path)
+    assert not any(loading.cleaned_table(output, name).exists() for name in ("valid", "known", "rejected"))
+
+
+def test_a_trial_load_leaves_lasting_tables_alone(spark, data_dir, output):
+    shop = deliver(data_dir, invoice_lines=MIXED_LINES)
+    loading.load_sales_tables(spark, shop, output.path, table_prefix="shop_")
+    loading.load_sales_tables(spark, shop, table_prefix="shop_")
+    assert all(output.path in file for file in spark.table("shop_valid_lines").inputFiles())
+    assert spark.table("shop_scratch_valid_lines").count() == 2
+
+
+def test_analyses_read_the_loaded_table_and_open_only_the_months_they_need(spark, awkward_shop, output, capsys):
+    loading.load_sales_tables(spark, awkward_shop, output.path)
+    assert_matches_sql(business.kpi_overview(spark, output.path), awkward_shop, SQL["kpi_overview"])
+    days = date(2024, 2, 10), date(2024, 9, 5)
+    from_table = dashboard.dashboard_slice(spark, output.path, *days)
+    from_table.explain("formatted")
+    pruning = next(row for row in capsys.readouterr().out.splitlines() if row.startswith("PartitionFilters"))
+    assert "month_start" in pruning and "2024-02-01" in pruning
+    assert not from_table.isEmpty()
+    assert_same_rows(from_table, dashboard.dashboard_slice(spark, awkward_shop, *days))

@@ -15,6 +15,7 @@ _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 # How the jobs' parameters are read from the command line.
 _PARAMETERS = {
     "output_dir": {"help": "folder for the job's tables; without it they last only as long as the run"},
+    "table_prefix": {"help": "start of the SQL tables' names, such as 'shop.' for a database"},
     "interval": {"help": "keep running and look for new files this often, such as '1 minute'"},
     "period": {"choices": ["week", "month", "quarter", "year"], "help": "how much of the feed makes one load"},
     "count": {"type": int, "help": "length of the top list"},

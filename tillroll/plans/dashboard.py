@@ -11,6 +11,8 @@ from tillroll.sources.inputs import read_input
 from tillroll.sources.sales import read_sales
 from tillroll.sources.tables import Output
 
+LAST_FULL_YEAR = date(2024, 12, 1), date(2025, 11, 30)
+
 
 def dashboard_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the mart of key figures by month, country and buyer kind, with subtotals.
@@ -35,15 +37,16 @@ def dashboard_view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_slice(
     spark: SparkSession,
     data_dir: str,
-    date_from: date | None = None,
-    date_to: date | None = None,
+    date_from: date | None = LAST_FULL_YEAR[0],
+    date_to: date | None = LAST_FULL_YEAR[1],
     countries: Sequence[str] = (),
     known_buyers: bool | None = None,
     stock_code: str | None = None,
 ) -> DataFrame:
-    """Answer one ad-hoc dashboard filter with key figures per month and in total; by default nothing is filtered."""
+    """Answer one ad-hoc dashboard filter with key figures per month and in total; by default the last full year."""
     selection = marts.Selection(date_from, date_to, countries, known_buyers, stock_code)
-    return marts.monthly_kpis(selection.apply(read_sales(spark, data_dir))).withColumns(as_doubles("revenue"))
+    sales = selection.apply(read_sales(spark, data_dir, date_from, date_to))
+    return marts.monthly_kpis(sales).withColumns(as_doubles("revenue"))
 
 
 def distinct_sketch_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

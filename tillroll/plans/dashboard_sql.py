@@ -14,7 +14,12 @@ GROUP BY ROLLUP (month_start, country, is_known) HAVING count(*) > 0
 """
 
 DASHBOARD_SLICE = f"""
-SELECT * EXCLUDE (grain, country, is_known) FROM ({DASHBOARD_MART}) WHERE grain IN ('month', 'total')
+WITH {SALES}
+SELECT month_start, count(*) AS line_count, sum(quantity)::BIGINT AS units, sum(amount)::DOUBLE AS revenue,
+       count(DISTINCT invoice) AS order_count, count(DISTINCT customer_id) AS customer_count,
+       revenue / order_count AS avg_order_value
+FROM sales WHERE day BETWEEN DATE '2024-12-01' AND DATE '2025-11-30'
+GROUP BY ROLLUP (month_start) HAVING count(*) > 0
 """
 
 DASHBOARD_VIEW_KPIS = f"""

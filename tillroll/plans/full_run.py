@@ -17,6 +17,7 @@ from tillroll.operators.spines import one_row
 from tillroll.plans import baskets, business, churn, forecasts, loading, quality, retention, segments
 from tillroll.sources.files import Location
 from tillroll.sources.inputs import input_version, read_lines
+from tillroll.sources.sales import loaded_table
 from tillroll.sources.tables import Output
 
 logger = logging.getLogger(__name__)
@@ -31,11 +32,12 @@ def run_all_stages(
     skips the stages that had finished.
     """
     output = Output(spark, output_dir)
-    valid_lines, orders = loading.loaded_table(output, "valid"), output.table("warehouse/order_days")
+    valid_lines, orders = loaded_table(output, "valid"), output.table("warehouse/order_days")
 
     def load() -> None:
         cleaned = CleanedLines(*[loading.cleaned_table(output, name).read() for name in CleanedLines._fields])
-        orders.replace(order_days(loading.write_loaded(cleaned, output).valid))
+        totals = {name: rows.count() for name, rows in cleaned.named()}
+        orders.replace(order_days(loading.write_loaded(cleaned, output, totals).valid))
 
     def on_lines(write: Callable[[DataFrame, Output], DataFrame]) -> None:
         write(valid_lines.read(), output)

@@ -1,15 +1,18 @@
 """Jobs that clean the raw lines and load them into queryable tables."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.lines import is_known, is_sale, reject_reason
 from tillroll.operators import cleaning, kpis
 from tillroll.operators.cleaning import CleanedLines
 from tillroll.session import run_together
 from tillroll.sources.catalog import MONTH, laid_out_for_lookups, register_monthly_table, sorted_for_lookups
 from tillroll.sources.inputs import read_lines
+from tillroll.sources.sales import loaded_table
 from tillroll.sources.schemas import LOADED_SCHEMAS
 from tillroll.sources.tables import Output, Table
 from tillroll.validation import require_equal, require_schema
@@ -25,13 +28,19 @@ def clean_and_split(spark: SparkSession, data_dir: str, output_dir: str | None =
     return cleaned.valid.unionByName(cleaned.rejected, allowMissingColumns=True)
 
 
-def load_sales_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_sales_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table_prefix: str = ""
+) -> DataFrame:
     """Load the SQL tables ``valid_lines``, ``known_lines`` and ``rejected_lines``; return their monthly totals.
 
     The tables are partitioned by month and sorted by customer, which does the work of indexes. The totals
     are read back from them, to be checked against the source system.
+
+    Their names start with ``table_prefix``, such as 'shop.' for a database. Without an ``output_dir``
+    'scratch_' follows it, so that a trial never takes the place of lasting tables.
     """
-    loaded = write_loaded(cleaning.split_by_use(read_lines(spark, data_dir)), Output(spark, output_dir))
+    lines, prefix = read_lines(spark, data_dir), table_prefix if output_dir else f"{table_prefix}scratch_"
+    loaded = write_loaded(cleaning.split_by_use(lines), Output(spark, output_dir), control_totals(lines), prefix)
     by = ["table_name", MONTH]
     parts = [kpis.order_parts(rows.withColumn("table_name", F.lit(name)), by) for name, rows in loaded.named()]
     totals = reduce(DataFrame.unionByName, parts).groupBy(*by).agg(*kpis.key_figures())
@@ -44,27 +53,41 @@ def load_sales_tables(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def control_totals(lines: DataFrame) -> dict[str, int]:
+    """Count in one pass the rows that each table must get, and stop unless valid and rejected ones add up."""
+    valid, known, rejected = is_sale(), is_sale() & is_known(), reject_reason().isNotNull()
+    raw, *counts = lines.agg(F.count("*"), *map(F.count_if, (valid, known, rejected))).first()
+    totals = dict(zip(CleanedLines._fields, counts, strict=True))
+    require_equal("valid plus rejected lines", totals["valid"] + totals["rejected"], raw)
+    return totals
+
+
 def write_cleaned(lines: DataFrame, output: Output) -> CleanedLines:
-    """Replace the three cleaned tables, and stop unless valid and rejected rows add up to the input."""
-    writes = [partial(cleaned_table(output, name).replace, rows) for name, rows in cleaning.split_by_use(lines).named()]
-    cleaned = CleanedLines(*run_together(output.spark, writes))
-    raw, valid, rejected = run_together(output.spark, [lines.count, cleaned.valid.count, cleaned.rejected.count])
-    require_equal("valid plus rejected lines", valid + rejected, raw)
-    return cleaned
+    """Replace the three cleaned tables. None is published unless the control totals add up and it meets its own."""
+    totals = control_totals(lines)
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        def reconcile(stored: DataFrame) -> None:
+            require_equal(f"rows of the {name} table", stored.count(), totals[name])
 
+        return cleaned_table(output, name).replace(rows, check=reconcile)
 
-def write_loaded(cleaned: CleanedLines, output: Output) -> CleanedLines:
+    writes = [partial(write, name, rows) for name, rows in cleaning.split_by_use(lines).named()]
+    return CleanedLines(*run_together(output.spark, writes))
+
+
+def write_loaded(cleaned: CleanedLines, output: Output, totals: Mapping[str, int], prefix: str = "") -> CleanedLines:
     """Replace the three SQL tables. Each is published only with the declared columns and all its rows."""
 
     def load(name: str, rows: DataFrame) -> DataFrame:
         def reconcile(stored: DataFrame) -> None:
             require_schema(f"the {name} table", stored.schema, LOADED_SCHEMAS[name])
-            require_equal(f"rows of the {name} table", stored.count(), getattr(cleaned, name).count())
+            require_equal(f"rows of the {name} table", stored.count(), totals[name])
 
         table = loaded_table(output, name)
         stored = table.replace(rows, check=reconcile)
         (folder,) = table.folders()
-        register_monthly_table(output.spark, f"{name}_lines", LOADED_SCHEMAS[name], folder)
+        register_monthly_table(output.spark, f"{prefix}{name}_lines", LOADED_SCHEMAS[name], folder)
         return stored
 
     loads = [partial(load, name, laid_out_for_lookups(getattr(cleaned, name))) for name in ("valid", "rejected")]
@@ -76,8 +99,3 @@ def write_loaded(cleaned: CleanedLines, output: Output) -> CleanedLines:
 def cleaned_table(output: Output, name: str) -> Table:
     """Where the 'valid', 'known' or 'rejected' lines lie after cleaning."""
     return output.table(f"processed/{name}")
-
-
-def loaded_table(output: Output, name: str) -> Table:
-    """Where the 'valid', 'known' or 'rejected' lines lie after loading."""
-    return output.table(f"warehouse/{name}", partition_by=[MONTH])

@@ -1,7 +1,8 @@
 """Jobs that bring stored tables up to date from the feed and from invoice revisions.
 
 Each starts its table from the raw lines on its first run. Later runs with the same ``output_dir``
-apply only what is new, and a run that was stopped can simply be started again.
+apply only what is new, and a run that was stopped can simply be started again. If the raw lines
+have changed meanwhile, the mart is rebuilt and the other jobs stop with an error.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from tillroll.plans.customer_ledger import CustomerLedger
 from tillroll.session import run_together
 from tillroll.sources.catalog import MONTH, laid_out_for_lookups
 from tillroll.sources.increments import INITIAL_LOAD, append_unseen, pending_loads
-from tillroll.sources.inputs import input_version, read_input, read_lines
+from tillroll.sources.inputs import input_version, read_input, read_lines, require_unchanged_history
 from tillroll.sources.sales import read_feed_sales, read_sales
 from tillroll.sources.scratch import materialise
 from tillroll.sources.tables import Output
@@ -45,6 +46,7 @@ def append_feed_to_sales(
     """
     output, feed = Output(spark, output_dir), read_input(spark, data_dir, "line_feed")
     sales, quarantine = output.table("sales", partition_by=[MONTH]), output.table("feed_quarantine")
+    require_unchanged_history(data_dir, sales.location)
     history = cleaning.sales(feed.limit(0).unionByName(read_lines(spark, data_dir), allowMissingColumns=True))
     sales.replace(laid_out_for_lookups(history), INITIAL_LOAD)
 
@@ -80,6 +82,7 @@ def upsert_customer_totals(
     """
     output = Output(spark, output_dir)
     ledger, received = CustomerLedger(output), output.table("received_sales")
+    require_unchanged_history(data_dir, ledger.totals.location)
     ledger.start_from(read_sales(spark, data_dir))
 
     feed_sales = cleaning.known(read_feed_sales(spark, data_dir))
@@ -107,6 +110,7 @@ def merge_invoice_revisions(spark: SparkSession, data_dir: str, output_dir: str
     """
     output = Output(spark, output_dir)
     lines, applied = output.table("current_lines", key=["invoice"]), output.table("applied_revisions")
+    require_unchanged_history(data_dir, lines.location)
     lines.replace(read_lines(spark, data_dir).withColumn("revision_id", F.lit(None).cast("bigint")), INITIAL_LOAD)
 
     winners = revisions.newest(read_input(spark, data_dir, "invoice_revisions"))

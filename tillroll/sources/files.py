@@ -36,12 +36,6 @@ class Location:
         entries = self._files.listStatus(self._path)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
-    def fingerprint(self) -> str:
-        """File count, size and modification time, which change when files are added or rewritten."""
-        content = self._files.getContentSummary(self._path)
-        modified = self._files.getFileStatus(self._path).getModificationTime()
-        return f"{content.getFileCount()}-{content.getLength()}-{modified}"
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)

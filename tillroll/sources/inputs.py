@@ -1,10 +1,11 @@
 """The raw input tables: ``<data_dir>/<name>.parquet``, each a file or a folder. They are only read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.sources.files import Location
 from tillroll.sources.schemas import INPUT_SCHEMAS
-from tillroll.validation import require_schema
+from tillroll.validation import ValidationError, require_schema
 
 MAX_BYTES_PER_BATCH = 16 * 2**30
 
@@ -37,5 +38,17 @@ def check_input_schema(spark: SparkSession, data_dir: str, name: str) -> None:
 
 
 def input_version(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A label that changes when the input's files do, to tell finished work from stale work."""
-    return Location(spark, input_path(data_dir, name)).fingerprint()
+    """A label that changes with the name, size or modification time of any of the input's files."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    name_within_input = F.substring_index("path", f"/{name}.parquet", -1)
+    digest = F.hex(F.bit_xor(F.xxhash64(name_within_input, "length", "modificationTime")))
+    return "-".join(map(str, reader.load(input_path(data_dir, name)).agg(F.count("*"), digest).first()))
+
+
+def require_unchanged_history(data_dir: str, folder: Location) -> None:
+    """Note in ``folder`` which raw lines its tables start from, and stop a later run that finds others."""
+    version, note = input_version(folder.spark, data_dir, "invoice_lines"), folder / "_history_version.txt"
+    if not note.exists():
+        note.publish_text(version)
+    elif note.read_text() != version:
+        raise ValidationError(f"invoice_lines has changed since {folder.path} was started; use a new output folder")

@@ -1,14 +1,41 @@
-"""The valid lines straight from the raw inputs, for jobs that run on their own."""
+"""The valid lines, from the raw inputs or from the table that a load has made of them."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning
-from tillroll.sources.inputs import read_input, read_lines, stream_input
+from tillroll.sources.catalog import MONTH
+from tillroll.sources.files import Location
+from tillroll.sources.inputs import input_path, read_input, read_lines, stream_input
+from tillroll.sources.tables import Output, Table
+
+
+def loaded_table(output: Output, name: str) -> Table:
+    """Where the 'valid', 'known' or 'rejected' lines lie after loading."""
+    return output.table(f"warehouse/{name}", partition_by=[MONTH])
+
+
+def read_sales(spark: SparkSession, data_dir: str, since: date | None = None, until: date | None = None) -> DataFrame:
+    """The sales of the order history. ``data_dir`` holds the raw lines, or is the output folder of a load.
+
+    A caller who needs only some days can name them, and the loaded table's other months are not opened.
+    """
+    loaded = loaded_table(Output(spark, data_dir), "valid")
+    if not loaded.exists() or Location(spark, input_path(data_dir, "invoice_lines")).exists():
+        return cleaning.sales(read_lines(spark, data_dir))
+    sales = loaded.read()
+    if since:
+        sales = sales.where(F.col(MONTH) >= since.replace(day=1).isoformat())
+    if until:
+        sales = sales.where(F.col(MONTH) <= until.isoformat())
+    return sales.drop(MONTH)
 
 
-def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales of the order history."""
-    return cleaning.sales(read_lines(spark, data_dir))
+def stream_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales of the raw order history as a stream, to start a stream's state from."""
+    return cleaning.sales(stream_input(spark, data_dir, "invoice_lines"))
 
 
 def read_feed_sales(spark: SparkSession, data_dir: str) -> DataFrame:

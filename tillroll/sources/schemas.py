@@ -37,6 +37,7 @@ _LINE = {
     "country": TEXT,
 }
 LINE_COLUMNS = tuple(_LINE)
+FIELDS_AS_TEXTS = ", ".join(f"{name} string" for name in LINE_COLUMNS)
 LINE_SCHEMA = _columns(**_LINE)
 
 INPUT_SCHEMAS = {
