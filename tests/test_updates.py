@@ -14,7 +14,9 @@ from tests.support.jobs import SQL, started_ahead, stopping_before, until_finish
 from tests.support.tables import deliver, feed_line, line, revision
 from tillroll.jobs import JOBS
 from tillroll.plans import updates
+from tillroll.sources.tables import Table
 from tillroll.streaming import customers, intake, pairs, runner, sales
+from tillroll.validation import ValidationError
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 UPDATES = [name for name, job in JOBS.items() if job.__module__ == updates.__name__]
@@ -132,7 +134,7 @@ def test_on_a_cluster_state_is_kept_on_disk_and_survives_a_restart(spark, data_d
 def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, data_dir, output):
     def wait_for(batches: int) -> None:
         deadline = time.monotonic() + 120
-        while len(output.table("live_orders").loads()) < batches:
+        while len(output.table("live_orders").folders()) < batches:
             assert time.monotonic() < deadline
             time.sleep(0.2)
 
@@ -147,3 +149,38 @@ def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, data
             for query in spark.streams.active:
                 query.stop()
     assert rows_of(running.result(), "invoice", "line_count") == [("1", 2)]
+
+
+@pytest.mark.parametrize(
+    "name", ["append_feed_to_sales", "upsert_customer_totals", "merge_invoice_revisions", "stream_segment_sales"]
+)
+def test_a_job_stops_when_its_history_has_changed(spark, data_dir, output, name):
+    shop = deliver(data_dir, invoice_lines=[line(1)], line_feed=[], invoice_revisions=[])
+    JOBS[name](spark, shop, output.path)
+    deliver(data_dir, invoice_lines=[line(2)])
+    with pytest.raises(ValidationError, match="invoice_lines has changed"):
+        JOBS[name](spark, shop, output.path)
+
+
+@pytest.mark.parametrize("name", ["stream_segment_sales", "stream_reactivations", "stream_churn_scores"])
+def test_a_batch_reads_no_table_that_earlier_batches_filled(spark, data_dir, output, monkeypatch, name):
+    def read_outside_batches(table: Table, read=Table.read):
+        assert not spark.streams.active
+        return read(table)
+
+    shop = deliver(data_dir, invoice_lines=[line(at="2023-01-01")], line_feed=[feed_line(1)])
+    JOBS[name](spark, shop, output.path)
+    deliver(data_dir, line_feed=[feed_line(2)])
+    monkeypatch.setattr(Table, "read", read_outside_batches)
+    assert JOBS[name](spark, shop, output.path).count() == 1
+
+
+def test_pairs_of_products_that_fell_behind_are_dropped_and_counted_again_when_they_return(spark, data_dir, output):
+    def stream(baskets: dict[int, str]):
+        feed = [feed_line(0, invoice=invoice, code=code) for invoice, codes in baskets.items() for code in codes]
+        return pairs.stream_pair_counts(spark, deliver(data_dir, line_feed=feed), output.path)
+
+    assert rows_of(stream({1: "AB", 2: "AB"}), "pair_count") == [(2,)]
+    stream(dict.fromkeys(range(10, 2600), "C"))
+    assert pairs.PairCounts(output).pairs.read().isEmpty()
+    assert rows_of(stream(dict.fromkeys(range(3, 7), "AB")), "code_a", "code_b", "pair_count") == [("A", "B", 6)]

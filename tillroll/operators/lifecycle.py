@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.arithmetic import or_zero, ratio, total_if
@@ -77,21 +77,21 @@ def second_purchase_survival(sales: DataFrame) -> DataFrame:
     return curve.withColumn("still_waiting", still_waiting)
 
 
-def comebacks(days: DataFrame, silent_days: int = SILENT_DAYS) -> DataFrame:
-    """The purchase days that end a silence of more than ``silent_days``.
+def silences(sales: DataFrame, silent_days: int = SILENT_DAYS) -> DataFrame:
+    """Per known customer, the list of their ``silences`` of more than ``silent_days``. Works on a stream too.
 
-    ``days`` has ``customer_id``, ``day`` and ``revenue``. A day with null revenue breaks a silence
-    but is not reported. No customer has more rows than the calendar has days.
+    Each has a ``return_date``, ``previous_date`` and ``silent_days``. The calendar bounds a customer's days.
     """
-    previous = F.lag("return_date").over(Window.partitionBy("customer_id").orderBy("return_date"))
-    return (
-        days.groupBy("customer_id", F.col("day").alias("return_date"))
-        .agg(F.sum("revenue").alias("revenue"))
-        .withColumn("previous_date", previous)
-        .withColumn("silent_days", F.datediff("return_date", "previous_date"))
-        .where(F.col("revenue").isNotNull() & (F.col("silent_days") > silent_days))
-        .select("customer_id", "return_date", "previous_date", "silent_days", "revenue")
-    )
+    days = F.col("days")
+
+    def gap_before(day: Column, place: Column) -> Column:
+        previous = F.get(days, place - 1)
+        gap = {"return_date": day, "previous_date": previous, "silent_days": F.datediff(day, previous)}
+        return F.struct(*[value.alias(name) for name, value in gap.items()])
+
+    long_gaps = F.filter(F.transform(days, gap_before), lambda gap: gap["silent_days"] > silent_days)
+    purchases = known(sales).groupBy("customer_id").agg(F.sort_array(F.collect_set(date_of())).alias("days"))
+    return purchases.select("customer_id", long_gaps.alias("silences"))
 
 
 def monthly_flow(activity: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Streams that keep what is known about each customer current."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +11,17 @@ from tillroll.operators import lifecycle
 from tillroll.operators.churn_features import CUTOFF, labelled_features
 from tillroll.operators.churn_models import fit_logistic, with_score
 from tillroll.operators.cleaning import known
-from tillroll.plans.customer_ledger import CustomerLedger
-from tillroll.session import run_together
-from tillroll.sources.increments import INITIAL_LOAD
 from tillroll.sources.models import has_model, load_model, publish_model
-from tillroll.sources.sales import read_sales, stream_feed_sales
+from tillroll.sources.sales import read_sales, stream_feed_sales, stream_sales
 from tillroll.sources.scratch import materialise
 from tillroll.sources.tables import Output
 from tillroll.streaming.runner import Flow, run_flows
-from tillroll.streaming.sightings import first_seen, first_sightings, is_new, is_new_line
+from tillroll.streaming.sightings import first_seen, first_sightings, is_new, is_new_line, sightings_with_history
 
 LIVE_FEATURES = ("recency_days", "frequency", "monetary")
 
+_PURCHASE = ("customer_id", "invoice", "invoice_ts", "amount")
+
 
 def stream_customer_rfm(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
@@ -34,18 +32,8 @@ def stream_customer_rfm(
     Anonymous sales share one stored row, which takes part in dating the feed.
     """
     table = Output(spark, output_dir).table("live_customers", key=["customer_id"])
-    sales = stream_feed_sales(spark, data_dir).select("line_id", "customer_id", "invoice", "invoice_ts", "amount")
-    totals = (
-        first_sightings(sales, table.key, ["invoice"])
-        .groupBy(*table.key)
-        .agg(
-            F.min("invoice_ts").alias("first_ts"),
-            F.max("invoice_ts").alias("last_ts"),
-            F.count_if(is_new("invoice")).alias("frequency"),
-            total_if(is_new_line(), "amount").alias("monetary"),
-        )
-    )
-    run_flows(spark, Flow(totals, table), interval=interval)
+    sales = stream_feed_sales(spark, data_dir).select("line_id", *_PURCHASE)
+    run_flows(spark, Flow(_buyer_totals(first_sightings(sales, table.key, ["invoice"])), table), interval=interval)
 
     buyers = table.read()
     recency = days_since("last_ts", _last_day(buyers).scalar())
@@ -57,24 +45,22 @@ def stream_reactivations(
 ) -> DataFrame:
     """Keep a table of customers who came back after more than 180 silent days.
 
-    All comebacks of a customer in the batch are worked out anew, so a late line that fills a gap
-    corrects or withdraws a row that was published before.
+    Each customer's purchase days, from history and feed, are kept in the stream's state. A late line that
+    fills a gap so corrects or withdraws a comeback that was published before. Returns the comebacks
+    on days with a sale in the feed, with that day's revenue.
     """
     output = Output(spark, output_dir)
     comebacks = output.table("comebacks", key=["customer_id"])
-    feed_days = output.table("feed_purchase_days", key=["customer_id", "day"])
-    past_days = known(read_sales(spark, data_dir)).select("customer_id", date_of().alias("day")).distinct()
-    history = output.table("past_purchase_days").replace(past_days, INITIAL_LOAD)
+    feed_days = output.table("feed_purchase_days", key=["customer_id", "return_date"])
 
-    def review(changed_days: DataFrame, label: str) -> None:
-        customers = changed_days.select("customer_id").distinct()
-        days = feed_days.read().unionByName(history, allowMissingColumns=True)
-        comebacks.merge(lifecycle.comebacks(days.join(customers, "customer_id", "left_semi")), label, delete=customers)
+    feed = known(stream_feed_sales(spark, data_dir))
+    purchases = feed.select(*_PURCHASE).union(stream_sales(spark, data_dir).select(*_PURCHASE))
+    dated = feed.select("line_id", "customer_id", date_of().alias("return_date"), "amount")
+    daily_revenue = first_seen(dated, "line_id").groupBy(*feed_days.key).agg(F.sum("amount").alias("revenue"))
+    run_flows(spark, Flow(lifecycle.silences(purchases), comebacks), Flow(daily_revenue, feed_days), interval=interval)
 
-    feed = known(stream_feed_sales(spark, data_dir)).select("line_id", "customer_id", date_of().alias("day"), "amount")
-    daily_revenue = first_seen(feed, "line_id").groupBy(*feed_days.key).agg(F.sum("amount").alias("revenue"))
-    run_flows(spark, Flow(daily_revenue, feed_days, review), interval=interval)
-    return comebacks.read().withColumns(as_doubles("revenue"))
+    returns = comebacks.read().select("customer_id", F.inline("silences"))
+    return returns.join(feed_days.read(), feed_days.key).withColumns(as_doubles("revenue"))
 
 
 def stream_churn_scores(
@@ -86,45 +72,44 @@ def stream_churn_scores(
 ) -> DataFrame:
     """Keep churn probabilities current, applying a model trained once on history to features that the feed updates.
 
-    A batch rescores its own customers. Everybody is rescored when the shop reaches a new day, since
-    all recencies then grow.
+    The totals behind the features are kept in the stream's state, and a batch rescores its own customers.
+    Everybody is rescored when the shop reaches a new day, since all recencies then grow.
     """
-    output, history = Output(spark, output_dir), read_sales(spark, data_dir)
-    ledger, model_folder = CustomerLedger(Output(spark, f"{output.path}/live_churn")), output.file("live_churn/model")
-    scores = output.table("live_churn/scores", key=["customer_id"])
-
-    def train() -> None:
-        if not has_model(model_folder):
-            training = materialise(labelled_features(history, cutoff))
-            publish_model(fit_logistic(training, LIVE_FEATURES, penalty=0.0), model_folder)
-
-    run_together(spark, [train, partial(ledger.start_from, history)])
+    output = Output(spark, output_dir)
+    totals, scores = (output.table(f"live_churn/{name}", key=["customer_id"]) for name in ("totals", "scores"))
+    model_folder = output.file("live_churn/model")
+    if not has_model(model_folder):
+        training = materialise(labelled_features(read_sales(spark, data_dir), cutoff))
+        publish_model(fit_logistic(training, LIVE_FEATURES, penalty=0.0), model_folder)
     model = load_model(model_folder)
 
-    def rescore(sales: DataFrame, label: str) -> None:
-        changed = ledger.add(sales, label)
-        everybody = ledger.totals.read()
-        (last_day,) = _last_day(everybody).first()
-
-        def scored(totals: DataFrame) -> DataFrame:
-            features = known(totals).select(
-                "customer_id",
-                days_since("last_ts", F.lit(last_day)).alias("recency_days"),
-                F.col("order_count").alias("frequency"),
-                F.col("revenue").cast("double").alias("monetary"),
-            )
-            return with_score(features, model)
-
-        day_label = f"day-{last_day}"
-        if day_label in scores.loads():
-            scores.merge(scored(changed), label)
+    def scored(buyers: DataFrame, last_day: str | None) -> DataFrame:
+        recency = days_since("last_ts", F.lit(last_day).cast("date")).alias("recency_days")
+        features = known(buyers).select("customer_id", recency, "frequency", F.col("monetary").cast("double"))
+        return with_score(features, model)
+
+    def rescore(changed: DataFrame, label: str) -> None:
+        scored_day = next((load.removeprefix("day#") for load in scores.loads() if load.startswith("day#")), None)
+        (batch_day,) = _last_day(changed).first()
+        if batch_day and batch_day.isoformat() > (scored_day or ""):
+            scores.replace(scored(totals.read(), batch_day.isoformat()), f"day#{batch_day.isoformat()}")
         else:
-            scores.replace(scored(everybody), day_label)
+            scores.merge(scored(changed, scored_day), label)
 
-    feed = stream_feed_sales(spark, data_dir).select("line_id", *CustomerLedger.INPUT)
-    run_flows(spark, Flow(first_seen(feed, "line_id"), output.table("live_churn/sales"), rescore), interval=interval)
+    feed = stream_feed_sales(spark, data_dir).select("line_id", *_PURCHASE)
+    sightings = sightings_with_history(feed, stream_sales(spark, data_dir).select(*_PURCHASE), totals.key, ["invoice"])
+    run_flows(spark, Flow(_buyer_totals(sightings), totals, rescore), interval=interval)
     return scores.read()
 
 
+def _buyer_totals(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("customer_id").agg(
+        F.min("invoice_ts").alias("first_ts"),
+        F.max("invoice_ts").alias("last_ts"),
+        F.count_if(is_new("invoice")).alias("frequency"),
+        total_if(is_new_line(), "amount").alias("monetary"),
+    )
+
+
 def _last_day(buyers: DataFrame) -> DataFrame:
     return buyers.agg(date_of(F.max("last_ts")))

@@ -1,7 +1,5 @@
 """A stream that keeps product pair counts current."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +8,6 @@ from tillroll.operators.baskets import min_basket_count, sorted_set
 from tillroll.operators.cooccurrence import count_together
 from tillroll.operators.lookups import look_up
 from tillroll.operators.rules import MIN_SUPPORT
-from tillroll.session import run_together
-from tillroll.sources.increments import accumulate, append_unseen
 from tillroll.sources.sales import stream_feed_sales
 from tillroll.sources.tables import Output
 from tillroll.streaming.runner import Flow, run_flows
@@ -29,48 +25,57 @@ def stream_pair_counts(
     batches.
     """
     counts = PairCounts(Output(spark, output_dir))
-    items = stream_feed_sales(spark, data_dir).select("invoice", "stock_code")
-    run_flows(spark, Flow(first_seen(items, *items.columns), counts.items, counts.add), interval=interval)
+    run_flows(spark, Flow(_running_counts(stream_feed_sales(spark, data_dir)), counts.log, counts.add), interval=interval)
     return counts.frequent_pairs()
 
 
+def _running_counts(sales: DataFrame) -> DataFrame:
+    """Each new invoice and product; and without an invoice, the ``basket_count`` of its product and of all baskets."""
+    marks = sales.select("invoice", F.explode(F.array("stock_code", F.lit(None))).alias("stock_code"))
+    counted = "stack(3, invoice, stock_code, 1, NULL, stock_code, 1, NULL, NULL, 0) AS (invoice, stock_code, baskets)"
+    return (
+        first_seen(marks, *marks.columns)
+        .selectExpr(counted)
+        .where(F.isnull("invoice") | F.isnotnull("stock_code"))
+        .groupBy("invoice", "stock_code")
+        .agg(F.sum("baskets").alias("basket_count"))
+    )
+
+
 class PairCounts:
     """The tables behind the live pair counts.
 
     A pair can only be frequent if both its products are, so pairs are counted among ``tracked``
-    products alone. A product is tracked from the batch in which it first becomes frequent, and its
-    earlier baskets are counted then. The counts of tracked pairs are thus exact at all times.
+    products alone. A product is tracked from the batch in which it becomes frequent, when its
+    earlier baskets are counted from the ``log``, until it has less than half the support needed. So
+    the counts are exact at all times, and their number does not grow with the length of the stream.
     """
 
     def __init__(self, output: Output):
-        self.items = output.table("live_baskets/items")
-        self.baskets = output.table("live_baskets/invoices")
-        self.products = output.table("live_baskets/product_counts", key=["stock_code"])
+        self.log = output.table("live_baskets/log")
         self.tracked = output.table("live_baskets/tracked_products")
-        self.pairs = output.table("live_baskets/pair_counts", key=["code_a", "code_b"])
-
-    def add(self, new_items: DataFrame, label: str) -> None:
-        """Count a batch of invoice and product combinations that have not been seen before."""
-        per_product = new_items.groupBy("stock_code").agg(F.count("*").alias("basket_count"))
-        changed_products, _ = run_together(
-            self.items.spark,
-            [
-                partial(accumulate, self.products, per_product, label),
-                partial(append_unseen, self.baskets, new_items.select("invoice"), ["invoice"], label),
-            ],
-        )
-        _, min_count = self._basket_total_and_threshold()
-        frequent = changed_products.where(F.col("basket_count") >= min_count).select("stock_code")
-        newly_tracked = append_unseen(self.tracked, frequent, ["stock_code"], label)
-        accumulate(self.pairs, self._pair_increments(new_items, newly_tracked), label)
+        self.pairs = output.table("live_baskets/pair_counts")
+
+    def add(self, batch: DataFrame, label: str) -> None:
+        """Bring the tables up to date with a batch of running counts."""
+        total, *invoices = batch.agg(F.max("basket_count"), F.min("invoice"), F.max("invoice")).first()
+        if total is None and self.pairs.exists():
+            return
+        tracked = self.tracked.replace(self._now_tracked(batch, total or 0), label)
+        counts = self._pair_increments(batch.dropna(), tracked, invoices)
+        if self.pairs.exists():
+            codes = tracked.select("stock_code")
+            earlier = self.pairs.read().join(codes.toDF("code_a"), "code_a").join(codes.toDF("code_b"), "code_b")
+            counts = counts.unionByName(earlier).groupBy("code_a", "code_b").agg(F.sum("pair_count").alias("pair_count"))
+        self.pairs.replace(counts, label)
 
     def frequent_pairs(self) -> DataFrame:
         """The pairs that are frequent now, with support and lift."""
-        total, min_count = self._basket_total_and_threshold()
-        products = self.products.read().where(F.col("basket_count") >= min_count)
+        total = self.tracked.read().agg(F.max("basket_total")).first()[0] or 0
+        products = self.tracked.read().select("stock_code", "basket_count")
         return (
             self.pairs.read()
-            .where(F.col("pair_count") >= min_count)
+            .where(F.col("pair_count") >= min_basket_count(total, MIN_SUPPORT, MIN_SHARED_BASKETS))
             .join(products.toDF("code_a", "count_a"), "code_a")
             .join(products.toDF("code_b", "count_b"), "code_b")
             .select(
@@ -82,14 +87,26 @@ class PairCounts:
             )
         )
 
-    def _basket_total_and_threshold(self) -> tuple[int, int]:
-        total = self.baskets.read().count()
-        return total, min_basket_count(total, MIN_SUPPORT, MIN_SHARED_BASKETS)
+    def _now_tracked(self, batch: DataFrame, total: int) -> DataFrame:
+        products = batch.where(F.isnull("invoice") & F.isnotnull("stock_code")).withColumn("is_new", F.lit(True))
+        if self.tracked.exists():
+            earlier = self.tracked.read().withColumn("is_new", F.lit(False))
+            products = products.unionByName(earlier, allowMissingColumns=True)
+        min_count = min_basket_count(total, MIN_SUPPORT, MIN_SHARED_BASKETS)
+        return (
+            products.groupBy("stock_code")
+            .agg(F.max("basket_count").alias("basket_count"), F.min("is_new").alias("is_new"))
+            .where(F.col("basket_count") >= F.when(F.col("is_new"), min_count).otherwise(min_count / 2))
+            .withColumn("basket_total", F.lit(total).cast("long"))
+        )
 
-    def _pair_increments(self, new_items: DataFrame, newly_tracked: DataFrame) -> DataFrame:
+    def _pair_increments(self, new_items: DataFrame, tracked: DataFrame, invoices: list[str]) -> DataFrame:
         """The pairs of the baskets that have grown, less those that they had before."""
-        tracked = self.tracked.read()
-        items, arrived = (look_up(rows, tracked, "stock_code", "left_semi") for rows in (self.items.read(), new_items))
+        stored, newly_tracked = self.log.read().dropna(), tracked.where("is_new")
+        if newly_tracked.isEmpty():
+            # Files whose invoices all lie outside the batch's range are skipped by their statistics.
+            stored = stored.where(F.col("invoice").between(*invoices))
+        items, arrived = (look_up(rows, tracked, "stock_code", "left_semi") for rows in (stored, new_items))
         gained = arrived.unionByName(look_up(items, newly_tracked, "stock_code", "left_semi"))
         grown = (
             items.join(gained.select("invoice").distinct(), "invoice", "left_semi")

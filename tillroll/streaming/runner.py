@@ -32,7 +32,7 @@ class Flow(NamedTuple):
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch, unless that has been done, and pass it on."""
-        label = f"batch-{batch_id}"
+        label = f"batch#{batch_id}"
         if label in self.table.loads():
             # The rows are stored already, but the stream's state only advances if the batch is run.
             batch.write.format("noop").mode("append").save()
@@ -63,7 +63,7 @@ def run_flows(spark: SparkSession, *flows: Flow, interval: str | None = None) ->
 def _start(flow: Flow, interval: str | None) -> StreamingQuery:
     writer = (
         flow.rows.writeStream.foreachBatch(flow.publish)
-        .outputMode("update" if flow.table.key else "append")
+        .outputMode("update")
         .option("checkpointLocation", (flow.table.location / "_checkpoint").path)
     )
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

@@ -7,8 +7,9 @@ from tillroll.functions.arithmetic import as_doubles, total_if
 from tillroll.functions.dates import date_of
 from tillroll.functions.labels import or_unknown
 from tillroll.functions.lines import is_known
-from tillroll.operators import kpis, rfm
-from tillroll.sources.increments import accumulate, append_parts
+from tillroll.operators import rfm
+from tillroll.operators.lookups import look_up
+from tillroll.sources.inputs import require_unchanged_history
 from tillroll.sources.sales import read_sales, stream_feed_sales
 from tillroll.sources.tables import Output
 from tillroll.streaming.runner import Flow, run_flows
@@ -80,31 +81,30 @@ def stream_segment_sales(
 ) -> DataFrame:
     """Keep weekly sales by the segment that the customer held in history; others are 'unseen' or 'anonymous'.
 
-    Segments are fixed on the first run. A batch is summed per order before it looks them up, so a
-    reseller's lines never meet in one task of the join.
+    Segments are fixed on the first run. The lines and orders seen so far are kept in the stream's
+    state, so a batch reads no table that grows with the feed.
     """
-    output = Output(spark, output_dir)
-    segments, seen_orders = output.table("weekly/segments"), output.table("weekly/orders")
+    output, history = Output(spark, output_dir), read_sales(spark, data_dir)
+    segments = output.table("weekly/segments")
     weekly = output.table("weekly/segment_sales", key=["week_start", "segment"])
-    order_key = [*weekly.key, "invoice"]
+    require_unchanged_history(data_dir, segments.location)
     if not segments.exists():
-        segments.replace(rfm.segments(read_sales(spark, data_dir)).select("customer_id", "segment"))
-
-    def add(sales: DataFrame, label: str) -> None:
-        parts = kpis.order_parts(sales, [F.trunc(date_of(), "week").alias("week_start")])
-        their_segments = segments.read().join(sales.select("customer_id").distinct(), "customer_id", "left_semi")
-        sums = [F.sum(name).alias(name) for name in ("line_count", "revenue")]
-        orders = (
-            parts.join(their_segments, "customer_id", "left")
-            .withColumn("segment", F.coalesce("segment", F.when(is_known(), "unseen").otherwise("anonymous")))
-            .groupBy(*order_key)
-            .agg(*sums)
-        )
-        flagged = append_parts(seen_orders, orders, order_key, label)
-        accumulate(weekly, flagged.groupBy(*weekly.key).agg(*sums, F.count_if("is_new").alias("order_count")), label)
+        segments.replace(rfm.segments(history).select("customer_id", "segment"))
 
     feed = stream_feed_sales(spark, data_dir).select(
-        "line_id", "invoice", "invoice_ts", "customer_id", "quantity", "amount"
+        "line_id", "invoice", F.trunc(date_of(), "week").alias("week_start"), "customer_id", "amount"
+    )
+    placed = look_up(feed, segments.read(), "customer_id", "left", keys_from=history).withColumn(
+        "segment", F.coalesce("segment", F.when(is_known(), "unseen").otherwise("anonymous"))
+    )
+    figures = (
+        first_sightings(placed, weekly.key, ["invoice"])
+        .groupBy(*weekly.key)
+        .agg(
+            F.count_if(is_new_line()).alias("line_count"),
+            F.count_if(is_new("invoice")).alias("order_count"),
+            total_if(is_new_line(), "amount").alias("revenue"),
+        )
     )
-    run_flows(spark, Flow(first_seen(feed, "line_id"), output.table("weekly/sales"), add), interval=interval)
-    return weekly.read().select(*weekly.key, "line_count", "order_count", F.col("revenue").cast("double"))
+    run_flows(spark, Flow(figures, weekly), interval=interval)
+    return weekly.read().withColumns(as_doubles("revenue"))
