@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.support.jobs import SQL
+from tests.support.jobs import SQL, largest_task_bytes
 from tillroll.jobs import JOBS
-from tillroll.operators import lookups
+from tillroll.operators import cleaning, lookups, rfm
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -44,6 +44,24 @@ def test_salting_spreads_hot_and_missing_keys(rows, table, too_large_to_broadcas
     assert max(rows_of(per_task, "count")) < (1000,)
 
 
-@pytest.mark.parametrize("name", ["basket_rules", "conform_order_tables", "dashboard_view_kpis", "invoice_conflicts"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("basket_rules", "conform_order_tables", "dashboard_view_kpis", "invoice_conflicts"),
+        *("segment_product_affinity", "stream_segment_sales", "winback_list"),
+    ],
+)
 def test_jobs_give_the_same_result_without_broadcasting(spark, awkward_shop, too_large_to_broadcast, name):
     assert_matches_sql(JOBS[name](spark, awkward_shop), awkward_shop, SQL[name])
+
+
+@pytest.mark.parametrize("analysis", [rfm.product_affinity, rfm.winback_targets])
+def test_a_dominant_customer_does_not_make_the_largest_task_larger(spark, too_large_to_broadcast, analysis):
+    def largest_task(customer: str) -> int:
+        columns = "string(id) AS invoice", "md5(string(id)) AS stock_code", "1 AS quantity", "1.00 AS price"
+        lines = spark.range(20_000, numPartitions=12).selectExpr(
+            *columns, f"{customer} AS customer_id", "TIMESTAMP_NTZ '2024-01-15' AS invoice_ts", "'X' AS country"
+        )
+        return largest_task_bytes(analysis(cleaning.sales(lines)))
+
+    assert largest_task("if(id % 10 > 0, 0, id % 499)") < 3 * largest_task("id % 499")

@@ -12,6 +12,7 @@ from tillroll.functions.labels import first_match
 from tillroll.functions.sketches import QUANTILE_ACCURACY
 from tillroll.operators.cleaning import known
 from tillroll.operators.customers import buyer_totals
+from tillroll.operators.lookups import look_up
 from tillroll.operators.ordering import running_sums, top_per_group, with_rank
 from tillroll.operators.orders import order_days
 from tillroll.sources.scratch import materialise
@@ -114,11 +115,9 @@ def product_affinity(sales: DataFrame, count: int = 10) -> DataFrame:
     """Each segment's ``count`` most widely bought products, set against how widely all customers buy them."""
     members = materialise(segments(sales).select("customer_id", "segment"))
     sizes = members.groupBy("segment").agg(F.count("*").alias("segment_size"))
+    bought = known(sales).select("customer_id", "stock_code").distinct()
     buyers = (
-        known(sales)
-        .select("customer_id", "stock_code")
-        .distinct()
-        .join(members, "customer_id")
+        look_up(bought, members, "customer_id", keys_from=sales)
         .groupBy("segment", "stock_code")
         .agg(F.count("*").alias("buyer_count"))
         .withColumn("all_buyers", F.sum("buyer_count").over(Window.partitionBy("stock_code")))
@@ -148,14 +147,9 @@ def winback_targets(sales: DataFrame, on_sale_days: int = 90) -> DataFrame:
     targets = materialise(lapsed.select("customer_id", F.col("monetary").alias("revenue"), "last_date"))
     last_sold = materialise(sales.groupBy("stock_code").agg(date_of(F.max("invoice_ts")).alias("day")))
     on_sale = last_sold.where(F.datediff(last_sold.agg(F.max("day")).scalar(), "day") < on_sale_days)
-    # Counting comes first so that a reseller's lines never meet in one task of a join. Spark moves the
-    # semi-joins ahead of it whenever they can be broadcast.
-    bought = (
-        sales.groupBy("customer_id", "stock_code")
-        .agg(F.count_distinct("invoice").alias("order_count"))
-        .join(targets, "customer_id", "left_semi")
-        .join(on_sale, "stock_code", "left_semi")
-    )
+    their_sales = look_up(sales, targets.select("customer_id"), "customer_id", "left_semi")
+    offerable = look_up(their_sales, on_sale.select("stock_code"), "stock_code", "left_semi", keys_from=sales)
+    bought = offerable.groupBy("customer_id", "stock_code").agg(F.count_distinct("invoice").alias("order_count"))
     favourites = top_per_group(bought, "choice", [F.desc("order_count"), "stock_code"], ["customer_id"], 1)
     return (
         with_rank(targets, "list_rank", [F.desc("revenue"), "customer_id"])
