@@ -13,7 +13,7 @@ from tillroll.functions.dates import date_of, month_start
 from tillroll.functions.labels import display_text
 from tillroll.functions.lines import amount, is_known, is_return, is_sale
 from tillroll.functions.sketches import QUANTILE_ACCURACY, distinct_sketch
-from tillroll.operators.lookups import look_up
+from tillroll.operators.lookups import look_up, screened
 from tillroll.operators.ordering import exact_quantiles
 from tillroll.operators.spines import with_row_for_each
 from tillroll.sources.scratch import materialise
@@ -30,8 +30,8 @@ def column_profile(lines: DataFrame, signed: Sequence[str] = SIGNED_COLUMNS) ->
     carries the table's number of surplus copies of whole rows.
     """
     profiles = [_profile_of(lines, column, column.name in signed) for column in lines.schema]
-    distinct_rows = lines.distinct().agg(F.count("*")).scalar()
-    return reduce(DataFrame.unionByName, profiles).withColumn("duplicate_rows", F.col("row_count") - distinct_rows)
+    surplus_rows = _repeats(lines).agg(total(F.col("copy_count") - 1)).scalar()
+    return reduce(DataFrame.unionByName, profiles).withColumn("duplicate_rows", surplus_rows)
 
 
 def quick_profile(lines: DataFrame, signed: Sequence[str] = SIGNED_COLUMNS) -> DataFrame:
@@ -53,7 +53,7 @@ def quick_profile(lines: DataFrame, signed: Sequence[str] = SIGNED_COLUMNS) -> D
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Each line that occurs more than once, with the revenue that its extra copies add."""
     surplus = F.when(is_sale(), (F.col("copy_count") - 1) * amount()).otherwise(0)
-    return _with_copy_count(lines).where(F.col("copy_count") > 1).withColumn("surplus_revenue", surplus)
+    return _repeats(lines).withColumn("surplus_revenue", surplus)
 
 
 def policy_comparison(lines: DataFrame) -> DataFrame:
@@ -182,6 +182,13 @@ def conflicting_invoices(lines: DataFrame) -> DataFrame:
     )
 
 
+def _repeats(lines: DataFrame) -> DataFrame:
+    """The rows that occur more than once. Hashes are counted first, and whole rows compared only where one repeats."""
+    hashed = lines.withColumn("_hash", F.xxhash64(*lines.columns))
+    repeated = materialise(hashed.groupBy("_hash").count().where(F.col("count") > 1).drop("count"))
+    return _with_copy_count(screened(hashed, repeated, "_hash")[0].select(lines.columns)).where("copy_count > 1")
+
+
 def _with_copy_count(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*lines.columns).agg(F.count("*").alias("copy_count"))
 
