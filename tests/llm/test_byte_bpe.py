@@ -46,7 +46,8 @@ def test_any_text_is_encoded_as_tiktoken_does(vocabulary, expected_ids, text):
 def test_equal_ranks_merge_from_the_left_and_a_whole_token_needs_no_merges():
     small = byte_bpe.Vocabulary(SINGLE_BYTES | {b"aa": 300, b"xyz": 301})
     assert small.encode(pa.array(["aaa", "xyz", "xyzx"])).to_pylist() == [[300, 97], [301], [120, 121, 122, 120]]
-    assert small.decode(pa.array([[301], None, [], [299], [None], [-1], [999]])).to_pylist() == [b"xyz", None, b""] + [None] * 4
+    id_lists = pa.array([[301], None, [], [299], [None], [-1], [999]])
+    assert small.decode(id_lists).to_pylist() == [b"xyz", None, b""] + [None] * 4
     with pytest.raises(ValueError, match="every single byte"):
         byte_bpe.Vocabulary({b"a": 0})
 

@@ -24,8 +24,9 @@ def write_inputs(spark, folder, rows) -> str:
 def stages(spark, tmp_path_factory):
     texts = [(number, text_of(number, 120)) for number in range(20)] + [(20, None), (21, ""), (22, "1234")]
     texts += [(number, f"{text_of(number, 120)}\n{SHARED_LINE}") for number in (30, 31, 32)]
-    texts += [(41, ORIGINAL), (40, f"{ORIGINAL} ba"), (None, f"{ORIGINAL} ke"), (42, text_of(42, 99)), (42, text_of(42, 99))]
-    texts += [(50, f"{text_of(50, 120)} {ITEM}"), (50, text_of(51, 120)), (None, f"{ITEM} ba"), (None, text_of(52, 120))]
+    texts += [(41, ORIGINAL), (40, f"{ORIGINAL} ba"), (None, f"{ORIGINAL} ke"), *[(42, text_of(42, 99))] * 2]
+    texts += [(50, f"{text_of(50, 120)} {ITEM}"), (50, text_of(51, 120))]
+    texts += [(None, f"{ITEM} ba"), (None, text_of(52, 120))]
     rows = [(doc_id, text, "xx", None, None) for doc_id, text in texts] + [(60, text_of(60, 200_000), None, "web", 1)]
     folder = write_inputs(spark, tmp_path_factory.mktemp("corpus"), rows)
     corpus_pipeline.run(spark, folder, f"{folder}/out")

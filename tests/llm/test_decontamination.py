@@ -66,9 +66,10 @@ def test_either_table_may_be_empty(spark):
 
 def test_the_report_on_the_sample_corpus(spark, sample_shop):
     rows = rows_of(queries.read_table(spark, sample_shop, "documents"), "doc_id", "text")
+    items = rows_of(queries.read_table(spark, sample_shop, "benchmark"))
     expected = {
         (*counts, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), contaminated)
-        for *counts, ids, contaminated in brute_force(rows, rows_of(queries.read_table(spark, sample_shop, "benchmark")))
+        for *counts, ids, contaminated in brute_force(rows, items)
     }
     assert set(rows_of(queries.contamination(spark, sample_shop))) == expected
     assert any(row[-1] for row in expected)

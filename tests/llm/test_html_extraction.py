@@ -14,6 +14,8 @@ from tillroll.llm.html_extraction import extract_main_text
 from tillroll.llm.page_furniture import Page
 from tillroll.llm.wrapper_induction import Slot, Wrapper, simple_tree_matching
 
+SOUP = "<div> </div> <p> </p> <h1> <li> <td> <a/href> </a> <svg> </svg> <nav> <article> <main> <i/hidden> <br> < & x y"
+
 
 def extracted(*sources: str) -> list[str]:
     pages = [Page.read(source) for source in sources]
@@ -34,7 +36,8 @@ def nameless_page(number: int) -> str:
     notice = "<div class=n>We are closed on Sundays.</div>" * (number % 2)
     return (
         f"<div class=a>{text_of(-1, 300)}</div>{notice}<div class=b><div class=c>{marked_up(article(number))}"
-        f"<p>Thanks for reading.</p><div class=d>Tell a friend</div></div><div class=e>{text_of(7777 + number, 9)}</div></div>"
+        f"<p>Thanks for reading.</p><div class=d>Tell a friend</div></div>"
+        f"<div class=e>{text_of(7777 + number, 9)}</div></div>"
     )
 
 
@@ -62,9 +65,11 @@ def test_table_layouts_without_a_headline_are_found():
 
 def test_declared_furniture_goes_even_where_it_varies_and_is_longer():
     page = f"""<html><head><title>T</title><style>p{{}}</style></head><body class="has-sidebar"><form>
-        <header><h1>Site</h1></header><div id="cookieBar">Cookies!</div><div><a href=/>Home</a> <a href=/a>About</a></div>
+        <header><h1>Site</h1></header><div id="cookieBar">Cookies!</div>
+        <div><a href=/>Home</a> <a href=/a>About</a></div>
         <main><article><header><h1>Title</h1></header><p>{text_of(1, 60)}<div class="ad-slot">Buy</div>
-        <ul><li><a href=/x>One</a><li>Two</ul><table><tr><td>Cell</table><p hidden>Unseen</p><footer>Tags</footer></article>
+        <ul><li><a href=/x>One</a><li>Two</ul><table><tr><td>Cell</table>
+        <p hidden>Unseen</p><footer>Tags</footer></article>
         <section id="comments"><article><p>{text_of(2, 40)}</article></section></main><aside>More</aside></form>"""
     assert extracted(page) == [f"Title\n{text_of(1, 60)}\nOne\nTwo\nCell"]
 
@@ -94,9 +99,7 @@ def test_copies_and_shared_paragraphs_are_not_taken_for_template():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(
-    "<div> </div> <p> </p> <h1> <li> <td> <a/href> </a> <svg> </svg> <nav> <article> <main> <i/hidden> <br> < & x y".split()
-)).map("".join), min_size=1, max_size=7))
+@given(st.lists(st.lists(st.sampled_from(SOUP.split())).map("".join), min_size=1, max_size=7))
 def test_any_tag_soup_gives_trimmed_blocks(sources):
     assert all(block == block.strip() != "" for text in extracted(*sources) if text for block in text.split("\n"))
 

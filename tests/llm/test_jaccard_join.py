@@ -85,7 +85,8 @@ def test_groups_near_the_threshold_equal_brute_force_across_many_blocks_and_tile
 
 def test_odd_rows_and_exact_ties(spark):
     long_text, words = text_of(1, 200_000), [f"w{number}" for number in range(14)]
-    rows = [*enumerate(ODD_TEXTS * 2), (20, long_text), (21, long_text + " more"), (22, "A b"), (23, "a\nB"), (24, "b a")]
+    rows = [*enumerate(ODD_TEXTS * 2), (20, long_text), (21, long_text + " more")]
+    rows += [(22, "A b"), (23, "a\nB"), (24, "b a")]
     # Eight of ten shingles are exactly the threshold, and six of eight are below it.
     rows += [(30, " ".join(words)), (31, " ".join(words[:12])), (32, " ".join(words[:10]))]
     rows += [(None, "a b"), (None, "alone"), (40, "twice"), (40, "twice"), (40, "other text")]

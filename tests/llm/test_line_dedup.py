@@ -52,10 +52,10 @@ def test_a_cuckoo_filter_holds_and_forgets_keys_and_reports_overflow():
 
 
 def test_odd_rows_and_the_bounds_of_the_rule(spark):
-    rows = [*enumerate(ODD_TEXTS), (10, f"{LINE}\nown\n{LINE}"), (11, f" \t{LINE.upper()}\r\n"), (12, f"{LINE}\n{LINE}")]
+    rows = [(10, f"{LINE}\nown\n{LINE}"), (11, f" \t{LINE.upper()}\r\n"), (12, f"{LINE}\n{LINE}")]
     rows += [(number, "é" * 19 + "\n" + "é" * 20) for number in (20, 21, 22)]
     rows += [(30, "in two documents, of which one repeats")] * 2 + [(31, "in two documents, of which one repeats")]
-    rows += [(None, LINE), (9, "\n".join([text_of(1, 300_000), *[LINE] * 20_000]))]
+    rows += [*enumerate(ODD_TEXTS), (None, LINE), (9, "\n".join([text_of(1, 300_000), *[LINE] * 20_000]))]
     index = LineIndex.build(documents(spark, rows))
     found = applied(spark, index, rows)
     assert found == brute_force(rows)
@@ -64,7 +64,8 @@ def test_odd_rows_and_the_bounds_of_the_rule(spark):
 
 
 def test_insertions_and_deletions_equal_a_fresh_index(spark, tmp_path):
-    first, second, rewritten = random_rows(range(40), 60), random_rows(range(40, 400), 700), random_rows(range(5, 15), 60)
+    first, second = random_rows(range(40), 60), random_rows(range(40, 400), 700)
+    rewritten = random_rows(range(5, 15), 60)
     empty = LineIndex.build(documents(spark, []))
     assert applied(spark, empty, []) == Counter()
     small = empty.insert(documents(spark, first))

@@ -60,7 +60,8 @@ def test_each_rule_catches_its_own_junk_and_bounds_pass(spark):
 
 def test_thresholds_and_stop_words_can_be_replaced(spark):
     options = {"rules": [Rule("not_dutch", "n_stop_words", at_least=1, at_most=2)], "stop_words": ["het"]}
-    assert failed_rules(spark, ["Het huis", "the house", "het het het"], **options) == [[], ["not_dutch"], ["not_dutch"]]
+    texts = ["Het huis", "the house", "het het het"]
+    assert failed_rules(spark, texts, **options) == [[], ["not_dutch"], ["not_dutch"]]
     assert failed_rules(spark, [None], rules=[]) == [[]]
 
 

@@ -38,7 +38,7 @@ def test_framing_goes_by_length_and_offsets_lead_to_members():
     ("damaged", "message"),
     [
         (tampered(b"second", b"secund"), "block-digest does not match"),
-        (gzip_member({"WARC-Payload-Digest": labelled_digest(b"other")}, b"second", 6), "payload-digest does not match"),
+        (gzip_member({"WARC-Payload-Digest": labelled_digest(b"other")}, b"second", 6), "payload-digest does not"),
         (tampered(b"Length: 6", b"Length: 5"), "Content-Length"),
         (tampered(b"Length: 6", b"Length: 999999999999"), "Content-Length"),
         (tampered(b"Length: 6", b"Length: six"), "Content-Length"),

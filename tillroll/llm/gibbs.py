@@ -38,7 +38,8 @@ class Prior:
     parent_strength: float = 100.0
 
     def __post_init__(self):
-        if not (0 < self.discount < 1 and 0 < self.parent_discount < 1 and min(self.strength, self.parent_strength) > 0):
+        discounts_fit = 0 < self.discount < 1 and 0 < self.parent_discount < 1
+        if not discounts_fit or min(self.strength, self.parent_strength) <= 0:
             raise ValueError("discounts must lie between 0 and 1, and strengths above 0")
 
 

@@ -68,7 +68,8 @@ class LineIndex:
         lost = unused_name(docs, "lost_keys")
         losses = confirmed.where(F.col("doc_id") != F.col("keeper")).groupBy("doc_id")
         marked = docs.join(losses.agg(F.collect_set("key").alias(lost)), "doc_id", "left")
-        return with_results(marked, _without_lines, "text string, n_lines long, n_dropped long", "text", lost).drop(lost)
+        cleaned = with_results(marked, _without_lines, "text string, n_lines long, n_dropped long", "text", lost)
+        return cleaned.drop(lost)
 
     def save(self, path: str) -> None:
         """Write the index to a new folder. Loading it again also folds a long run of updates into plain tables."""
@@ -104,8 +105,8 @@ class LineIndex:
         recounted = materialise(_counted(look_up(references, touched, "key", "left_semi")))
         counts = look_up(self.counts, touched, "key", "left_anti").unionByName(recounted)
 
-        before = look_up(self._repeated(self.counts), touched, "key", "left_semi").select("key", F.lit(-1).alias("step"))
-        steps = before.union(self._repeated(recounted).select("key", F.lit(1)))
+        before = look_up(self._repeated(self.counts), touched, "key", "left_semi")
+        steps = before.select("key", F.lit(-1).alias("step")).union(self._repeated(recounted).select("key", F.lit(1)))
         changes = steps.groupBy("key").agg(F.sum("step").alias("step")).where(F.col("step") != 0)
         filters = self.filters.changed(changes.select("key", (F.col("step") > 0).alias("insert")))
         filters = filters or ShardedFilter.build(self._repeated(counts))

@@ -129,7 +129,7 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(ascending: Column) -> Column:
-        gains = F.transform(ascending, lambda start, at: F.least(F.get(ascending, at + 1) - start, F.lit(REPEAT_WINDOW)))
+        gains = F.transform(ascending, lambda here, at: F.least(F.get(ascending, at + 1) - here, F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))

@@ -52,7 +52,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every license found in a document with its coverage and span; a document without any has one row of nulls."""
+    """List each license in each document with its coverage and span; a document without any has one empty row."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))
     return scanned.select("doc_id", F.size("matches").cast("long").alias("n_matches"), F.inline_outer("matches"))
 

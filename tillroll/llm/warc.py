@@ -27,6 +27,7 @@ from tillroll.sources.scratch import materialise
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 4 * 2**20
 
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _RECORD = pa.schema(
     {
         "path": pa.string(),
@@ -122,7 +123,7 @@ def _record_of(row: dict, date: str) -> tuple[dict[str, str | None], bytes]:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr((date, row['content'], *parts))).urn}>"
 
     payload, page_id, original = row["payload"], row["page_id"], row["original"]
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     headers = {
         "WARC-Type": "response" if original is None else "revisit",
         "WARC-Record-ID": record_id(page_id) if page_id is not None else record_id(None, row["url"]),
@@ -134,8 +135,8 @@ def _record_of(row: dict, date: str) -> tuple[dict[str, str | None], bytes]:
     }
     if original is None:
         return headers, http_head + payload
-    link = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(original), "Refers-To-Page-ID": quote(original)}
-    return headers | link, http_head
+    link = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(original)}
+    return headers | link | {"Refers-To-Page-ID": quote(original)}, http_head
 
 
 def _open(uri: str) -> tuple[FileSystem, str]:

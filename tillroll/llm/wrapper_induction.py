@@ -169,7 +169,7 @@ class Wrapper:
             has_peers = not titled and _is_record(leader) and any(_is_peer(leader, child) for child in weights)
             if leader.tag not in LAYOUT_TAGS or has_peers or not (is_declared or weights[leader] >= needed):
                 start = node.children.index(titled[0]) if titled else 0
-                return [child for child in node.children[:start] if child.tag not in LAYOUT_TAGS] + node.children[start:]
+                return [child for at, child in enumerate(node.children) if at >= start or child.tag not in LAYOUT_TAGS]
             node = leader
         return node.children
 
