@@ -59,7 +59,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     identified = docs.select(_identity().alias("doc_id"), "text")
     overlap = benchmark_overlap(identified, read_table(spark, sf_dir, "benchmark"))
     contaminated = overlap.where("contaminated").select(F.col("doc_id").alias("identity"))
-    return _unwrapped(_wrapped(docs).withColumn("identity", _identity()).join(contaminated, "identity", "left_anti"), docs)
+    clean = _wrapped(docs).withColumn("identity", _identity()).join(contaminated, "identity", "left_anti")
+    return _unwrapped(clean, docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
