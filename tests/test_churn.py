@@ -200,8 +200,9 @@ def test_models_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
     def fitted(cores: int) -> list[tuple]:
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         rows = spark.range(26_000, numPartitions=cores).selectExpr(
-            "id AS customer_id", "pmod(hash(id), 997) AS a", "pmod(hash(-id), 89) AS b", "int(a + id % 500 > 700) AS churned"
+            "id AS customer_id", "pmod(hash(id), 997) AS a", "pmod(hash(-id), 89) AS b"
         )
+        rows = rows.withColumn("churned", F.expr("int(a + customer_id % 500 > 700)"))
         clustered = learning.with_cluster(rows, ["a", "b"])
         return rows_of(churn_models.with_score(clustered, churn_models.fit_forest(rows, ["a", "b"])))
 

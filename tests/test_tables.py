@@ -145,7 +145,7 @@ def test_bookkeeping_stays_flat_over_many_batches(spark, output):
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_reading_a_merged_table_does_not_shuffle_untouched_rows(spark, output, cluster_like, monkeypatch, broadcast_rows):
+def test_a_merge_does_not_shuffle_untouched_rows(spark, output, cluster_like, monkeypatch, broadcast_rows):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", broadcast_rows)
     table = output.table("t", key=["name"])
     table.replace(spark.range(20_000).selectExpr("nullif(id, 0) AS name", "0 AS value"))

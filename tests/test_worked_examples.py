@@ -22,7 +22,8 @@ def monthly(quantities: list[int]) -> list[dict]:
 
 
 def test_the_report_breaks_ties_among_products_as_text_and_among_customers_as_numbers(run):
-    report = run("business_report", [line(1, code=str(n), customer=n, at="2024-01-14", country=None) for n in range(1, 22)])
+    lines = [line(1, code=str(number), customer=number, at="2024-01-14", country=None) for number in range(1, 22)]
+    report = run("business_report", lines)
     labels = set(rows_of(report, "question", "label"))
     everyone = {(question, str(number)) for question in ("product", "customer") for number in range(1, 22)}
     assert everyone - labels == {("product", "9"), ("customer", "21")}
@@ -115,5 +116,6 @@ def test_migration_includes_its_first_day_and_not_its_last(run):
 
 def test_a_perfect_forecast_beats_a_nearly_perfect_one(spark):
     history = ([1e7] * 11 + [1e7 + 0.01]) * 3
-    series = spark.createDataFrame([(1, history, 0, 36)], "id int, history array<double>, first_month int, month_count int")
+    schema = "id int, history array<double>, first_month int, month_count int"
+    series = spark.createDataFrame([(1, history, 0, 36)], schema)
     assert set(rows_of(forecasting.holdout_comparison(series).where("is_best"), "method")) == {("seasonal_naive",)}

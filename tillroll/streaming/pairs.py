@@ -25,7 +25,8 @@ def stream_pair_counts(
     batches.
     """
     counts = PairCounts(Output(spark, output_dir))
-    run_flows(spark, Flow(_running_counts(stream_feed_sales(spark, data_dir)), counts.log, counts.add), interval=interval)
+    running = _running_counts(stream_feed_sales(spark, data_dir))
+    run_flows(spark, Flow(running, counts.log, counts.add), interval=interval)
     return counts.frequent_pairs()
 
 
@@ -66,7 +67,8 @@ class PairCounts:
         if self.pairs.exists():
             codes = tracked.select("stock_code")
             earlier = self.pairs.read().join(codes.toDF("code_a"), "code_a").join(codes.toDF("code_b"), "code_b")
-            counts = counts.unionByName(earlier).groupBy("code_a", "code_b").agg(F.sum("pair_count").alias("pair_count"))
+            both = counts.unionByName(earlier).groupBy("code_a", "code_b")
+            counts = both.agg(F.sum("pair_count").alias("pair_count"))
         self.pairs.replace(counts, label)
 
     def frequent_pairs(self) -> DataFrame:

@@ -38,7 +38,9 @@ def first_sightings(lines: DataFrame, by: Sequence[str], counted: Sequence[str])
     return first_seen(sighted.dropna(subset="sighted_value"), *by, "sighted", "sighted_value")
 
 
-def sightings_with_history(lines: DataFrame, history: DataFrame, by: Sequence[str], counted: Sequence[str]) -> DataFrame:
+def sightings_with_history(
+    lines: DataFrame, history: DataFrame, by: Sequence[str], counted: Sequence[str]
+) -> DataFrame:
     """``first_sightings`` over a stream of ``history`` as well, whose lines have no id and are all new."""
     sightings = first_sightings(lines.unionByName(history, allowMissingColumns=True), by, counted)
     return sightings.unionByName(history.withColumn("sighted", F.lit(_LINE)), allowMissingColumns=True)
