@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import factorise, pack, pack_small, run_offsets, unpack, unpack_small
@@ -21,6 +21,9 @@ from tillroll.llm.seating import draw_tables
 from tillroll.llm.tasks import Store
 from tillroll.llm.token_blocks import Grid, map_rows, numbers, pack_pairs, unpack_pairs
 
+# A sweep moves about a tenth of the pair counts. With the usual number of tasks it would write many tiny files.
+SWEEP_TASK_SHARE = 0.125
+
 # What a message is about: tables by context, tables by word, a cell's own seating, or a shard's own state.
 _CONTEXT, _WORD, _SEATING, _STATE = range(4)
 _NO_SENDER = -1
@@ -68,15 +71,15 @@ class Sampler:
 
     def samples(self, pairs: DataFrame, sweeps: int, store: Store) -> Iterator[Sample]:
         """The seating after each sweep over the counted ``pairs``."""
-        singles = self.grid.by_part(map_rows(pairs, self._report_singles, _MESSAGE))
+        singles = self.by_part(map_rows(pairs, self._report_singles, _MESSAGE))
         singles = store(singles.applyInArrow(_added_up, _MESSAGE))
         shared_dishes = store(map_rows(pairs, _shared_dishes, pairs.schema.toDDL()))
         weights, totals = singles.limit(0), {"tables": self.n_words, "weight": 1.0}
 
         for sweep in range(sweeps):
-            cells = self.grid.by_part(shared_dishes).cogroup(self.grid.by_part(weights))
+            cells = self.by_part(shared_dishes).cogroup(self.by_part(weights))
             reports = store(cells.applyInArrow(self._dish_step(sweep, totals["weight"]), _MESSAGE))
-            shards = self.grid.by_part(reports.where(F.col("topic") != _SEATING).union(singles))
+            shards = self.by_part(reports.where(F.col("topic") != _SEATING).union(singles))
             schema = ", ".join([_MESSAGE, *(f"{name} {kind}" for name, kind in _TOTALS.items())])
             replies = store(shards.applyInArrow(self._parent_step(sweep, totals["tables"]), schema))
 
@@ -85,6 +88,10 @@ class Sampler:
             dishes, words = reports.where(F.col("topic") == _SEATING), replies.where(F.col("topic") == _STATE)
             yield Sample(dishes["part", "values"], words["part", "values"], totals["customers"], totals["tables"])
 
+    def by_part(self, rows: DataFrame) -> GroupedData:
+        """Group the rows of a sweep by shard or cell."""
+        return self.grid.by_part(rows, SWEEP_TASK_SHARE)
+
     def _dish_step(self, sweep: int, total_weight: float):
         def reseat(dishes: pa.Table, weights: pa.Table) -> pa.Table:
             cell, customers = dishes["part"][0].as_py(), numbers(dishes["counts"])

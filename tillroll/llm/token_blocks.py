@@ -5,6 +5,7 @@ small. Word pairs lie on a grid of ``side`` by ``side`` cells, which spreads eve
 pairs. A block sends each distinct word or pair once, however often it holds it.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -94,9 +95,10 @@ class Grid:
         """The number of shards, and of cells."""
         return self.side**2
 
-    def by_part(self, rows: DataFrame) -> GroupedData:
-        """Group by shard or cell, with the same number of them in every task."""
-        return rows.repartitionById(min(self.parts, shuffle_partitions(rows.sparkSession)), "part").groupBy("part")
+    def by_part(self, rows: DataFrame, share: float = 1) -> GroupedData:
+        """Group by shard or cell, with as many in every task. A light step takes a ``share`` of the usual tasks."""
+        tasks = min(self.parts, math.ceil(share * shuffle_partitions(rows.sparkSession)))
+        return rows.repartitionById(tasks, "part").groupBy("part")
 
     def count_words(self, blocks: DataFrame) -> DataFrame:
         """The vocabulary: per shard the ``hashes`` and ``counts`` of its words by rank, and ``n_words``."""
