@@ -58,20 +58,26 @@ class LanguageIdentifier:
         ``doc_id`` and ``text``; equal texts are used once. Texts that would fill over a twentieth of a
         dictionary come last. All dictionaries together may take ``MAX_MODEL_BYTES``.
         """
-        labelled, max_languages = labelled.where(F.isnotnull("lang")), MAX_MODEL_BYTES // dictionary_bytes
-        languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1)
+        usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+        max_languages = MAX_MODEL_BYTES // dictionary_bytes
+        languages = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1)
         if len(languages) > max_languages:
             raise ValueError(f"over {max_languages} languages need a smaller dictionary_bytes")
+        if not languages:
+            return cls({})
 
-        usable = labelled.where(F.col("text").rlike(r"\p{L}"))
-        ticket = F.struct(F.octet_length("text") > dictionary_bytes // 20, F.xxhash64("doc_id", "text"))
-        place = F.row_number().over(Window.partitionBy("lang").orderBy(ticket))
-        sample = usable.select("lang", "text", place.alias("place")).where(F.col("place") <= docs_per_language)
+        # Only about twice the sample is shuffled, however many rows a language has.
+        rows_of = F.create_map(*[F.lit(value) for row in languages for value in row])
+        draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
+        drawn = usable.where(draw * rows_of[F.col("lang")] <= 2 * docs_per_language + 30)
+        is_long = F.octet_length("text") > dictionary_bytes // 20
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(is_long, draw))
+        sample = drawn.select("lang", "text", place.alias("place")).where(F.col("place") <= docs_per_language)
 
         texts = F.sort_array(F.collect_list(F.struct("place", F.substring("text", 1, dictionary_bytes).alias("text"))))
         content = F.substring(F.array_join(F.array_distinct(texts["text"]), "\n").cast("binary"), 1, dictionary_bytes)
         contents = dict(sample.groupBy("lang").agg(content).collect())
-        return cls({row.lang: _normalised(contents[row.lang]).encode() for row in languages if row.lang in contents})
+        return cls({row.lang: _normalised(contents[row.lang]).encode() for row in languages})
 
     def predict(self, docs: DataFrame, min_margin: float = 0.01) -> DataFrame:
         """Add ``lang_pred``, ``score``, ``margin`` and ``rejected``, from each whole ``text`` alone.
