@@ -60,7 +60,7 @@ def test_odd_rows_and_the_bounds_of_the_rule(spark):
     found = applied(spark, index, rows)
     assert found == brute_force(rows)
     assert {(10, "own", 3, 2), (11, "", 2, 1), (12, f"{LINE}\n{LINE}", 2, 0), (20, "é" * 19, 2, 1)} <= set(found)
-    assert by_id(index.apply(documents(spark, rows[:2])))[0].lost_keys == "extra"
+    assert by_id(index.apply(documents(spark, rows[:2])))[10].lost_keys == "extra"
 
 
 def test_insertions_and_deletions_equal_a_fresh_index(spark, tmp_path):
