@@ -1,5 +1,7 @@
 """Joining rows, among which one key may be very common, with a table keyed by it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
@@ -73,8 +75,13 @@ def hot_keys(counts: DataFrame) -> DataFrame:
     return counts.toDF(_HOT_KEY, "rows").select(_HOT_KEY, salts.cast("int").alias(_SALTS)).where(F.col(_SALTS) > 1)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
-    """A shuffled join that deals the rows of ``hot_keys`` out over many tasks, each with a copy of their matches."""
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, hot: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+) -> DataFrame:
+    """A shuffled join that deals the rows of ``hot_keys`` out over many tasks, each with a copy of their matches.
+
+    Matches must also agree in the columns ``also_on``.
+    """
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         return side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col(_HOT_KEY)), "left").fillna({_SALTS: 1})
@@ -83,7 +90,7 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame, how
     dealt = with_salt_count(rows).select(*rows.columns, (F.spark_partition_id() % F.col(_SALTS)).alias(_SALT))
     every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
     copied = with_salt_count(table).select(*table.columns, every_salt.alias(_SALT))
-    return dealt.join(copied, [key, _SALT], how).drop(_SALT)
+    return dealt.join(copied, [key, *also_on, _SALT], how).drop(_SALT)
 
 
 def _value_bytes(column: StructField) -> Column:
