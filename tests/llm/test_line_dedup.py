@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, documents, text_of
 from tests.support.compare import rows_of
@@ -89,6 +91,15 @@ def test_filters_too_large_to_broadcast_give_the_same(spark, cluster_like, monke
     assert applied(spark, LineIndex.build(documents(spark, rows)), rows) == brute_force(rows)
 
 
+@pytest.mark.parametrize("common_id", [None, 7])
+def test_an_id_that_half_of_all_rows_have_is_spread_over_the_tasks(spark, cluster_like, common_id):
+    rows = [(number if number % 2 else common_id, text) for number, text in random_rows(range(2000), 3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(20)
+    cleaned = LineIndex.build(docs).apply(docs).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in cleaned) == brute_force(rows)
+    assert max(Counter(row.task for row in cleaned).values()) < len(rows) / 4
+
+
 def test_the_report_on_the_sample_corpus(spark, sample_shop):
     expected = brute_force(rows_of(queries.read_table(spark, sample_shop, "documents"), "doc_id", "text"))
     digests = {(doc_id, *counts, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text, *counts in expected}

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.cuckoo import ShardedFilter
-from tillroll.llm.tasks import map_slices, type_of, unused_name, with_results
+from tillroll.llm.tasks import map_slices, unwrapped, with_results, wrapped
 from tillroll.operators.lookups import hot_keys, look_up, salted_join
 from tillroll.sources.files import Location
 from tillroll.sources.scratch import materialise
@@ -61,15 +61,19 @@ class LineIndex:
 
         A null or empty text is one empty line, and comes back empty. A text that loses all its lines
         stays as an empty one. Columns with the names of the results are replaced and all others kept.
+        An id that very many rows have, null included, is spread over many tasks.
         """
-        repeated = self._repeated(self.counts)
-        suspects = self.filters.passing(_references(docs, self.min_length))
+        docs = docs.drop("n_lines", "n_dropped")
+        rows, repeated = wrapped(docs).withColumn("text_hash", F.xxhash64("text")), self._repeated(self.counts)
+        suspects = self.filters.passing(_references(rows, self.min_length, "text_hash"))
         confirmed = salted_join(suspects, repeated.drop("n_docs"), "key", hot_keys(repeated.select("key", "n_docs")))
-        lost = unused_name(docs, "lost_keys")
-        losses = confirmed.where(F.col("doc_id") != F.col("keeper")).groupBy("doc_id")
-        marked = docs.join(losses.agg(F.collect_set("key").alias(lost)), "doc_id", "left")
-        cleaned = with_results(marked, _without_lines, "text string, n_lines long, n_dropped long", "text", lost)
-        return cleaned.drop(lost)
+        # Losses are gathered per text, so that no set outgrows the lines of one row.
+        losses = confirmed.where(F.col("doc_id") != F.col("keeper")).groupBy("doc_id", "text_hash")
+        losses = losses.agg(F.collect_set("key").alias("lost"))
+        common_ids = materialise(hot_keys(rows.groupBy("doc_id").count()))
+        marked = salted_join(rows, losses, "doc_id", common_ids, "left", also_on=["text_hash"])
+        cleaned = with_results(marked, _without_lines, "text string, n_lines long, n_dropped long", "text", "lost")
+        return cleaned.select(*unwrapped(docs), "n_lines", "n_dropped")
 
     def save(self, path: str) -> None:
         """Write the index to a new folder. Loading it again also folds a long run of updates into plain tables."""
@@ -117,18 +121,20 @@ def _counted(references: DataFrame) -> DataFrame:
     return references.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
 
 
-def _references(docs: DataFrame, min_length: int) -> DataFrame:
+def _references(docs: DataFrame, min_length: int, *carried: str) -> DataFrame:
+    """The ``key`` of each row's distinct long lines, with its ``doc_id`` and the ``carried`` columns."""
+
     def keys_in(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         keys, holders = [], []
         for row, lines in enumerate(_lines(rows["text"])):
             own = {_key(line) for line in lines if len(line.strip().decode(errors="replace")) >= min_length}
             keys += own
             holders += [row] * len(own)
-        ids = rows["doc_id"].take(pa.array(holders, pa.int64()))
-        yield pa.record_batch({"key": pa.array(keys, pa.binary()), "doc_id": ids})
+        owners = rows.drop_columns("text").take(pa.array(holders, pa.int64()))
+        yield owners.add_column(0, "key", pa.array(keys, pa.binary()))
 
-    identified = docs.select("doc_id", "text").where(F.isnotnull("doc_id"))
-    return map_slices(identified, keys_in, f"key binary, doc_id {type_of(docs, 'doc_id')}")
+    identified = docs.select("doc_id", *carried, "text").where(F.isnotnull("doc_id"))
+    return map_slices(identified, keys_in, f"key binary, {identified.drop('text').schema.toNullable().toDDL()}")
 
 
 def _without_lines(texts: pa.Array, lost_keys: pa.Array) -> pa.Array:

@@ -77,6 +77,18 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def wrapped(docs: DataFrame) -> DataFrame:
+    """Put all columns but the text into the struct ``rest``, out of the way of working columns and results."""
+    others = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns if name != "text"]
+    return docs.select("doc_id", "text", F.struct(*others).alias("rest"))
+
+
+def unwrapped(docs: DataFrame, **changes: Column) -> list[Column]:
+    """What to select from ``wrapped`` rows to get the columns of ``docs``, with ``changes`` to those that it has."""
+    changes["text"] = F.col("text")
+    return [changes.get(name, F.col("rest")[name]).alias(name) for name in docs.columns]
+
+
 def type_of(rows: DataFrame, column: str) -> str:
     """The column's type as it is written in a schema."""
     return StructType().add("name", rows.schema[column].dataType).toDDL().partition(" ")[2]
