@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 from collections import Counter
+from unittest import mock
 
 import pytest
 
@@ -89,3 +90,11 @@ def test_the_report_on_the_sample_pages(spark, small_shop):
     given = queries.read_table(spark, small_shop, "pages").selectExpr("page_id", "octet_length(html)", "sha1(html)")
     report = queries.archive_round_trip(spark, small_shop)
     assert rows_of(report, "page_id", "payload_bytes", "payload_digest") == rows_of(given)
+
+
+@pytest.mark.parametrize(("in_hadoop", "in_arrow"), [("s3a", "s3"), ("s3n", "s3"), ("s3", "s3"), ("hdfs", "hdfs")])
+def test_a_hadoop_path_is_opened_under_the_name_that_pyarrow_knows(in_hadoop, in_arrow):
+    # The store is made up for the test.
+    with mock.patch.object(warc, "FileSystem") as files:
+        warc._open(f"{in_hadoop}://store/my crawl/a.warc.gz")
+    files.from_uri.assert_called_once_with(f"{in_arrow}://store/my%20crawl/a.warc.gz")

@@ -4,6 +4,7 @@ Tasks stream whole files through PyArrow's file systems, so a folder can be loca
 an object store. One task writes or reads one archive, and holds only a batch of records at a time.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -140,8 +141,8 @@ def _record_of(row: dict, date: str) -> tuple[dict[str, str | None], bytes]:
 
 
 def _open(uri: str) -> tuple[FileSystem, str]:
-    """Hadoop writes its paths without escapes, and PyArrow wants them."""
-    return FileSystem.from_uri(quote(uri, safe="/:@") if ":/" in uri else uri)
+    """Hadoop writes its paths without escapes and has its own schemes for S3. PyArrow knows neither."""
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe="/:@") if ":/" in uri else uri)
 
 
 def _write_archive(uri: str, members: Iterator[bytes]) -> int:
