@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.lookups import look_up
 from tillroll.sources.scratch import materialise
 
 
@@ -11,26 +12,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step every node merges into the neighbour, or itself, with the lowest hash. A constant
     share of the nodes disappears each time, so even a long chain takes a logarithmic number of steps.
+    Neither the edges of a hub nor the nodes of a giant component are gathered in one task.
     """
     edges = edges.toDF("node", "neighbour")
     merges = []
     while True:
-        merge = _merge_step(edges, seed=len(merges))
+        merge = materialise(_merge_step(edges, seed=len(merges)))
         merges.append(merge)
-        edges = materialise(
-            edges.join(merge.toDF("node", "from"), "node")
-            .join(merge.toDF("neighbour", "to"), "neighbour")
-            .where(F.col("from") != F.col("to"))
-            .select(F.col("from").alias("node"), F.col("to").alias("neighbour"))
-            .distinct()
-        )
+        moved = look_up(edges, merge.toDF("node", "from"), "node")
+        moved = look_up(moved, merge.toDF("neighbour", "to"), "neighbour", keys_from=edges).select("from", "to")
+        edges = materialise(moved.where(F.col("from") != F.col("to")).toDF("node", "neighbour").distinct())
         if edges.isEmpty():
             break
 
     components = merges.pop()
     for earlier in reversed(merges):
-        followed = earlier.join(components.toDF("component", "merged_into"), "component", "left")
-        components = followed.select("node", F.coalesce("merged_into", "component").alias("component"))
+        followed = look_up(earlier, components.toDF("component", "merged_into"), "component", "left")
+        components = materialise(followed.select("node", F.coalesce("merged_into", "component").alias("component")))
     return components
 
 
