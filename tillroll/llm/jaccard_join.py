@@ -172,7 +172,7 @@ class _Linker:
         edges = self.store(links.union(links.select("root", "label")))
         if edges.isEmpty():
             return members
-        merged = self.store(connected_components(edges).toDF("label", "merged"))
+        merged = connected_components(edges).toDF("label", "merged")
         joined = salted_join(members, merged, "label", _hot(members, "label"), "left")
         return joined.withColumn("label", F.coalesce("merged", "label")).drop("merged")
 
