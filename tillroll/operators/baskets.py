@@ -53,15 +53,15 @@ def possibly_frequent(sales: DataFrame, min_count: int) -> DataFrame:
     (lines per basket / support) products pass, however much data there is. That also bounds the
     size of a basket of such items.
     """
-    products = sales.groupBy("stock_code").count().where(F.col("count") >= min_count).orderBy("count", "stock_code")
-    return materialise(products.select("stock_code", F.monotonically_increasing_id().alias("item")))
+    return _numbered(sales.groupBy("stock_code").count(), min_count)
 
 
 def mining_baskets(sales: DataFrame, min_support: Fraction, at_least: int = 1) -> MiningBaskets:
     """Prepare the baskets for finding what ``min_support`` of them, and ``at_least`` so many, share."""
-    total = sales.select("invoice").distinct().count()
+    counts = materialise(_line_and_basket_counts(sales))
+    total = counts.agg(total_if(F.col("of_baskets"), "count")).first()[0]
     min_count = min_basket_count(total, min_support, at_least)
-    products = possibly_frequent(sales, min_count)
+    products = _numbered(counts.where(~F.col("of_baskets")), min_count)
     baskets = look_up(sales, products, "stock_code").groupBy("invoice").agg(sorted_set("item").alias("items"))
     return MiningBaskets(baskets.select("items"), products, total, min_count)
 
@@ -97,6 +97,19 @@ def product_support(sales: DataFrame) -> DataFrame:
     return products.select("stock_code", "basket_count", support.alias("support"), "solo_count", "avg_basket_size")
 
 
+def _line_and_basket_counts(sales: DataFrame) -> DataFrame:
+    """From one scan: the ``count`` of each product's lines and, in the row marked ``of_baskets``, of all invoices."""
+    sets = sales.groupingSets([["stock_code"], ["invoice"]], "stock_code", "invoice")
+    groups = sets.agg(F.count("*").alias("lines"), (F.grouping("stock_code") == 1).alias("of_baskets"))
+    weight = F.when(F.col("of_baskets"), 1).otherwise(F.col("lines"))
+    return groups.groupBy("of_baskets", "stock_code").agg(F.sum(weight).alias("count"))
+
+
+def _numbered(line_counts: DataFrame, min_count: int) -> DataFrame:
+    products = line_counts.where(F.col("count") >= min_count).orderBy("count", "stock_code")
+    return materialise(products.select("stock_code", F.monotonically_increasing_id().alias("item")))
+
+
 def _huge_invoices(sales: DataFrame) -> DataFrame:
     """The invoices that are too long for one row, with the ``part_count`` that they need."""
     parts = sales.groupBy("invoice").agg(F.ceil(F.count("*") / MAX_LINES_PER_PART).alias("part_count"))
