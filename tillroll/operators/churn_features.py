@@ -42,6 +42,11 @@ def before(sales: DataFrame, cutoff: date) -> DataFrame:
     return sales.where(F.col("invoice_ts") < midnight(cutoff))
 
 
+def up_to_horizon(sales: DataFrame, cutoff: date, horizon_months: int = HORIZON_MONTHS) -> DataFrame:
+    """The only sales that features and labels at the cutoff rest on: known customers', until the horizon ends."""
+    return known(sales).where(F.col("invoice_ts") < _months_from(cutoff, horizon_months))
+
+
 def features_at(sales: DataFrame, cutoff: date) -> DataFrame:
     """The ``MODEL_FEATURES`` of every customer who had bought by the cutoff."""
     orders = buyer_orders(known(before(sales, cutoff)))

@@ -35,7 +35,7 @@ def churn_prediction(
     One row per held-out customer, which is everybody whose id is a multiple of five, gives both scores
     beside both AUCs and the better model.
     """
-    days = materialise(order_days(cleaning.known(read_sales(spark, data_dir))))
+    days = materialise(order_days(churn_features.up_to_horizon(read_sales(spark, data_dir), cutoff)))
     return write_model_comparison(days, Output(spark, output_dir), cutoff)
 
 
@@ -144,7 +144,7 @@ def churn_backtest(
     The first cutoff is only trained on.
     """
     churn_features.check_spacing(cutoffs)
-    days = materialise(order_days(cleaning.known(read_sales(spark, data_dir))))
+    days = materialise(order_days(churn_features.up_to_horizon(read_sales(spark, data_dir), max(cutoffs))))
     frames = run_together(spark, [partial(materialise, labelled_features(days, cutoff)) for cutoff in cutoffs])
 
     def predict(cutoff: date, earlier: DataFrame, current: DataFrame) -> DataFrame:
