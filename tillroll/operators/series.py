@@ -14,6 +14,8 @@ from tillroll.functions.arithmetic import or_zero
 from tillroll.functions.dates import month_from_number, month_number
 from tillroll.sources.scratch import materialise
 
+MONTHS_PER_TASK = 2_000_000
+
 
 class MonthSpan(NamedTuple):
     """The month numbers of the first and the last sale. Without sales, ``last`` lies before ``first``."""
@@ -99,5 +101,8 @@ def product_months(sales: DataFrame) -> DataFrame:
 
 
 def _spread(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give every core some series. Going by their few bytes, Spark would leave all the work to one task."""
-    return totals.repartition(totals.sparkSession.sparkContext.defaultParallelism, *keys) if keys else totals
+    """Give every core some series, in tasks of bounded size. Going by their few bytes, Spark would use one task."""
+    if not keys:
+        return totals
+    cores = totals.sparkSession.sparkContext.defaultParallelism
+    return totals.repartition(max(cores, 1 + totals.count() // MONTHS_PER_TASK), *keys)
