@@ -16,7 +16,7 @@ from tillroll.sources.sales import read_sales, stream_feed_sales, stream_sales
 from tillroll.sources.scratch import materialise
 from tillroll.sources.tables import Output
 from tillroll.streaming.runner import Flow, run_flows
-from tillroll.streaming.sightings import first_seen, first_sightings, is_new, is_new_line, sightings_with_history
+from tillroll.streaming.sightings import first_sightings, is_new, is_new_line, sightings_with_history
 
 LIVE_FEATURES = ("recency_days", "frequency", "monetary")
 
@@ -56,7 +56,7 @@ def stream_reactivations(
     feed = known(stream_feed_sales(spark, data_dir))
     purchases = feed.select(*_PURCHASE).union(stream_sales(spark, data_dir).select(*_PURCHASE))
     dated = feed.select("line_id", "customer_id", date_of().alias("return_date"), "amount")
-    daily_revenue = first_seen(dated, "line_id").groupBy(*feed_days.key).agg(F.sum("amount").alias("revenue"))
+    daily_revenue = dated.dropDuplicates(["line_id"]).groupBy(*feed_days.key).agg(F.sum("amount").alias("revenue"))
     run_flows(spark, Flow(lifecycle.silences(purchases), comebacks), Flow(daily_revenue, feed_days), interval=interval)
 
     returns = comebacks.read().select("customer_id", F.inline("silences"))

@@ -14,7 +14,6 @@ from tillroll.sources.increments import accumulate
 from tillroll.sources.inputs import stream_input
 from tillroll.sources.tables import Output
 from tillroll.streaming.runner import Flow, run_flows
-from tillroll.streaming.sightings import first_seen
 
 
 def stream_export_files(
@@ -50,7 +49,7 @@ def stream_clean_split(
         parts = cleaning.split_by_use(lines).named()
         run_together(spark, [partial(tables[name].append, rows, label) for name, rows in parts])
 
-    first_deliveries = first_seen(stream_input(spark, data_dir, "line_feed"), "line_id")
+    first_deliveries = stream_input(spark, data_dir, "line_feed").dropDuplicates(["line_id"])
     run_flows(spark, Flow(first_deliveries, output.table("live/received"), split), interval=interval)
 
     route = F.when(F.col("reject_reason").isNotNull(), "rejected").otherwise(buyer_kind(F.col("is_known")))
@@ -73,5 +72,6 @@ def stream_invoice_revisions(
     """
     current = Output(spark, output_dir).table("current_invoices", key=["invoice"])
     summaries = revisions.summarised(stream_input(spark, data_dir, "invoice_revisions"))
-    run_flows(spark, Flow(revisions.current_state(first_seen(summaries, "revision_id")), current), interval=interval)
+    first_deliveries = summaries.dropDuplicates(["revision_id"])
+    run_flows(spark, Flow(revisions.current_state(first_deliveries), current), interval=interval)
     return current.read().withColumns(as_doubles("revenue"))

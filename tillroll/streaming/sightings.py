@@ -20,6 +20,7 @@ def first_seen(rows: DataFrame, *key: str) -> DataFrame:
 
     A stream's ``dropDuplicates`` ships every repeat to the one task that owns its key. Repeats within
     an Arrow batch are therefore dropped first, which leaves a hot key a few rows per input task.
+    An id that only redeliveries repeat is not worth that trip through Python.
     """
 
     def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
