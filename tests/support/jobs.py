@@ -80,16 +80,26 @@ def until_finished(job: Callable, *arguments, **options):
                 raise
 
 
-def shuffle_stages(result: DataFrame) -> list:
-    """Compute the result, and return the shuffle stages of the plan that ran."""
+def _executed(result: DataFrame, kind: str) -> list:
+    """Compute the result, and return the nodes of this kind in the plan that ran."""
     result.collect()
-    stages, waiting = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    nodes, waiting = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
     while waiting:
         node = waiting.pop()
-        stages += [node] * (node.nodeName() == "ShuffleQueryStage")
+        nodes += [node] * node.nodeName().startswith(kind)
         children = [node.children().apply(index) for index in range(node.children().size())]
         waiting += [node.plan()] if node.nodeName().endswith("QueryStage") else children
-    return stages
+    return nodes
+
+
+def shuffle_stages(result: DataFrame) -> list:
+    """Compute the result, and return the shuffle stages of the plan that ran."""
+    return _executed(result, "ShuffleQueryStage")
+
+
+def scanned_rows(result: DataFrame) -> int:
+    """The rows that computing the result reads from Parquet files."""
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in _executed(result, "Scan parquet"))
 
 
 def shuffled_rows(result: DataFrame) -> int:

@@ -7,11 +7,11 @@ from unittest import mock
 import pytest
 
 from tests.support.compare import rows_of
-from tests.support.jobs import shuffled_rows, stopping_before
+from tests.support.jobs import scanned_rows, shuffled_rows, stopping_before
 from tillroll.operators import lookups
 from tillroll.sources import increments, scratch
 from tillroll.sources.files import Location
-from tillroll.sources.increments import accumulate, append_parts, append_unseen
+from tillroll.sources.increments import accumulate, append_parts, append_unseen, near
 from tillroll.validation import ValidationError, require_equal
 
 
@@ -117,6 +117,23 @@ def test_a_key_is_new_in_its_first_load_only(output, frame):
     assert rows_of(append_parts(table, frame(("a", 3), ("b", 1)), ["name"], "3")) == [("a", 3, False), ("b", 1, True)]
 
 
+def test_a_small_load_reads_only_the_pages_near_its_keys(spark, output):
+    table = output.table("t", key=["id"])
+    accumulate(table, spark.range(400_000).selectExpr("id * 7919 % 400000 AS id", "1L AS value"), "1")
+    for load in (spark.range(5, 400_000, 300_000), spark.range(100_000, 101_000)):
+        found = near(table.read(), load, "id").groupBy().count()
+        assert scanned_rows(found) <= 50_000
+        assert rows_of(found) == [(load.count(),)]
+
+
+@pytest.mark.parametrize("listed_keys", [1, 64])
+def test_narrowing_to_a_load_keeps_its_null_key(frame, monkeypatch, listed_keys):
+    monkeypatch.setattr(increments, "MAX_LISTED_KEYS", listed_keys)
+    stored = frame(("a", 1), ("b", 2), (None, 3))
+    assert rows_of(near(stored, frame(("b", 0), (None, 0)), "name")) == [("b", 2), (None, 3)]
+    assert rows_of(near(stored, frame(), "name")) == []
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark, frame):
     folder = Path(scratch.shared_folder(spark).removeprefix("file:")).as_uri()
     files = scratch.materialise(frame(("a", 1))).inputFiles()

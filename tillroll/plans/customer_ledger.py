@@ -7,7 +7,8 @@ from tillroll.operators.customers import buyer_orders
 from tillroll.sources.increments import INITIAL_LOAD, accumulate, append_parts
 from tillroll.sources.tables import Output
 
-_ORDER_KEY = ("customer_id", "invoice")
+# Invoice numbers rise with time, so a load meets few of the orders that are stored by them.
+_ORDER_KEY = ("invoice", "customer_id")
 _NOT_ADDED_UP = {"first_ts": F.min, "last_ts": F.max, "in_history": F.max, "in_feed": F.max}
 
 

@@ -1,11 +1,14 @@
 """Folding a load into stored tables, writing only what it changes.
 
-Stored rows are narrowed by a semi-join with the load's keys. Spark broadcasts those keys when they
-are few, so the table is scanned but not shuffled. Each step is one publish under the load's label,
-and a job that stopped between two steps simply runs them all again.
+Rows are stored in the order of their key, and a load passes its keys down to the scan, so Parquet's
+statistics skip the files and pages that it does not touch. A load with many keys from all over the
+table still reads all of it. Each step is one publish under the load's label, and a job that stopped
+between two steps simply runs them all again.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +17,17 @@ from tillroll.sources.tables import Table, matching
 
 INITIAL_LOAD = "initial"
 MERGES_BEFORE_COMPACTION = 32
+MAX_LISTED_KEYS = 64
+
+
+def near(stored: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """The stored rows that can agree with ``rows`` in a text or number column: its few values, or else its range."""
+    column = F.col(name)
+    values = [value for (value,) in rows.select(name).distinct().take(MAX_LISTED_KEYS + 1)]
+    if len(values) <= MAX_LISTED_KEYS:
+        return stored.where(reduce(or_, map(column.eqNullSafe, values), F.lit(False)))
+    low, high, has_null = rows.agg(F.min(name), F.max(name), F.bool_or(column.isNull())).first()
+    return stored.where(column.between(low, high) | (column.isNull() & has_null))
 
 
 def append_unseen(
@@ -42,10 +56,13 @@ def append_parts(table: Table, parts: DataFrame, key: Sequence[str], load: str)
 
     Counting the flags counts each order once, even where its lines are spread over several loads.
     """
+    if load in table.loads():
+        return table.read_load(load)
     if not table.exists():
-        return table.append(parts.withColumn("is_new", F.lit(True)), load)
-    seen = matching(table.read().where("is_new"), parts, key).select(*key, F.lit(False).alias("is_new"))
-    return table.append(parts.join(seen, list(key), "left").fillna({"is_new": True}), load)
+        return table.append(parts.withColumn("is_new", F.lit(True)).orderBy(*key), load)
+    seen = matching(near(table.read(), parts, key[0]).where("is_new"), parts, key)
+    flagged = parts.join(seen.select(*key, F.lit(False).alias("is_new")), list(key), "left").fillna({"is_new": True})
+    return table.append(flagged.select(*parts.columns, "is_new").orderBy(*key), load)
 
 
 def accumulate(
@@ -53,19 +70,21 @@ def accumulate(
 ) -> DataFrame:
     """Fold one increment per key into a keyed table, and return the rows that changed.
 
-    Columns are added up unless ``combine`` names another aggregate for them. Every load scans the
-    table, so it is compacted whenever many merges have piled up.
+    Columns are added up unless ``combine`` names another aggregate for them. Every load reads the merges
+    before it, so the table is compacted whenever many have piled up.
     """
+    if load in table.loads():
+        return table.read_load(load)
     if not table.exists():
-        return table.merge(increments, load)
+        return table.merge(increments.orderBy(*table.key), load)
     if len(table.folders()) > MERGES_BEFORE_COMPACTION:
-        table.compact()
+        table.replace(table.read().orderBy(*table.key))
     measures = [
         (combine or {}).get(column.name, F.sum)(column.name).cast(column.dataType).alias(column.name)
         for column in increments.schema
         if column.name not in table.key
     ]
-    touched = matching(table.read(), increments, table.key)
+    touched = matching(near(table.read(), increments, table.key[0]), increments, table.key)
     return table.merge(touched.unionByName(increments).groupBy(*table.key).agg(*measures), load)
 
 
