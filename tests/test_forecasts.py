@@ -103,10 +103,12 @@ def test_the_seasonal_fit_beats_last_year_on_held_out_months_and_its_intervals_c
     assert 0.9 <= fitted["actual"].between(fitted["lower_bound"], fitted["upper_bound"]).mean() <= 0.99
 
 
-def test_the_seasonal_fit_also_beats_last_year_on_shop_data(spark, sample_shop):
+@pytest.mark.parametrize("origin", [24, 36])
+def test_the_seasonal_fit_also_beats_last_year_on_shop_data(spark, sample_shop, origin):
+    """The square-root scale was chosen by the errors after month 36. Those after month 24 had no part in that."""
     products = series.product_unit_series(read_sales(spark, sample_shop))
-    first_years = products.withColumns({"history": F.slice("history", 1, 36), "month_count": F.lit(36)})
-    last_year = forecasting.baselines(products, origin=F.lit(36)).drop("month_start")
+    first_years = products.withColumns({"history": F.slice("history", 1, origin), "month_count": F.lit(origin)})
+    last_year = forecasting.baselines(products, origin=F.lit(origin)).drop("month_start")
     fitted = fitted_forecasting.seasonal_smoothing(first_years).join(last_year, ["stock_code", "horizon"]).toPandas()
 
     errors = fitted[["forecast", "seasonal_naive"]].sub(fitted["actual"], axis=0).abs().mean()
