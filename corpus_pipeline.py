@@ -4,13 +4,14 @@ Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``, or call ``r
 
 Each stage takes all that the one before it kept. All but the last return the columns that they were
 given, whatever their names, and an empty input gives an empty output. Where a stage refers to a
-document, it does so by id and text together, so null and repeated ids do no harm.
+document, it does so by id and text together, so null and repeated ids do no harm. The documents to
+drop are broadcast if they are measured to be few, and otherwise found by a salted join.
 """
 
 import argparse
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import byte_bpe
@@ -19,8 +20,10 @@ from tillroll.llm.jaccard_join import near_duplicate_groups
 from tillroll.llm.language_id import LanguageIdentifier
 from tillroll.llm.line_dedup import LineIndex
 from tillroll.llm.queries import in_fold, multilingual_vocabulary, read_table
+from tillroll.llm.tasks import unwrapped, wrapped
+from tillroll.operators.lookups import look_up
 from tillroll.session import build_session
-from tillroll.sources.scratch import scratch_path
+from tillroll.sources.scratch import materialise, scratch_path
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +35,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     identifier = LanguageIdentifier.fit(docs.where(~in_fold(2, 4)))
     if not identifier.dictionaries:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    accepted = identifier.predict(_wrapped(docs)).where(~F.col("rejected"))
-    return _unwrapped(accepted, docs, lang=F.coalesce("rest.lang", "lang_pred"))
+    accepted = identifier.predict(wrapped(docs)).where(~F.col("rejected"))
+    return accepted.select(unwrapped(docs, lang=F.coalesce("rest.lang", "lang_pred")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,26 +44,32 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Every document stays, if need be with an empty text; a null text becomes empty.
     """
-    cleaned = LineIndex.build(docs).apply(_wrapped(docs))
-    return _unwrapped(cleaned, docs, n_chars=F.length("text").cast("long"))
+    cleaned = LineIndex.build(docs).apply(wrapped(docs))
+    return cleaned.select(unwrapped(docs, n_chars=F.length("text").cast("long")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, with the smallest id. Texts without words are in no group."""
-    groups = near_duplicate_groups(docs.select(_identity().alias("doc_id"), "text"))
-    keepers = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("identity"))
-    kept = _wrapped(docs).withColumn("identity", _identity()).join(keepers, "identity", "left_semi")
-    repeat = F.row_number().over(Window.partitionBy("identity").orderBy(F.to_json("rest")))
-    return _unwrapped(kept.withColumn("repeat", repeat).where(F.col("repeat") == 1), docs)
+    rows = wrapped(docs).withColumn("doc_id", _identity())
+    groups = near_duplicate_groups(rows)
+    is_first = F.col("doc_id") == F.col("component_id")
+    copies = materialise(groups.groupBy("doc_id", "component_id").count().where(~is_first | (F.col("count") > 1)))
+    kept = look_up(rows, copies.select("doc_id"), "doc_id", "left_anti", keys_from=groups)
+
+    repeated_firsts = copies.where(is_first).select("doc_id")
+    if not repeated_firsts.isEmpty():
+        repeats = look_up(rows, repeated_firsts, "doc_id", "left_semi", keys_from=groups).groupBy("doc_id")
+        kept = kept.union(repeats.agg(F.min("text"), F.min_by("rest", F.to_json("rest"))))
+    return kept.select(unwrapped(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have a twentieth or more of their words from the folder's ``benchmark``."""
-    identified = docs.select(_identity().alias("doc_id"), "text")
-    overlap = benchmark_overlap(identified, read_table(spark, sf_dir, "benchmark"))
-    contaminated = overlap.where("contaminated").select(F.col("doc_id").alias("identity"))
-    clean = _wrapped(docs).withColumn("identity", _identity()).join(contaminated, "identity", "left_anti")
-    return _unwrapped(clean, docs)
+    rows = wrapped(docs).withColumn("doc_id", _identity())
+    overlap = benchmark_overlap(rows, read_table(spark, sf_dir, "benchmark"))
+    verdicts = materialise(overlap.select("doc_id", "contaminated"))
+    clean = look_up(rows, verdicts.where("contaminated").select("doc_id"), "doc_id", "left_anti", keys_from=verdicts)
+    return clean.select(unwrapped(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +78,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A null text counts as empty. Columns that have the names of these results are replaced.
     """
     vocabulary = multilingual_vocabulary()
-    checked = _wrapped(docs).withColumn("digest", F.xxhash64(F.coalesce("text", F.lit(""))))
+    checked = wrapped(docs).withColumn("digest", F.xxhash64(F.coalesce("text", F.lit(""))))
     decoded = byte_bpe.decode(byte_bpe.encode(checked, vocabulary).drop("text"), vocabulary)
     result = (
         F.col("rest")
@@ -106,18 +115,6 @@ def _identity() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
 
 
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """Put all columns but the text into the struct ``rest``, out of the way of an operator's results."""
-    others = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns if name != "text"]
-    return docs.select("doc_id", "text", F.struct(*others).alias("rest"))
-
-
-def _unwrapped(rows: DataFrame, docs: DataFrame, **changes: Column) -> DataFrame:
-    """The columns of ``docs`` again, with ``changes`` to those of them that it has."""
-    changes["text"] = F.col("text")
-    return rows.select([changes.get(name, F.col("rest")[name]).alias(name) for name in docs.columns])
-
-
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder that holds documents.parquet and benchmark.parquet")
