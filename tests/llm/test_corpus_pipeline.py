@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import by_id, text_of, with_clashes
 from tests.support.compare import rows_of
-from tillroll.llm.queries import multilingual_vocabulary
+from tests.support.jobs import shuffled_rows
+from tillroll.llm.queries import multilingual_vocabulary, read_table
+from tillroll.operators import lookups
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM, SHARED_LINE, ORIGINAL = text_of(1001, 30), text_of(1002, 10), text_of(1003, 200)
@@ -54,5 +56,28 @@ def test_the_last_stage_holds_the_ids_of_the_remaining_texts(stages):
     assert all(row.lossless and row.n_tokens == len(row.ids) for row in encoded)
 
 
+def test_few_documents_are_dropped_without_a_shuffle_of_the_others(spark, cluster_like, tmp_path):
+    texts = [ORIGINAL, ORIGINAL, ITEM, text_of(1, 50)]
+    folder = write_inputs(spark, tmp_path, [(doc_id, text, "xx", None, None) for doc_id, text in enumerate(texts)])
+    docs = read_table(spark, folder, "documents")
+    expected = {corpus_pipeline.drop_near_duplicates: {0, 2, 3}, corpus_pipeline.drop_contaminated: {0, 1, 3}}
+    for stage, ids in expected.items():
+        kept = stage(spark, docs, folder)
+        assert shuffled_rows(kept) == 0
+        assert set(by_id(kept)) == ids
+
+
+def test_too_many_to_broadcast_are_dropped_alike_and_a_much_repeated_row_stays_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
+    rows = [(1, ORIGINAL, "xx", f"site {number}", None) for number in range(300)]
+    rows += [(doc_id, text, "xx", None, None) for doc_id, text in [(2, ORIGINAL), (None, ITEM), (None, text_of(1, 50))]]
+    folder = write_inputs(spark, tmp_path, rows)
+    docs = read_table(spark, folder, "documents")
+    distinct = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert rows_of(distinct, "doc_id", "source") == [(1, "site 0"), (None, None), (None, None)]
+    clean = corpus_pipeline.drop_contaminated(spark, docs, folder)
+    assert rows_of(clean, "text") == rows_of(docs.where(F.col("text") != ITEM), "text")
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [])).isEmpty()
