@@ -8,7 +8,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, documents, text_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, text_of
 from tests.support.compare import rows_of
 from tillroll.llm import byte_bpe, queries
 from tillroll.llm.perfect_hash import PerfectHash
@@ -68,3 +68,10 @@ def test_the_report_on_the_sample_corpus(spark, small_shop, expected_ids):
     encoded = [(doc_id, expected_ids(text), text) for doc_id, text in rows]
     expected = {(doc_id, len(ids), digest(",".join(map(str, ids))), digest(text)) for doc_id, ids, text in encoded}
     assert set(rows_of(queries.token_round_trip(spark, small_shop))) == expected
+
+
+def test_the_round_trip_equals_its_two_steps_in_one_python_worker(spark):
+    docs, ranks = documents(spark, enumerate([*ODD_TEXTS, text_of(1, 500)])), queries.multilingual_vocabulary()
+    both = byte_bpe.round_trip(docs, ranks)
+    assert by_id(both) == by_id(byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks))
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1

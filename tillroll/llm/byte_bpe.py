@@ -154,3 +154,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return pa.StructArray.from_arrays([shared.value.decode(id_lists)], ["decoded"])
 
     return with_results(encoded, decoded, "decoded binary", "ids")
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode`` in one step, so that a task needs one Python worker and not two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "decoded"])
+
+    return with_results(docs, there_and_back, "ids array<int>, decoded binary", "text")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,6 +20,8 @@ from tillroll.llm.arrays import ArrowColumn, run_offsets, unpack
 from tillroll.llm.tasks import prepare_workers
 from tillroll.sources.scratch import materialise
 
+Screen = Callable[[pa.RecordBatch], pa.RecordBatch]
+
 SLOTS = 4
 MAX_EVICTIONS = 500
 MIN_SHARDS = 8
@@ -97,23 +99,17 @@ class ShardedFilter:
         shards = materialise(both.applyInArrow(_changed_shard, "shard long, slots binary"))
         return replace(self, shards=shards) if shards.where(F.isnull("slots")).isEmpty() else None
 
-    def passing(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``key`` the filters may hold. Small filters go to the rows, and rows go to large filters."""
-        prepare_workers(rows.sparkSession)
-        if 2 * SLOTS * self.n_buckets * self.n_shards <= MAX_BROADCAST_BYTES:
-            return self._probed_in_place(rows)
-        return self._probed_by_shard(rows)
-
-    def _probed_in_place(self, rows: DataFrame) -> DataFrame:
+    def screen(self) -> Screen | None:
+        """A function with which any task does ``passing`` on a batch. None if the filters are too large for that."""
+        if 2 * SLOTS * self.n_buckets * self.n_shards > MAX_BROADCAST_BYTES:
+            return None
         slots, _ = unpack(self.shards.toArrow().sort_by("shard")["slots"], np.uint16)
-        shared = rows.sparkSession.sparkContext.broadcast(slots.reshape(self.n_shards, self.n_buckets, SLOTS))
+        shared = self.shards.sparkSession.sparkContext.broadcast(slots.reshape(self.n_shards, self.n_buckets, SLOTS))
+        return lambda batch: batch.filter(may_hold(shared.value, batch["key"]))
 
-        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (batch.filter(may_hold(shared.value, batch["key"])) for batch in batches)
-
-        return rows.mapInArrow(probe, rows.schema)
-
-    def _probed_by_shard(self, rows: DataFrame) -> DataFrame:
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``key`` the filters may hold. The rows go to the filters, which may have any size."""
+        prepare_workers(rows.sparkSession)
         probes = self._with_shard(rows).withColumn("salt", F.spark_partition_id() % PROBE_SALTS)
         filters = self.shards.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(PROBE_SALTS - 1))))
         both = probes.unionByName(filters, allowMissingColumns=True).repartition("shard", "salt")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.cuckoo import ShardedFilter
+from tillroll.llm.cuckoo import Screen, ShardedFilter
 from tillroll.llm.tasks import map_slices, unwrapped, with_results, wrapped
 from tillroll.operators.lookups import hot_keys, look_up, salted_join
 from tillroll.sources.files import Location
@@ -65,7 +65,9 @@ class LineIndex:
         """
         docs = docs.drop("n_lines", "n_dropped")
         rows, repeated = wrapped(docs).withColumn("text_hash", F.xxhash64("text")), self._repeated(self.counts)
-        suspects = self.filters.passing(_references(rows, self.min_length, "text_hash"))
+        screen = self.filters.screen()
+        lines = _references(rows, self.min_length, "text_hash", screen=screen)
+        suspects = lines if screen else self.filters.passing(lines)
         confirmed = salted_join(suspects, repeated.drop("n_docs"), "key", hot_keys(repeated.select("key", "n_docs")))
         # Losses are gathered per text, so that no set outgrows the lines of one row.
         losses = confirmed.where(F.col("doc_id") != F.col("keeper")).groupBy("doc_id", "text_hash")
@@ -121,8 +123,8 @@ def _counted(references: DataFrame) -> DataFrame:
     return references.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
 
 
-def _references(docs: DataFrame, min_length: int, *carried: str) -> DataFrame:
-    """The ``key`` of each row's distinct long lines, with its ``doc_id`` and the ``carried`` columns."""
+def _references(docs: DataFrame, min_length: int, *carried: str, screen: Screen | None = None) -> DataFrame:
+    """The ``key`` of each row's distinct long lines that pass the ``screen``, with its id and ``carried`` columns."""
 
     def keys_in(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         keys, holders = [], []
@@ -131,7 +133,8 @@ def _references(docs: DataFrame, min_length: int, *carried: str) -> DataFrame:
             keys += own
             holders += [row] * len(own)
         owners = rows.drop_columns("text").take(pa.array(holders, pa.int64()))
-        yield owners.add_column(0, "key", pa.array(keys, pa.binary()))
+        references = owners.add_column(0, "key", pa.array(keys, pa.binary()))
+        yield screen(references) if screen and keys else references
 
     identified = docs.select("doc_id", *carried, "text").where(F.isnotnull("doc_id"))
     return map_slices(identified, keys_in, f"key binary, {identified.drop('text').schema.toNullable().toDDL()}")

@@ -60,8 +60,7 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document and decode it again, reporting its number of tokens and digests of ids and bytes."""
     vocabulary = multilingual_vocabulary(tokenizer_dir)
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select("doc_id", "ids")
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

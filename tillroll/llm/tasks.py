@@ -44,6 +44,7 @@ def map_slices(
         for batch in batches:
             for start, length in _slices(batch["text"], max_bytes):
                 yield from function(batch.slice(start, length))
+        _release_memory()
 
     return rows.mapInArrow(on_partition, schema)
 
@@ -60,6 +61,7 @@ def with_results(rows: DataFrame, function: Callable[..., pa.Array], fields: str
         for batch in batches:
             for start, length in _slices(batch.field(0), SLICE_BYTES):
                 yield function(*batch.slice(start, length).flatten())
+        _release_memory()
 
     # Unless it is marked so, a filter on a result makes the optimiser run the function twice.
     compute = F.arrow_udf(on_partition, f"struct<{fields}>").asNondeterministic()
@@ -142,6 +144,12 @@ def _ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(shared.uri())
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and while idle its allocators would keep all that they once needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _slices(content: pa.Array, max_bytes: int) -> Iterator[tuple[int, int]]:
     sizes = pc.list_value_length(content) if pa.types.is_list(content.type) else pc.binary_length(content)
     bounds = run_offsets(offsets_of(sizes.fill_null(0).to_numpy() + ROW_BYTES)[:-1] // max_bytes)
