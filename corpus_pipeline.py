@@ -77,14 +77,12 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null text counts as empty. Columns that have the names of these results are replaced.
     """
-    vocabulary = multilingual_vocabulary()
-    checked = wrapped(docs).withColumn("digest", F.xxhash64(F.coalesce("text", F.lit(""))))
-    decoded = byte_bpe.decode(byte_bpe.encode(checked, vocabulary).drop("text"), vocabulary)
+    decoded = byte_bpe.round_trip(wrapped(docs), multilingual_vocabulary())
     result = (
         F.col("rest")
         .withField("ids", F.col("ids"))
         .withField("n_tokens", F.size("ids").cast("long"))
-        .withField("lossless", F.xxhash64("decoded") == F.col("digest"))
+        .withField("lossless", F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary"))
     )
     return decoded.select(result.alias("result")).select("result.*")
 
