@@ -44,6 +44,14 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(training):
     assert all(len(content) <= 1001 for content in fitted[0].values())
 
 
+def test_much_repeated_rows_change_no_dictionary(spark):
+    rows = [(n, text_of(n, 20, syllables=SYLLABLES["zz"]), "zz") for n in range(8)]
+    rows.append((8, text_of(8, 20, syllables=SYLLABLES["aa"]), "aa"))
+    copies = [rows[-1]] * 3000 + [(n, *rows[0][1:]) for n in range(10, 4000)]
+    plain, crowded = (LanguageIdentifier.fit(labelled(spark, each), 5).dictionaries for each in (rows, rows + copies))
+    assert crowded == plain and plain["zz"].count(b"\n") == 4
+
+
 def test_one_language_or_none_may_be_learned(spark, training):
     docs = documents(spark, [(1, text_of(99, 30, syllables=SYLLABLES["aa"])), (2, "漢字と仮名")])
     only = LanguageIdentifier.fit(training.where("lang = 'aa'"))

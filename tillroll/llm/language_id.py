@@ -54,22 +54,23 @@ class LanguageIdentifier:
     ) -> LanguageIdentifier:
         """Fill the dictionaries from a sample of the rows with a ``lang`` and with a letter in their ``text``.
 
-        The sample has at most ``docs_per_language`` rows of each language, chosen by a hash of
-        ``doc_id`` and ``text``; equal texts are used once. Texts that would fill over a twentieth of a
-        dictionary come last. All dictionaries together may take ``MAX_MODEL_BYTES``.
+        The sample has at most ``docs_per_language`` distinct texts of each language. A hash of the text
+        chooses them, so copies neither crowd out other texts nor leave a language without any. Texts that
+        would fill over a twentieth of a dictionary come last. All dictionaries may take ``MAX_MODEL_BYTES``.
         """
-        usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+        usable = labelled.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
         max_languages = MAX_MODEL_BYTES // dictionary_bytes
-        languages = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1)
+        sizes = usable.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
+        languages = sizes.orderBy(F.desc("rows"), "lang").take(max_languages + 1)
         if len(languages) > max_languages:
             raise ValueError(f"over {max_languages} languages need a smaller dictionary_bytes")
         if not languages:
             return cls({})
 
         # Only about twice the sample is shuffled, however many rows a language has.
-        rows_of = F.create_map(*[F.lit(value) for row in languages for value in row])
-        draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
-        drawn = usable.where(draw * rows_of[F.col("lang")] <= 2 * docs_per_language + 30)
+        texts_of = F.create_map(*[F.lit(value) for row in languages for value in (row.lang, row.texts)])
+        draw = F.xxhash64("text") / 2.0**64 + 0.5
+        drawn = usable.where(draw * texts_of[F.col("lang")] <= 2 * docs_per_language + 30).distinct()
         is_long = F.octet_length("text") > dictionary_bytes // 20
         place = F.row_number().over(Window.partitionBy("lang").orderBy(is_long, draw))
         sample = drawn.select("lang", "text", place.alias("place")).where(F.col("place") <= docs_per_language)
