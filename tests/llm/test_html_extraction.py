@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import by_id, text_of, with_clashes
 from tests.support.compare import rows_of
-from tillroll.llm import queries
+from tillroll.llm import html_extraction, queries
 from tillroll.llm.html_extraction import extract_main_text
 from tillroll.llm.page_furniture import Page
 from tillroll.llm.wrapper_induction import Slot, Wrapper, simple_tree_matching
@@ -117,6 +118,21 @@ def test_odd_rows_and_a_host_in_several_cohorts(spark, cluster_like):
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
+def test_neither_copies_of_a_row_nor_pages_without_id_and_url_crowd_a_cohort(spark, cluster_like, monkeypatch):
+    def extract_if_small(cohort):
+        # A worker imports the module anew, so there the name still stands for the real function.
+        if len(cohort) > 100:
+            raise MemoryError(f"{len(cohort)} rows in one cohort")
+        return html_extraction._extract_cohort(cohort)
+
+    monkeypatch.setattr(html_extraction, "_extract_cohort", extract_if_small)
+    named = [(None, None, number) for number in range(10, 130)] + [(None, None, 10)] * 1500 + [(7, None, 7)] * 1500
+    rows = [(page_id, url, nameless_page(number)) for page_id, url, number in named]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), cohort_pages=40)
+    expected = Counter((page_id, url, "\n".join(article(number))) for page_id, url, number in named)
+    assert Counter(rows_of(found, "page_id", "url", "text")) == expected
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_shop):
     found = by_id(queries.page_texts(spark, sample_shop), "page_id")
     for page in queries.read_table(spark, sample_shop, "pages").collect():

@@ -2,6 +2,7 @@
 
 A host's pages are dealt into cohorts of bounded size, and each cohort induces its own wrapper from
 all its pages. So a host of any size spreads over many tasks, and every page is parsed only once.
+A row whose copies would fill a cohort by themselves enters it once, and they all get its text.
 """
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.page_furniture import Page
-from tillroll.llm.tasks import prepare_workers, type_of
+from tillroll.llm.tasks import ROW_BYTES, prepare_workers, type_of
 from tillroll.llm.wrapper_induction import Wrapper
 from tillroll.operators.lookups import look_up
 from tillroll.sources.scratch import materialise
@@ -27,15 +28,33 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 100) -> DataFrame:
     good candidates for the content the first wins. Other columns are ignored.
     """
     prepare_workers(pages.sparkSession)
-    hosted = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), _host().alias("host"))
-    needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / COHORT_BYTES)
-    large_hosts = materialise(hosted.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where("cohorts > 1"))
-    cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
-    dealt = look_up(hosted, large_hosts, "host", "left").withColumn("cohort", cohort).drop("cohorts")
+    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), _host().alias("host"))
+    rows = rows.withColumn("identity", F.xxhash64("page_id", "url", "html"))
+    size = F.max(F.octet_length("html") + ROW_BYTES).alias("bytes")
+    sizes = materialise(rows.groupBy("host", "identity").agg(F.count("*").alias("copies"), size))
+    fills_cohort = (F.col("copies") > 1) & (F.col("copies") * F.col("bytes") > COHORT_BYTES)
 
-    schema = f"page_id {type_of(pages, 'page_id')}, url string, text string"
-    extracted = dealt.groupBy("host", "cohort").applyInArrow(_extract_cohort, schema)
-    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+    entering = F.when(fills_cohort, 1).otherwise(F.col("copies"))
+    needed = F.greatest(F.count("*") / cohort_pages, F.sum(entering * F.col("bytes")) / COHORT_BYTES)
+    large_hosts = materialise(sizes.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where("cohorts > 1"))
+    common = sizes.where(fills_cohort).select("identity")
+    texts = _extracted(rows, large_hosts) if common.isEmpty() else _extracted_once(rows, common, large_hosts)
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _extracted(rows: DataFrame, large_hosts: DataFrame) -> DataFrame:
+    cohort = F.pmod("identity", F.coalesce("cohorts", F.lit(1)))
+    dealt = look_up(rows, large_hosts, "host", "left").withColumn("cohort", cohort).drop("cohorts")
+    schema = f"identity long, page_id {type_of(rows, 'page_id')}, url string, text string"
+    return dealt.groupBy("host", "cohort").applyInArrow(_extract_cohort, schema)
+
+
+def _extracted_once(rows: DataFrame, common: DataFrame, large_hosts: DataFrame) -> DataFrame:
+    """``_extracted``, with one row standing in for all that have a ``common`` identity."""
+    copies, others = (look_up(rows, common, "identity", how) for how in ("left_semi", "left_anti"))
+    texts = materialise(_extracted(others.unionByName(copies.distinct()), large_hosts))
+    shared, own = (look_up(texts, common, "identity", how) for how in ("left_semi", "left_anti"))
+    return own.unionByName(look_up(copies.select("identity"), materialise(shared), "identity"))
 
 
 def _host() -> Column:
@@ -48,4 +67,5 @@ def _extract_cohort(cohort: pa.Table) -> pa.Table:
     pages = {html: Page.read(html.decode(errors="replace")) for html in sorted(set(sources))}
     wrapper = Wrapper(list(pages.values()))
     texts = {html: "\n".join(wrapper.extract(page)) for html, page in pages.items()}
-    return cohort.select(["page_id", "url"]).append_column("text", pa.array(map(texts.get, sources), pa.string()))
+    named = cohort.select(["identity", "page_id", "url"])
+    return named.append_column("text", pa.array(map(texts.get, sources), pa.string()))
