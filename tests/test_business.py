@@ -9,6 +9,7 @@ from tests.support.jobs import SQL
 from tests.support.tables import deliver, line, lines_frame, sales_frame
 from tillroll.operators import customers, kpis, orders, questions, returns
 from tillroll.plans import business, dashboard, quality
+from tillroll.sources.sales import read_sales
 
 
 def test_a_line_is_not_an_order(spark):
@@ -59,6 +60,12 @@ def test_bound_values_are_data(spark):
     assert rows_of(found) == [("2",)]
 
 
+def test_the_answers_read_the_lines_once_and_five_questions_share_a_scan(spark, small_shop):
+    plan = questions.answer_questions(read_sales(spark, small_shop))._jdf.queryExecution().optimizedPlan()
+    scans = [plan.collectLeaves().apply(index).toString() for index in range(plan.collectLeaves().size())]
+    assert sorted("quantity" in scan for scan in scans) == [False] * 4 + [True]
+
+
 def test_an_ad_hoc_filter_agrees_with_the_same_saved_one(spark, awkward_shop):
     saved = f"FROM dashboard_views JOIN ({SQL['dashboard_view_kpis']}) USING (view_id) WHERE view_id BETWEEN 0 AND 15"
     for view in run_duckdb(awkward_shop, saved).to_pylist():

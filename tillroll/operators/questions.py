@@ -7,50 +7,57 @@ from pyspark.sql import DataFrame
 from tillroll.functions.labels import UNKNOWN
 from tillroll.sources.scratch import materialise
 
-# Six of the questions need no product, so they share one much smaller table at this grain.
-_ORDER_DAYS = """
-SELECT invoice, customer_id, country, CAST(invoice_ts AS DATE) AS sale_date,
+# One pass sums the lines per product, and at the grain that the other six questions share.
+_SUMS = """
+SELECT grouping(stock_code) = 0 AS per_product, stock_code, invoice, customer_id, country, sale_date,
        count(*) AS line_count, sum(amount) AS amount
-FROM {sales}
-GROUP BY ALL
+FROM (SELECT stock_code, invoice, customer_id, country, CAST(invoice_ts AS DATE) AS sale_date, amount FROM {sales})
+GROUP BY GROUPING SETS ((stock_code), (invoice, customer_id, country, sale_date))
 """
 
-# Each question labels the rows that it counts.
-_QUESTIONS = {
-    "total": "SELECT 'all' AS label, * FROM {order_days}",
-    "buyer": "SELECT if(customer_id IS NULL, 'anonymous', 'known') AS label, * FROM {order_days}",
-    "month": "SELECT substring_index(CAST(sale_date AS STRING), '-', 2) AS label, * FROM {order_days}",
-    "weekday": "SELECT CAST(weekday(sale_date) + 1 AS STRING) AS label, * FROM {order_days}",
-    "country": "SELECT coalesce(country, :unknown_country) AS label, * FROM {order_days}",
-    "product": """
-        WITH best AS (
-            SELECT stock_code AS best_code FROM {sales}
-            GROUP BY stock_code ORDER BY sum(amount) DESC, stock_code LIMIT :top_count
-        )
-        SELECT /*+ BROADCAST(best) */ stock_code AS label, invoice, customer_id, 1 AS line_count, amount
-        FROM {sales} JOIN best ON stock_code = best_code
-    """,
-    "customer": """
-        WITH best AS (
-            SELECT customer_id AS best_id FROM {order_days} WHERE customer_id IS NOT NULL
-            GROUP BY customer_id ORDER BY sum(amount) DESC, customer_id LIMIT :top_count
-        )
-        SELECT /*+ BROADCAST(best) */ CAST(customer_id AS STRING) AS label, invoice, customer_id, line_count, amount
-        FROM {order_days} JOIN best ON customer_id = best_id
-    """,
-}
+_FIGURES = """
+sum(line_count) AS line_count,
+count(DISTINCT invoice) AS order_count,
+count(DISTINCT customer_id) AS customer_count,
+sum(amount) AS revenue
+"""
 
-_ANSWER = """
-SELECT :question AS question,
-       label,
-       sum(line_count) AS line_count,
-       count(DISTINCT invoice) AS order_count,
-       count(DISTINCT customer_id) AS customer_count,
-       sum(amount) AS revenue,
-       CAST(sum(amount) AS DOUBLE) / count(DISTINCT invoice) AS avg_order_value,
-       CAST(sum(amount) AS DOUBLE) / :all_revenue AS revenue_share
-FROM {labelled}
-GROUP BY label
+_ANSWERS = f"""
+WITH order_days AS (
+    SELECT invoice, customer_id, line_count, amount,
+           if(customer_id IS NULL, 'anonymous', 'known') AS buyer,
+           substring_index(CAST(sale_date AS STRING), '-', 2) AS month,
+           CAST(weekday(sale_date) + 1 AS STRING) AS weekday,
+           coalesce(country, :unknown_country) AS country
+    FROM {{sums}} WHERE NOT per_product
+), best_products AS (
+    SELECT stock_code AS best_code FROM {{sums}} WHERE per_product
+    ORDER BY amount DESC, stock_code LIMIT :top_count
+), best_customers AS (
+    SELECT customer_id AS best_id FROM order_days WHERE customer_id IS NOT NULL
+    GROUP BY customer_id ORDER BY sum(amount) DESC, customer_id LIMIT :top_count
+), answers AS (
+    SELECT CASE 0 WHEN grouping(buyer) THEN 'buyer' WHEN grouping(month) THEN 'month'
+                  WHEN grouping(weekday) THEN 'weekday' WHEN grouping(country) THEN 'country'
+                  ELSE 'total' END AS question,
+           coalesce(buyer, month, weekday, country, 'all') AS label, {_FIGURES}
+    FROM order_days
+    GROUP BY GROUPING SETS ((), (buyer), (month), (weekday), (country))
+    UNION ALL
+    SELECT /*+ BROADCAST(best_products) */ 'product', stock_code, {_FIGURES}
+    FROM (SELECT stock_code, invoice, customer_id, 1 AS line_count, amount FROM {{sales}})
+    JOIN best_products ON stock_code = best_code
+    GROUP BY stock_code
+    UNION ALL
+    SELECT /*+ BROADCAST(best_customers) */ 'customer', CAST(customer_id AS STRING), {_FIGURES}
+    FROM order_days JOIN best_customers ON customer_id = best_id
+    GROUP BY customer_id
+)
+SELECT *,
+       CAST(revenue AS DOUBLE) / order_count AS avg_order_value,
+       CAST(revenue AS DOUBLE) / (SELECT CAST(sum(amount) AS DOUBLE) FROM {{sums}} WHERE per_product) AS revenue_share
+FROM answers
+WHERE line_count > 0
 """
 
 
@@ -63,16 +70,10 @@ def run_sql(text: str, parameters: Mapping[str, object], **tables: DataFrame) ->
     return spark.sql(text, args=dict(parameters), **tables)
 
 
-def answer_questions(sales: DataFrame, top_count: int = 20, unknown_country: str = UNKNOWN) -> dict[str, DataFrame]:
-    """The key figures in total and by buyer kind, month, weekday, country, best product and best customer."""
-    order_days = materialise(run_sql(_ORDER_DAYS, {}, sales=sales))
-    (all_revenue,) = run_sql("SELECT CAST(sum(amount) AS DOUBLE) FROM {days}", {}, days=order_days).first()
+def answer_questions(sales: DataFrame, top_count: int = 20, unknown_country: str = UNKNOWN) -> DataFrame:
+    """The key figures in total and by buyer kind, month, weekday, country, best product and best customer.
+
+    The lines are summed up now. The result reads them once more, for the orders of the best products.
+    """
     choices = {"top_count": top_count, "unknown_country": unknown_country}
-    return {
-        question: run_sql(
-            _ANSWER,
-            {"question": question, "all_revenue": all_revenue},
-            labelled=run_sql(text, choices, sales=sales, order_days=order_days),
-        )
-        for question, text in _QUESTIONS.items()
-    }
+    return run_sql(_ANSWERS, choices, sales=sales, sums=materialise(run_sql(_SUMS, {}, sales=sales)))

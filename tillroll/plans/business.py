@@ -1,7 +1,5 @@
 """Jobs that report on sales, orders, products and returns."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.arithmetic import as_doubles
@@ -143,6 +141,6 @@ def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_business_report(sales: DataFrame, output: Output) -> DataFrame:
     """Replace the report table, which has one partition for each question."""
-    answers = reduce(DataFrame.unionByName, questions.answer_questions(sales).values())
+    answers = questions.answer_questions(sales)
     report = output.table("business_report", partition_by=["question"])
     return report.replace(answers.withColumns(as_doubles("revenue")))
