@@ -207,3 +207,13 @@ def test_models_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
         return rows_of(churn_models.with_score(clustered, churn_models.fit_forest(rows, ["a", "b"])))
 
     assert fitted(2) == fitted(5)
+
+
+def test_models_fitted_together_equal_those_fitted_alone_and_leave_no_cache(spark):
+    columns = "id AS customer_id", "id % 17 AS a", "id % 5 AS b", "int(id % 17 + id % 7 > 11) AS churned"
+    rows, features = spark.range(600, numPartitions=3).selectExpr(*columns), ["a", "b"]
+    alone = churn_models.fit_logistic(rows, features), churn_models.fit_forest(rows, features)
+    for pair in zip(alone, churn_models.fit_both(rows, features), strict=True):
+        scores = [dict(rows_of(churn_models.with_score(rows, model), "customer_id", "churn_score")) for model in pair]
+        assert scores[1] == pytest.approx(scores[0])
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

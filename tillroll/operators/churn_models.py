@@ -7,7 +7,7 @@ MLlib pipeline that includes its own feature scaling.
 import math
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
-from itertools import product
+from itertools import chain
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -45,25 +45,19 @@ def fit_logistic(
     It minimises the summed loss plus ``penalty`` times half the sum of the squared coefficients, with
     coefficients taken per population standard deviation.
     """
-
-    def stages(customers: int) -> list:
-        # MLlib averages the loss and scales by the sample standard deviation.
-        strength = penalty * (customers - 1) / customers**2
-        classifier = LogisticRegression(labelCol="churned", regParam=strength, tol=1e-5, maxIter=200)
-        return [*log_scaled_features(features), classifier]
-
-    return _fit(training, stages)
+    return _fit(training, partial(_logistic_stages, features, penalty))[0]
 
 
 def fit_forest(
     training: DataFrame, features: Sequence[str] = MODEL_FEATURES, max_depth: int = FOREST_DEPTH
 ) -> PipelineModel:
     """Fit a random forest. Trees only compare values, so the features need no scaling."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    forest = RandomForestClassifier(
-        labelCol="churned", numTrees=FOREST_TREES, maxDepth=max_depth, minInstancesPerNode=MIN_LEAF_CUSTOMERS, seed=SEED
-    )
-    return _fit(training, lambda _customers: [assembler, forest])
+    return _fit(training, partial(_forest_stages, features, max_depth))[0]
+
+
+def fit_both(training: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> list[PipelineModel]:
+    """The models of ``fit_logistic`` and ``fit_forest``, for which the customers are counted and shuffled only once."""
+    return _fit(training, partial(_logistic_stages, features, PENALTY), partial(_forest_stages, features, FOREST_DEPTH))
 
 
 def with_score(customers: DataFrame, model: PipelineModel, name: str = "churn_score") -> DataFrame:
@@ -95,13 +89,16 @@ def odds_ratios(training: DataFrame, features: Sequence[str]) -> DataFrame:
 def out_of_fold_forest_scores(frame: DataFrame, depths: Sequence[int]) -> DataFrame:
     """Score every customer at each depth with a forest that was trained without their fold."""
 
-    def score_fold(depth: int, held_out: int) -> DataFrame:
-        model = fit_forest(frame.where(fold() != held_out), max_depth=depth)
-        scored = with_score(frame.where(fold() == held_out), model).withColumn("max_depth", F.lit(depth))
-        return scored.select("customer_id", "max_depth", fold().alias("fold"), "churned", "churn_score")
+    def score_fold(held_out: int) -> list[DataFrame]:
+        forests = [partial(_forest_stages, MODEL_FEATURES, depth) for depth in depths]
+        return [
+            with_score(frame.where(fold() == held_out), model).withColumn("max_depth", F.lit(depth))
+            for depth, model in zip(depths, _fit(frame.where(fold() != held_out), *forests), strict=True)
+        ]
 
-    fits = [partial(score_fold, depth, held_out) for depth, held_out in product(depths, range(FOLDS))]
-    return reduce(DataFrame.unionByName, run_together(frame.sparkSession, fits))
+    by_fold = run_together(frame.sparkSession, [partial(score_fold, held_out) for held_out in range(FOLDS)])
+    scored = reduce(DataFrame.unionByName, chain.from_iterable(by_fold))
+    return scored.select("customer_id", "max_depth", fold().alias("fold"), "churned", "churn_score")
 
 
 def drivers(
@@ -139,16 +136,38 @@ def drivers(
     return explained
 
 
-def _fit(training: DataFrame, stages: Callable[[int], list]) -> PipelineModel:
-    """Fit the stages; without both labels to tell apart, fall back on the smoothed churn rate."""
+def _logistic_stages(features: Sequence[str], penalty: float, customers: int) -> list:
+    # MLlib averages the loss and scales by the sample standard deviation.
+    strength = penalty * (customers - 1) / customers**2
+    classifier = LogisticRegression(labelCol="churned", regParam=strength, tol=1e-5, maxIter=200)
+    return [*log_scaled_features(features), classifier]
+
+
+def _forest_stages(features: Sequence[str], max_depth: int, _customers: int) -> list:
+    forest = RandomForestClassifier(
+        labelCol="churned", numTrees=FOREST_TREES, maxDepth=max_depth, minInstancesPerNode=MIN_LEAF_CUSTOMERS, seed=SEED
+    )
+    return [VectorAssembler(inputCols=list(features), outputCol="features"), forest]
+
+
+def _fit(training: DataFrame, *recipes: Callable[[int], list]) -> list[PipelineModel]:
+    """Fit the stages of each recipe; without both labels to tell apart, fall back on the smoothed churn rate."""
     customers, churners = training.agg(F.count("*"), total("churned")).first()
     if churners in (0, customers):
         rate = (churners + 1) / (customers + 2)
         constant = SQLTransformer(statement=f"SELECT *, {1 - rate}D AS stays, {rate}D AS leaves FROM __THIS__")
-        return PipelineModel([constant, VectorAssembler(inputCols=["stays", "leaves"], outputCol="probability")])
+        chances = VectorAssembler(inputCols=["stays", "leaves"], outputCol="probability")
+        return [PipelineModel([constant, chances]) for _ in recipes]
     # Declaring the two classes spares MLlib a pass to count them.
     labelled = training.withMetadata("churned", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-    return Pipeline(stages=stages(customers)).fit(in_stable_order(labelled, customers))
+    # A cache keeps the layout, which a written table would not, and a lost part of it is computed again.
+    laid_out = in_stable_order(labelled, customers).persist()
+    try:
+        laid_out.count()
+        fits = [partial(Pipeline(stages=stages(customers)).fit, laid_out) for stages in recipes]
+        return run_together(training.sparkSession, fits)
+    finally:
+        laid_out.unpersist()
 
 
 def _newton_step(design: DataFrame, weights: np.ndarray) -> np.ndarray:

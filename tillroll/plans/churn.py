@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from functools import partial, reduce
 from itertools import pairwise
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from tillroll.functions.arithmetic import as_doubles, ratio, total_if
 from tillroll.functions.dates import date_of
 from tillroll.operators import churn_features, churn_models, cleaning, evaluation, rfm
 from tillroll.operators.churn_features import BASIC_FEATURES, CUTOFF, is_held_out, labelled_features
-from tillroll.operators.churn_models import fit_forest, fit_logistic, with_score
+from tillroll.operators.churn_models import fit_both, fit_logistic, with_score
 from tillroll.operators.ordering import with_rank
 from tillroll.operators.orders import order_days
 from tillroll.session import run_together
@@ -112,7 +111,7 @@ def churn_drivers(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) ->
     'customer' give up to three features that raise the customer's log-odds of leaving the most.
     """
     days = materialise(order_days(read_sales(spark, data_dir)))
-    models = _fit_both(materialise(labelled_features(days, cutoff)))
+    models = fit_both(materialise(labelled_features(days, cutoff)))
     return churn_models.drivers(materialise(_current_features(days, cutoff)), *models)
 
 
@@ -218,14 +217,10 @@ def _stored_frame(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame
     return materialise(labelled_features(read_sales(spark, data_dir), cutoff))
 
 
-def _fit_both(training: DataFrame) -> list[PipelineModel]:
-    return run_together(training.sparkSession, [partial(fit_logistic, training), partial(fit_forest, training)])
-
-
 def _held_out_scores(frame: DataFrame) -> DataFrame:
     """The held-out customers with one column of scores for each of the ``MODELS``."""
     scored = frame.where(is_held_out())
-    for name, model in zip(MODELS, _fit_both(frame.where(~is_held_out())), strict=True):
+    for name, model in zip(MODELS, fit_both(frame.where(~is_held_out())), strict=True):
         scored = with_score(scored, model, name)
     return scored.select("customer_id", "churned", *MODELS)
 
