@@ -14,6 +14,7 @@ from tillroll.llm import html_extraction, queries
 from tillroll.llm.html_extraction import extract_main_text
 from tillroll.llm.page_furniture import Page
 from tillroll.llm.wrapper_induction import Slot, Wrapper, simple_tree_matching
+from tillroll.operators import lookups
 
 SOUP = "<div> </div> <p> </p> <h1> <li> <td> <a/href> </a> <svg> </svg> <nav> <article> <main> <i/hidden> <br> < & x y"
 
@@ -133,6 +134,46 @@ def test_neither_copies_of_a_row_nor_pages_without_id_and_url_crowd_a_cohort(spa
     assert Counter(rows_of(found, "page_id", "url", "text")) == expected
 
 
+def texts_by_host(spark, sites: dict[str, list[str]], **options) -> dict[str, list[str]]:
+    rows = [(at, f"//{host}", source) for host, sources in sites.items() for at, source in enumerate(sources)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), **options)
+    ordered = sorted(found.collect())
+    return {host: [row.text for row in ordered if row.url == f"//{host}"] for host in sites}
+
+
+def test_a_text_depends_on_neither_the_size_nor_the_copies_of_its_hosts_pages(spark):
+    ordinary = [nameless_page(number) for number in range(10)]
+    sites = {
+        "heavy.example": [f"{page}<!--{'x' * 2**20}-->" for page in ordinary],
+        "giant.example": [f"{ordinary[0]}<!--{'x' * 20 * 2**20}-->", *ordinary[1:]],
+        "copies.example": ordinary + ordinary[:1] * 2000,
+    }
+    texts = ["\n".join(article(number)) for number in range(10)]
+    assert texts_by_host(spark, sites) == dict.fromkeys(sites, texts) | {"copies.example": texts + texts[:1] * 2000}
+
+
+def test_cohorts_of_one_page_agree_with_a_wrapper_of_the_whole_host(spark, cluster_like, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
+    sites = {
+        "rotating.example": [f"<p>{text_of(at, 30)}<div>{text_of(-1 - at % 3, 30)}</div>" for at in range(10, 40)],
+        "sharing.example": [f"<article>{marked_up(article(at))}{'<p>Shared.' * (at < 12)}" for at in range(20)],
+        "pair.example": [nameless_page(1), nameless_page(2), f"<section>{nameless_page(2)}", ""],
+    }
+    expected = {host: extracted(*sources) for host, sources in sites.items()}
+    assert expected["rotating.example"] == [text_of(at, 30) for at in range(10, 40)]
+    pair = sorted(sites["pair.example"], key=lambda source: html_extraction.digest(source.encode()))
+    expected["pair.example"] = [extracted(*pair)[pair.index(source)] for source in sites["pair.example"]]
+    assert texts_by_host(spark, sites, cohort_pages=1) == expected
+
+
+def test_the_wrappers_of_many_shapes_are_merged_into_one(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.host_templates.GROUP_SHAPES", 3)
+    sources = [f"<div class={'z' * at}>Note {at}</div>{nameless_page(at)}" for at in range(1, 13)]
+    sites = {"varied.example": sources, "plain.example": [nameless_page(at) for at in range(1, 13)]}
+    texts = ["\n".join(article(at)) for at in range(1, 13)]
+    assert texts_by_host(spark, sites, cohort_pages=2) == dict.fromkeys(sites, texts)
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_shop):
     found = by_id(queries.page_texts(spark, sample_shop), "page_id")
     for page in queries.read_table(spark, sample_shop, "pages").collect():

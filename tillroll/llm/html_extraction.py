@@ -1,7 +1,8 @@
 """The main text of web pages, by wrapper induction among the pages of each host.
 
-A host's pages are dealt into cohorts of bounded size, and each cohort induces its own wrapper from
-all its pages. So a host of any size spreads over many tasks, and every page is parsed only once.
+Each host has one template, induced from all its distinct pages. The pages are dealt into cohorts only
+to bound a task's memory. A host that fits into one cohort is learned there. A larger one is parsed
+twice: once to count its texts over all cohorts, and once to extract by those totals.
 A row whose copies would fill a cohort by themselves enters it once, and they all get its text.
 """
 
@@ -9,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.host_templates import HostTotals, cohort_templates, digest
 from tillroll.llm.page_furniture import Page
 from tillroll.llm.tasks import ROW_BYTES, prepare_workers, type_of
 from tillroll.llm.wrapper_induction import Wrapper
@@ -44,9 +46,12 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 100) -> DataFrame:
 
 def _extracted(rows: DataFrame, large_hosts: DataFrame) -> DataFrame:
     cohort = F.pmod("identity", F.coalesce("cohorts", F.lit(1)))
-    dealt = look_up(rows, large_hosts, "host", "left").withColumn("cohort", cohort).drop("cohorts")
+    dealt = look_up(rows, large_hosts, "host", "left").withColumn("cohort", cohort)
+    if not large_hosts.isEmpty():
+        # A cohort of a large host gets one more row, without html, that holds the host's totals.
+        dealt = dealt.unionByName(cohort_templates(dealt.where(F.isnotnull("cohorts"))), allowMissingColumns=True)
     schema = f"identity long, page_id {type_of(rows, 'page_id')}, url string, text string"
-    return dealt.groupBy("host", "cohort").applyInArrow(_extract_cohort, schema)
+    return dealt.drop("cohorts").groupBy("host", "cohort").applyInArrow(_extract_cohort, schema)
 
 
 def _extracted_once(rows: DataFrame, common: DataFrame, large_hosts: DataFrame) -> DataFrame:
@@ -63,9 +68,13 @@ def _host() -> Column:
 
 
 def _extract_cohort(cohort: pa.Table) -> pa.Table:
+    counted, cohort = cohort.filter(cohort["html"].is_null()), cohort.filter(cohort["html"].is_valid())
     sources = cohort["html"].cast(pa.binary()).to_pylist()
-    pages = {html: Page.read(html.decode(errors="replace")) for html in sorted(set(sources))}
-    wrapper = Wrapper(list(pages.values()))
+    pages = {html: Page.read(html.decode(errors="replace")) for html in sorted(set(sources), key=digest)}
+    if len(counted):
+        wrapper = HostTotals(counted["host"][0].as_py(), counted["totals"][0].as_py())
+    else:
+        wrapper = Wrapper(list(pages.values()))
     texts = {html: "\n".join(wrapper.extract(page)) for html, page in pages.items()}
     named = cohort.select(["identity", "page_id", "url"])
     return named.append_column("text", pa.array(map(texts.get, sources), pa.string()))

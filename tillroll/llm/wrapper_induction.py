@@ -1,6 +1,6 @@
 """Inducing a site's template from its pages by simple tree matching (Yang 1991; Zhai and Liu, WWW 2005).
 
-The wrapper is a tree of slots. Every page is aligned with it in turn, and what finds no partner
+The wrapper is a tree of slots. Every shape of page is aligned with it in turn, and what finds no partner
 is inserted. A slot's text that recurs on nearly all its pages is template. The content is the part
 of the tree whose slots hold the varying text.
 """
@@ -8,7 +8,7 @@ of the tree whose slots hold the varying text.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
 from tillroll.llm.html_tree import LAYOUT_TAGS, PROSE_TAGS, TEXT, Node
@@ -28,6 +28,9 @@ HEADLINE_SHARE = 0.25
 # An element with more children than this is a list of records, even if they have no names.
 MAX_LAYOUT_CHILDREN = 8
 
+# A character weighs this much, shared among the pages that repeat it. Whole numbers add up alike in any order.
+CHAR_WEIGHT = 720_720
+
 Shape = tuple[tuple[str, str], tuple["Shape", ...]]
 
 _TEXT_SHAPE: Shape = ((TEXT, ""), ())
@@ -45,8 +48,8 @@ class Slot:
 
     @cached_property
     def varying_chars(self) -> float:
-        """The characters in and below this slot, with recurring text discounted."""
-        own = sum(len(text) / pages for text, pages in self.pages_with.items())
+        """The weight of the characters in and below this slot, with recurring text discounted."""
+        own = sum(len(text) * CHAR_WEIGHT // pages for text, pages in self.pages_with.items())
         return own + sum(child.varying_chars for child in self.children)
 
     @cached_property
@@ -54,6 +57,18 @@ class Slot:
         """The share of this slot's own text that is not a repeat from another page."""
         return sum(map(len, self.pages_with)) / sum(len(text) * pages for text, pages in self.pages_with.items())
 
+    def shape(self) -> Shape:
+        """The tree of labels, by which one wrapper is aligned with another."""
+        return self.label, tuple(child.shape() for child in self.children)
+
+    def paths(self) -> Iterator[list[Slot]]:
+        """The slots that lead to this one and to each below it, parents first."""
+        waiting = [[self]]
+        while waiting:
+            path = waiting.pop()
+            yield path
+            waiting += [[*path, child] for child in reversed(path[-1].children)]
+
 
 def simple_tree_matching(slot: Slot, shape: Shape, known: dict) -> tuple[int, dict[int, Slot]]:
     """The size of the largest matching that keeps order and ancestry, and the slot of each matched child.
@@ -89,21 +104,35 @@ def simple_tree_matching(slot: Slot, shape: Shape, known: dict) -> tuple[int, di
     return known[key]
 
 
-class Wrapper:
-    """The template that a group of pages share. Pages with the same text count as one."""
+def outline(page: Page) -> tuple[Shape, list[list[Node]]]:
+    """The page's shape and the nodes at each place of it, parents first."""
+    numbers, places = {}, []
+    whole = _shape(page.root, numbers)
+    waiting = [(whole, [page.root])]
+    while waiting:
+        shape, nodes = waiting.pop()
+        places.append(nodes)
+        below = [(child, []) for child in shape[1]]
+        for node in nodes:
+            for child in node.children:
+                below[numbers[child]][1].append(child)
+        waiting += reversed(below)
+    return whole, places
 
-    def __init__(self, pages: Sequence[Page]):
-        self.root = Slot(("body", ""))
-        self.slot_of: dict[Node, Slot] = {}
-        seen = set()
-        for page in pages:
-            shape_numbers = {}
-            self._place(page.root, _aligned(self.root, _shape(page.root, shape_numbers), {}), shape_numbers)
-            nodes = list(page.root.walk())
-            if (texts := tuple(node.text for node in nodes if node.text)) not in seen:
-                seen.add(texts)
-                self._count(nodes)
-        self.enough_pages = min(CONVINCING_PAGES, max(2, len(seen) / 2))
+
+def align(shapes: Iterable[Shape]) -> tuple[Slot, dict[Shape, list[Slot]]]:
+    """The wrapper of the shapes, and the slot of each of their places. Their order and repeats do not matter."""
+    root = Slot(("body", ""))
+    largest_first = sorted(set(shapes), key=lambda shape: (-_size(shape), shape))
+    return root, {shape: _aligned(root, shape, {}) for shape in largest_first}
+
+
+class Template:
+    """Tells content from template, given the slots of a page's nodes and the number of its site's distinct pages."""
+
+    def __init__(self, slot_of: dict[Node, Slot], pages: int):
+        self.slot_of = slot_of
+        self.enough_pages = min(CONVINCING_PAGES, max(2, pages / 2))
 
     def extract(self, page: Page) -> list[str]:
         """The blocks of content of one of the pages. This takes the template out of the page's tree."""
@@ -114,22 +143,6 @@ class Wrapper:
         self._remove_template(page.root, page.article, False, is_copy)
         return [node.text for part in self._content(page) for node in part.walk() if node.text]
 
-    def _place(self, node: Node, alignment: tuple, shape_numbers: dict[Node, int]) -> None:
-        self.slot_of[node], below = alignment
-        for child in node.children:
-            self._place(child, below[shape_numbers[child]], shape_numbers)
-
-    def _count(self, nodes: list[Node]) -> None:
-        texts: dict[Slot, set[str]] = {}
-        for node in nodes:
-            slot = self.slot_of[node]
-            slot.nodes += 1
-            if node.text:
-                texts.setdefault(slot, set()).add(node.text)
-        for slot, own in texts.items():
-            slot.pages += 1
-            slot.pages_with.update(sorted(own))
-
     def _is_constant(self, block: Node, min_pages: float) -> bool:
         slot = self.slot_of[block]
         return slot.pages_with[block.text] >= max(min_pages, CONSTANT_SHARE * slot.pages)
@@ -174,6 +187,26 @@ class Wrapper:
         return node.children
 
 
+class Wrapper(Template):
+    """The template of a site whose pages are all at hand. Of pages with the same text, the first counts."""
+
+    def __init__(self, pages: Sequence[Page]):
+        outlines = [outline(page) for page in pages]
+        _, slots_of = align(shape for shape, _ in outlines)
+        slot_of, seen = {}, set()
+        for page, (shape, places) in zip(pages, outlines, strict=True):
+            texts = tuple(node.text for node in page.root.walk() if node.text)
+            is_new = texts not in seen
+            seen.add(texts)
+            for slot, nodes in zip(slots_of[shape], places, strict=True):
+                slot_of.update(dict.fromkeys(nodes, slot))
+                if is_new:
+                    slot.pages += 1
+                    slot.nodes += len(nodes)
+                    slot.pages_with.update({node.text for node in nodes if node.text})
+        super().__init__(slot_of, len(seen))
+
+
 def _is_record(node: Node) -> bool:
     """Whether elements like this one, side by side, are more of the same and not different parts of a layout."""
     return bool(node.names) or node.tag not in ("div", "td", "tr", "table")
@@ -193,15 +226,19 @@ def _shape(node: Node, numbers: dict[Node, int]) -> Shape:
     return (node.tag, node.names.partition(" ")[0]), tuple(shape for _, shape in distinct.values())
 
 
-def _aligned(slot: Slot, shape: Shape, known: dict) -> tuple[Slot, list]:
-    """The slot of ``shape`` and, nested alike, of its children. Unmatched children get new slots."""
+def _size(shape: Shape) -> int:
+    return 1 + sum(map(_size, shape[1]))
+
+
+def _aligned(slot: Slot, shape: Shape, known: dict) -> list[Slot]:
+    """The slot of ``shape`` and of all below it, parents first. Unmatched children get new slots."""
     _, partners = simple_tree_matching(slot, shape, known)
-    below, position = [], 0
+    slots, position = [slot], 0
     for number, child in enumerate(shape[1]):
         if number in partners:
             position = slot.children.index(partners[number], position)
         else:
             slot.children.insert(position, Slot(child[0]))
-        below.append(_aligned(slot.children[position], child, known))
+        slots += _aligned(slot.children[position], child, known)
         position += 1
-    return slot, below
+    return slots
