@@ -93,6 +93,27 @@ def test_markup_is_read_as_a_browser_would(source, text):
     assert extracted(source) == [text]
 
 
+@pytest.mark.parametrize("depth", [99, 150, 5000])
+def test_deep_end_tags_do_not_close_outer_elements(depth):
+    source = f"<div><article><h1>Title</h1>{'<div>' * depth}Deep{'</div>' * depth}<p>Later</article></div>Outside"
+    assert extracted(source) == ["Title\nDeep\nLater"]
+
+
+@pytest.mark.parametrize("depth", [99, 150, 5000])
+def test_tags_and_names_count_at_any_depth(depth):
+    divs = "<div>" * depth
+    furniture = f"<div class=advert>{divs}Buy{'</div>' * depth}now</div><aside>More</aside><p class=comment>Nice</p>"
+    assert extracted(f"{divs}<p>First{furniture}<p>Last") == ["First\nLast"]
+    source = f"{divs}Before<article><h1>Title</h1>{divs}<p>First{furniture}<p>Last</article>After"
+    assert extracted(source) == ["Title\nFirst\nLast"]
+    assert extracted(f"<div hidden>{divs}{'</div>' * depth}Unseen</div>Seen") == ["Seen"]
+
+
+def test_a_template_below_many_unclosed_elements_is_still_aligned():
+    sources = ["<div>" * 300 + nameless_page(number) for number in range(2, 14)]
+    assert extracted(*sources) == ["\n".join(article(number)) for number in range(2, 14)]
+
+
 def test_copies_and_shared_paragraphs_are_not_taken_for_template():
     near_copies = [[*article(1), f"Edition {number}"] for number in range(8)]
     sharing = [[*article(number), "A sentence that they share."] for number in (1, 2)]

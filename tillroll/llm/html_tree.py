@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
 
-# Deeper elements still separate blocks of text, but are no longer nested.
-MAX_DEPTH = 100
+# Flattening keeps this many levels of a tree from its root, and this many from its leaves.
+OUTER_LEVELS = 100
+INNER_LEVELS = 30
 
 TEXT = "#text"
 
@@ -89,10 +91,35 @@ def parse(html: str, skipped_names: re.Pattern) -> Node:
     return builder.finish()
 
 
+def flatten(root: Node, kept: Node | None) -> None:
+    """Make a very deep tree fit for recursion: elements between its outer and inner levels give way to their children.
+
+    Every block of text stays, in its order, and so does the element ``kept``.
+    """
+    level = [root]
+    for _ in range(OUTER_LEVELS):
+        if not (level := [child for node in level for child in node.children if child.children]):
+            return
+    for top in level:
+        heights: dict[Node, int] = {}
+        for node in reversed(list(top.walk())):
+            heights[node] = 1 + max(map(heights.get, node.children), default=0)
+        for parent in heights.keys() & {top, kept}:
+            waiting, parent.children = parent.children[::-1], []
+            while waiting:
+                node = waiting.pop()
+                if node is kept or heights[node] <= INNER_LEVELS:
+                    parent.children.append(node)
+                else:
+                    waiting += reversed(node.children)
+
+
 class _Builder:
     def __init__(self, skipped_names: re.Pattern):
         self.skipped_names = skipped_names
         self.stack = [Node("body")]
+        # Where each tag stands in the stack, so that no tag has to search a deep one.
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
         self.skipping_from: int | None = None
         self.pieces: list[str] = []
         self.in_link = False
@@ -124,11 +151,9 @@ class _Builder:
     def close(self, tag: str) -> None:
         if tag == "a":
             self.in_link = False
-        for depth in range(len(self.stack) - 1, 0, -1):
-            if self.stack[depth].tag == tag:
-                self._pop_to(depth)
-                return
-        if tag in PROSE_TAGS or tag in LAYOUT_TAGS:
+        if depths := self.depths.get(tag):
+            self._pop_to(depths[-1])
+        elif tag in PROSE_TAGS or tag in LAYOUT_TAGS:
             self._end_block()
 
     def finish(self) -> Node:
@@ -139,19 +164,17 @@ class _Builder:
     def _push(self, node: Node, skipped: bool) -> None:
         if skipped and self.skipping_from is None:
             self.skipping_from = len(self.stack)
-        elif len(self.stack) >= MAX_DEPTH:
-            return
+        self.depths[node.tag].append(len(self.stack))
         self.stack.append(node)
 
+    def _innermost(self, tags: set[str]) -> int:
+        return max((depths[-1] for tag in tags if (depths := self.depths.get(tag))), default=0)
+
     def _end_implied(self, tag: str) -> None:
         if tag in _IMPLIED_ENDS:
             ended, shielding = _IMPLIED_ENDS[tag]
-            for depth in range(len(self.stack) - 1, 0, -1):
-                if self.stack[depth].tag in shielding:
-                    break
-                if self.stack[depth].tag in ended:
-                    self._pop_to(depth)
-                    break
+            if (depth := self._innermost(ended)) > self._innermost(shielding):
+                self._pop_to(depth)
         if self.stack[-1].tag in _LEAF_TAGS:
             self._pop_to(len(self.stack) - 1)
 
@@ -159,6 +182,7 @@ class _Builder:
         while len(self.stack) > depth:
             self._end_block()
             node = self.stack.pop()
+            self.depths[node.tag].pop()
             if self.skipping_from is None:
                 self.in_link = self.in_link and node.tag in _LEAF_TAGS
                 self._attach(node)

@@ -6,8 +6,9 @@ alignment can tell them from it. Their tags, names and links can.
 
 import re
 from dataclasses import dataclass
+from functools import cache
 
-from tillroll.llm.html_tree import LAYOUT_TAGS, Node, parse
+from tillroll.llm.html_tree import LAYOUT_TAGS, Node, flatten, parse
 
 FURNITURE_TAGS = frozenset("nav aside footer form menu dialog".split())
 
@@ -39,9 +40,11 @@ class Page:
     def read(cls, html: str) -> "Page":
         """Parse a page. The elements around its article stay whatever they are called, such as a form around all."""
         root = parse(html, _INLINE_FURNITURE)
-        _, path = _path_to_article(root, root.chars - root.link_chars, False)
-        _remove_furniture(root, path, False)
-        return cls(root, path[-1] if path else None)
+        path = _path_to_article(root)
+        article = path[-1] if path else None
+        _remove_furniture(root, set(path), article)
+        flatten(root, article)
+        return cls(root, article)
 
 
 def _is_declared_furniture(node: Node) -> bool:
@@ -52,39 +55,57 @@ def _is_header(node: Node) -> bool:
     return node.tag == "header" or bool(node.names and _HEADER.search(node.names))
 
 
-def _path_to_article(node: Node, page_chars: int, in_furniture: bool) -> tuple[tuple[int, int], list[Node]]:
-    """The strongest sign of an article at or below ``node``, and the elements that lead to it."""
+def _article_sign(node: Node, page_chars: int, is_furniture: bool, in_furniture: bool) -> int:
     own_chars = node.chars - node.link_chars
-    is_furniture = _is_declared_furniture(node) or _is_header(node)
     has_headline = any(child.tag == "h1" for child in node.children)
     if node.tag == "article" and (has_headline or not is_furniture):
-        sign = (2 * has_headline if 2 * own_chars >= page_chars else 0) if in_furniture else 4 + has_headline
-    elif node.tag == "main":
-        sign = 3
-    else:
-        headline_with_text = has_headline and len(node.children) > 1 and not _is_header(node)
-        sign = int(headline_with_text and (2 if in_furniture or is_furniture else 4) * own_chars >= page_chars)
-
-    best = ((sign, own_chars), [node]) if sign else ((0, 0), [])
-    for child in node.children:
-        if child.tag in LAYOUT_TAGS:
-            strength, path = _path_to_article(child, page_chars, in_furniture or is_furniture)
-            if strength > best[0]:
-                best = strength, [node, *path]
-    return best
-
-
-def _remove_furniture(node: Node, path: list[Node], in_article: bool) -> None:
-    in_article = in_article or bool(path and node is path[-1])
-
-    def is_furniture(child: Node) -> bool:
+        return (2 * has_headline if 2 * own_chars >= page_chars else 0) if in_furniture else 4 + has_headline
+    if node.tag == "main":
+        return 3
+    headline_with_text = has_headline and len(node.children) > 1 and not _is_header(node)
+    return int(headline_with_text and (2 if in_furniture or is_furniture else 4) * own_chars >= page_chars)
+
+
+def _path_to_article(root: Node) -> list[Node]:
+    """The elements that lead to the strongest sign of an article, if there is any."""
+    best, found, parents = (0, 0), None, {}
+    waiting = [(root, None, False)]
+    while waiting:
+        node, parent, in_furniture = waiting.pop()
+        parents[node] = parent
+        is_furniture = _is_declared_furniture(node) or _is_header(node)
+        sign = _article_sign(node, root.chars - root.link_chars, is_furniture, in_furniture)
+        if sign and (strength := (sign, node.chars - node.link_chars)) > best:
+            best, found = strength, node
+        in_furniture = in_furniture or is_furniture
+        waiting += [(child, node, in_furniture) for child in reversed(node.children) if child.tag in LAYOUT_TAGS]
+    path = []
+    while found:
+        path.append(found)
+        found = parents[found]
+    return path[::-1]
+
+
+def _remove_furniture(root: Node, path: set[Node], article: Node | None) -> None:
+    @cache
+    def around_headlines() -> set[Node]:
+        found = set()
+        for node in reversed(list(article.walk())):
+            if node.tag == "h1" or not found.isdisjoint(node.children):
+                found.add(node)
+        return found
+
+    def is_furniture(child: Node, in_article: bool) -> bool:
         if _is_declared_furniture(child) or (_is_header(child) and not in_article):
             return True
         may_be_menu = (child.tag in LAYOUT_TAGS or child.tag == "ul") and (child.names or not in_article)
         is_menu = may_be_menu and child.link_chars > MAX_LINK_SHARE * child.chars
-        return is_menu and not (in_article and any(part.tag == "h1" for part in child.walk()))
-
-    node.children = [child for child in node.children if child.text or child in path or not is_furniture(child)]
-    for child in node.children:
-        if len(child.children) > 1 or (child.children and not child.children[0].text):
-            _remove_furniture(child, path, in_article)
+        return is_menu and not (in_article and child in around_headlines())
+
+    waiting = [(root, root is article)]
+    while waiting:
+        node, inside = waiting.pop()
+        node.children = [part for part in node.children if part.text or part in path or not is_furniture(part, inside)]
+        for child in node.children:
+            if len(child.children) > 1 or (child.children and not child.children[0].text):
+                waiting.append((child, inside or child is article))
