@@ -11,7 +11,7 @@ from tests.support.jobs import scanned_rows, shuffled_rows, stopping_before
 from tillroll.operators import lookups
 from tillroll.sources import increments, scratch
 from tillroll.sources.files import Location
-from tillroll.sources.increments import accumulate, append_parts, append_unseen, near
+from tillroll.sources.increments import accumulate, append_parts, append_unseen, latest, near, upsert
 from tillroll.validation import ValidationError, require_equal
 
 
@@ -20,6 +20,11 @@ def frame(spark):
     return lambda *rows: spark.createDataFrame(list(rows), "name string, value bigint")
 
 
+@pytest.fixture
+def names(frame):
+    return lambda *keys: frame(*[(key, 0) for key in keys]).select("name")
+
+
 def test_replacing_leaves_earlier_readers_undisturbed(output, frame):
     table = output.table("t")
     table.replace(frame(("a", 1)))
@@ -51,7 +56,7 @@ def test_only_folders_that_nothing_refers_to_are_unused(output, frame):
     table.replace(frame(("a", 1)), "initial")
     table.replace(frame(("b", 2)))
     replaced = table.folders()
-    table.compact()
+    table.replace(table.read())
     assert table.unused_folders() == replaced
 
 
@@ -76,29 +81,41 @@ def test_appending_other_columns_is_refused(output, frame):
         table.append(frame(("a", 1)).drop("value"))
 
 
-def test_merging_replaces_all_rows_of_a_key_and_deletes(output, frame):
-    table = output.table("t", key=["name"])
+def test_merging_replaces_all_rows_of_a_key_and_deletes(output, frame, names):
+    table = output.table("t", partition_by=["value"])
     table.replace(frame(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)))
-    table.merge(frame(("a", 3), (None, 2), ("d", 1), ("d", 1)), delete=frame(("b", 0), ("a", 0)))
+    upsert(table, frame(("a", 3), (None, 2), ("d", 1), ("d", 1)), names("a", "b", "d", None))
     assert rows_of(table.read()) == [("a", 3), ("c", 1), ("d", 1), ("d", 1), (None, 2)]
-    table.merge(frame(("b", 5)), delete=frame(("d", 0), (None, 0)))
+    upsert(table, frame(("b", 5)), names("b", "d", None))
     assert rows_of(table.read()) == [("a", 3), ("b", 5), ("c", 1)]
 
 
-def test_compaction_keeps_rows_and_finished_loads(output, frame, monkeypatch):
-    monkeypatch.setattr(increments, "MERGES_BEFORE_COMPACTION", 2)
-    table = output.table("t", key=["name"])
+def test_partitions_with_null_and_escaped_names_can_be_emptied(output, frame, names):
+    table = output.table("t", partition_by=["name"])
+    table.replace(frame(("a/b=c", 1), ("d", 2), (None, 3)))
+    for gone, left in [((), 3), (("a/b=c", None), 1), (("d",), 0)]:
+        upsert(table, frame(), names(*gone))
+        assert table.read().count() == left
+
+
+def test_a_table_of_unapplied_merges_is_refused(output):
+    output.file("t/_manifests/000000000001.json").publish_text('{"key": ["name"], "commits": [1, 2]}')
+    with pytest.raises(ValidationError, match="unapplied merges"):
+        output.table("t")
+
+
+def test_accumulating_keeps_rows_and_finished_loads(output, frame):
+    table = output.table("t")
     for load in ["1", "2", "3", "4", "2"]:
-        accumulate(table, frame(("all", 1), (load, 1)), load)
-    assert rows_of(table.read()) == [("1", 1), ("2", 1), ("3", 1), ("4", 1), ("all", 4)]
-    assert len(table.folders()) == 2
+        accumulate(table, frame(("all", 1), (load, 1)), ["name"], load)
+    assert rows_of(latest(table.read(), ["name"])) == [("1", 1), ("2", 1), ("3", 1), ("4", 1), ("all", 4)]
+    assert (len(table.folders()), table.read().count()) == (4, 8)
 
 
-def test_a_table_opened_by_name_keeps_its_layout(output, frame):
-    output.table("t", key=["name"], partition_by=["value"]).replace(frame(("a", 1), ("b", 1)))
+def test_a_table_opened_by_name_keeps_its_layout(output, frame, names):
+    output.table("t", partition_by=["value"]).replace(frame(("a", 1), ("b", 1)))
     reopened = output.table("t")
-    reopened.merge(frame(("a", 2)), delete=frame(("b", 0)))
-    reopened.compact()
+    upsert(reopened, frame(("a", 2)), names("a", "b"))
     assert rows_of(reopened.read()) == [("a", 2)]
     assert all("/value=2/" in file for file in reopened.read().inputFiles())
 
@@ -118,8 +135,8 @@ def test_a_key_is_new_in_its_first_load_only(output, frame):
 
 
 def test_a_small_load_reads_only_the_pages_near_its_keys(spark, output):
-    table = output.table("t", key=["id"])
-    accumulate(table, spark.range(400_000).selectExpr("id * 7919 % 400000 AS id", "1L AS value"), "1")
+    table = output.table("t")
+    accumulate(table, spark.range(400_000).selectExpr("id * 7919 % 400000 AS id", "1L AS value"), ["id"], "1")
     for load in (spark.range(5, 400_000, 300_000), spark.range(100_000, 101_000)):
         found = near(table.read(), load, "id").groupBy().count()
         assert scanned_rows(found) <= 50_000
@@ -157,15 +174,17 @@ def test_bookkeeping_stays_flat_over_many_batches(spark, output):
     with mock.patch.object(Location, "exists", autospec=True, side_effect=Location.exists) as probes:
         assert output.table("t").loads() == ["batch#59"]
     assert probes.call_count < 25
-    table.compact()
+    table.replace(table.read())
     assert (table.read().count(), len(table.unused_folders())) == (60, 59)
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
 def test_a_merge_does_not_shuffle_untouched_rows(spark, output, cluster_like, monkeypatch, broadcast_rows):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", broadcast_rows)
-    table = output.table("t", key=["name"])
+    table = output.table("t", partition_by=["value"])
     table.replace(spark.range(20_000).selectExpr("nullif(id, 0) AS name", "0 AS value"))
-    table.merge(spark.range(10).selectExpr("nullif(id, 0) AS name", "1 AS value"))
-    assert shuffled_rows(table.read()) < 100
+    changes = spark.range(10).selectExpr("nullif(id, 0) AS name", "1 AS value")
+    with mock.patch.object(table, "replace_partitions", wraps=table.replace_partitions) as write:
+        upsert(table, changes, changes.select("name"))
+    assert shuffled_rows(write.call_args.args[0]) < 100
     assert rows_of(table.read().groupBy("value").count()) == [(0, 19_990), (1, 10)]

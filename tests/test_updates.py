@@ -82,15 +82,24 @@ def test_an_older_revision_does_not_bring_a_voided_invoice_back(spark, data_dir,
     assert rows_of(updates.merge_invoice_revisions(spark, shop, output.path), "invoice") == [("2",)]
 
 
-def test_a_refresh_writes_only_changed_cells_and_a_second_one_nothing(spark, data_dir, output):
+def test_a_refresh_writes_only_changed_months_and_a_second_one_nothing(spark, data_dir, output):
     moved = revision(1, 1, "2024-05-01", prices=["4.00"], at="2024-03-01")
     shop = deliver(data_dir, invoice_lines=[line(1), line(2, at="2024-02-01")], invoice_revisions=[moved])
     for _ in range(2):
         updates.refresh_mart_after_revisions(spark, shop, output.path)
     mart = output.table("country_mart")
     assert dict(rows_of(mart.read(), "month_start", "revenue")) == {date(2024, 2, 1): 1, date(2024, 3, 1): 4}
-    _, changes = mart.folders()
-    assert rows_of(spark.read.parquet(changes), "month_start") == [(date(2024, 1, 1),), (date(2024, 3, 1),)]
+    untouched, changes = mart.folders()
+    assert untouched.endswith("/commit=1/month_start=2024-02-01")
+    assert rows_of(spark.read.parquet(changes), "month_start") == [(date(2024, 3, 1),)]
+
+
+def test_the_files_of_merged_lines_hold_just_the_current_rows(spark, data_dir, output):
+    lines = [line(1), line(2), line(3, at="2024-02-01")]
+    shop = deliver(data_dir, invoice_lines=lines, invoice_revisions=[revision(1, 1, "2024-03-02", voided=True)])
+    files = updates.merge_invoice_revisions(spark, shop, output.path).inputFiles()
+    assert rows_of(spark.read.parquet(*files), "invoice") == [("2",), ("3",)]
+    assert rows_of(spark.read.parquet(*[file for file in files if "/commit=1/" in file]), "invoice") == [("3",)]
 
 
 def test_each_live_table_takes_a_line_once(spark, data_dir, output):

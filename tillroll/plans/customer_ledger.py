@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.customers import buyer_orders
-from tillroll.sources.increments import INITIAL_LOAD, accumulate, append_parts
+from tillroll.sources.increments import INITIAL_LOAD, accumulate, append_parts, latest
 from tillroll.sources.tables import Output
 
 # Invoice numbers rise with time, so a load meets few of the orders that are stored by them.
@@ -22,9 +22,13 @@ class CustomerLedger:
     INPUT = ("customer_id", "invoice", "invoice_ts", "amount")
 
     def __init__(self, output: Output):
-        self.totals = output.table("customer_totals", key=["customer_id"])
+        self.totals = output.table("customer_totals")
         self.orders = output.table("customer_orders")
 
+    def current(self) -> DataFrame:
+        """Each customer's totals after the latest load."""
+        return latest(self.totals.read(), ["customer_id"])
+
     def start_from(self, history: DataFrame) -> None:
         """Take in the historical sales, unless that has been done."""
         self.add(history, INITIAL_LOAD)
@@ -40,4 +44,4 @@ class CustomerLedger:
             F.lit(load == INITIAL_LOAD).alias("in_history"),
             F.lit(load != INITIAL_LOAD).alias("in_feed"),
         )
-        return accumulate(self.totals, increments, load, _NOT_ADDED_UP)
+        return accumulate(self.totals, increments, ["customer_id"], load, _NOT_ADDED_UP)

@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.arithmetic import as_doubles
-from tillroll.functions.dates import date_of
+from tillroll.functions.dates import date_of, month_start
 from tillroll.functions.labels import first_match
 from tillroll.operators import cleaning, revisions
 from tillroll.plans.customer_ledger import CustomerLedger
 from tillroll.session import run_together
 from tillroll.sources.catalog import MONTH, laid_out_for_lookups
-from tillroll.sources.increments import INITIAL_LOAD, append_unseen, pending_loads
+from tillroll.sources.increments import INITIAL_LOAD, append_unseen, pending_loads, upsert
 from tillroll.sources.inputs import input_version, read_input, read_lines, require_unchanged_history
 from tillroll.sources.sales import read_feed_sales, read_sales
 from tillroll.sources.scratch import materialise
@@ -92,7 +92,7 @@ def upsert_customer_totals(
         ledger.add(received.read_load(label), label)
 
     change_kind = first_match([("inserted", ~F.col("in_history")), ("updated", F.col("in_feed"))], "unchanged")
-    return cleaning.known(ledger.totals.read()).select(
+    return cleaning.known(ledger.current()).select(
         "customer_id",
         "first_ts",
         "last_ts",
@@ -109,9 +109,10 @@ def merge_invoice_revisions(spark: SparkSession, data_dir: str, output_dir: str
     changes nothing, even where the invoice has been voided since.
     """
     output = Output(spark, output_dir)
-    lines, applied = output.table("current_lines", key=["invoice"]), output.table("applied_revisions")
+    lines, applied = output.table("current_lines", partition_by=[MONTH]), output.table("applied_revisions")
     require_unchanged_history(data_dir, lines.location)
-    lines.replace(read_lines(spark, data_dir).withColumn("revision_id", F.lit(None).cast("bigint")), INITIAL_LOAD)
+    history = read_lines(spark, data_dir).withColumn("revision_id", F.lit(None).cast("bigint"))
+    lines.replace(history.withColumn(MONTH, month_start()), INITIAL_LOAD)
 
     winners = revisions.newest(read_input(spark, data_dir, "invoice_revisions"))
     if applied.exists():
@@ -119,26 +120,28 @@ def merge_invoice_revisions(spark: SparkSession, data_dir: str, output_dir: str
     applied.append(winners, input_version(spark, data_dir, "invoice_revisions"))
     for label in pending_loads(applied, lines):
         accepted = applied.read_load(label)
-        lines.merge(revisions.restated_lines(accepted), label, delete=accepted)
-    return lines.read()
+        restated = revisions.restated_lines(accepted).withColumn(MONTH, month_start())
+        upsert(lines, restated, accepted.select("invoice"), label)
+    return lines.read().drop(MONTH)
 
 
 def refresh_mart_after_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restate the month-by-country mart after invoice revisions, and list the cells that they changed.
 
     ``invoice_cells`` keeps what each invoice added, so a later refresh does not read the lines again.
-    Only cells that differ from the stored mart are written, so repeating a refresh writes nothing.
+    Only months that differ from the stored mart are written, so repeating a refresh writes nothing.
     """
     output, version = Output(spark, output_dir), input_version(spark, data_dir, "invoice_lines")
     cells = output.table("invoice_cells").replace(revisions.invoice_cells(read_lines(spark, data_dir)), version)
-    mart = output.table("country_mart", key=revisions.MART_KEY)
+    mart = output.table("country_mart", partition_by=["month_start"])
     unrevised = mart.replace(revisions.country_mart(cells), version)
 
     winners = materialise(revisions.newest(read_input(spark, data_dir, "invoice_revisions")))
     changes = materialise(revisions.changed_cells(mart.read(), revisions.revised_mart(unrevised, cells, winners)))
     if not changes.isEmpty():
-        new = changes.select(*mart.key, F.col("new_revenue").alias("revenue"), F.col("new_orders").alias("orders"))
-        mart.merge(new.where(F.col("orders") > 0), delete=new.where(F.col("orders") == 0))
+        key = revisions.MART_KEY
+        new = changes.select(*key, F.col("new_revenue").alias("revenue"), F.col("new_orders").alias("orders"))
+        upsert(mart, new.where(F.col("orders") > 0), changes.select(*key))
     return revisions.changed_cells(unrevised, mart.read()).withColumns(as_doubles("old_revenue", "new_revenue"))
 
 

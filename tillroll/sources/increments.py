@@ -1,6 +1,7 @@
-"""Folding a load into stored tables, writing only what it changes.
+"""Folding a load into stored tables, writing only the rows or partitions that it changes.
 
-Rows are stored in the order of their key, and a load passes its keys down to the scan, so Parquet's
+An upsert either rewrites the partitions that it touches, or appends rows of a higher ``VERSION``.
+Totals are stored in the order of their key, and a load passes its keys down to the scan, so Parquet's
 statistics skip the files and pages that it does not touch. A load with many keys from all over the
 table still reads all of it. Each step is one publish under the load's label, and a job that stopped
 between two steps simply runs them all again.
@@ -10,16 +11,43 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.lookups import screened, without_keys
 from tillroll.sources.tables import Table, matching
 
 INITIAL_LOAD = "initial"
-MERGES_BEFORE_COMPACTION = 32
+VERSION = "row_version"
 MAX_LISTED_KEYS = 64
 
 
+def with_version(rows: DataFrame, version: int) -> DataFrame:
+    """The rows, marked as superseding those of their keys that have a lower ``VERSION``."""
+    return rows.withColumn(VERSION, F.lit(version).cast("long"))
+
+
+def latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row with the highest ``VERSION``, without that column. Null keys match each other."""
+    return _newest(rows, key).drop(VERSION)
+
+
+def upsert(table: Table, rows: DataFrame, keys: DataFrame, load: str | None = None) -> None:
+    """Take the rows that agree with one of ``keys`` out of a partitioned table, and put ``rows`` in.
+
+    Only the partitions that lose or gain a row are written again, and their other rows are not shuffled.
+    """
+    if load in table.loads():
+        return
+    stored, partition = table.read(), F.col(table.partition_by[0]).cast("string")
+    key = F.struct(*keys.columns).alias("_key")
+    suspects, _ = screened(stored.select("*", key), keys.select(key), "_key")
+    losing = matching(suspects, keys, keys.columns).select(partition)
+    touched = [value for (value,) in losing.union(rows.select(partition)).distinct().collect()]
+    kept = without_keys(stored.where(partition.isin(touched) | (partition.isNull() & (None in touched))), keys)
+    table.replace_partitions(kept.unionByName(rows), touched, load)
+
+
 def near(stored: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     """The stored rows that can agree with ``rows`` in a text or number column: its few values, or else its range."""
     column = F.col(name)
@@ -66,29 +94,35 @@ def append_parts(table: Table, parts: DataFrame, key: Sequence[str], load: str)
 
 
 def accumulate(
-    table: Table, increments: DataFrame, load: str, combine: Mapping[str, Callable[[str], Column]] | None = None
+    table: Table,
+    increments: DataFrame,
+    key: Sequence[str],
+    load: str,
+    combine: Mapping[str, Callable[[str], Column]] | None = None,
 ) -> DataFrame:
-    """Fold one increment per key into a keyed table, and return the rows that changed.
+    """Fold one increment per ``key`` into that key's ``latest`` totals; append the new totals, and return them.
 
-    Columns are added up unless ``combine`` names another aggregate for them. Every load reads the merges
-    before it, so the table is compacted whenever many have piled up.
+    Columns are added up unless ``combine`` names another aggregate for them. So is ``VERSION``, which
+    thereby rises by one with every load that touches the key.
     """
-    if load in table.loads():
-        return table.read_load(load)
-    if not table.exists():
-        return table.merge(increments.orderBy(*table.key), load)
-    if len(table.folders()) > MERGES_BEFORE_COMPACTION:
-        table.replace(table.read().orderBy(*table.key))
-    measures = [
-        (combine or {}).get(column.name, F.sum)(column.name).cast(column.dataType).alias(column.name)
-        for column in increments.schema
-        if column.name not in table.key
-    ]
-    touched = matching(near(table.read(), increments, table.key[0]), increments, table.key)
-    return table.merge(touched.unionByName(increments).groupBy(*table.key).agg(*measures), load)
+    totals = with_version(increments, 1)
+    if table.exists() and load not in table.loads():
+        measures = [
+            (combine or {}).get(column.name, F.sum)(column.name).cast(column.dataType).alias(column.name)
+            for column in totals.schema
+            if column.name not in key
+        ]
+        touched = _newest(matching(near(table.read(), increments, key[0]), increments, key), key)
+        totals = touched.unionByName(totals).groupBy(*key).agg(*measures)
+    return table.append(totals.orderBy(*key), load).drop(VERSION)
 
 
 def pending_loads(source: Table, target: Table) -> list[str]:
     """The loads that ``source`` has taken and ``target`` has not, oldest first."""
     finished = set(target.loads())
     return [load for load in source.loads() if load not in finished]
+
+
+def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(VERSION)))
+    return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

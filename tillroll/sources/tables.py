@@ -9,25 +9,25 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from itertools import groupby
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.operators.lookups import without_keys
 from tillroll.sources.files import Location
 from tillroll.sources.scratch import scratch_path
-from tillroll.validation import require_schema
+from tillroll.validation import ValidationError, require_schema
 
 logger = logging.getLogger(__name__)
 
 Check = Callable[[DataFrame], None]
 
 _COMMIT = "commit"
-_DELETED = "_deleted"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def matching(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str = "left_semi") -> DataFrame:
@@ -38,15 +38,18 @@ def matching(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str =
 
 @dataclass(frozen=True)
 class _Manifest:
-    """A table's layout and columns, the commits that make it up, and the commit of each finished load."""
+    """A table's layout and columns, the commits that make it up, and the commit of each finished load.
+
+    Where only some partitions of a commit still count, ``parts`` names their folders.
+    """
 
-    key: list[str]
     partition_by: list[str]
     file_format: str
     options: dict[str, str]
     schema: dict = field(default_factory=dict)
     commits: list[int] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
+    parts: dict[str, list[str]] = field(default_factory=dict)
 
     def loads_with(self, load: str, commit: int) -> dict[str, int]:
         """The finished loads and one more, which supersedes the others of its series."""
@@ -63,26 +66,27 @@ class _Manifest:
     def from_json(cls, text: str) -> _Manifest:
         """The reverse of ``to_json``."""
         fields = json.loads(text)
+        if fields.pop("key", None):
+            raise ValidationError("this table holds unapplied merges; build it again in a new output folder")
         runs = [range(run[0], run[1] + 1) if isinstance(run, list) else [run] for run in fields["commits"]]
         return cls(**fields | {"commits": [commit for run in runs for commit in run]})
 
 
 class Table:
-    """A folder of Spark output that is replaced, appended to or merged into as a whole.
+    """A folder of Spark output that is appended to or replaced, as a whole or by partitions.
 
     A write may carry a ``load`` label; repeating a finished load does nothing. A ``check`` sees the
-    written rows before they are published and stops the write by raising. A table with a ``key``
-    takes merges, one without takes appends. Every write returns the rows that its load stored.
+    written rows before they are published and stops the write by raising.
+    Every write returns the rows that its load stored.
     Of the labels of a series, such as 'batch#7' and 'batch#8', only the latest is remembered.
 
-    The first write fixes key, partitioning and format, so later users need only the path.
+    The first write fixes partitioning and format, so later users need only the path.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
@@ -90,8 +94,8 @@ class Table:
         self.spark = spark
         self.location = Location(spark, path)
         self._version = 0
-        self._known = _Manifest(list(key), list(partition_by), file_format, dict(options or {}))
-        self.key = self._manifest().key
+        self._known = _Manifest(list(partition_by), file_format, dict(options or {}))
+        self.partition_by = self._manifest().partition_by
 
     def exists(self) -> bool:
         """Whether any write has been published."""
@@ -103,7 +107,7 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows."""
-        return [self._folder(commit) for commit in self._manifest().commits]
+        return self._current_folders(self._manifest())
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and unfinished writes that can go once no job is reading or writing."""
@@ -117,64 +121,50 @@ class Table:
         manifest = self._manifest()
         if not manifest.commits:
             raise FileNotFoundError(f"nothing has been published at {self.location.path}")
-        first, *later = manifest.commits
-        if not (self.key and later):
-            return self._rows(manifest, manifest.commits)
-        base, changes = self._rows(manifest, [first]), self._scan(manifest, later)
-        untouched = without_keys(base, changes.select(*self.key))
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_COMMIT))
-        newest = changes.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
-        return untouched.unionByName(newest.where(F.isnull(_DELETED)).select(*base.columns))
+        return self._rows(manifest, self._current_folders(manifest))
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that a finished load wrote, whatever has happened to them since."""
         manifest = self._manifest()
-        return self._rows(manifest, [manifest.loads[load]])
+        return self._rows(manifest, [self._folder(manifest.loads[load])])
 
     def replace(self, rows: DataFrame, load: str | None = None, check: Check | None = None) -> DataFrame:
         """Make ``rows`` the whole content of the table."""
         return self._publish(rows, load, check, keep_earlier=False)
 
     def append(self, rows: DataFrame, load: str | None = None, check: Check | None = None) -> DataFrame:
-        """Add ``rows`` to a table without a key."""
-        if self.key:
-            raise ValueError("a table with a key takes merges, not appends")
+        """Add ``rows`` to the table."""
         return self._publish(rows, load, check, keep_earlier=True)
 
-    def merge(self, rows: DataFrame, load: str | None = None, delete: DataFrame | None = None) -> DataFrame:
-        """Drop the stored rows of every key in ``rows`` or ``delete``, and put ``rows`` in their place.
-
-        Only the changes are written. Reading applies them, until the table is compacted.
-        """
-        if not self.key:
-            raise ValueError("merging needs a table with a key")
-        if delete is not None and self.exists():
-            rows = rows.unionByName(delete.select(*self.key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
-        return self._publish(rows, load, None, keep_earlier=True)
+    def replace_partitions(self, rows: DataFrame, values: Collection[str | None], load: str | None = None) -> DataFrame:
+        """Put ``rows`` in place of the partitions whose first column, written as text, has one of the ``values``."""
+        if not self.partition_by:
+            raise ValueError("the table has no partitions")
+        return self._publish(rows, load, None, True, {value or _NULL_PARTITION for value in values})
 
-    def compact(self) -> None:
-        """Rewrite the current rows as one commit, which makes a table of many small writes quick to read again."""
-        self.replace(self.read())
-
-    def _publish(self, rows: DataFrame, load: str | None, check: Check | None, keep_earlier: bool) -> DataFrame:
+    def _publish(
+        self, rows: DataFrame, load: str | None, check: Check | None, keep_earlier: bool, replaced: Collection[str] = ()
+    ) -> DataFrame:
         before, next_manifest = self._manifest(), self._next_manifest()
         if load in before.loads:
             return self.read_load(load)
-        schema = StructType([column for column in rows.schema if column.name != _DELETED])
-        kept = before.commits if keep_earlier else []
+        kept, parts = (before.commits, before.parts) if keep_earlier else ([], {})
         if kept:
-            require_schema(self.location.path, schema, StructType.fromJson(before.schema))
+            require_schema(self.location.path, rows.schema, StructType.fromJson(before.schema))
+        if replaced:
+            parts = {str(commit): names for commit in kept if (names := self._parts_left(before, commit, replaced))}
+            kept = list(map(int, parts))
 
         # Folders of writes that never finished keep their numbers, so no write meets old files.
         commit = max(before.commits, default=0) + 1
         while Location(self.spark, self._folder(commit)).exists():
             commit += 1
         loads = before.loads if load is None else before.loads_with(load, commit)
-        after = replace(before, schema=schema.jsonValue(), commits=[*kept, commit], loads=loads)
+        after = replace(before, schema=rows.schema.jsonValue(), commits=[*kept, commit], loads=loads, parts=parts)
 
         writer = rows.write.format(after.file_format).options(**after.options)
         writer.save(self._folder(commit), partitionBy=after.partition_by or None)
-        written = self._rows(after, [commit])
+        written = self._rows(after, [self._folder(commit)])
         if check:
             check(written)
         next_manifest.publish_text(after.to_json())
@@ -199,17 +189,21 @@ class Table:
     def _folder(self, commit: int) -> str:
         return f"{self.location.path}/{_COMMIT}={commit}"
 
-    def _rows(self, manifest: _Manifest, commits: list[int]) -> DataFrame:
-        stored = self._scan(manifest, commits)
-        names = StructType.fromJson(manifest.schema).fieldNames()
-        return (stored.where(F.isnull(_DELETED)) if self.key else stored).select(*names)
+    def _parts_left(self, manifest: _Manifest, commit: int, replaced: Collection[str]) -> list[str]:
+        names = manifest.parts.get(str(commit)) or Location(self.spark, self._folder(commit)).names()
+        return sorted(name for name in names if "=" in name and unquote(name.partition("=")[2]) not in replaced)
+
+    def _current_folders(self, manifest: _Manifest) -> list[str]:
+        folders = []
+        for commit in manifest.commits:
+            folder = self._folder(commit)
+            folders += [f"{folder}/{name}" for name in manifest.parts.get(str(commit), ())] or [folder]
+        return folders
 
-    def _scan(self, manifest: _Manifest, commits: list[int]) -> DataFrame:
-        """The files' rows with their ``commit`` and, in a table with a key, the markers of deleted keys."""
+    def _rows(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         reader = self.spark.read.format(manifest.file_format).options(**manifest.options, basePath=self.location.path)
-        folders = [self._folder(commit) for commit in commits]
-        return reader.schema(schema.add(_DELETED, "boolean") if self.key else schema).load(folders)
+        return reader.schema(schema).load(folders).select(*schema.fieldNames())
 
 
 class Output:

@@ -11,6 +11,7 @@ from tillroll.operators import lifecycle
 from tillroll.operators.churn_features import CUTOFF, labelled_features
 from tillroll.operators.churn_models import fit_logistic, with_score
 from tillroll.operators.cleaning import known
+from tillroll.sources.increments import latest, with_version
 from tillroll.sources.models import has_model, load_model, publish_model
 from tillroll.sources.sales import read_sales, stream_feed_sales, stream_sales
 from tillroll.sources.scratch import materialise
@@ -20,6 +21,7 @@ from tillroll.streaming.sightings import first_sightings, is_new, is_new_line, s
 
 LIVE_FEATURES = ("recency_days", "frequency", "monetary")
 
+_CUSTOMER = ["customer_id"]
 _PURCHASE = ("customer_id", "invoice", "invoice_ts", "amount")
 
 
@@ -31,11 +33,12 @@ def stream_customer_rfm(
     Recency moves for everybody whenever the feed reaches a new day, so it is derived on reading.
     Anonymous sales share one stored row, which takes part in dating the feed.
     """
-    table = Output(spark, output_dir).table("live_customers", key=["customer_id"])
+    table = Output(spark, output_dir).table("live_customers")
     sales = stream_feed_sales(spark, data_dir).select("line_id", *_PURCHASE)
-    run_flows(spark, Flow(_buyer_totals(first_sightings(sales, table.key, ["invoice"])), table), interval=interval)
+    totals = _buyer_totals(first_sightings(sales, _CUSTOMER, ["invoice"]))
+    run_flows(spark, Flow(totals, table, versioned=True), interval=interval)
 
-    buyers = table.read()
+    buyers = latest(table.read(), _CUSTOMER)
     recency = days_since("last_ts", _last_day(buyers).scalar())
     return known(buyers).withColumn("recency_days", recency).withColumns(as_doubles("monetary"))
 
@@ -50,17 +53,18 @@ def stream_reactivations(
     on days with a sale in the feed, with that day's revenue.
     """
     output = Output(spark, output_dir)
-    comebacks = output.table("comebacks", key=["customer_id"])
-    feed_days = output.table("feed_purchase_days", key=["customer_id", "return_date"])
+    comebacks = output.table("comebacks")
+    feed_days, day_key = output.table("feed_purchase_days"), ["customer_id", "return_date"]
 
     feed = known(stream_feed_sales(spark, data_dir))
     purchases = feed.select(*_PURCHASE).union(stream_sales(spark, data_dir).select(*_PURCHASE))
     dated = feed.select("line_id", "customer_id", date_of().alias("return_date"), "amount")
-    daily_revenue = dated.dropDuplicates(["line_id"]).groupBy(*feed_days.key).agg(F.sum("amount").alias("revenue"))
-    run_flows(spark, Flow(lifecycle.silences(purchases), comebacks), Flow(daily_revenue, feed_days), interval=interval)
+    daily_revenue = dated.dropDuplicates(["line_id"]).groupBy(*day_key).agg(F.sum("amount").alias("revenue"))
+    silences = Flow(lifecycle.silences(purchases), comebacks, versioned=True)
+    run_flows(spark, silences, Flow(daily_revenue, feed_days, versioned=True), interval=interval)
 
-    returns = comebacks.read().select("customer_id", F.inline("silences"))
-    return returns.join(feed_days.read(), feed_days.key).withColumns(as_doubles("revenue"))
+    returns = latest(comebacks.read(), _CUSTOMER).select("customer_id", F.inline("silences"))
+    return returns.join(latest(feed_days.read(), day_key), day_key).withColumns(as_doubles("revenue"))
 
 
 def stream_churn_scores(
@@ -76,7 +80,7 @@ def stream_churn_scores(
     Everybody is rescored when the shop reaches a new day, since all recencies then grow.
     """
     output = Output(spark, output_dir)
-    totals, scores = (output.table(f"live_churn/{name}", key=["customer_id"]) for name in ("totals", "scores"))
+    totals, scores = (output.table(f"live_churn/{name}") for name in ("totals", "scores"))
     model_folder = output.file("live_churn/model")
     if not has_model(model_folder):
         training = materialise(labelled_features(read_sales(spark, data_dir), cutoff))
@@ -91,15 +95,17 @@ def stream_churn_scores(
     def rescore(changed: DataFrame, label: str) -> None:
         scored_day = next((load.removeprefix("day#") for load in scores.loads() if load.startswith("day#")), None)
         (batch_day,) = _last_day(changed).first()
+        batch_id = int(label.partition("#")[2])
         if batch_day and batch_day.isoformat() > (scored_day or ""):
-            scores.replace(scored(totals.read(), batch_day.isoformat()), f"day#{batch_day.isoformat()}")
+            everybody = scored(latest(totals.read(), _CUSTOMER), batch_day.isoformat())
+            scores.replace(with_version(everybody, batch_id), f"day#{batch_day.isoformat()}")
         else:
-            scores.merge(scored(changed, scored_day), label)
+            scores.append(with_version(scored(changed, scored_day), batch_id), label)
 
     feed = stream_feed_sales(spark, data_dir).select("line_id", *_PURCHASE)
-    sightings = sightings_with_history(feed, stream_sales(spark, data_dir).select(*_PURCHASE), totals.key, ["invoice"])
-    run_flows(spark, Flow(_buyer_totals(sightings), totals, rescore), interval=interval)
-    return scores.read()
+    sightings = sightings_with_history(feed, stream_sales(spark, data_dir).select(*_PURCHASE), _CUSTOMER, ["invoice"])
+    run_flows(spark, Flow(_buyer_totals(sightings), totals, rescore, versioned=True), interval=interval)
+    return latest(scores.read(), _CUSTOMER)
 
 
 def _buyer_totals(sightings: DataFrame) -> DataFrame:

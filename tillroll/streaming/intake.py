@@ -10,7 +10,7 @@ from tillroll.functions.labels import buyer_kind
 from tillroll.operators import cleaning, export_records, revisions
 from tillroll.operators.cleaning import CleanedLines
 from tillroll.session import run_together
-from tillroll.sources.increments import accumulate
+from tillroll.sources.increments import accumulate, latest
 from tillroll.sources.inputs import stream_input
 from tillroll.sources.tables import Output
 from tillroll.streaming.runner import Flow, run_flows
@@ -25,14 +25,14 @@ def stream_export_files(
     """
     output = Output(spark, output_dir)
     records = output.table("streamed_records", partition_by=["route"])
-    totals = output.table("file_totals", key=["file_name"])
+    totals, key = output.table("file_totals"), ["file_name"]
 
     def count(parsed: DataFrame, label: str) -> None:
-        accumulate(totals, export_records.file_totals(parsed), label)
+        accumulate(totals, export_records.file_totals(parsed), key, label)
 
     arriving = export_records.parse_records(stream_input(spark, data_dir, "export_rows"), spot_headers=False)
     run_flows(spark, Flow(export_records.routed(arriving), records, count), interval=interval)
-    return totals.read().withColumns(as_doubles("revenue"))
+    return latest(totals.read(), key).withColumns(as_doubles("revenue"))
 
 
 def stream_clean_split(
@@ -70,8 +70,8 @@ def stream_invoice_revisions(
     One row per invoice. A voided one stays listed, without revenue, so that no older revision can revive
     it.
     """
-    current = Output(spark, output_dir).table("current_invoices", key=["invoice"])
+    current = Output(spark, output_dir).table("current_invoices")
     summaries = revisions.summarised(stream_input(spark, data_dir, "invoice_revisions"))
     first_deliveries = summaries.dropDuplicates(["revision_id"])
-    run_flows(spark, Flow(revisions.current_state(first_deliveries), current), interval=interval)
-    return current.read().withColumns(as_doubles("revenue"))
+    run_flows(spark, Flow(revisions.current_state(first_deliveries), current, versioned=True), interval=interval)
+    return latest(current.read(), ["invoice"]).withColumns(as_doubles("revenue"))

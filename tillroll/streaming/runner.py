@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.session import is_local
+from tillroll.sources.increments import with_version
 from tillroll.sources.tables import Table
 
 # Without a watermark, state outgrows the executors' heaps, so a cluster keeps it on their disks.
@@ -20,8 +21,9 @@ STATE_ON_DISK = {
 
 
 class Flow(NamedTuple):
-    """A stream and the table that it fills: merged into if that has a key, else appended to.
+    """A stream and the table that its batches are appended to.
 
+    The rows of a ``versioned`` flow carry their batch's number, by which ``latest`` finds each key's current row.
     ``then`` is called with each batch's stored rows and its label. It must publish under that label
     too, so that a batch which is replayed after a stop completes what is missing and nothing else.
     """
@@ -29,6 +31,7 @@ class Flow(NamedTuple):
     rows: DataFrame
     table: Table
     then: Callable[[DataFrame, str], object] | None = None
+    versioned: bool = False
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch, unless that has been done, and pass it on."""
@@ -36,7 +39,7 @@ class Flow(NamedTuple):
         if label in self.table.loads():
             # The rows are stored already, but the stream's state only advances if the batch is run.
             batch.write.format("noop").mode("append").save()
-        stored = self.table.merge(batch, label) if self.table.key else self.table.append(batch, label)
+        stored = self.table.append(with_version(batch, batch_id) if self.versioned else batch, label)
         if self.then:
             self.then(stored, label)
 

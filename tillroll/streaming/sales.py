@@ -9,6 +9,7 @@ from tillroll.functions.labels import or_unknown
 from tillroll.functions.lines import is_known
 from tillroll.operators import rfm
 from tillroll.operators.lookups import look_up
+from tillroll.sources.increments import latest
 from tillroll.sources.inputs import require_unchanged_history
 from tillroll.sources.sales import read_sales, stream_feed_sales
 from tillroll.sources.tables import Output
@@ -26,7 +27,7 @@ def stream_daily_kpis(
     Lateness goes by the line's own two timestamps, so it does not depend on when the job runs.
     """
     output = Output(spark, output_dir)
-    daily = output.table("daily_kpis", key=["sale_date", "country"])
+    daily, key = output.table("daily_kpis"), ["sale_date", "country"]
     is_late = F.col("is_late")
     sales = stream_feed_sales(spark, data_dir).withColumn(
         "is_late", F.col("sent_ts") > F.col("invoice_ts") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
@@ -35,8 +36,8 @@ def stream_daily_kpis(
         "line_id", date_of().alias("sale_date"), or_unknown("country"), "is_late", "invoice", "customer_id", "amount"
     )
     figures = (
-        first_sightings(placed, [*daily.key, "is_late"], ["invoice", "customer_id"])
-        .groupBy(*daily.key)
+        first_sightings(placed, [*key, "is_late"], ["invoice", "customer_id"])
+        .groupBy(*key)
         .agg(
             F.count_if(~is_late & is_new_line()).alias("line_count"),
             F.count_if(~is_late & is_new("invoice")).alias("order_count"),
@@ -47,21 +48,22 @@ def stream_daily_kpis(
         )
     )
     late_sales = sales.where(is_late).drop("is_late").dropDuplicates(["line_id"])
-    run_flows(spark, Flow(figures, daily), Flow(late_sales, output.table("late_sales")), interval=interval)
-    return daily.read().withColumns(as_doubles("revenue", "late_revenue"))
+    flows = Flow(figures, daily, versioned=True), Flow(late_sales, output.table("late_sales"))
+    run_flows(spark, *flows, interval=interval)
+    return latest(daily.read(), key).withColumns(as_doubles("revenue", "late_revenue"))
 
 
 def stream_order_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Assemble orders from lines that arrive separately; a trailing line updates its order, however late."""
-    orders = Output(spark, output_dir).table("live_orders", key=["invoice"])
+    orders, key = Output(spark, output_dir).table("live_orders"), ["invoice"]
     sales = stream_feed_sales(spark, data_dir).select(
         "line_id", "sent_ts", "invoice", "stock_code", "invoice_ts", "customer_id", "amount"
     )
     totals = (
-        first_sightings(sales, orders.key, ["stock_code"])
-        .groupBy(*orders.key)
+        first_sightings(sales, key, ["stock_code"])
+        .groupBy(*key)
         .agg(
             F.min("invoice_ts").alias("order_ts"),
             F.min("customer_id").alias("customer_id"),
@@ -72,8 +74,8 @@ def stream_order_totals(
             F.max("sent_ts").alias("last_sent"),
         )
     )
-    run_flows(spark, Flow(totals, orders), interval=interval)
-    return orders.read().withColumns(as_doubles("order_value"))
+    run_flows(spark, Flow(totals, orders, versioned=True), interval=interval)
+    return latest(orders.read(), key).withColumns(as_doubles("order_value"))
 
 
 def stream_segment_sales(
@@ -86,7 +88,7 @@ def stream_segment_sales(
     """
     output, history = Output(spark, output_dir), read_sales(spark, data_dir)
     segments = output.table("weekly/segments")
-    weekly = output.table("weekly/segment_sales", key=["week_start", "segment"])
+    weekly, key = output.table("weekly/segment_sales"), ["week_start", "segment"]
     require_unchanged_history(data_dir, segments.location)
     if not segments.exists():
         segments.replace(rfm.segments(history).select("customer_id", "segment"))
@@ -98,13 +100,13 @@ def stream_segment_sales(
         "segment", F.coalesce("segment", F.when(is_known(), "unseen").otherwise("anonymous"))
     )
     figures = (
-        first_sightings(placed, weekly.key, ["invoice"])
-        .groupBy(*weekly.key)
+        first_sightings(placed, key, ["invoice"])
+        .groupBy(*key)
         .agg(
             F.count_if(is_new_line()).alias("line_count"),
             F.count_if(is_new("invoice")).alias("order_count"),
             total_if(is_new_line(), "amount").alias("revenue"),
         )
     )
-    run_flows(spark, Flow(figures, weekly), interval=interval)
-    return weekly.read().withColumns(as_doubles("revenue"))
+    run_flows(spark, Flow(figures, weekly, versioned=True), interval=interval)
+    return latest(weekly.read(), key).withColumns(as_doubles("revenue"))
