@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, documents, text_of
 from tests.support.compare import rows_of
-from tillroll.llm import cuckoo, queries
+from tests.support.jobs import scanned_rows, shuffled_rows
+from tillroll.llm import cuckoo, line_dedup, queries
 from tillroll.llm.line_dedup import LineIndex
 
 LINE = "A line that many documents share."
@@ -100,6 +101,29 @@ def test_an_id_that_half_of_all_rows_have_is_spread_over_the_tasks(spark, cluste
     assert max(Counter(row.task for row in cleaned).values()) < len(rows) / 4
 
 
+def test_texts_are_read_once_and_not_shuffled_to_lose_their_lines(spark, cluster_like, tmp_path):
+    documents(spark, random_rows(range(300), 900)).coalesce(1).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    dropped = LineIndex.build(docs).apply(docs).agg(F.sum("n_dropped"))
+    assert (scanned_rows(dropped), shuffled_rows(dropped)) == (300, 1)
+
+
+def test_a_line_that_only_passes_the_filters_stays(spark, monkeypatch):
+    monkeypatch.setattr(cuckoo.ShardedFilter, "screen", lambda filters: lambda batch: batch)
+    for rows in (random_rows(range(300), 900), [(1, LINE), (2, LINE)]):
+        assert applied(spark, LineIndex.build(documents(spark, rows)), rows) == brute_force(rows)
+
+
+@pytest.mark.parametrize("common_id", [None, 7])
+def test_keepers_too_many_to_broadcast_give_the_same_and_spread_an_id(spark, cluster_like, monkeypatch, common_id):
+    monkeypatch.setattr(line_dedup, "MAX_KEEPER_BYTES", 0)
+    rows = [(number if number % 2 else common_id, text) for number, text in random_rows(range(2000), 3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(20)
+    cleaned = LineIndex.build(docs).apply(docs).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in cleaned) == brute_force(rows)
+    assert max(Counter(row.task for row in cleaned).values()) < len(rows) / 4
+
+
 def test_the_report_on_the_sample_corpus(spark, sample_shop):
     expected = brute_force(rows_of(queries.read_table(spark, sample_shop, "documents"), "doc_id", "text"))
     digests = {(doc_id, *counts, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text, *counts in expected}

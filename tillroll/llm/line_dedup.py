@@ -9,19 +9,26 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.arrays import unpack
 from tillroll.llm.cuckoo import Screen, ShardedFilter
 from tillroll.llm.tasks import map_slices, unwrapped, with_results, wrapped
 from tillroll.operators.lookups import hot_keys, look_up, salted_join
 from tillroll.sources.files import Location
 from tillroll.sources.scratch import materialise
 
+# Up to this size, every worker holds the keys and keepers of all repeated lines.
+MAX_KEEPER_BYTES = 64 * 2**20
+
+_RESULTS = "text string, n_lines long, n_dropped long"
+
 
 @dataclass(frozen=True)
 class LineIndex:
@@ -61,21 +68,14 @@ class LineIndex:
 
         A null or empty text is one empty line, and comes back empty. A text that loses all its lines
         stays as an empty one. Columns with the names of the results are replaced and all others kept.
-        An id that very many rows have, null included, is spread over many tasks.
+
+        The repeated lines are measured and, if small enough, sent to the texts, which are then read once and
+        not shuffled. Otherwise the two are joined, and an id that very many rows have is spread over many tasks.
         """
         docs = docs.drop("n_lines", "n_dropped")
-        rows, repeated = wrapped(docs).withColumn("text_hash", F.xxhash64("text")), self._repeated(self.counts)
-        screen = self.filters.screen()
-        lines = _references(rows, self.min_length, "text_hash", screen=screen)
-        suspects = lines if screen else self.filters.passing(lines)
-        confirmed = salted_join(suspects, repeated.drop("n_docs"), "key", hot_keys(repeated.select("key", "n_docs")))
-        # Losses are gathered per text, so that no set outgrows the lines of one row.
-        losses = confirmed.where(F.col("doc_id") != F.col("keeper")).groupBy("doc_id", "text_hash")
-        losses = losses.agg(F.collect_set("key").alias("lost"))
-        common_ids = materialise(hot_keys(rows.groupBy("doc_id").count()))
-        marked = salted_join(rows, losses, "doc_id", common_ids, "left", also_on=["text_hash"])
-        cleaned = with_results(marked, _without_lines, "text string, n_lines long, n_dropped long", "text", "lost")
-        return cleaned.select(*unwrapped(docs), "n_lines", "n_dropped")
+        rows, screen = wrapped(docs), self.filters.screen()
+        clean = self._cleaned_in_place if screen and self._can_send_keepers(rows) else self._cleaned_by_join
+        return clean(rows, screen).select(*unwrapped(docs), "n_lines", "n_dropped")
 
     def save(self, path: str) -> None:
         """Write the index to a new folder. Loading it again also folds a long run of updates into plain tables."""
@@ -102,6 +102,46 @@ class LineIndex:
     def _repeated(self, counts: DataFrame) -> DataFrame:
         return counts.where(F.col("n_docs") >= self.min_documents)
 
+    def _can_send_keepers(self, rows: DataFrame) -> bool:
+        """Ids of another type than the indexed ones are left to Spark to compare."""
+        row_bytes = F.octet_length("key") + F.octet_length(F.col("keeper").cast("string")) + 8
+        n_bytes = self._repeated(self.counts).agg(F.sum(row_bytes)).first()[0] or 0
+        return n_bytes <= MAX_KEEPER_BYTES and dict(rows.dtypes)["doc_id"] == dict(self.counts.dtypes)["keeper"]
+
+    def _cleaned_in_place(self, rows: DataFrame, screen: Screen) -> DataFrame:
+        """Each task screens its own lines, and confirms those that pass in a copy of the exact repeated keys."""
+        repeated, min_length = self._repeated(self.counts).select("key", "keeper").toArrow(), self.min_length
+        repeated = repeated.sort_by("key")
+        shared = rows.sparkSession.sparkContext.broadcast((unpack(repeated["key"], "S16")[0], repeated["keeper"]))
+
+        def clean(texts: pa.Array, ids: pa.Array) -> pa.Array:
+            keys, keepers = shared.value
+            lines, doc_ids = list(_lines(texts)), ids.to_pylist()
+            suspects = screen(_placed_keys(lines, min_length))
+            asked, _ = unpack(suspects["key"], "S16")
+            found = np.searchsorted(keys, asked)
+            is_repeated = np.searchsorted(keys, asked, side="right") > found
+            confirmed = suspects.drop_columns("key").filter(is_repeated).to_pydict().values()
+            kept = [dict(enumerate(own)) for own in lines]
+            for row, place, keeper in zip(*confirmed, keepers.take(found[is_repeated]).to_pylist(), strict=True):
+                if doc_ids[row] not in (None, keeper):
+                    del kept[row][place]
+            return _results(lines, [own.values() for own in kept])
+
+        return with_results(rows, clean, _RESULTS, "text", "doc_id")
+
+    def _cleaned_by_join(self, rows: DataFrame, screen: Screen | None) -> DataFrame:
+        rows, repeated = rows.withColumn("text_hash", F.xxhash64("text")), self._repeated(self.counts)
+        lines = _references(rows, self.min_length, "text_hash", screen=screen)
+        suspects = lines if screen else self.filters.passing(lines)
+        confirmed = salted_join(suspects, repeated.drop("n_docs"), "key", hot_keys(repeated.select("key", "n_docs")))
+        # Losses are gathered per text, so that no set outgrows the lines of one row.
+        losses = confirmed.where(F.col("doc_id") != F.col("keeper")).groupBy("doc_id", "text_hash")
+        losses = losses.agg(F.collect_set("key").alias("lost"))
+        common_ids = materialise(hot_keys(rows.groupBy("doc_id").count()))
+        marked = salted_join(rows, losses, "doc_id", common_ids, "left", also_on=["text_hash"])
+        return with_results(marked, _without_lines, _RESULTS, "text", "lost")
+
     def _updated(self, replaced: DataFrame, added: DataFrame) -> LineIndex:
         """Recount just the keys that the changed documents hold or held, and pass the differences to the filters."""
         ids = materialise(replaced.select("doc_id").distinct())
@@ -129,7 +169,7 @@ def _references(docs: DataFrame, min_length: int, *carried: str, screen: Screen
     def keys_in(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         keys, holders = [], []
         for row, lines in enumerate(_lines(rows["text"])):
-            own = {_key(line) for line in lines if len(line.strip().decode(errors="replace")) >= min_length}
+            own = {_key(line) for line in lines if _is_long(line, min_length)}
             keys += own
             holders += [row] * len(own)
         owners = rows.drop_columns("text").take(pa.array(holders, pa.int64()))
@@ -140,15 +180,28 @@ def _references(docs: DataFrame, min_length: int, *carried: str, screen: Screen
     return map_slices(identified, keys_in, f"key binary, {identified.drop('text').schema.toNullable().toDDL()}")
 
 
+def _placed_keys(lines: list[list[bytes]], min_length: int) -> pa.RecordBatch:
+    """The ``key`` of every line with enough bytes to be indexed, with its ``row`` and its ``place`` in that."""
+    long = [(row, place) for row, own in enumerate(lines) for place, line in enumerate(own) if len(line) >= min_length]
+    keys = pa.array([_key(lines[row][place]) for row, place in long], pa.binary())
+    rows, places = np.array(long, np.int64).reshape(-1, 2).T
+    return pa.record_batch({"key": keys, "row": rows, "place": places})
+
+
 def _without_lines(texts: pa.Array, lost_keys: pa.Array) -> pa.Array:
-    remaining, n_lines, n_dropped = [], [], []
-    for lines, lost in zip(_lines(texts), lost_keys.to_pylist(), strict=True):
+    lines, kept = list(_lines(texts)), []
+    for own, lost in zip(lines, lost_keys.to_pylist(), strict=True):
         lost = set(lost or ())
-        kept = [line for line in lines if _key(line) not in lost] if lost else lines
-        remaining.append(b"\n".join(kept))
-        n_lines.append(len(lines))
-        n_dropped.append(len(lines) - len(kept))
-    columns = {"text": pa.array(remaining, pa.binary()).view(pa.string()), "n_lines": n_lines, "n_dropped": n_dropped}
+        kept.append([line for line in own if _key(line) not in lost] if lost else own)
+    return _results(lines, kept)
+
+
+def _results(lines: list[list[bytes]], kept: list[Collection[bytes]]) -> pa.Array:
+    columns = {
+        "text": pa.array([b"\n".join(own) for own in kept], pa.binary()).view(pa.string()),
+        "n_lines": [len(own) for own in lines],
+        "n_dropped": [len(before) - len(after) for before, after in zip(lines, kept, strict=True)],
+    }
     return pa.record_batch(columns).to_struct_array()
 
 
@@ -156,6 +209,11 @@ def _lines(texts: pa.Array) -> Iterator[list[bytes]]:
     return ((text or b"").split(b"\n") for text in texts.cast(pa.binary()).to_pylist())
 
 
+def _is_long(line: bytes, min_length: int) -> bool:
+    """A code point takes four bytes at most, so only the start of a line needs decoding."""
+    return len(line.strip()[: 4 * min_length].decode(errors="replace")) >= min_length
+
+
 def _key(line: bytes) -> bytes:
     """On bytes, ``strip`` and ``lower`` touch ASCII characters only."""
     return hashlib.blake2b(line.strip().lower(), digest_size=16).digest()
