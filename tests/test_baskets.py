@@ -1,6 +1,7 @@
 """Basket analysis against hand-made cases, brute force and MLlib's FP-growth."""
 
 import csv
+import tracemalloc
 from collections import Counter
 from datetime import date
 from fractions import Fraction
@@ -8,6 +9,8 @@ from itertools import combinations_with_replacement, pairwise
 from pathlib import Path
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.jobs import SQL
 from tests.support.tables import deliver, line, sales_frame
 from tillroll.jobs import JOBS
-from tillroll.operators import itemsets, rules
+from tillroll.operators import cooccurrence, itemsets, rules
 from tillroll.operators.baskets import full_baskets
 from tillroll.operators.components import connected_components
 from tillroll.operators.cooccurrence import count_together
@@ -28,6 +31,22 @@ def basket_lines(*contents) -> list[dict]:
     return [line(invoice, code) for invoice, codes in enumerate(contents) for code in codes]
 
 
+def basket_batch(items: np.ndarray, groups: int = 1) -> pa.RecordBatch:
+    """One basket for each row of the matrix."""
+    lists = pa.ListArray.from_arrays(np.arange(len(items) + 1) * items.shape[1], items.ravel())
+    return pa.record_batch({"group": [str(row % groups) for row in range(len(items))], "items": lists})
+
+
+def assert_counted_in_little_memory(batches: list[pa.RecordBatch], pairs: int) -> None:
+    tracemalloc.start()
+    try:
+        counted = cooccurrence._count_partition(batches, 0.0, cooccurrence.CHUNK_BYTES)
+        assert sum(batch["basket_count"].to_numpy().sum() for batch in counted) == pairs
+        assert tracemalloc.get_traced_memory()[1] < 40 * 2**20
+    finally:
+        tracemalloc.stop()
+
+
 def test_support_confidence_and_lift(spark):
     found = rules.pair_rules(sales_frame(spark, basket_lines("AB", "AAB", "AC", "B")), Fraction(1, 2))
     assert rows_of(found, "antecedent", "consequent", "support", "confidence", "lift") == [
@@ -104,3 +123,8 @@ def test_the_rule_job_stores_all_rules_and_the_strongest_hundred(spark, awkward_
     lifts = sorted((lift for (lift,) in rows_of(output.table("basket_rules").read(), "lift")), reverse=True)
     with Path(output.path, "top_rules.csv").open(encoding="utf-8", newline="") as report:
         assert [float(row["lift"]) for row in csv.DictReader(report)] == lifts[:100] != lifts
+
+
+def test_memory_does_not_grow_with_the_baskets_of_many_groups():
+    batch = basket_batch(np.arange(50_000).reshape(-1, 5) % 1000, groups=301)
+    assert_counted_in_little_memory([batch] * 60, pairs=600_000 * 15)

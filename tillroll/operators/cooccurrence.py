@@ -1,13 +1,14 @@
 """Counting how many baskets hold two products together, without a row for each pair in a basket.
 
 With baskets as the rows of a sparse 0/1 matrix, these counts are the product of its transpose with
-itself. Every task multiplies its own baskets, one product at a time, and hands Spark only the
-totals. What is shuffled therefore depends on the number of products and not on that of baskets.
+itself. Every task multiplies its own baskets, a chunk of fixed size at a time, and Spark adds up the
+totals. Neither a worker's memory nor what a task shuffles therefore grows with the number of baskets.
 """
 
 import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 # Tasks carry this module with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CHUNK_BYTES = 64 * 2**20
-PRODUCTS_PER_BATCH = 256
+# Counting a chunk takes about ten times its size, and a step about fifty bytes for each of its pairs.
+CHUNK_BYTES = 2 * 2**20
+PAIRS_PER_STEP = 2**17
 
 
 def count_together(baskets: DataFrame, slack: float = 0.0, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -42,9 +44,9 @@ def count_together(baskets: DataFrame, slack: float = 0.0, chunk_bytes: int = CH
 
 def _count_partition(batches: Iterable[pa.RecordBatch], slack: float, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     held, held_bytes = [], 0
-    for batch in batches:
-        held.append(batch)
-        held_bytes += batch.nbytes
+    for piece in _pieces(batches, chunk_bytes):
+        held.append(piece)
+        held_bytes += piece.nbytes
         if held_bytes >= chunk_bytes:
             yield from _count_chunk(pa.Table.from_batches(held), slack)
             held, held_bytes = [], 0
@@ -52,6 +54,14 @@ def _count_partition(batches: Iterable[pa.RecordBatch], slack: float, chunk_byte
         yield from _count_chunk(pa.Table.from_batches(held), slack)
 
 
+def _pieces(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Spark fills a batch by its number of rows, so one of long baskets has to be cut."""
+    for batch in batches:
+        weights = batch["items"].value_lengths().to_numpy() + 1
+        for start, end in _spans(weights, max(1, int(weights.sum()) * max_bytes // max(1, batch.nbytes))):
+            yield batch.slice(start, end - start)
+
+
 def _count_chunk(chunk: pa.Table, slack: float) -> Iterator[pa.RecordBatch]:
     baskets = chunk["items"].combine_chunks()
     groups = chunk["group"].combine_chunks().dictionary_encode()
@@ -65,28 +75,35 @@ def _count_chunk(chunk: pa.Table, slack: float) -> Iterator[pa.RecordBatch]:
     group_ids = np.repeat(groups.indices.to_numpy(), sizes)
     basket_ends = np.repeat(np.cumsum(sizes), sizes)
 
-    products = _positions_by_value(group_ids.astype(np.int64) * len(items.dictionary) + item_ids)
-    for start in range(0, len(products), PRODUCTS_PER_BATCH):
-        cells = []
-        for entries in products[start : start + PRODUCTS_PER_BATCH]:
-            partners, counts = np.unique(item_ids[_ranges(entries, basket_ends[entries])], return_counts=True)
-            cells.append((np.full(len(partners), entries[0]), partners, counts))
-        owners, partners, counts = map(np.concatenate, zip(*cells, strict=True))
+    # Here a product is an item within a group. A step takes whole products, of which none has more pairs than
+    # the chunk has entries.
+    n_items = len(items.dictionary)
+    keys = group_ids.astype(np.int64) * n_items + item_ids
+    order = np.argsort(keys)
+    bounds = np.flatnonzero(np.diff(keys[order], prepend=-1, append=-1))
+    pair_counts = np.add.reduceat(basket_ends[order] - order, bounds[:-1])
+    for first, end in _spans(pair_counts, PAIRS_PER_STEP):
+        entries = order[bounds[first] : bounds[end]]
+        products = np.repeat(np.arange(first, end), pair_counts[first:end])
+        pairs = products * n_items + item_ids[_ranges(entries, basket_ends[entries])]
+        cells, counts = np.unique(pairs, return_counts=True)
         kept = counts > slack * chunk.num_rows
+        products, partners = np.divmod(cells[kept], n_items)
+        owners = order[bounds[products]]
         yield pa.record_batch(
             {
-                "group": groups.dictionary.take(group_ids[owners[kept]]),
-                "item_a": items.dictionary.take(item_ids[owners[kept]]),
-                "item_b": items.dictionary.take(partners[kept]),
+                "group": groups.dictionary.take(group_ids[owners]),
+                "item_a": items.dictionary.take(item_ids[owners]),
+                "item_b": items.dictionary.take(partners),
                 "basket_count": counts[kept],
             }
         )
 
 
-def _positions_by_value(values: np.ndarray) -> list[np.ndarray]:
-    """For each distinct value, the positions at which it occurs."""
-    order = np.argsort(values, kind="stable")
-    return np.split(order, np.flatnonzero(np.diff(values[order])) + 1)
+def _spans(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Cut the positions into half-open ranges that weigh less than ``limit`` without their last element."""
+    before = np.cumsum(weights) - weights
+    return pairwise(np.flatnonzero(np.diff(before // limit, prepend=-1, append=-1)).tolist())
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
