@@ -128,3 +128,8 @@ def test_the_rule_job_stores_all_rules_and_the_strongest_hundred(spark, awkward_
 def test_memory_does_not_grow_with_the_baskets_of_many_groups():
     batch = basket_batch(np.arange(50_000).reshape(-1, 5) % 1000, groups=301)
     assert_counted_in_little_memory([batch] * 60, pairs=600_000 * 15)
+
+
+def test_memory_does_not_grow_with_the_baskets_behind_pair_rules():
+    batch = basket_batch(np.arange(50_000).reshape(-1, 5) % 1000)
+    assert_counted_in_little_memory([batch] * 60, pairs=600_000 * 15)
