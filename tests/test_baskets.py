@@ -133,3 +133,8 @@ def test_memory_does_not_grow_with_the_baskets_of_many_groups():
 def test_memory_does_not_grow_with_the_baskets_behind_pair_rules():
     batch = basket_batch(np.arange(50_000).reshape(-1, 5) % 1000)
     assert_counted_in_little_memory([batch] * 60, pairs=600_000 * 15)
+
+
+def test_one_batch_of_long_baskets_is_counted_in_pieces():
+    batch = basket_batch(np.arange(1_000_000).reshape(-1, 100) % 1000)
+    assert_counted_in_little_memory([batch], pairs=10_000 * 5050)
