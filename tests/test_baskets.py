@@ -138,3 +138,8 @@ def test_memory_does_not_grow_with_the_baskets_behind_pair_rules():
 def test_one_batch_of_long_baskets_is_counted_in_pieces():
     batch = basket_batch(np.arange(1_000_000).reshape(-1, 100) % 1000)
     assert_counted_in_little_memory([batch], pairs=10_000 * 5050)
+
+
+def test_memory_does_not_grow_with_the_baskets_of_brands():
+    batch = basket_batch(np.tile(["Alder", "Birch", "Cedar"], (10_000, 1)))
+    assert_counted_in_little_memory([batch] * 100, pairs=1_000_000 * 6)
