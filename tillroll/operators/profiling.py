@@ -13,6 +13,7 @@ from tillroll.functions.dates import date_of, month_start
 from tillroll.functions.labels import display_text
 from tillroll.functions.lines import amount, is_known, is_return, is_sale
 from tillroll.functions.sketches import QUANTILE_ACCURACY, distinct_sketch
+from tillroll.operators.grouping import tasks_for, with_copy_count
 from tillroll.operators.lookups import look_up, screened
 from tillroll.operators.ordering import exact_quantiles
 from tillroll.operators.spines import with_row_for_each
@@ -106,22 +107,20 @@ def monthly_quality(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         "no_country_count": F.col("country").isNull(),
         "no_description_count": F.coalesce(F.trim("description"), F.lit("")) == "",
     }
-    per_product = (
-        _with_copy_count(lines)
-        .groupBy(month_start().alias("month_start"), "stock_code")
-        .agg(
-            *[total_if(found, "copy_count").alias(name) for name, found in findings.items()],
-            F.sum(F.col("copy_count") - 1).alias("duplicate_count"),
-        )
+    month = month_start().alias("month_start")
+    per_product = lines.groupBy(month, "stock_code").agg(
+        *[F.count_if(found).alias(name) for name, found in findings.items()]
     )
+    surplus = _repeats(lines).select(month, (F.col("copy_count") - 1).alias("duplicate_count"))
     listed = catalog.select("stock_code", F.lit(True).alias("is_listed")).distinct()
     return (
         per_product.join(listed, "stock_code", "left")
+        .unionByName(surplus, allowMissingColumns=True)
         .groupBy("month_start")
         .agg(
             *[F.sum(name).alias(name) for name in findings],
             total_if(F.col("is_listed").isNull(), "line_count").alias("uncatalogued_count"),
-            F.sum("duplicate_count").alias("duplicate_count"),
+            total("duplicate_count").alias("duplicate_count"),
         )
     )
 
@@ -184,13 +183,11 @@ def conflicting_invoices(lines: DataFrame) -> DataFrame:
 
 def _repeats(lines: DataFrame) -> DataFrame:
     """The rows that occur more than once. Hashes are counted first, and whole rows compared only where one repeats."""
-    hashed = lines.withColumn("_hash", F.xxhash64(*lines.columns))
-    repeated = materialise(hashed.groupBy("_hash").count().where(F.col("count") > 1).drop("count"))
-    return _with_copy_count(screened(hashed, repeated, "_hash")[0].select(lines.columns)).where("copy_count > 1")
-
-
-def _with_copy_count(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*lines.columns).agg(F.count("*").alias("copy_count"))
+    spark, hashed = lines.sparkSession, lines.withColumn("_hash", F.xxhash64(*lines.columns))
+    hashes = with_copy_count(hashed.select("_hash"), tasks_for(spark, lines.count()))
+    repeated = materialise(hashes.where("copy_count > 1"))
+    suspects = materialise(screened(hashed, repeated, "_hash")[0].select(lines.columns))
+    return with_copy_count(suspects, tasks_for(spark, suspects.count())).where("copy_count > 1")
 
 
 def _profile_of(lines: DataFrame, column: StructField, is_signed: bool) -> DataFrame:
