@@ -35,3 +35,10 @@ def test_monthly_quality_groups_only_the_whole_lines_that_may_repeat(spark):
     months = profiling.monthly_quality(lines, lines.select("stock_code").limit(1))
     assert shuffled_rows(months) < 200
     assert rows_of(months, "line_count", "anonymous_count", "duplicate_count") == [(10_020, 5010, 20)]
+
+
+def test_the_policy_comparison_shuffles_invoices_and_not_their_lines(spark):
+    lines = numbered_lines(spark, 10_000).withColumns({"stock_code": F.col("invoice"), "invoice": F.lit("1")})
+    policies = profiling.policy_comparison(lines)
+    assert shuffled_rows(policies) < 200
+    assert rows_of(policies.where("policy = 'without_repeats'"), "line_count", "revenue") == [(10_000, 30_000)]

@@ -67,13 +67,19 @@ def policy_comparison(lines: DataFrame) -> DataFrame:
         total_if(is_known_sale, amount()).alias("known_revenue"),
         total_if(is_return(), amount()).alias("returned"),
     )
-    unrepeated = lines.where(is_sale()).distinct()
-    once = unrepeated.agg(F.struct(F.count("*").alias("lines"), total(amount()).alias("revenue"))).scalar()
-    totals = invoices.agg(
-        *[total(name).alias(name) for name in invoices.columns[1:]],
+    extra = F.col("copy_count") - 1
+    surplus = _repeats(lines.where(is_sale())).select(extra.alias("copies"), (extra * amount()).alias("copied"))
+    parts = invoices.drop("invoice").unionByName(surplus, allowMissingColumns=True)
+    derived = {
+        "once_sold": F.col("sold") - F.col("copies"),
+        "once_revenue": F.col("revenue") - F.col("copied"),
+        "net_revenue": F.col("revenue") + F.col("returned"),
+    }
+    totals = parts.agg(
+        *[total(name).alias(name) for name in parts.columns],
         F.count_if(F.col("sold") > 0).alias("orders"),
         F.count_if(F.col("known_sold") > 0).alias("known_orders"),
-    ).withColumns({"once": once, "net_revenue": F.col("revenue") + F.col("returned")})
+    )
 
     def figures(policy: str, line_count: str, order_count: str, revenue: str) -> Column:
         return F.struct(
@@ -88,10 +94,10 @@ def policy_comparison(lines: DataFrame) -> DataFrame:
     policies = F.array(
         figures("as_cleaned", "sold", "orders", "revenue"),
         figures("without_anonymous", "known_sold", "known_orders", "known_revenue"),
-        figures("without_repeats", "once.lines", "orders", "once.revenue"),
+        figures("without_repeats", "once_sold", "orders", "once_revenue"),
         figures("net_of_returns", "sold", "orders", "net_revenue"),
     )
-    return totals.select(F.inline(policies))
+    return totals.withColumns(derived).select(F.inline(policies))
 
 
 def monthly_quality(lines: DataFrame, catalog: DataFrame) -> DataFrame:
