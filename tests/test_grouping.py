@@ -3,8 +3,8 @@
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.jobs import shuffled_rows
-from tillroll.operators import grouping, profiling
+from tests.support.jobs import largest_task_bytes, shuffled_rows
+from tillroll.operators import cleaning, grouping, marts, profiling
 
 
 def numbered_lines(spark, count: int):
@@ -42,3 +42,12 @@ def test_the_policy_comparison_shuffles_invoices_and_not_their_lines(spark):
     policies = profiling.policy_comparison(lines)
     assert shuffled_rows(policies) < 200
     assert rows_of(policies.where("policy = 'without_repeats'"), "line_count", "revenue") == [(10_000, 30_000)]
+
+
+def test_more_orders_do_not_make_the_largest_task_of_the_mart_larger(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 8000)
+    orders = 2000 * spark.sparkContext.defaultParallelism
+    small, large = (marts.kpi_mart(cleaning.sales(numbered_lines(spark, count))) for count in (orders, 4 * orders))
+    assert largest_task_bytes(large) < 2 * largest_task_bytes(small)
+    totals = rows_of(large.where("grain = 'total'"), "line_count", "order_count", "customer_count")
+    assert totals == [(4 * orders + 20, 4 * orders, 2 * orders)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.arithmetic import or_zero, ratio, total
 from tillroll.functions.dates import MONTHS_PER_YEAR, month_from_number, month_number
 from tillroll.functions.labels import or_unknown
+from tillroll.operators.grouping import tasks_for, with_copy_count
 from tillroll.operators.series import month_span, month_spine
 from tillroll.sources.scratch import materialise
 
@@ -35,6 +36,35 @@ def key_figures() -> list[Column]:
     ]
 
 
+def rolled_up_figures(sales: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The ``key_figures`` by the first ``depth`` dimensions, for every depth from none to all.
+
+    Spark's own rollup would hold every invoice and customer once per depth in the task that reads it. Here
+    they are first dealt out to as many tasks as their number calls for, and only counts leave those.
+    """
+    parts, depths = materialise(order_parts(sales, dimensions)), range(len(dimensions) + 1)
+    tasks = tasks_for(sales.sparkSession, parts.count() * len(depths))
+
+    def cell(depth: int) -> Column:
+        values = [F.when(F.lit(place < depth), F.col(name)).alias(name) for place, name in enumerate(dimensions)]
+        return F.struct(F.lit(depth).alias("depth"), *values)
+
+    cells = F.inline(F.array(*map(cell, depths)))
+
+    def once_per_cell(counted: str, name: str) -> DataFrame:
+        finest = with_copy_count(parts.select(counted, *dimensions).where(F.isnotnull(counted)), tasks)
+        return finest.repartition(tasks, counted).select(counted, cells).distinct().withColumn(name, F.lit(1))
+
+    return (
+        parts.select(cells, "line_count", "units", "revenue")
+        .unionByName(once_per_cell("invoice", "order_count"), allowMissingColumns=True)
+        .unionByName(once_per_cell("customer_id", "customer_count"), allowMissingColumns=True)
+        .groupBy("depth", *dimensions)
+        .agg(*[total(name).alias(name) for name in ("line_count", "units", "revenue", "order_count", "customer_count")])
+        .withColumn("avg_order_value", ratio("revenue", "order_count"))
+    )
+
+
 def overview(sales: DataFrame) -> DataFrame:
     """One row: the key figures of all sales, the products sold and the period covered."""
     parts = order_parts(sales, also=[F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts")])

@@ -13,21 +13,20 @@ from tillroll.functions.dates import date_of, midnight, month_start
 from tillroll.functions.labels import first_match, or_unknown
 from tillroll.functions.lines import is_known
 from tillroll.functions.sketches import distinct_sketch, merged_estimate
-from tillroll.operators.kpis import key_figures, order_parts
+from tillroll.operators.kpis import key_figures, order_parts, rolled_up_figures
 from tillroll.operators.lookups import look_up
 from tillroll.sources.scratch import materialise
 
-# The grain of a mart row, by Spark's grouping id for the rollup of month, country and buyer kind.
-_GRAINS = {0: "month_country_known", 1: "month_country", 3: "month", 7: "total"}
+# The grain of a mart row, by how many of month, country and buyer kind it is split by.
+_GRAINS = ("total", "month", "month_country", "month_country_known")
 
 
 def kpi_mart(sales: DataFrame) -> DataFrame:
     """Key figures by month, country and buyer kind, with subtotals whose distinct counts are exact."""
     dimensions = ["month_start", "country", "is_known"]
-    grain = first_match((name, F.grouping_id() == level) for level, name in _GRAINS.items())
-    parts = order_parts(sales.withColumn("month_start", month_start()), dimensions)
-    mart = parts.rollup(*dimensions).agg(*key_figures(), grain.alias("grain"))
-    return mart.select("grain", *mart.columns[:-1])
+    grain = first_match((name, F.col("depth") == depth) for depth, name in enumerate(_GRAINS))
+    mart = rolled_up_figures(sales.withColumn("month_start", month_start()), dimensions)
+    return mart.select(grain.alias("grain"), *mart.columns[1:])
 
 
 @dataclass(frozen=True)
