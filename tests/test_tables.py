@@ -188,3 +188,15 @@ def test_a_merge_does_not_shuffle_untouched_rows(spark, output, cluster_like, mo
         upsert(table, changes, changes.select("name"))
     assert shuffled_rows(write.call_args.args[0]) < 100
     assert rows_of(table.read().groupBy("value").count()) == [(0, 19_990), (1, 10)]
+
+
+def test_a_partitioned_write_does_not_hold_its_rows_to_sort_them(spark, output, request):
+    context, table = spark.sparkContext, output.table("t", partition_by=["value"])
+    request.addfinalizer(lambda: context.setLocalProperty("spark.jobGroup.id", None))
+    context.setLocalProperty("spark.jobGroup.id", "partitioned write")
+    table.replace(spark.range(20_000, numPartitions=1).selectExpr("id AS name", "id % 49 AS value"))
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("partitioned write"))
+    assert {store.lastStageAttempt(stage).peakExecutionMemory() for job in jobs for stage in job.stageIds} == {0}
+    assert rows_of(table.read()) == [(name, name % 49) for name in range(20_000)]
