@@ -143,3 +143,13 @@ def test_one_batch_of_long_baskets_is_counted_in_pieces():
 def test_memory_does_not_grow_with_the_baskets_of_brands():
     batch = basket_batch(np.tile(["Alder", "Birch", "Cedar"], (10_000, 1)))
     assert_counted_in_little_memory([batch] * 100, pairs=1_000_000 * 6)
+
+
+def test_memory_does_not_grow_with_the_number_of_groups():
+    batch = basket_batch(np.arange(30_000).reshape(-1, 3) % 900, groups=10_000)
+    assert_counted_in_little_memory([batch] * 80, pairs=800_000 * 6)
+
+
+def test_a_product_that_is_in_every_basket_takes_no_more_memory():
+    batch = basket_batch(np.insert(1 + np.arange(40_000).reshape(-1, 4) % 1000, 0, 0, axis=1))
+    assert_counted_in_little_memory([batch] * 60, pairs=600_000 * 15)
