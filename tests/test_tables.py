@@ -199,4 +199,4 @@ def test_a_partitioned_write_does_not_hold_its_rows_to_sort_them(spark, output,
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("partitioned write"))
     assert {store.lastStageAttempt(stage).peakExecutionMemory() for job in jobs for stage in job.stageIds} == {0}
-    assert rows_of(table.read()) == [(name, name % 49) for name in range(20_000)]
+    assert sorted(rows_of(table.read())) == [(name, name % 49) for name in range(20_000)]
